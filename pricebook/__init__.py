@@ -1 +1,8 @@
 """Wholesale price lists and limited-time offers on Spark: from spreadsheets to history, catalog and savings."""
+
+from pricebook.book import Pricebook, RunStopped
+from pricebook.layouts import OFFER_SHEET, PRICE_SHEET
+from pricebook.session import build_session
+from pricebook.sources.database import Database
+
+__all__ = ["OFFER_SHEET", "PRICE_SHEET", "Database", "Pricebook", "RunStopped", "build_session"]

@@ -83,4 +83,4 @@ def forecast_offers(offers: DataFrame, cutoff: date) -> DataFrame:
     else:
         probability = F.lit((positives + 1) / (examples + 2))
     # Digits beyond these only reflect the order in which tasks happened to add up the gradients.
-    return present.select(*ITEM_KEY, "past_starts", "went_on_offer", F.round(probability, 6).alias("probability"))
+    return present.select("province", "cspcid", "past_starts", "went_on_offer", F.round(probability, 6).alias("probability"))

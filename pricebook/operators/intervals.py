@@ -1,11 +1,10 @@
 """Joins along the calendar: the ranges that cover a day, and the facts before or after it.
 
-Both first reduce the rows to their distinct (key, day) questions. However many rows one key has, the
-work done for it in any one task is bounded by the calendar.
+Both work on distinct (key, day) pairs. However many rows one key has, the work done for it in any one
+task is bounded by the calendar.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,65 +13,70 @@ from pyspark.sql import functions as F
 from pricebook.functions.columns import all_present, named
 from pricebook.operators.joins import lookup_join
 
-# Days per cell of three nested calendar grids. A cell of one grid is a tile of 32 cells of the finer one.
-_CELL_DAYS = (1, 32, 1024)
+FEW_DAYS = 100
 
 
 def covered_days(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, rank: str) -> DataFrame:
-    """The distinct (key, ``day``) pairs of ``rows`` that a range with that key covers.
+    """A lookup table with every (key, ``day``) of ``rows`` that a range with that key covers.
 
-    ``ranges`` run from ``date_from`` to ``date_to``, both included. Each pair comes with its number of
-    covering ranges, ``cover_count``, and ``best``, the largest value of the expression ``rank`` among them.
+    ``ranges`` run from ``date_from`` to ``date_to``, both included. Each pair comes with ``best``, the
+    largest value of the expression ``rank`` among the covering ranges, and their number, ``cover_count``.
+    The table may also answer for pairs that were not asked about.
 
-    Joining on the key alone would compare every day of a busy key with every one of its ranges. Instead
-    each range is cut into at most five runs of whole grid cells, each within one tile. Equal runs are
-    combined, which leaves at most 528 per tile, and a day only looks at its own tile of each grid.
+    Joining on the key alone would compare every day of a busy key with every one of its ranges. Price
+    rows fall on the few days that lists are issued for, and then each range simply names those it covers.
+    For more than ``FEW_DAYS`` different days, ranges and days meet on a grid of calendar tiles.
     """
-    runs = (
+    ranges = (
         ranges.where(all_present(keys))
         .where("date_from <= date_to")
         .selectExpr(*keys, f"{rank} AS rank", "unix_date(date_from) AS first", "unix_date(date_to) + 1 AS past")
-        .selectExpr(*keys, "rank", f"inline(array({', '.join(_runs('first', 'past'))}))")
-        .where("run_start < run_end")
-        .groupBy(*keys, "grid", "tile", "run_start", "run_end")
-        .agg(*named(rank="max(rank)", ranges="count(*)"))
     )
-    tiles = [f"struct({grid} AS grid, {_tile(f'unix_date({day})', grid)} AS tile)" for grid in range(len(_CELL_DAYS))]
-    questions = rows.select(*keys, day).where(all_present([*keys, day])).distinct()
+    questions = rows.selectExpr(*keys, f"unix_date({day}) AS asked").where("asked IS NOT NULL")
+    days = questions.select("asked").distinct().take(FEW_DAYS + 1)
+    if len(days) <= FEW_DAYS:
+        listed = f"CAST(array({', '.join(str(row.asked) for row in days)}) AS ARRAY<INT>)"
+        pairs = ranges.selectExpr("*", "1L AS ranges", f"explode({listed}) AS asked")
+    else:
+        pairs = _meet_on_tiles(questions.where(all_present(keys)).distinct(), ranges, keys)
     return (
-        questions.selectExpr("*", f"inline(array({', '.join(tiles)}))")
-        .join(runs, [*keys, "grid", "tile"])
-        .where(f"run_start <= unix_date({day}) AND unix_date({day}) < run_end")
-        .groupBy(*keys, day)
+        pairs.where("first <= asked AND asked < past")
+        .groupBy(*keys, *named(**{day: "date_from_unix_date(asked)"}))
         .agg(*named(best="max(rank)", cover_count="sum(ranges)"))
     )
 
 
-def _floor(day_number: str, width: int) -> str:
-    return f"({day_number} - pmod({day_number}, {width}))"
-
-
-def _ceiling(day_number: str, width: int) -> str:
-    return f"({day_number} + pmod(-{day_number}, {width}))"
-
-
-def _tile(day_number: str, grid: int) -> str:
-    """The first day of the tile that holds a day. The coarsest grid is a single tile."""
-    return _floor(day_number, _CELL_DAYS[grid + 1]) if grid + 1 < len(_CELL_DAYS) else "0"
+def _meet_on_tiles(questions: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each question with the pieces of its key's ranges that lie in the same calendar tiles.
 
-
-def _runs(first: str, past: str) -> list[str]:
-    """The runs, some of them empty, that make up the days from ``first`` up to but excluding ``past``."""
-    bounds = []
-    for grid, (cell, tile) in enumerate(pairwise(_CELL_DAYS)):
-        head_end = f"least({_ceiling(first, tile)}, {_floor(past, cell)})"
-        bounds.append((grid, _ceiling(first, cell), head_end))
-        bounds.append((grid, f"greatest({_floor(past, tile)}, {head_end})", _floor(past, cell)))
-    bounds.append((len(_CELL_DAYS) - 1, _ceiling(first, _CELL_DAYS[-1]), _floor(past, _CELL_DAYS[-1])))
-    return [
-        f"struct({grid} AS grid, {_tile(start, grid)} AS tile, {start} AS run_start, {end} AS run_end)"
-        for grid, start, end in bounds
-    ]
+    The calendar is divided into 'months' of 32 days and 'eras' of 32 months. A range of any length is at
+    most five pieces: days within a month, months within an era, whole eras, and months and days again.
+    Equal pieces are combined, which leaves at most 528 in a month or an era.
+    """
+    borders = named(
+        first_month="first + pmod(-first, 32)",
+        first_era="first + pmod(-first, 1024)",
+        past_eras="past - pmod(past, 1024)",
+        past_months="past - pmod(past, 32)",
+    )
+    five_pieces = """stack(5,
+        32,   first,                              least(first_month, past),
+        1024, first_month,                        least(first_era, past_months),
+        0,    first_era,                          past_eras,
+        1024, greatest(past_eras, first_era),     past_months,
+        32,   greatest(past_months, first_month), past
+    ) AS (tile_days, first, past)"""
+    tile = "if(tile_days = 0, 0, {0} - pmod({0}, tile_days)) AS tile".format
+    pieces = (
+        ranges.select("*", *borders)
+        .selectExpr(*keys, "rank", five_pieces)
+        .where("first < past")
+        .groupBy(*keys, "tile_days", "first", "past")
+        .agg(*named(rank="max(rank)", ranges="count(*)"))
+        .selectExpr("*", tile("first"))
+    )
+    probes = questions.selectExpr("*", "explode(array(32, 1024, 0)) AS tile_days").selectExpr("*", tile("asked"))
+    return probes.join(pieces, [*keys, "tile_days", "tile"])
 
 
 class Look(NamedTuple):

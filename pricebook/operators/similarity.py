@@ -21,7 +21,7 @@ from pricebook.workspace import materialize
 
 # A set of this many words has 163 subsets that are large enough.
 LONGEST_SHORT_SET = 8
-_LONG_SETS_PER_TASK = 256
+LONG_SETS_PER_TASK = 256
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def _shareable_words(queries: DataFrame, candidates: DataFrame, block: Sequence[
             *named(
                 frequency="count(*)",
                 in_queries="count_if(is_query)",
-                spread=f"CAST(ceil(count_if(size > {LONGEST_SHORT_SET}) / {_LONG_SETS_PER_TASK}) AS INT)",
+                spread=f"CAST(ceil(count_if(size > {LONGEST_SHORT_SET}) / {LONG_SETS_PER_TASK}) AS INT)",
             )
         )
         .where("in_queries BETWEEN 1 AND frequency - 1")

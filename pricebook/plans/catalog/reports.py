@@ -23,13 +23,17 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             "stack(3, 'category', product_group, category, 'group', product_group, '', 'all', '', '')"
             " AS (grain, product_group, category)",
             "nullif(supplier, '') AS supplier",
+            "catalog_id",
             "lto",
             "if(wholesale > 0, wholesale, NULL) AS price",
         )
     )
-    totals = rows.groupBy(*level).agg(
+    # Counts for nothing, but gives even an empty catalog its overall row.
+    overall = spark.sql("SELECT 'all' AS grain, '' AS product_group, '' AS category")
+    by_level = rows.unionByName(overall, allowMissingColumns=True).groupBy(*level)
+    totals = by_level.agg(
         *named(
-            row_count="count(*)",
+            row_count="count(catalog_id)",
             supplier_count="count(DISTINCT supplier)",
             discounted="count_if(lto > 0)",
             min_price="min(price)",

@@ -6,9 +6,8 @@ from pricebook.functions.columns import named
 from pricebook.functions.dates import digits_to_date, name_digits
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.scans import largest, with_preceding
-from pricebook.sources import files
 from pricebook.sources.tables import read_table
-from pricebook.sources.workbooks import cells_of, read_workbook_folder
+from pricebook.sources.workbooks import cells_of, has_workbook_table, read_workbook_folder
 from pricebook.workspace import materialize
 
 
@@ -17,7 +16,7 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_dir`` holds either the table ``workbooks`` or the .xlsx files themselves.
     """
-    if files.exists(spark, f"{data_dir}/workbooks.parquet"):
+    if has_workbook_table(spark, data_dir):
         return cells_of(read_table(spark, data_dir, "workbooks"))
     return cells_of(read_workbook_folder(spark, data_dir))
 

@@ -1,6 +1,6 @@
 """The loaders as jobs over a whole log of runs (``load_files``) and the files delivered (``workbooks``)."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +8,30 @@ from pyspark.sql.types import StructType
 
 from pricebook.layouts import LAYOUTS, SheetLayout
 from pricebook.operators.admission import judge_entries, judge_files, named_workbooks, stage_workbooks
-from pricebook.plans.ingest.loader import Deliveries, Loader
+from pricebook.plans.ingest.loader import TARGETS, Deliveries, Loader
 from pricebook.schemas import HISTORY, HOME_PROVINCE, ID, INTEGER, schema_of
 from pricebook.sources.stored import no_rows
 from pricebook.sources.tables import JobTables
 from pricebook.workspace import materialize, run_together
 
 
-def _loader(tables: JobTables, *starting_from: str, **options) -> Loader:
-    initial = {name: tables.read(name) for name in starting_from}
+def _loader(tables: JobTables, *prefilled: str, **options) -> Loader:
+    initial = {name: tables.read(TARGETS[name].table) for name in prefilled}
     return Loader(tables.spark, tables.output_dir, initial=initial, **options)
 
 
+def _load(tables: JobTables, target: str, **options) -> DataFrame:
+    loader = _loader(tables, target, **options)
+    loader.load(Deliveries.from_tables(tables.spark, tables.data_dir), target)
+    return loader.tables[target].read()
+
+
 def load_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the price lists of all runs to the history, and return the whole history.
 
     A path named twice is appended twice, and repeated or missing keys stay as they are.
     """
-    loader = _loader(JobTables(spark, data_dir, output_dir), "price_history")
-    loader.load_history(Deliveries.from_tables(spark, data_dir))
-    return loader.history.read()
+    return _load(JobTables(spark, data_dir, output_dir), "history")
 
 
 def load_catalog(
@@ -37,9 +41,7 @@ def load_catalog(
 
     Empty cells never erase known values, and stamped savings (``lto``) are left alone.
     """
-    loader = _loader(JobTables(spark, data_dir, output_dir), "price_catalog", province=province)
-    loader.load_catalog(Deliveries.from_tables(spark, data_dir))
-    return loader.catalog.read()
+    return _load(JobTables(spark, data_dir, output_dir), "catalog", province=province)
 
 
 def load_offers(
@@ -49,16 +51,12 @@ def load_offers(
 
     The dates are part of the key, so an offer that is sent again with another date becomes a second offer.
     """
-    loader = _loader(JobTables(spark, data_dir, output_dir), "offers", province=province)
-    loader.load_offers(Deliveries.from_tables(spark, data_dir))
-    return loader.offers.read()
+    return _load(JobTables(spark, data_dir, output_dir), "offers", province=province)
 
 
 def load_legacy_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the offer sheets of all runs into the former offer table, and return the whole table."""
-    loader = _loader(JobTables(spark, data_dir, output_dir), "legacy_offers")
-    loader.load_legacy_offers(Deliveries.from_tables(spark, data_dir))
-    return loader.legacy_offers.read()
+    return _load(JobTables(spark, data_dir, output_dir), "legacy_offers")
 
 
 def full_refresh(
@@ -66,7 +64,7 @@ def full_refresh(
 ) -> DataFrame:
     """Load history, catalog and offers, stamp the new catalog with the new offers, and return it."""
     tables = JobTables(spark, data_dir, output_dir)
-    loader = _loader(tables, "price_history", "price_catalog", "offers", province=province)
+    loader = _loader(tables, "history", "catalog", "offers", province=province)
     return loader.refresh(Deliveries.from_tables(spark, data_dir)).written["stamping"].rows
 
 
@@ -78,8 +76,8 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables = JobTables(spark, data_dir, output_dir)
     deliveries = Deliveries.from_tables(spark, data_dir)
-    _loader(tables).load_history(deliveries)
-    restart = _loader(tables, pass_over_failures=True).load_history(deliveries)
+    _loader(tables).load(deliveries, "history")
+    restart = _loader(tables, pass_over_failures=True).load(deliveries, "history")
     tables.publish("passed_over_files", restart.failures)
     if "history" in restart.written:
         return restart.written["history"].rows
@@ -95,5 +93,5 @@ def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
         verdicts = judge_files(stage_workbooks(named_workbooks(workbooks, of_kind), layout))
         return judge_entries(of_kind, materialize(verdicts, "file-verdicts")).drop("detail")
 
-    reports = run_together(spark, *[lambda layout=layout: report(layout) for layout in LAYOUTS])
+    reports = run_together(spark, *[partial(report, layout) for layout in LAYOUTS])
     return reduce(DataFrame.union, reports)

@@ -78,7 +78,7 @@ def adopt_legacy_offers(offers: DataFrame, legacy: DataFrame, province: str) ->
     inserted = missing_rows(offers, newest, OFFER_KEY).selectExpr(
         *OFFER_KEY, *[f"former_{name} AS {name}" for name in OFFER_VALUES], "'inserted' AS action"
     )
-    return kept.unionByName(inserted, allowMissingColumns=True)
+    return kept.unionByName(inserted, allowMissingColumns=True).select(*offers.columns, "action")
 
 
 def delete_offers_by_prefix(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.offers import usable_offers, winning_offers
-from pricebook.schemas import ITEM_KEY, OFFER_KEY
+from pricebook.schemas import ITEM_KEY
 from pricebook.sources.tables import read_table
 
 _ITEM = ", ".join(ITEM_KEY)
@@ -45,7 +45,10 @@ def offer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         offers = lookup_join(offers, at_day, [*same_savings, day], nulls_match=True)
     return offers.selectExpr(
         "offer_id",
-        *OFFER_KEY,
+        "province",
+        "cspcid",
+        "date_from",
+        "date_to",
         "at_end.all_started - at_start.all_ended - 1 AS overlap_count",
         "at_end.all_started - at_start.all_ended - (at_end.alike_started - at_start.alike_ended) AS conflict_count",
     ).where("overlap_count > 0")
@@ -64,7 +67,8 @@ def offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", f"offer_id IS DISTINCT FROM lag(offer_id) {by_day} AS takes_over")
         .where("takes_over")
         .selectExpr(
-            *ITEM_KEY,
+            "province",
+            "cspcid",
             "day AS valid_from",
             f"least(offer_end, lead(day) {by_day} - 1) AS valid_to",
             "offer_id",
@@ -83,7 +87,7 @@ def unbroken_runs(offers: DataFrame) -> DataFrame:
         .agg(*named(date_to="max(date_to)", offers="count(*)", savings="max(price_diff)"))
         .selectExpr("*", f"{reach} AS covered_until")
         .selectExpr("*", f"max(if(date_from <= covered_until + 1, NULL, date_from)) OVER ({by_start}) AS run_from")
-        .groupBy(*ITEM_KEY, "run_from")
+        .groupBy("province", "cspcid", "run_from")
         .agg(
             *named(
                 run_to="max(date_to)",

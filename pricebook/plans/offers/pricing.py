@@ -127,7 +127,8 @@ def unmatched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         unmatched = lookup_join(unmatched, catalog.selectExpr(*keys, f"true AS {flag}").distinct(), keys)
     return unmatched.withColumn("complete", all_present(OFFER_KEY)).selectExpr(
         "offer_id",
-        *ITEM_KEY,
+        "province",
+        "cspcid",
         """CASE WHEN NOT complete THEN 'null_key'
                 WHEN date_from > date_to THEN 'reversed'
                 WHEN known_anywhere IS NULL THEN 'unknown_item'

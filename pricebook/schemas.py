@@ -47,7 +47,8 @@ PRICE_COLUMNS = tuple(_PRICE)
 PRICE_VALUES = tuple(name for name in PRICE_COLUMNS if name not in PRODUCT_KEY)
 CATALOG_VALUES = (*PRICE_VALUES, "province")
 
-ITEM_KEY = ("province", "cspcid")
+# The item comes first because Spark sorts far faster when the leading column tells rows apart.
+ITEM_KEY = ("cspcid", "province")
 OFFER_KEY = (*ITEM_KEY, "date_from", "date_to")
 OFFER_VALUES = ("new_price", "price_diff")
 OFFER_COLUMNS = tuple(_OFFER)

@@ -3,20 +3,22 @@
 Spark cannot overwrite a folder that it is reading, and a crashed append leaves half a file's rows
 behind. So every change is an ordinary Spark write into a new, numbered folder of the table::
 
-    <table>/write=00000001-full-<id>-<label>/    all rows of the table
-    <table>/write=00000002-part-<id>-<label>/    rows added since
+    <table>/write=00000001-full-.../             all rows of the table
+    <table>/write=00000002-part-.../             rows added since
+    <table>/receipts/write=00000002-part-.../    what that write covers, if it says so
 
-A folder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed or deleted, so
-readers are never disturbed and a failed write leaves the table as it was. A table has one writer at a time.
+A write counts once Spark has put its ``_SUCCESS`` marker on the rows and on the receipt. Nothing is
+renamed or deleted, so readers are never disturbed and a failed write leaves the table as it was. A table
+has one writer at a time.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql.types import StructType
 from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.sources import files
-from pricebook.workspace import run_together
+from pricebook.workspace import leaves_cores_idle, run_together
 
 log = logging.getLogger(__name__)
 
@@ -35,27 +37,39 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).to(schema.toNullable())
 
 
-class Written(NamedTuple):
-    """The rows of one write, read back from storage, and the figures counted while writing them."""
+def _save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(path)
 
-    rows: DataFrame
-    counts: dict[str, int]
+
+class Written:
+    """One finished write, and the ``counts`` taken during it."""
+
+    def __init__(self, read_back: Callable[[], DataFrame], counts: dict[str, int | float]):
+        self._read_back = read_back
+        self.counts = counts
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of this write, with all their columns, read back from storage."""
+        return self._read_back()
 
 
 class _Folder(NamedTuple):
     number: int
-    kind: str
+    kind: Literal["full", "part"]
+    proof: Literal["receipt", "plain"]
     attempt: str
     label: str
 
     @classmethod
     def parse(cls, name: str) -> "_Folder":
-        number, kind, attempt, label = name.removeprefix("write=").split("-", 3)
-        return cls(int(number), kind, attempt, label)
+        number, *others = name.removeprefix("write=").split("-", len(cls._fields) - 1)
+        return cls(int(number), *others)
 
     @property
     def name(self) -> str:
-        return f"write={self.number:08d}-{self.kind}-{self.attempt}-{self.label}"
+        return f"write={self.number:08d}-{self.kind}-{self.proof}-{self.attempt}-{self.label}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,12 +102,10 @@ class StoredTable:
 
     def receipts(self, schema: StructType) -> DataFrame:
         """The receipts of all finished writes."""
-        finished = {folder.name for folder in self._folders()}
-        names = finished.intersection(files.finished_folders(self.spark, f"{self.path}/receipts"))
-        if not names:
+        paths = [f"{self.path}/receipts/{folder.name}" for folder in self._folders() if folder.proof == "receipt"]
+        if not paths:
             return no_rows(self.spark, schema)
-        paths = [files.escape_glob(f"{self.path}/receipts/{name}") for name in sorted(names)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
 
     def replace(
         self,
@@ -115,18 +127,16 @@ class StoredTable:
         counts: Mapping[str, str] | None = None,
     ) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
-        number = self._next_number()
-
-        def add_rows() -> Written:
-            return self._write(rows, number, "part", label, receipt, counts)
-
+        add_rows = partial(self._write, rows, self._next_number(), "part", label, receipt, counts)
         if not self._rests_on_initial(self._current_folders()):
             return add_rows()
         # Storing the initial rows as write 0 changes nothing that readers see, so it can run alongside.
-        return run_together(self.spark, add_rows, lambda: self._write(self.initial, 0, "full", "initial"))[0]
+        return run_together(self.spark, add_rows, partial(self._write, self.initial, 0, "full", "initial"))[0]
 
     def _folders(self) -> list[_Folder]:
-        return [_Folder.parse(name) for name in files.finished_folders(self.spark, self.path)]
+        folders = map(_Folder.parse, files.finished_folders(self.spark, self.path))
+        receipts = set(files.finished_folders(self.spark, f"{self.path}/receipts"))
+        return [folder for folder in folders if folder.proof == "plain" or folder.name in receipts]
 
     def _next_number(self) -> int:
         return 1 + max((folder.number for folder in self._folders()), default=0)
@@ -164,20 +174,21 @@ class StoredTable:
         counts: Mapping[str, str] | None = None,
     ) -> Written:
         self._check(rows, label)
-        folder = _Folder(number, kind, uuid.uuid4().hex[:12], label)
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        if receipt is not None:
-            receipt.write.options(**marked).parquet(f"{self.path}/receipts/{folder.name}")
-        if self.partition_by:
-            # Gathers small partitions into few files and spreads a large one over many tasks.
+        folder = _Folder(number, kind, "plain" if receipt is None else "receipt", uuid.uuid4().hex[:12], label)
+        # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
+        # A large initial table is copied in the order it has, which is not worth a shuffle to improve.
+        if self.partition_by and (rows is not self.initial or leaves_cores_idle(rows)):
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         if counts:
             rows = rows.observe(observation, *named(**counts))
-        rows.write.options(**marked).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder.name}")
+        writes = [partial(_save, rows, f"{self.path}/{folder.name}", self.partition_by)]
+        if receipt is not None:
+            writes.append(partial(_save, receipt, f"{self.path}/receipts/{folder.name}"))
+        run_together(self.spark, *writes)
         counted = observation.get if counts else {}
         log.info("Wrote %s/%s %s", self.path, folder.name, counted or "")
-        return Written(self._scan([folder], rows.schema).selectExpr(*rows.columns), counted)
+        return Written(lambda: self._scan([folder], rows.schema).selectExpr(*rows.columns), counted)
 
     def _check(self, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):

@@ -8,6 +8,7 @@ from pricebook.operators.admission import judge_files, stage_workbooks
 from pricebook.operators.joins import lookup_join
 from pricebook.schemas import HISTORY, INTEGER, TEXT, schema_of
 from pricebook.sources.tables import JobTables
+from pricebook.sources.workbooks import has_workbook_table, stream_workbook_folder
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize
 
@@ -21,6 +22,7 @@ def stream_workbook_history(
     """Append each arriving price list to the history, wholly and exactly once, and return what was appended.
 
     A bad file does not stop the stream. It goes to the table ``rejected_files``, with the reason.
+    ``data_dir`` holds either the table ``workbooks`` or the price lists themselves.
     """
     tables = JobTables(spark, data_dir, output_dir)
     history = tables.stored("price_history", TRACED_HISTORY)
@@ -36,6 +38,9 @@ def stream_workbook_history(
         accepted = lookup_join(staged.where("is_data"), rejected.select("file_path"), ["file_path"], "left_anti")
         history.append(accepted.selectExpr(*TRACED_HISTORY.names), label=label)
 
-    arrivals = tables.stream("workbooks", files_per_batch).where("kind = 'price'").select("file_path", "file_bytes")
+    if has_workbook_table(spark, data_dir):
+        arrivals = tables.stream("workbooks", files_per_batch).where("kind = 'price'")
+    else:
+        arrivals = stream_workbook_folder(spark, data_dir, files_per_batch)
     drain(arrivals, tables, "workbook-history", load)
     return history.read()

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.sources import files
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process, with no separate executors."""
@@ -50,8 +52,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is so small that Spark will not split it over all cores, however costly its rows are."""
+    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes < _SMALLEST_SPLIT_BYTES * scan.sparkSession.sparkContext.defaultParallelism
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results; a failure is raised after all have ended."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -7,14 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _has_value(column: str) -> str:
+def has_value(column: str) -> str:
+    """The SQL condition that a column, of any type, is not empty."""
     # typeof is folded at planning time, so numbers and dates are never cast to text.
     return f"if(typeof({column}) = 'string', CAST({column} AS STRING) <> '', {column} IS NOT NULL)"
 
 
 def empty_to_null(column: str) -> Column:
     """The column, of any type, with ``''`` read as null."""
-    return F.expr(f"CASE WHEN {_has_value(column)} THEN {column} END")
+    return F.expr(f"CASE WHEN {has_value(column)} THEN {column} END")
 
 
 def keep_on_null(new: str, old: str) -> Column:
@@ -24,9 +25,9 @@ def keep_on_null(new: str, old: str) -> Column:
 
 def keep_on_empty(new: str, old: str) -> Column:
     """``new`` unless it is empty."""
-    return F.expr(f"CASE WHEN {_has_value(new)} THEN {new} ELSE {old} END")
+    return F.expr(f"CASE WHEN {has_value(new)} THEN {new} ELSE {old} END")
 
 
 def last_non_empty(column: str, position: str) -> Column:
     """Aggregate: the non-empty value at the highest ``position``, or null. Named like ``column``."""
-    return F.expr(f"max_by({column}, {position}) FILTER (WHERE {_has_value(column)}) AS {column}")
+    return F.expr(f"max_by({column}, {position}) FILTER (WHERE {has_value(column)}) AS {column}")

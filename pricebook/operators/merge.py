@@ -68,7 +68,7 @@ def upsert_rows(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataF
     """
     folded = fold_updates(updates, rule)
     keyless = updates.where(~all_present(rule.keys)).select(*folded.columns)
-    inserted = missing_rows(stored, folded, rule.keys).unionByName(keyless)
+    inserted = new_keys(stored, folded, rule.keys).unionByName(keyless)
     return _whole_table(_overwrite(stored, folded, rule, keep_on_empty), inserted)
 
 
@@ -85,7 +85,7 @@ def upsert_batches(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Da
         *named(**{f"_{name}_batch": f"max(batch_id) FILTER (WHERE {name} IS NOT NULL)" for name in rule.values}),
     )
     # A new key is inserted by its first batch and overwritten only by what later batches say.
-    later_values = missing_rows(stored, folded, rule.keys).select(
+    later_values = new_keys(stored, folded, rule.keys).select(
         *rule.keys, "batch_id", *named(**{name: f"if(_{name}_batch > batch_id, {name}, NULL)" for name in rule.values})
     )
     inserted = (
@@ -133,6 +133,11 @@ def missing_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
+def new_keys(stored: DataFrame, folded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``missing_rows`` for an aggregate by the key. No key can be hot there, so its partitioning is reused."""
+    return folded.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def _last_rows(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     order = [name for name in UPDATE_ORDER if name not in keys]
     # A plain number as the position keeps the aggregate in a hash table; a struct makes Spark sort.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import named
+from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
 # Keys are cut into blocks of about this many rows, or of more where that would take over MAX_BLOCKS.
@@ -19,31 +20,35 @@ DEFAULT_BLOCK_ROWS = 50_000
 MAX_BLOCKS = 16_384
 _PROBES_PER_BLOCK = 8
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 class Carry(NamedTuple):
-    """One value for ``with_preceding`` to carry forward. Made by ``first_known``, ``last_known`` or ``largest``."""
+    """One value for ``with_preceding`` to carry forward, as three SQL templates.
+
+    ``running`` is its window function, ``summary`` its aggregate over a whole block, and ``combined``
+    joins the result from the row's own block (``near``) with that from the earlier blocks (``far``).
+    """
 
     column: str
-    over_rows: str
-    over_block: str
-    combine: str
+    running: str
+    summary: str
+    combined: str
 
 
 def first_known(column: str) -> Carry:
     """The earliest earlier value that is not null."""
-    return Carry(column, "first({0}, true)", "min_by({0}, _position) FILTER (WHERE {0} IS NOT NULL)", "coalesce({far}, {near})")
+    summary = f"min_by({column}, _position) FILTER (WHERE {column} IS NOT NULL)"
+    return Carry(column, "first({}, true)", summary, "coalesce({far}, {near})")
 
 
 def last_known(column: str) -> Carry:
     """The nearest earlier value that is not null."""
-    return Carry(column, "last({0}, true)", "max_by({0}, _position) FILTER (WHERE {0} IS NOT NULL)", "coalesce({near}, {far})")
+    summary = f"max_by({column}, _position) FILTER (WHERE {column} IS NOT NULL)"
+    return Carry(column, "last({}, true)", summary, "coalesce({near}, {far})")
 
 
 def largest(column: str) -> Carry:
     """The largest earlier value."""
-    return Carry(column, "max({0})", "max({0})", "greatest({near}, {far})")
+    return Carry(column, "max({})", f"max({column})", "greatest({near}, {far})")
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carries: Carry) -> DataFrame:
@@ -52,59 +57,55 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     Keys must not be null and ``order`` must be unique within a key. ``rows`` is counted right away and
     read more than once, so it should be a plain scan or a materialized table.
     """
-    key_list = ", ".join(keys)
+    earlier_blocks = _over_earlier(keys, ["_block"])
+    earlier_rows = _over_earlier([*keys, "_block"], order)
+    summaries, carried_in, results = {}, {}, {}
+    for name, carry in carries.items():
+        summaries[name] = carry.summary
+        carried_in[f"_far_{name}"] = f"{carry.running.format(name)} {earlier_blocks}"
+        near = f"{carry.running.format(carry.column)} {earlier_rows}"
+        results[name] = carry.combined.format(near=near, far=f"_far_{name}")
+
     blocks = _cut_into_blocks(rows.withColumn("_position", F.struct(*order)), keys)
-    summaries = (
+    per_block = (
         blocks.where("_block IS NOT NULL")
         .groupBy(*keys, "_block")
-        .agg(*named(**{name: carry.over_block.format(carry.column) for name, carry in carries.items()}))
-    )
-    earlier_blocks = f"OVER (PARTITION BY {key_list} ORDER BY _block {_EARLIER})"
-    carried_in = summaries.selectExpr(
-        *keys,
-        "_block",
-        *[f"{carry.over_rows.format(name)} {earlier_blocks} AS _in_{name}" for name, carry in carries.items()],
-    )
-    earlier_rows = f"OVER (PARTITION BY {key_list}, _block ORDER BY {', '.join(order)} {_EARLIER})"
-    # There are at most a few times MAX_BLOCKS summaries, whatever the size of the table.
-    return blocks.join(carried_in, [*keys, "_block"], "left").selectExpr(
-        *rows.columns,
-        *[
-            carry.combine.format(near=f"{carry.over_rows.format(carry.column)} {earlier_rows}", far=f"_in_{name}") + f" AS {name}"
-            for name, carry in carries.items()
-        ],
+        .agg(*named(**summaries))
+        .select(*keys, "_block", *named(**carried_in))
     )
+    return blocks.join(per_block, [*keys, "_block"], "left").select(*rows.columns, *named(**results))
+
+
+def _over_earlier(keys: Sequence[str], order: Sequence[str]) -> str:
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_block``, which rises with ``_position`` within a long key and is null for other keys.
 
-    The cuts are positions picked by hash. Any cuts give the exact result; these give even blocks.
+    A hash picks a few probes per block's worth of rows, and every so many probes of a key make a cut. Any
+    cuts give the exact result; these give even blocks, and about ``MAX_BLOCKS`` of them at most.
     """
     uncut = rows.withColumn("_block", F.expr("CAST(NULL AS INT)"))
     row_count = rows.count()
-    block_rows = max(int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))), row_count // MAX_BLOCKS)
+    usual_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_rows = max(usual_rows, row_count // MAX_BLOCKS, _PROBES_PER_BLOCK)
     if row_count <= block_rows:
         return uncut
 
-    every_nth_probe = f"(position, n) -> (n + 1) % {_PROBES_PER_BLOCK} = 0"
-    cuts = materialize(
-        rows.where(f"xxhash64({', '.join(keys)}, _position) % {max(1, block_rows // _PROBES_PER_BLOCK)} = 0")
-        .groupBy(*keys)
-        .agg(*named(_cuts=f"filter(sort_array(collect_list(_position)), {every_nth_probe})"))
-        .where("size(_cuts) > 0"),
-        "block-cuts",
-    )
+    probes = rows.where(F.xxhash64(*keys, "_position") % (block_rows // _PROBES_PER_BLOCK) == 0)
+    every_nth = f"filter(sort_array(collect_list(_position)), (probe, n) -> (n + 1) % {_PROBES_PER_BLOCK} = 0)"
+    cuts = materialize(probes.groupBy(*keys).agg(*named(_cuts=every_nth)).where("size(_cuts) > 0"), "block-cuts")
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
         return uncut
 
-    # The block is the number of cuts up to the row's position, found by an unrolled binary search.
-    # The cuts number about MAX_BLOCKS at most, so they can be broadcast.
-    blocks = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_block", F.expr("nvl2(_cuts, 0, NULL)"))
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        blocks = blocks.withColumn("_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)"))
+    # A row's block is the number of cuts up to its position, found by an unrolled binary search.
+    blocks = lookup_join(rows, cuts, keys).withColumn("_block", F.expr("nvl2(_cuts, 0, NULL)"))
+    for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
+        advance = f"if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)"
+        blocks = blocks.withColumn("_block", F.expr(f"_block + {advance}"))
     return blocks.drop("_cuts")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present, named
-from pricebook.functions.values import empty_to_null, last_non_empty
+from pricebook.functions.values import empty_to_null, has_value, last_non_empty
 from pricebook.operators.merge import ACTION_COUNTS, CATALOG_RULE, upsert_rows
 from pricebook.operators.scans import first_known, last_known, with_preceding
 from pricebook.schemas import CATALOG, CATALOG_VALUES, PRICE_VALUES, PRODUCT_KEY, UPDATE_ORDER
@@ -53,12 +53,12 @@ def replay_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     The update's empty values read as null and the earlier state is in ``old_<column>``. ``inserts`` marks
     the update that creates a product. Of several stored rows of a product, the lowest ``catalog_id`` counts.
     """
-    values = f"struct({', '.join(CATALOG_VALUES)})"
-    # Stored rows sort before all updates, and only a product's very first row sets its starting state.
-    stored = catalog.selectExpr(*PRODUCT_KEY, "catalog_id", f"{values} AS state")
-    incoming = updates.selectExpr(*PRODUCT_KEY, *UPDATE_ORDER, *CATALOG_VALUES, f"{values} AS state").withColumns(
-        {name: empty_to_null(name) for name in CATALOG_VALUES}
-    )
+    # Stored rows sort before all updates, and a product's very first row is its starting state. Of an
+    # update that state needs only the empty values, since the others are carried forward anyway.
+    stored = catalog.selectExpr(*PRODUCT_KEY, "catalog_id", f"struct({', '.join(CATALOG_VALUES)}) AS state")
+    empty_values = ", ".join(f"if({has_value(name)}, NULL, {name}) AS {name}" for name in CATALOG_VALUES)
+    incoming = updates.selectExpr(*PRODUCT_KEY, *UPDATE_ORDER, *CATALOG_VALUES, f"struct({empty_values}) AS state")
+    incoming = incoming.withColumns({name: empty_to_null(name) for name in CATALOG_VALUES})
     steps = with_preceding(
         incoming.unionByName(stored, allowMissingColumns=True).where(all_present(PRODUCT_KEY)),
         PRODUCT_KEY,
@@ -113,16 +113,16 @@ def catalog_retained_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Each comes with its source: the last update that had the value, or else the stored row.
     """
     fields = [name for name in PRICE_VALUES if name != "price_date"]
+    filled = ", ".join(f"{has_value(name)} AS {name}" for name in fields)
     rows = (
         read_table(spark, data_dir, "price_updates")
         .unionByName(read_table(spark, data_dir, "price_catalog"), allowMissingColumns=True)
         .where(all_present(PRODUCT_KEY))
-        .withColumns({name: empty_to_null(name) for name in fields})
         .selectExpr(
             *PRODUCT_KEY,
             "catalog_id",
             "CASE WHEN batch_id IS NOT NULL THEN struct(batch_id, row_no, price_date) END AS update",
-            f"struct(price_date, {', '.join(f'{name} IS NOT NULL AS {name}' for name in fields)}) AS has",
+            f"struct(price_date, {filled}) AS has",
         )
     )
     products = rows.groupBy(*PRODUCT_KEY).agg(

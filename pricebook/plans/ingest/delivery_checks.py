@@ -22,43 +22,43 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that repeat an earlier delivery byte for byte, and would enter the history twice.
+    """Files that repeat an earlier delivery byte for byte, and would enter the history twice."""
+    return find_copies(read_table(spark, data_dir, "workbooks"))
 
-    The original is the copy that arrived first. Files are compared by length and SHA-256, so their
-    bytes are never shuffled.
+
+def find_copies(workbooks: DataFrame) -> DataFrame:
+    """Each copy with its original, the one that arrived first.
+
+    Files are compared by length and SHA-256, so their bytes are read once and never shuffled.
     """
-    content = ["digest", "size_bytes"]
-    digests = read_table(spark, data_dir, "workbooks").selectExpr(
-        "file_path",
-        "arrived_at",
-        "unhex(sha2(file_bytes, 256)) AS digest",
-        "CAST(length(file_bytes) AS BIGINT) AS size_bytes",
-    )
-    digests = materialize(digests, "file-digests")
+    digest = "unhex(sha2(file_bytes, 256)) AS digest"
+    size = "CAST(length(file_bytes) AS BIGINT) AS size_bytes"
+    digests = materialize(workbooks.selectExpr("file_path", "arrived_at", digest, size), "file-digests")
     originals = (
-        digests.groupBy(*content)
+        digests.groupBy("digest", "size_bytes")
         .agg(*named(original_path="min(struct(arrived_at, file_path)).file_path", copies="count(*)"))
         .where("copies > 1")
     )
     return (
-        lookup_join(digests, originals, content, "inner")
+        lookup_join(digests, originals, ["digest", "size_bytes"], "inner")
         .where("file_path <> original_path")
         .select("file_path", "original_path", "size_bytes", "copies")
     )
 
 
 def out_of_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price entry's name date against the newest one loaded before it.
+    """Warn where an older price list is loaded after a newer one, which rolls the catalog back."""
+    return check_load_order(read_table(spark, data_dir, "load_files"))
 
-    The catalog takes whatever is loaded last, so a 'late' list would roll it back.
-    """
-    entries = (
-        read_table(spark, data_dir, "load_files")
-        .where("kind = 'price'")
+
+def check_load_order(entries: DataFrame) -> DataFrame:
+    """Each price entry's name date against the newest one loaded before it, in any run."""
+    dated = (
+        entries.where("kind = 'price'")
         .withColumn("digits", name_digits("file_path"))
         .withColumn("price_date", digits_to_date("digits"))
     )
-    return with_preceding(entries, ["kind"], ["load_id"], newest_before=largest("price_date")).selectExpr(
+    return with_preceding(dated, ["kind"], ["load_id"], newest_before=largest("price_date")).selectExpr(
         "load_id",
         "file_path",
         "digits",

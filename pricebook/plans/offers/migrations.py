@@ -1,22 +1,23 @@
 """One-off changes to the offer tables: new columns, taking over the former table, purging test rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present, named
 from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import missing_rows
+from pricebook.operators.merge import new_keys
 from pricebook.schemas import (
+    DATE,
     HOME_PROVINCE,
     LEGACY_OFFER_KEY,
     LEGACY_OFFER_NAMES,
     OFFER_COLUMNS,
     OFFER_KEY,
     OFFER_VALUES,
-    OFFERS,
+    TEXT,
+    schema_of,
 )
+from pricebook.sources.stored import StoredTable
 from pricebook.sources.tables import JobTables
 from pricebook.workspace import run_together
 
@@ -27,18 +28,20 @@ TEST_ITEM_PREFIX = "TEST_UPSERT_"
 def migrate_offer_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add dates and a province to an offer table that had none, append new offers, and return the table.
 
-    Adding nullable columns only widens the schema that the table is read with. The old files are not
-    rewritten; their rows read as null in the new columns. A rerun skips the steps that are done.
+    The old files are not rewritten; their rows read as null in the new columns. A rerun skips the steps
+    that are done.
     """
     tables = JobTables(spark, data_dir, output_dir)
     undated = tables.read("undated_offers")
-    narrow = tables.stored("undated_offers", undated.schema)
-    if not narrow.has("undated"):
-        narrow.replace(undated, label="undated")
-    widened = replace(narrow, schema=OFFERS)
-    if not widened.has("dated"):
-        widened.append(tables.read("offer_updates").select(*OFFER_COLUMNS), label="dated")
-    return widened.read()
+    table = tables.stored("undated_offers", undated.schema)
+    if not table.has("created"):
+        table.replace(undated, label="created")
+    if not table.has("widened"):
+        table.add_columns(schema_of(date_from=DATE, date_to=DATE, province=TEXT), label="widened")
+    table = StoredTable.open(spark, table.path)
+    if not table.has("appended"):
+        table.append(tables.read("offer_updates").select(*OFFER_COLUMNS), label="appended")
+    return table.read().select(*OFFER_COLUMNS)
 
 
 def migrate_legacy_offers(
@@ -62,10 +65,11 @@ def migrate_legacy_offers(
 
 def adopt_legacy_offers(offers: DataFrame, legacy: DataFrame, province: str) -> DataFrame:
     """``offers`` with null amounts filled from, and absent keys added from, the newest former row per key."""
+    amounts = {f"former_{name}": f"max_by({former}, legacy_id)" for name, former in LEGACY_OFFER_NAMES.items()}
     newest = (
         legacy.where(all_present(LEGACY_OFFER_KEY))
         .groupBy(*LEGACY_OFFER_KEY)
-        .agg(*named(**{f"former_{name}": f"max_by({former}, legacy_id)" for name, former in LEGACY_OFFER_NAMES.items()}))
+        .agg(*named(**amounts))
         .withColumn("province", F.lit(province))
     )
     fills = " OR ".join(f"({name} IS NULL AND former_{name} IS NOT NULL)" for name in OFFER_VALUES)
@@ -75,7 +79,7 @@ def adopt_legacy_offers(offers: DataFrame, legacy: DataFrame, province: str) ->
         *[f"coalesce({name}, former_{name}) AS {name}" for name in OFFER_VALUES],
         f"if({fills}, 'filled', 'untouched') AS action",
     )
-    inserted = missing_rows(offers, newest, OFFER_KEY).selectExpr(
+    inserted = new_keys(offers, newest, OFFER_KEY).selectExpr(
         *OFFER_KEY, *[f"former_{name} AS {name}" for name in OFFER_VALUES], "'inserted' AS action"
     )
     return kept.unionByName(inserted, allowMissingColumns=True).select(*offers.columns, "action")

@@ -1,6 +1,7 @@
-"""The few file-system questions that Spark has no Python call for. They work on any Hadoop file system."""
+"""The few file-system operations that Spark has no Python call for. They work on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; an existing one is an error."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
 def delete_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when the application ends."""
     file_system, hadoop_path = _resolve(spark, scratch_folder)

@@ -12,6 +12,7 @@ renamed or deleted, so readers are never disturbed and a failed write leaves the
 has one writer at a time.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -78,7 +79,9 @@ class StoredTable:
 
     ``replace`` and ``append`` take three options. A ``label`` lets a restarted job ask ``has(label)``.
     A ``receipt`` is a DataFrame, such as the list of files loaded, that becomes visible in ``receipts``
-    together with the rows. ``counts`` names aggregates to compute during the write and to log.
+    together with the rows. ``counts`` names aggregates to compute during the write; they are logged and
+    kept beside the rows in ``_counts.json``.
+
     Columns beyond ``schema`` are stored with the write as an audit trail and ignored by ``read``.
     """
 
@@ -88,9 +91,17 @@ class StoredTable:
     initial: DataFrame | None = None
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table, with the columns of its newest write."""
+        folders = cls(spark, path, StructType())._folders()
+        if not folders:
+            raise FileNotFoundError(f"No table has been written to {path}")
+        return cls(spark, path, spark.read.parquet(files.escape_glob(f"{path}/{folders[-1].name}")).schema)
+
     def read(self) -> DataFrame:
         """The table as it is now. Columns that older files lack read as null."""
-        return self._with_initial(self._current_folders()).select(*self.schema.names)
+        return self._with_initial(self._current_folders()).selectExpr(*self.schema.names)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -133,6 +144,10 @@ class StoredTable:
         # Storing the initial rows as write 0 changes nothing that readers see, so it can run alongside.
         return run_together(self.spark, add_rows, partial(self._write, self.initial, 0, "full", "initial"))[0]
 
+    def add_columns(self, columns: StructType, *, label: str = "") -> None:
+        """Add nullable columns, for those who ``open`` the table from now on. No stored row is rewritten."""
+        self.append(no_rows(self.spark, StructType([*self.schema, *columns])), label=label)
+
     def _folders(self) -> list[_Folder]:
         folders = map(_Folder.parse, files.finished_folders(self.spark, self.path))
         receipts = set(files.finished_folders(self.spark, f"{self.path}/receipts"))
@@ -187,14 +202,16 @@ class StoredTable:
             writes.append(partial(_save, receipt, f"{self.path}/receipts/{folder.name}"))
         run_together(self.spark, *writes)
         counted = observation.get if counts else {}
+        if counted:
+            files.write_text(self.spark, f"{self.path}/{folder.name}/_counts.json", json.dumps(counted))
         log.info("Wrote %s/%s %s", self.path, folder.name, counted or "")
         return Written(lambda: self._scan([folder], rows.schema).selectExpr(*rows.columns), counted)
 
     def _check(self, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        offered = dict(rows.dtypes)
-        lacking = [field.simpleString() for field in self.schema if offered.get(field.name) != field.dataType.simpleString()]
+        offered = {field.simpleString() for field in rows.schema}
+        lacking = [field.simpleString() for field in self.schema if field.simpleString() not in offered]
         if lacking:
             raise ValueError(f"Rows for {self.path} lack the columns {lacking}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.functions.columns import all_present, named
 from pricebook.functions.values import empty_to_null
 from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import missing_rows
+from pricebook.operators.merge import new_keys
 from pricebook.schemas import CATALOG_VALUES, PRODUCT_KEY
 from pricebook.sources.tables import JobTables
 from pricebook.streaming.batches import drain
@@ -45,7 +45,7 @@ def changed_rows(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows, with their claims, of every product that ``updates`` touch, and the rows without a key."""
     claims = strongest_claims(updates)
     known = lookup_join(catalog, claims, PRODUCT_KEY, "inner")
-    products = known.unionByName(missing_rows(catalog, claims, PRODUCT_KEY), allowMissingColumns=True).selectExpr(
+    products = known.unionByName(new_keys(catalog, claims, PRODUCT_KEY), allowMissingColumns=True).selectExpr(
         "catalog_id",
         *PRODUCT_KEY,
         "lto",

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricebook.plans.catalog.stamping import stamp_stored_catalog
 from pricebook.plans.ingest.loader import RECEIPT, Deliveries, Loader, LoadResult
+from pricebook.schemas import DATABASE_NAMES
+from pricebook.sources.database import Database, DatabaseTable
 
 
 class RunStopped(Exception):
@@ -60,6 +63,24 @@ class Pricebook:
         """Load history, catalog and offers, then stamp the catalog, even if one of the two runs has stopped."""
         return self._checked(self._loader.refresh(self._deliveries(run_id, price=price_paths, offer=offer_paths)))
 
+    def take_over(self, table: str, rows: DataFrame) -> int:
+        """Start a table that is still unwritten from ``rows`` kept elsewhere so far, and return their number.
+
+        Columns may have their names in the database. Others, such as an id, are dropped, and absent ones are null.
+        """
+        stored = self._loader.tables[table]
+        if stored.is_written():
+            raise ValueError(f"{stored.path} is already in use")
+        ours = rows.withColumnsRenamed({theirs: name for name, theirs in DATABASE_NAMES.items()}).to(stored.schema)
+        return stored.replace(ours, counts={"rows": F.count("*")}).counts["rows"]
+
+    def publish(self, table: str, database: Database, name: str) -> int:
+        """Replace the rows of the database table ``name`` by those of ``table``, at one stroke; return their number."""
+        stored = self._loader.tables[table]
+        if not stored.is_written():
+            raise FileNotFoundError(f"No table has been written to {stored.path}")
+        return DatabaseTable(self._spark, database, name, stored.schema, DATABASE_NAMES).replace(stored.read())
+
     def _deliveries(self, run_id: int | None, **paths: Sequence[str]) -> Deliveries:
         return Deliveries.from_paths(self._spark, run_id=run_id, **paths)
 

@@ -7,14 +7,16 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pricebook.book import Pricebook, RunStopped
-from pricebook.jobs import all_jobs
+from pricebook.jobs import all_jobs, job_options, parse_options
 from pricebook.layouts import OFFER_SHEET
 from pricebook.operators.admission import ENTRY_COLUMNS
-from pricebook.plans.ingest.loader import LoadResult
+from pricebook.plans.ingest.loader import TARGETS, LoadResult
 from pricebook.schemas import HOME_PROVINCE
 from pricebook.session import build_session
+from pricebook.sources.database import URL_SETTING, Database
 from pricebook.sources.tables import JobTables
 
 _LOADERS = {
@@ -37,20 +39,32 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--province", default=HOME_PROVINCE, help="region code to write (default: %(default)s)")
     loading.add_argument("--offer-item-header", metavar="TEXT", help="header of the offer sheets' item column")
     loading.add_argument("--pass-over-failures", action="store_true", help="go on after a missing or bad file")
+    loading.set_defaults(action=_load)
 
     parser = argparse.ArgumentParser(prog="pricebook", description="Wholesale price lists and offers on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, load in _LOADERS.items():
         command = commands.add_parser(name, parents=[loading], help=_summary(load))
         command.add_argument("files", nargs="+", help=".xlsx files, in load order")
+
     refresh = commands.add_parser("refresh", parents=[loading], help=_summary(Pricebook.refresh))
     refresh.add_argument("--prices", nargs="+", default=[], metavar="FILE", help="price lists, in load order")
     refresh.add_argument("--offers", nargs="+", default=[], metavar="FILE", help="offer sheets, in load order")
-    commands.add_parser("apply-offers", parents=[tables], help=_summary(Pricebook.apply_offers))
-    commands.add_parser("jobs", help="List the jobs that 'run' knows.")
+
+    stamp = commands.add_parser("apply-offers", parents=[tables], help=_summary(Pricebook.apply_offers))
+    stamp.set_defaults(action=_apply_offers)
+
+    publish = commands.add_parser("publish", parents=[tables], help=f"Copy a table to the database in {URL_SETTING}.")
+    publish.add_argument("table", choices=TARGETS)
+    publish.add_argument("name", help="the database table whose rows are replaced")
+    publish.set_defaults(action=_publish)
+
+    commands.add_parser("jobs", help="List the jobs that 'run' knows, with their options.")
     run = commands.add_parser("run", parents=[tables], help="Run a job and store its result.")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder with the input tables")
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="an option of the job")
+    run.set_defaults(action=_run_job)
     return parser
 
 
@@ -59,25 +73,34 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():
-            print(f"{name:28} {_summary(job)}")
+            print(f"{name:28} {_summary(job)}", *[f"[{option}]" for option in job_options(job)])
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pricebook").setLevel(logging.INFO)
-    spark = build_session()
-    if args.command == "apply-offers":
-        print(f"{Pricebook(spark, args.tables).apply_offers()} catalog rows are covered by an offer")
-    elif args.command == "run":
-        _run_job(spark, args)
-    else:
-        return _load(spark, args)
-    return 0
+    return args.action(build_session(), args) or 0
+
+
+def _apply_offers(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{Pricebook(spark, args.tables).apply_offers()} catalog rows are covered by an offer")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not spark.conf.get(URL_SETTING, None):
+        raise SystemExit(f"Name the database in the Spark setting {URL_SETTING}.")
+    written = Pricebook(spark, args.tables).publish(args.table, Database.of_session(spark), args.name)
+    print(f"{args.name} now holds {written} rows")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    options = {"output_dir": args.tables} if "output_dir" in inspect.signature(job).parameters else {}
+    try:
+        options = parse_options(job, args.set)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = args.tables
     result = job(spark, args.data_dir, **options)
-    JobTables(spark, args.data_dir, args.tables).publish(f"results/{args.job}", result, {"rows": "count(*)"})
+    JobTables(spark, args.data_dir, args.tables).publish(f"results/{args.job}", result, {"rows": F.count("*")})
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -1 +1 @@
-"""Column expressions. Each takes column names and uses only built-in Spark functions."""
+"""Column expressions, made of built-in Spark functions only."""

@@ -4,23 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GTIN_LENGTHS = (8, 12, 13, 14)
+_LONGEST = max(GTIN_LENGTHS)
 
 
-def is_all_digits(barcode: str) -> Column:
+def is_all_digits(barcode: Column) -> Column:
     """Whether the text is one or more ASCII digits, unlike placeholders such as 'N/A'."""
-    return F.expr(rf"{barcode} RLIKE r'\A[0-9]+\z'")
+    return barcode.rlike(r"\A[0-9]+\z")
 
 
-def barcode_status(barcode: str) -> Column:
+def full_length(barcode: Column) -> Column:
+    """A well-formed barcode with leading zeros up to 14 digits, the form in which all its spellings are equal."""
+    return F.lpad(barcode, _LONGEST, "0")
+
+
+def barcode_status(barcode: Column) -> Column:
     """'malformed', 'bad_check', 'valid', or 'lost_zeros' for a sound barcode of no standard length."""
-    longest = max(GTIN_LENGTHS)
-    weighted_sum = " + ".join(
-        f"{1 if place % 2 else 3} * (ascii(substr(lpad({barcode}, {longest}, '0'), -{place}, 1)) - ascii('0'))"
-        for place in range(1, longest + 1)
-    )
-    return F.expr(
-        rf"CASE WHEN {barcode} NOT RLIKE r'\A[0-9]{{1,{longest}}}\z' THEN 'malformed'"
-        f" WHEN ({weighted_sum}) % 10 <> 0 THEN 'bad_check'"
-        f" WHEN length({barcode}) IN {GTIN_LENGTHS} THEN 'valid'"
-        f" WHEN {barcode} IS NOT NULL THEN 'lost_zeros' END"
+    padded = full_length(barcode)
+    digits = [F.substring(padded, -place, 1).cast("int") for place in range(1, _LONGEST + 1)]
+    weighted_sum = sum(digits[0::2]) + 3 * sum(digits[1::2])
+    return (
+        F.when(~is_all_digits(barcode) | (F.length(barcode) > _LONGEST), "malformed")
+        .when(weighted_sum % 10 != 0, "bad_check")
+        .when(F.length(barcode).isin(*GTIN_LENGTHS), "valid")
+        .when(barcode.isNotNull(), "lost_zeros")
     )

@@ -1,16 +1,23 @@
-"""Shorthand for lists of named expressions and for conditions on composite keys."""
+"""Conditions over several columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, from Spark SQL: ``.agg(*named(copies="count(*)"))``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether all of the conditions hold."""
+    return reduce(and_, conditions)
 
 
-def all_present(columns: Sequence[str]) -> Column:
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
+
+
+def all_present(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null. A key that fails this test matches nothing."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return all_of(map(F.isnotnull, columns))

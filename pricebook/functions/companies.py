@@ -28,15 +28,14 @@ LEGAL_FORMS = (
 )
 
 
-def company_key(name: str) -> Column:
+def company_key(name: Column) -> Column:
     """What is left of a name without case, accents, spacing, punctuation, short forms and legal form.
 
     The key compares under a collation that ignores accents and Unicode form. A name without letters or
     digits has the key ``''``.
     """
-    long_forms = ", ".join(f"'{short}', '{word}'" for short, word in ABBREVIATIONS.items())
-    plain = f"replace(regexp_replace(lower({name}), '[.\\'’]', ''), '&', ' & ')"
-    words = rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}\p{{N}}]+|&', 0)"
-    spelled_out = f"array_join(transform({words}, word -> coalesce(try_element_at(map({long_forms}), word), word)), ' ')"
+    long_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
+    words = F.regexp_extract_all(F.regexp_replace(F.lower(name), "[.'’]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+|&"), 0)
+    spelled_out = F.array_join(F.transform(words, lambda word: F.coalesce(long_forms[word], word)), " ")
     legal_ending = f"(( and)? ({'|'.join(LEGAL_FORMS)})){{1,4}}$"
-    return F.expr(f"collate(replace(regexp_replace({spelled_out}, '^the |{legal_ending}', ''), ' ', ''), 'UNICODE_CI_AI')")
+    return F.collate(F.regexp_replace(spelled_out, f"^the |{legal_ending}| ", ""), "UNICODE_CI_AI")

@@ -1,20 +1,29 @@
 """Dates hidden in file names and in arrival times."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 86_400
+
 
-def name_digits(path: str) -> Column:
+def name_digits(path: Column) -> Column:
     """The first eight consecutive ASCII digits of the file name, or null. Folders do not count."""
-    return F.expr(f"regexp_substr(substring_index({path}, '/', -1), '[0-9]{{8}}')")
+    return F.regexp_substr(F.substring_index(path, "/", -1), F.lit("[0-9]{8}"))
 
 
-def digits_to_date(digits: str) -> Column:
+def digits_to_date(digits: Column) -> Column:
     """Eight digits read as yyyyMMdd, or null unless that is a real day of the years 1 to 9999."""
-    spelled = f"concat_ws('-', substr({digits}, 1, 4), substr({digits}, 5, 2), substr({digits}, 7, 2))"
-    return F.expr(f"CASE WHEN {digits} NOT LIKE '0000%' THEN try_cast({spelled} AS DATE) END")
+    year, month, day = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
+    return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def utc_day(instant: str) -> Column:
+def utc_day(instant: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def calendar_day(day: date) -> Column:
+    """A date literal that passes through no time zone or Julian calendar on its way to Spark."""
+    return F.lit(day.isoformat()).cast("date")

@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 HIERARCHY_SEPARATOR = " - "
 
 # Spark's trim only knows U+0020. Unicode has no white space beyond U+3000.
-_WHITE_SPACE = "".join(f"\\u{code:04x}" for code in range(0x3001) if chr(code).isspace())
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def _stripped(text: str) -> str:
-    return f"btrim({text}, '{_WHITE_SPACE}')"
+def strip(text: Column) -> Column:
+    """The text without Unicode white space at either end."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def split_hierarchy(hierarchy: str) -> dict[str, Column]:
+def split_hierarchy(hierarchy: Column) -> dict[str, Column]:
     """``product_group`` and ``category`` of a text such as 'Wine - Red - Dry', for ``withColumns``.
 
     The text is stripped, split at the first separator, and both sides are stripped. A missing side
     is ``''``, never null.
     """
-    levels = f"split({_stripped(hierarchy)}, '{HIERARCHY_SEPARATOR}', 2)"
+    levels = F.split(strip(hierarchy), HIERARCHY_SEPARATOR, 2)
     return {
-        name: F.expr(_stripped(f"coalesce(get({levels}, {level}), '')"))
+        name: strip(F.coalesce(F.get(levels, level), F.lit("")))
         for level, name in enumerate(("product_group", "category"))
     }
 
 
-def word_set(text: str) -> Column:
+def word_set(text: Column) -> Column:
     """The sorted distinct lower-case words of a text, split at spaces, tabs and line ends."""
-    pieces = rf"split(lower(coalesce({text}, '')), r'[ \t\r\n]+')"
-    return F.expr(f"sort_array(array_remove(array_distinct({pieces}), ''))")
+    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\r\n]+")
+    return F.sort_array(F.array_remove(F.array_distinct(pieces), ""))

@@ -7,27 +7,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_value(column: str) -> str:
-    """The SQL condition that a column, of any type, is not empty."""
+def has_value(column: Column) -> Column:
+    """Whether a column, of any type, is not empty."""
     # typeof is folded at planning time, so numbers and dates are never cast to text.
-    return f"if(typeof({column}) = 'string', CAST({column} AS STRING) <> '', {column} IS NOT NULL)"
+    return F.isnotnull(column) & ((F.typeof(column) != "string") | (column.cast("string") != ""))
 
 
-def empty_to_null(column: str) -> Column:
-    """The column, of any type, with ``''`` read as null."""
-    return F.expr(f"CASE WHEN {has_value(column)} THEN {column} END")
-
-
-def keep_on_null(new: str, old: str) -> Column:
+def keep_on_null(new: Column, old: Column) -> Column:
     """``new`` unless it is null."""
-    return F.expr(f"coalesce({new}, {old})")
+    return F.coalesce(new, old)
 
 
-def keep_on_empty(new: str, old: str) -> Column:
+def keep_on_empty(new: Column, old: Column) -> Column:
     """``new`` unless it is empty."""
-    return F.expr(f"CASE WHEN {has_value(new)} THEN {new} ELSE {old} END")
+    return F.when(has_value(new), new).otherwise(old)
+
+
+def last_non_null(name: str, position: Column) -> Column:
+    """Aggregate: the column's non-null value at the highest ``position``, or null. It keeps the column's name."""
+    return F.max_by(name, F.when(F.isnotnull(name), position)).alias(name)
+
+
+def last_non_empty(name: str, position: Column) -> Column:
+    """Aggregate: like ``last_non_null``, passing over ``''`` as well."""
+    return F.max_by(name, F.when(has_value(F.col(name)), position)).alias(name)
+
 
+def update_position() -> Column:
+    """``(batch_id, row_no)`` as one number that sorts alike.
 
-def last_non_empty(column: str, position: str) -> Column:
-    """Aggregate: the non-empty value at the highest ``position``, or null. Named like ``column``."""
-    return F.expr(f"max_by({column}, {position}) FILTER (WHERE {has_value(column)}) AS {column}")
+    Spark can keep a number in the hash table of an aggregate, whereas a struct makes it sort the rows.
+    """
+    return F.col("batch_id").cast("decimal(19, 0)") * 2**32 + F.col("row_no")

@@ -1,16 +1,22 @@
-"""Finding the library's jobs by name."""
+"""Finding the library's jobs, and their options, by name."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from pricebook import models, plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+_PARSERS = {str: str, str | None: str, int: int, int | None: int, float: float, date: date.fromisoformat}
+
+
+def all_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir, ...)`` among the batch, streaming and model jobs."""
     jobs = {}
     for package in (plans, streaming, models):
@@ -20,3 +26,23 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if takes_tables and function.__module__ == found.name and not name.startswith("_"):
                     jobs[name] = function
     return jobs
+
+
+def job_options(job: Job) -> dict[str, Callable[[str], Any]]:
+    """The job's parameters, other than its folders, that can be given as text, each with its parser."""
+    return {
+        name: _PARSERS[parameter.annotation]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in _PARSERS and name not in ("data_dir", "output_dir")
+    }
+
+
+def parse_options(job: Job, assignments: Iterable[str]) -> dict[str, Any]:
+    """Keyword arguments for the job from texts such as 'day=2025-06-30'."""
+    parsers, options = job_options(job), {}
+    for assignment in assignments:
+        name, equals, text = assignment.partition("=")
+        if name not in parsers or not equals:
+            raise ValueError(f"{assignment!r} sets none of the options of {job.__name__}: {list(parsers)}")
+        options[name] = parsers[name](text)
+    return options

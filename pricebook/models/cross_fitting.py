@@ -1,10 +1,11 @@
 """Predictions for every catalog row from models that have not seen that row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricebook.functions.text import word_set
 from pricebook.workspace import run_together
@@ -14,33 +15,32 @@ FOLDS = 4
 MIN_EXAMPLES = 10
 
 
-def with_hashed_terms(catalog: DataFrame, attributes: dict[str, str], width: int) -> DataFrame:
+def with_hashed_terms(catalog: DataFrame, attributes: Mapping[str, Column], width: int) -> DataFrame:
     """Add the vector ``terms``, from the description's words and the named ``attributes``, and the row's ``fold``.
 
     Hashing fixes the size of the model, however many words and suppliers there are.
     """
-    facts = ", ".join(f"'{name} ' || coalesce(CAST({value} AS STRING), '?')" for name, value in attributes.items())
-    described = catalog.withColumn("words", word_set(r"regexp_replace(description, r'\p{P}', ' ')")).selectExpr(
-        "* EXCEPT (words)", f"concat(words, array({facts})) AS words", f"pmod(hash(catalog_id), {FOLDS}) AS fold"
+    words = word_set(F.regexp_replace("description", r"\p{P}", " "))
+    facts = [F.concat_ws(" ", F.lit(f"{name}:"), value.cast("string")) for name, value in attributes.items()]
+    described = catalog.withColumns(
+        {"words": F.concat(words, F.array(*facts)), "fold": F.pmod(F.hash("catalog_id"), FOLDS)}
     )
     return HashingTF(inputCol="words", outputCol="terms", numFeatures=width, binary=True).transform(described)
 
 
 def predict_out_of_fold(
-    fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame, is_example: str
+    fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame, is_example: Column
 ) -> DataFrame:
     """Call ``fit_and_predict(examples, rows)`` for each fold's rows, with the examples of the other folds.
 
     Every prediction for an example is thus a held-out one, and their error is an honest estimate.
     """
-    folds = [
-        partial(fit_and_predict, rows.where(f"{is_example} AND fold <> {fold}"), rows.where(f"fold = {fold}"))
-        for fold in range(FOLDS)
-    ]
-    return reduce(DataFrame.union, run_together(rows.sparkSession, *folds))
+    folds = [F.col("fold") == fold for fold in range(FOLDS)]
+    fits = [partial(fit_and_predict, rows.where(is_example & ~in_fold), rows.where(in_fold)) for in_fold in folds]
+    return reduce(DataFrame.union, run_together(rows.sparkSession, *fits))
 
 
-def count_examples(rows: DataFrame, is_example: str) -> int:
+def count_examples(rows: DataFrame, is_example: Column) -> int:
     """The number of examples, or 0 if they are too few to leave some for every fold's model."""
     examples, spread = rows.where(is_example).selectExpr("count(*)", "min(fold) < max(fold)").first()
     return examples if examples >= MIN_EXAMPLES and spread else 0

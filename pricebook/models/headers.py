@@ -5,10 +5,9 @@ from functools import partial, reduce
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.layouts import LAYOUTS, SheetLayout
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.sheets import judge_sheets
@@ -17,6 +16,7 @@ from pricebook.workspace import materialize, run_together
 
 # A column is described by a set of at most this many hashed clues, however many rows it has.
 CLUE_BUCKETS = 4096
+LONGEST_CODE = 4
 MIN_CONFIDENCE = 0.5
 
 
@@ -37,65 +37,66 @@ def describe_columns(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     The clues are the words of the heading, the shapes of the cells ('9999-99-99', 'a - a') and the
     short values themselves. The heading is the cell in row 1, unless a title has pushed the headers down.
     """
-    shape = r"regexp_replace(regexp_replace(trim(cell), r'[\p{L}\p{M}]+', 'a'), '[0-9]', '9')"
+    cell, content = F.col("cell"), F.col("content")
+    is_header = cell.isin(layout.headers)
+    shape = F.translate(F.regexp_replace(F.trim(content), r"[\p{L}\p{M}]+", "a"), "012345678", "9" * 9)
+    heading = F.min(F.when(content.isNull(), F.struct(~is_header, "row_no", cell)))
+
+    def clue_set(kind: str, value: Column) -> Column:
+        buckets = F.collect_set(F.when(value.isNotNull(), F.pmod(F.hash(value), CLUE_BUCKETS)))
+        return F.transform(buckets, lambda bucket: F.concat(F.lit(f"{kind} "), bucket.cast("string")))
+
+    clues = F.concat(
+        F.regexp_extract_all(F.lower(F.coalesce(heading["cell"], F.lit(""))), F.lit(r"\p{L}+"), 0),
+        clue_set("shape", F.col("shape")),
+        clue_set("code", F.when(F.length(content) <= LONGEST_CODE, content)),
+    )
     return (
         sheet_rows.where(F.col("kind") == layout.kind)
-        .selectExpr("file_path", "row_no", "posexplode(cells) AS (offset, cell)")
-        .where("cell IS NOT NULL")
-        .withColumn("is_header", F.col("cell").isin(layout.headers))
-        .withColumn("content", F.expr("if(row_no > 1 AND NOT is_header, cell, NULL)"))
-        .groupBy("file_path", *named(col_no="offset + 1"))
-        .agg(
-            *named(
-                top="min(struct(NOT is_header, row_no, cell)) FILTER (WHERE content IS NULL)",
-                shapes=f"collect_set(nvl2(content, pmod(hash({shape}), {CLUE_BUCKETS}), NULL))",
-                codes=f"collect_set(if(length(content) <= 4, pmod(hash(content), {CLUE_BUCKETS}), NULL))",
-            )
-        )
-        .selectExpr("*", r"regexp_extract_all(lower(coalesce(top.cell, '')), r'\p{L}+', 0) AS words")
-        .selectExpr(
-            "file_path",
-            "col_no",
-            "top.cell AS heading",
-            "top.row_no AS heading_row",
-            "concat(words, transform(shapes, it -> 'shape ' || it), transform(codes, it -> 'code ' || it)) AS clues",
-        )
+        .select("file_path", "row_no", F.posexplode("cells").alias("offset", "cell"))
+        .where(cell.isNotNull())
+        .withColumn("content", F.when((F.col("row_no") > 1) & ~is_header, cell))
+        .withColumn("shape", shape)
+        .groupBy("file_path", (F.col("offset") + 1).alias("col_no"))
+        .agg(heading["cell"].alias("heading"), heading["row_no"].alias("heading_row"), clues.alias("clues"))
     )
 
 
 def suggest_columns(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     """``suggest_header_mapping`` for one kind of sheet, by naive Bayes over the clues of each column."""
-    sheets = judge_sheets(sheet_rows, layout).selectExpr(
-        "file_path", "positions", "forall(positions, found -> found IS NOT NULL) AS accepted"
-    )
-    # Class n is the layout's n-th header. The class after the last header is 'none of them'.
-    other = len(layout.headers)
-    columns = materialize(
-        lookup_join(describe_columns(sheet_rows, layout), sheets, ["file_path"]).selectExpr(
-            "* EXCEPT (positions)", f"coalesce(nullif(array_position(positions, col_no), 0) - 1, {other}) AS label"
-        ),
-        "sheet-columns",
-    )
-    columns = HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_BUCKETS, binary=True).transform(columns)
-    # The losing copy of a doubled header would teach that the header means nothing.
-    examples = columns.where("accepted").where((F.col("label") < other) | ~F.expr("coalesce(heading, '')").isin(layout.headers))
-    unbound = columns.where(f"NOT accepted AND label = {other}")
-    if examples.isEmpty():
-        scored = unbound.withColumn("chances", F.expr("CAST(NULL AS ARRAY<DOUBLE>)"))
-    else:
-        scored = NaiveBayes(smoothing=0.001).fit(examples).transform(unbound)
-        scored = scored.withColumn("chances", vector_to_array(F.col("probability")))
+    sheets = judge_sheets(sheet_rows, layout).select("file_path", "positions", "has_headers")
+    columns = lookup_join(describe_columns(sheet_rows, layout), sheets, ["file_path"])
+    suggestion = F.struct("col_no", "heading", "heading_row", "confidence")
     # A column's chances add up to 1, so it passes the bar for one header at most.
     best = (
-        scored.selectExpr("*", "posexplode(chances) AS (place, confidence)")
-        .where(f"confidence > {MIN_CONFIDENCE}")
+        _score_unbound_columns(columns, layout)
+        .select("*", F.posexplode("chances").alias("place", "confidence"))
+        .where(F.col("confidence") > MIN_CONFIDENCE)
         .groupBy("file_path", "place")
-        .agg(*named(best="max_by(struct(col_no, heading, heading_row, confidence), struct(confidence, col_no))"))
+        .agg(F.max_by(suggestion, F.struct("confidence", "col_no")).alias("best"))
     )
     return (
-        sheets.selectExpr("file_path", "posexplode(positions) AS (place, found)")
+        sheets.select("file_path", F.posexplode("positions").alias("place", "found"))
         .where("found IS NULL")
         .join(best, ["file_path", "place"], "left")
-        .withColumns({"kind": F.lit(layout.kind), "header": F.lit(layout.headers)[F.col("place")]})
+        .withColumns({"kind": F.lit(layout.kind), "header": F.get(F.lit(layout.headers), "place")})
         .select("file_path", "kind", "header", "best.*")
     )
+
+
+def _score_unbound_columns(columns: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The columns of rejected sheets that no header names, with their ``chances`` of standing for each header."""
+    # Class n is the layout's n-th header. The class after the last header is 'none of them'.
+    none_of_them = len(layout.headers)
+    label = F.coalesce(F.nullifzero(F.array_position("positions", F.col("col_no"))) - 1, F.lit(none_of_them))
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_BUCKETS, binary=True)
+    columns = hashing.transform(materialize(columns.withColumn("label", label).drop("positions"), "sheet-columns"))
+    is_unbound = F.col("label") == none_of_them
+    # The losing copy of a doubled header would teach that the header means nothing.
+    is_losing_copy = is_unbound & F.coalesce("heading", F.lit("")).isin(layout.headers)
+    examples = columns.where("has_headers").where(~is_losing_copy)
+    unbound = columns.where("NOT has_headers").where(is_unbound)
+    if examples.isEmpty():
+        return unbound.withColumn("chances", F.lit(None).cast("array<double>"))
+    scored = NaiveBayes(smoothing=0.001).fit(examples).transform(unbound)
+    return scored.withColumn("chances", vector_to_array(F.col("probability")))

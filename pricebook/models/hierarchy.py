@@ -14,14 +14,6 @@ TERM_BUCKETS = 2**14
 # Bounds the model at 64 MB. Rarer hierarchies than these are not predicted, but their rows still get one.
 MAX_HIERARCHIES = 512
 
-_ATTRIBUTES = {
-    "supplier": "supplier",
-    "size": "size_id",
-    "sweetness": "sweetness",
-    "strength": "floor(alcohol)",
-    "case": "multiple",
-}
-
 
 def predict_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict group and category for every catalog row, to fill missing ones and question doubtful ones.
@@ -31,9 +23,9 @@ def predict_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = JobTables(spark, data_dir, output_dir)
     accuracy = {
-        "held_out_rows": "count_if(labelled)",
-        "group_accuracy": "avg(CAST(group_agrees AS INT))",
-        "hierarchy_accuracy": "avg(CAST(hierarchy_agrees AS INT))",
+        "held_out_rows": F.count_if("labelled"),
+        "group_accuracy": F.avg(F.col("group_agrees").cast("int")),
+        "hierarchy_accuracy": F.avg(F.col("hierarchy_agrees").cast("int")),
     }
     stored = tables.publish("hierarchy_predictions", hierarchy_predictions(tables.read("price_catalog")), accuracy)
     return stored.drop("group_agrees", "hierarchy_agrees")
@@ -41,22 +33,25 @@ def predict_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def hierarchy_predictions(catalog: DataFrame) -> DataFrame:
     """The held-out prediction for each row, its ``confidence``, and whether the row's own hierarchy agrees."""
-    hierarchy = "if(product_group <> '', to_json(array(product_group, coalesce(category, ''))), NULL) AS hierarchy"
-    rows = materialize(
-        with_hashed_terms(catalog, _ATTRIBUTES, TERM_BUCKETS).selectExpr("catalog_id", "fold", "terms", hierarchy),
-        "hierarchy-examples",
-    )
-    if count_examples(rows, "hierarchy IS NOT NULL"):
-        predicted = predict_out_of_fold(_fit_and_predict, rows, "hierarchy IS NOT NULL")
+    attributes = {name: F.col(name) for name in ("supplier", "size_id", "sweetness", "multiple")}
+    described = with_hashed_terms(catalog, {**attributes, "strength": F.floor("alcohol")}, TERM_BUCKETS)
+    # The two levels make one label, written as JSON because either may hold any text.
+    both_levels = F.to_json(F.array("product_group", F.coalesce("category", F.lit(""))))
+    hierarchy = F.when(F.col("product_group") != "", both_levels).alias("hierarchy")
+    rows = materialize(described.select("catalog_id", "fold", "terms", "product_group", hierarchy), "labelled-rows")
+    labelled = F.isnotnull("hierarchy")
+    if count_examples(rows, labelled):
+        predicted = predict_out_of_fold(_fit_and_predict, rows, labelled)
     else:
         predicted = rows.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS confidence")
-    return predicted.selectExpr("*", "from_json(predicted, 'array<string>') AS levels").selectExpr(
+    levels = F.from_json("predicted", "array<string>")
+    return predicted.withColumns({"labelled": labelled, "levels": levels}).selectExpr(
         "catalog_id",
-        "hierarchy IS NOT NULL AS labelled",
+        "labelled",
         "levels[0] AS predicted_group",
         "levels[1] AS predicted_category",
         "confidence",
-        "from_json(hierarchy, 'array<string>')[0] = levels[0] AS group_agrees",
+        "nullif(product_group, '') = levels[0] AS group_agrees",
         "hierarchy = predicted AS hierarchy_agrees",
     )
 

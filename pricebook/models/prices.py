@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricebook.models.cross_fitting import count_examples, predict_out_of_fold, with_hashed_terms
 from pricebook.sources.tables import JobTables
@@ -12,15 +13,7 @@ from pricebook.workspace import materialize
 
 # Few enough for the normal equations, which need a single pass over the examples.
 TERM_BUCKETS = 512
-
-_ATTRIBUTES = {
-    "group": "product_group",
-    "category": "product_group || ' - ' || category",
-    "supplier": "supplier",
-    "size": "size_id",
-    "strength": "floor(alcohol / 4)",
-    "case": "multiple",
-}
+BOTTLE_ML = 750
 
 
 def estimate_wholesale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,24 +24,30 @@ def estimate_wholesale(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     tables = JobTables(spark, data_dir, output_dir)
     error = {
-        "held_out_rows": "count_if(wholesale > 0)",
-        "median_log_error": "percentile_approx(abs(ln(estimate) - ln(wholesale)), 0.5)",
+        "held_out_rows": F.count_if(F.col("wholesale") > 0),
+        "median_log_error": F.percentile_approx(F.abs(F.ln("estimate") - F.ln("wholesale")), 0.5),
     }
     return tables.publish("price_estimates", price_estimates(tables.read("price_catalog")), error)
 
 
 def price_estimates(catalog: DataFrame) -> DataFrame:
     """``catalog_id``, ``wholesale`` and the held-out ``estimate`` of each row."""
-    described = with_hashed_terms(catalog, _ATTRIBUTES, TERM_BUCKETS).selectExpr("*", "coalesce(ln(size_id / 750), 0) AS bottles")
-    assembled = VectorAssembler(inputCols=["terms", "bottles"], outputCol="features").transform(described)
-    rows = materialize(
-        assembled.selectExpr("catalog_id", "wholesale", "fold", "features", "ln(wholesale) AS label"), "price-examples"
+    attributes = {
+        **{name: F.col(name) for name in ("product_group", "supplier", "size_id", "multiple")},
+        "category": F.concat("product_group", F.lit(" - "), "category"),
+        "strength": F.floor(F.col("alcohol") / 4),
+    }
+    described = with_hashed_terms(catalog, attributes, TERM_BUCKETS).withColumns(
+        {"log_bottles": F.zeroifnull(F.ln(F.col("size_id") / BOTTLE_ML)), "label": F.ln("wholesale")}
     )
-    examples = count_examples(rows, "wholesale > 0")
+    assembled = VectorAssembler(inputCols=["terms", "log_bottles"], outputCol="features").transform(described)
+    rows = materialize(assembled.select("catalog_id", "wholesale", "fold", "features", "label"), "price-examples")
+    is_priced = F.col("wholesale") > 0
+    examples = count_examples(rows, is_priced)
     if not examples:
-        return rows.selectExpr("catalog_id", "wholesale", "CAST(NULL AS DOUBLE) AS estimate")
-    predicted = predict_out_of_fold(partial(_fit_and_predict, penalty=1 / examples), rows, "wholesale > 0")
-    return predicted.selectExpr("catalog_id", "wholesale", "exp(prediction) AS estimate")
+        return rows.select("catalog_id", "wholesale", F.lit(None).cast("double").alias("estimate"))
+    predicted = predict_out_of_fold(partial(_fit_and_predict, penalty=1 / examples), rows, is_priced)
+    return predicted.select("catalog_id", "wholesale", F.exp("prediction").alias("estimate"))
 
 
 def _fit_and_predict(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:

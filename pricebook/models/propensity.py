@@ -1,26 +1,26 @@
 """Learning which items are about to go on offer."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
+from pricebook.functions.dates import calendar_day
 from pricebook.schemas import ITEM_KEY
 from pricebook.sources.tables import JobTables
 from pricebook.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 HORIZON_DAYS = 28
 TRAINING_PERIODS = 8
 _PERIODS_PER_YEAR = 13
 
-FEATURES = ("ln(past_starts)", "log1p(last_half_year)", "a_year_ago", "ln(since_last)", "ln(since_first)")
+# Further digits only reflect the order in which tasks happened to add up the gradients.
+PROBABILITY_DIGITS = 6
+
+_RECORD = ("past_starts", "last_half_year", "a_year_ago", "since_last", "since_first")
 
 
 def offer_propensity(
@@ -28,42 +28,52 @@ def offer_propensity(
 ) -> DataFrame:
     """The probability that each item gets a new offer in the four weeks from ``cutoff``, for timing orders.
 
-    ``went_on_offer`` says what really happened. How well the probabilities rank that is logged.
+    ``went_on_offer`` says what really happened. How well the probabilities rank that is logged and kept in
+    the table ``forecast_quality``.
     """
     tables = JobTables(spark, data_dir, output_dir)
     forecast = tables.publish("offer_forecast", forecast_offers(tables.read("offers"), cutoff))
-    log.info("Area under the ROC curve for the four weeks from %s: %.3f", cutoff, ranking_quality(forecast))
+    tables.publish("forecast_quality", ranking_quality(forecast), {"area_under_roc": F.max("area_under_roc")})
     return forecast
 
 
-def ranking_quality(forecast: DataFrame) -> float:
-    """How often an item that went on offer has a higher probability than one that did not."""
-    outcomes = forecast.selectExpr("probability", "CAST(went_on_offer AS DOUBLE) AS label")
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+def ranking_quality(forecast: DataFrame) -> DataFrame:
+    """One row: how often an item that went on offer ranks above one that did not, ties counting half.
+
+    The window sees one row per distinct probability, and their rounding allows only about a million.
+    """
+    went = F.col("went_on_offer")
+    misses_outranked = F.sum("misses").over(Window.orderBy("probability")) - F.col("misses") / 2
+    return (
+        forecast.groupBy("probability")
+        .agg(F.count_if(went).alias("hits"), F.count_if(~went).alias("misses"))
+        .withColumn("wins", F.col("hits") * misses_outranked)
+        .agg(*[F.sum(name).alias(name) for name in ("hits", "misses", "wins")])
+        .select("hits", "misses", F.try_divide(F.try_divide("wins", "hits"), "misses").alias("area_under_roc"))
+    )
 
 
 def offer_records(offers: DataFrame, cutoff: date) -> DataFrame:
     """Each item's record of offers as it stood at the cut-off and at each of several ``periods_back`` before it.
 
-    The features use only offers that had started by then, and the label is the four weeks that followed.
+    The record counts only offers that had started by then, and ``went_on_offer`` is the four weeks that followed.
     """
-    periods_ago = f"ceil(datediff(DATE '{cutoff.isoformat()}', date_from) / {HORIZON_DAYS}) - periods_back"
+    age = F.ceil(F.datediff(calendar_day(cutoff), "date_from") / HORIZON_DAYS) - F.col("periods_back")
     return (
         offers.where(all_present([*ITEM_KEY, "date_from"]))
         .select(*ITEM_KEY, "date_from")
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
-        .selectExpr("*", f"{periods_ago} AS age")
+        # An item has at most one row per day here, so it can be brought together before the rows multiply.
+        .repartition(*ITEM_KEY)
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
         .groupBy(*ITEM_KEY, "periods_back")
         .agg(
-            *named(
-                went_on_offer="bool_or(age = 0)",
-                past_starts="count_if(age > 0)",
-                last_half_year=f"count_if(age BETWEEN 1 AND {_PERIODS_PER_YEAR // 2})",
-                a_year_ago=f"max(if(age = {_PERIODS_PER_YEAR}, 1, 0))",
-                since_last="min(age) FILTER (WHERE age > 0)",
-                since_first="max(age)",
-            )
+            F.bool_or(age == 0).alias("went_on_offer"),
+            F.count_if(age > 0).alias("past_starts"),
+            F.count_if(age.between(1, _PERIODS_PER_YEAR // 2)).alias("last_half_year"),
+            F.bool_or(age == _PERIODS_PER_YEAR).cast("int").alias("a_year_ago"),
+            F.min(F.when(age > 0, age)).alias("since_last"),
+            F.max(age).alias("since_first"),
         )
         .where("past_starts > 0")
     )
@@ -72,15 +82,26 @@ def offer_records(offers: DataFrame, cutoff: date) -> DataFrame:
 def forecast_offers(offers: DataFrame, cutoff: date) -> DataFrame:
     """Fit a logistic regression on the periods before the cut-off and apply it to the one after."""
     records = materialize(offer_records(offers, cutoff), "offer-records")
-    past, present = records.where("periods_back > 0"), records.where("periods_back = 0")
-    features = [F.expr(feature) for feature in FEATURES]
-    examples, positives = past.selectExpr("count(*)", "count_if(went_on_offer)").first()
-    if 0 < positives < examples:
-        training = past.select(array_to_vector(F.array(*features)).alias("features"), *named(label="double(went_on_offer)"))
-        model = LogisticRegression(regParam=1 / examples, maxIter=30, tol=1e-4).fit(training)
-        log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
-        probability = 1 / (1 + F.exp(-log_odds))
-    else:
-        probability = F.lit((positives + 1) / (examples + 2))
-    # Digits beyond these only reflect the order in which tasks happened to add up the gradients.
-    return present.select("province", "cspcid", "past_starts", "went_on_offer", F.round(probability, 6).alias("probability"))
+    # Most items share their record with many others, so training iterates over far fewer rows than items.
+    past = materialize(records.where("periods_back > 0").groupBy(*_RECORD, "went_on_offer").count(), "offer-examples")
+    probability = F.round(_learn_probability(past), PROBABILITY_DIGITS).alias("probability")
+    return records.where("periods_back = 0").select("province", "cspcid", "past_starts", "went_on_offer", probability)
+
+
+def _learn_probability(past: DataFrame) -> Column:
+    """The fitted model as an expression over a record, or the smoothed base rate if one outcome never occurred."""
+    examples, positives = past.selectExpr("sum(count)", "sum(if(went_on_offer, count, 0))").fillna(0).first()
+    if not 0 < positives < examples:
+        return F.lit((positives + 1) / (examples + 2))
+    features = [
+        F.ln("past_starts"),
+        F.log1p("last_half_year"),
+        F.col("a_year_ago"),
+        F.ln("since_last"),
+        F.ln("since_first"),
+    ]
+    label = F.col("went_on_offer").cast("double")
+    training = past.withColumns({"features": array_to_vector(F.array(*features)), "label": label})
+    model = LogisticRegression(weightCol="count", regParam=1 / examples, maxIter=30, tol=1e-4).fit(training)
+    log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return 1 / (1 + F.exp(-log_odds))

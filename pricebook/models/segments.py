@@ -5,44 +5,48 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.sources.tables import JobTables
 
-FEATURES = {
-    "log_price_per_ml": "ln(CAST(wholesale AS DOUBLE) / size_id)",
-    "log_size": "ln(size_id)",
-    "strength": "CAST(alcohol AS DOUBLE)",
-}
+FEATURES = ("log_price_per_ml", "log_size", "strength")
 
 
 def product_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8) -> DataFrame:
     """Put each fully described catalog row in a segment, by k-means on price per litre, size and strength.
 
-    The table ``segment_centres`` gets each segment's size and centre, both standardised and in trade units.
+    The table ``segment_centres`` gets each segment's size and centre.
     """
     tables = JobTables(spark, data_dir, output_dir)
     assigned = tables.publish("product_segments", assign_segments(tables.read("price_catalog"), segments))
-    centres = assigned.groupBy("segment").agg(
-        *named(
-            row_count="count(*)",
-            price_per_litre="1000 * exp(avg(log_price_per_ml))",
-            size_ml="exp(avg(log_size))",
-            alcohol="avg(strength)",
-            centre=f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(FEATURES)))})",
-        )
-    )
-    tables.publish("segment_centres", centres)
+    tables.publish("segment_centres", describe_segments(assigned))
     return assigned.select("catalog_id", "segment")
 
 
 def assign_segments(catalog: DataFrame, segments: int) -> DataFrame:
     """``catalog_id``, the features, their standardised form ``point``, and the ``segment`` of each usable row."""
-    rows = catalog.where("wholesale > 0 AND size_id > 0 AND alcohol IS NOT NULL").select("catalog_id", *named(**FEATURES))
-    moments = rows.selectExpr(*[f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread)" for name in FEATURES]).first()
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    rows = catalog.where("wholesale > 0 AND size_id > 0 AND alcohol IS NOT NULL").select(
+        "catalog_id",
+        F.ln(F.col("wholesale").cast("double") / F.col("size_id")).alias("log_price_per_ml"),
+        F.ln("size_id").alias("log_size"),
+        F.col("alcohol").cast("double").alias("strength"),
+    )
+    moments = rows.select(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments.asDict().items()
+    ]
     points = rows.withColumn("point", F.array(*scaled))
     if not any(spread for _, spread in moments):
         return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=segments, maxIter=100, tol=0.02, seed=1, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
+
+
+def describe_segments(assigned: DataFrame) -> DataFrame:
+    """Each segment's ``row_count`` and its centre, both in trade units and standardised."""
+    return assigned.groupBy("segment").agg(
+        F.count("*").alias("row_count"),
+        (1000 * F.exp(F.avg("log_price_per_ml"))).alias("price_per_litre"),
+        F.exp(F.avg("log_size")).alias("size_ml"),
+        F.avg("strength").alias("alcohol"),
+        F.array(*[F.avg(F.get("point", axis)) for axis in range(len(FEATURES))]).alias("centre"),
+    )

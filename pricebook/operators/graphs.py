@@ -7,8 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
@@ -27,14 +27,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = materialize(_shorten_within_tasks(links.distinct()), "links")
         both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-        hubs = both_ways.groupBy("node").agg(*named(smallest="least(node, min(root))", degree="count(*)"))
+        hubs = both_ways.groupBy("node").agg(
+            F.least("node", F.min("root")).alias("smallest"), F.count("*").alias("degree")
+        )
         if hubs.where("smallest < node AND degree > 1").isEmpty():
             return links
-        large_stars = lookup_join(links.toDF("larger", "node"), hubs, ["node"]).selectExpr("larger AS node", "smallest AS root")
-        smallest_roots = large_stars.groupBy("node").agg(*named(smallest="min(root)"))
-        links = lookup_join(large_stars, smallest_roots, ["node"]).selectExpr(
-            "if(root = smallest, node, root) AS node", "smallest AS root"
-        )
+        large_stars = lookup_join(links.toDF("larger", "node"), hubs, ["node"])
+        links = _small_stars(large_stars.selectExpr("larger AS node", "smallest AS root"))
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Link each node, and all its smaller neighbours, to the smallest of those."""
+    smallest_roots = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return lookup_join(links, smallest_roots, ["node"]).selectExpr(
+        "if(root = smallest, node, root) AS node", "smallest AS root"
+    )
 
 
 def _shorten_within_tasks(links: DataFrame) -> DataFrame:

@@ -4,24 +4,27 @@ Both work on distinct (key, day) pairs. However many rows one key has, the work
 task is bounded by the calendar.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 
 FEW_DAYS = 100
 
+# The lengths in days of the calendar tiles. The last stands for the one tile that is the whole calendar.
+_MONTH, _ERA, _ALWAYS = 32, 32 * 32, 0
 
-def covered_days(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, rank: str) -> DataFrame:
+
+def covered_days(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, rank: Column) -> DataFrame:
     """A lookup table with every (key, ``day``) of ``rows`` that a range with that key covers.
 
     ``ranges`` run from ``date_from`` to ``date_to``, both included. Each pair comes with ``best``, the
-    largest value of the expression ``rank`` among the covering ranges, and their number, ``cover_count``.
-    The table may also answer for pairs that were not asked about.
+    largest ``rank`` among the covering ranges, and their number, ``cover_count``. The table may also answer
+    for pairs that were not asked about.
 
     Joining on the key alone would compare every day of a busy key with every one of its ranges. Price
     rows fall on the few days that lists are issued for, and then each range simply names those it covers.
@@ -30,22 +33,26 @@ def covered_days(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], day: s
     ranges = (
         ranges.where(all_present(keys))
         .where("date_from <= date_to")
-        .selectExpr(*keys, f"{rank} AS rank", "unix_date(date_from) AS first", "unix_date(date_to) + 1 AS past")
+        .withColumn("rank", rank)
+        .selectExpr(*keys, "rank", "unix_date(date_from) AS first", "unix_date(date_to) + 1 AS past")
     )
-    questions = rows.selectExpr(*keys, f"unix_date({day}) AS asked").where("asked IS NOT NULL")
-    days = questions.select("asked").distinct().take(FEW_DAYS + 1)
+    questions = rows.select(*keys, F.unix_date(day).alias("asked")).where("asked IS NOT NULL")
+    days = [row.asked for row in questions.select("asked").distinct().take(FEW_DAYS + 1)]
     if len(days) <= FEW_DAYS:
-        listed = f"CAST(array({', '.join(str(row.asked) for row in days)}) AS ARRAY<INT>)"
-        pairs = ranges.selectExpr("*", "1L AS ranges", f"explode({listed}) AS asked")
+        pairs = ranges.select("*", F.lit(1).alias("ranges"), F.explode(F.lit(days).cast("array<int>")).alias("asked"))
     else:
         pairs = _meet_on_tiles(questions.where(all_present(keys)).distinct(), ranges, keys)
     return (
         pairs.where("first <= asked AND asked < past")
-        .groupBy(*keys, *named(**{day: "date_from_unix_date(asked)"}))
-        .agg(*named(best="max(rank)", cover_count="sum(ranges)"))
+        .groupBy(*keys, F.date_from_unix_date("asked").alias(day))
+        .agg(F.max("rank").alias("best"), F.sum("ranges").alias("cover_count"))
     )
 
 
+def _tile_start(day: Column, tile_days: Column | int) -> Column:
+    return day - F.pmod(day, tile_days)
+
+
 def _meet_on_tiles(questions: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each question with the pieces of its key's ranges that lie in the same calendar tiles.
 
@@ -53,52 +60,54 @@ def _meet_on_tiles(questions: DataFrame, ranges: DataFrame, keys: Sequence[str])
     most five pieces: days within a month, months within an era, whole eras, and months and days again.
     Equal pieces are combined, which leaves at most 528 in a month or an era.
     """
-    borders = named(
-        first_month="first + pmod(-first, 32)",
-        first_era="first + pmod(-first, 1024)",
-        past_eras="past - pmod(past, 1024)",
-        past_months="past - pmod(past, 32)",
-    )
-    five_pieces = """stack(5,
-        32,   first,                              least(first_month, past),
-        1024, first_month,                        least(first_era, past_months),
-        0,    first_era,                          past_eras,
-        1024, greatest(past_eras, first_era),     past_months,
-        32,   greatest(past_months, first_month), past
-    ) AS (tile_days, first, past)"""
-    tile = "if(tile_days = 0, 0, {0} - pmod({0}, tile_days)) AS tile".format
+    first, past = F.col("first"), F.col("past")
+    first_month, first_era = -_tile_start(-first, _MONTH), -_tile_start(-first, _ERA)
+    past_months, past_eras = _tile_start(past, _MONTH), _tile_start(past, _ERA)
+    five_pieces = [
+        F.struct(F.lit(tile_days).alias("tile_days"), start.alias("first"), end.alias("past"))
+        for tile_days, start, end in (
+            (_MONTH, first, F.least(first_month, past)),
+            (_ERA, first_month, F.least(first_era, past_months)),
+            (_ALWAYS, first_era, past_eras),
+            (_ERA, F.greatest(past_eras, first_era), past_months),
+            (_MONTH, F.greatest(past_months, first_month), past),
+        )
+    ]
+
+    def tile(day: str) -> Column:
+        return F.when(F.col("tile_days") == _ALWAYS, 0).otherwise(_tile_start(F.col(day), F.col("tile_days")))
+
     pieces = (
-        ranges.select("*", *borders)
-        .selectExpr(*keys, "rank", five_pieces)
+        ranges.select(*keys, "rank", F.inline(F.array(*five_pieces)))
         .where("first < past")
         .groupBy(*keys, "tile_days", "first", "past")
-        .agg(*named(rank="max(rank)", ranges="count(*)"))
-        .selectExpr("*", tile("first"))
+        .agg(F.max("rank").alias("rank"), F.count("*").alias("ranges"))
+        .withColumn("tile", tile("first"))
     )
-    probes = questions.selectExpr("*", "explode(array(32, 1024, 0)) AS tile_days").selectExpr("*", tile("asked"))
-    return probes.join(pieces, [*keys, "tile_days", "tile"])
+    probes = questions.withColumn("tile_days", F.explode(F.lit([_MONTH, _ERA, _ALWAYS])))
+    return probes.withColumn("tile", tile("asked")).join(pieces, [*keys, "tile_days", "tile"])
 
 
 class Look(NamedTuple):
     """One value for ``as_of_join`` to fetch. Made by ``look_back`` or ``look_ahead``."""
 
-    daily: str
-    extreme: str
-    direction: str
+    daily: Column
+    extreme: Callable[[str], Column]
+    direction: Callable[[Column], Column]
     days: int
 
 
-def look_back(daily: str, days: int = 0) -> Look:
+def look_back(daily: Column, days: int = 0) -> Look:
     """The largest value of the aggregate ``daily`` on any day at least ``days`` before the row's day.
 
     To get the latest value, make ``daily`` a struct that starts with the date.
     """
-    return Look(daily, "max", "ASC", days)
+    return Look(daily, F.max, F.asc, days)
 
 
-def look_ahead(daily: str, days: int = 0) -> Look:
+def look_ahead(daily: Column, days: int = 0) -> Look:
     """The smallest value of the aggregate ``daily`` on any day at least ``days`` after the row's day."""
-    return Look(daily, "min", "DESC", days)
+    return Look(daily, F.min, F.desc, days)
 
 
 def as_of_join(
@@ -109,18 +118,18 @@ def as_of_join(
     Facts and questions are aggregated together into one row per key and day, and a running window
     carries the values along those days. No row is ever paired with more than one answer.
     """
-    questions = rows.selectExpr(*keys, f"{day} AS _day", "true AS _asked")
+    questions = rows.select(*keys, F.col(day).alias("_day"), F.lit(True).alias("_asked"))
     days = (
         facts.withColumn("_day", F.col(fact_day))
         .unionByName(questions, allowMissingColumns=True)
         .where(all_present([*keys, "_day"]))
         .groupBy(*keys, "_day")
-        .agg(*named(_asked="max(_asked)", **{name: look.daily for name, look in looks.items()}))
+        .agg(F.max("_asked").alias("_asked"), *[look.daily.alias(name) for name, look in looks.items()])
     )
-    carried = {
-        name: f"{look.extreme}({name}) OVER (PARTITION BY {', '.join(keys)} ORDER BY unix_date(_day)"
-        f" {look.direction} RANGE BETWEEN UNBOUNDED PRECEDING AND {look.days} PRECEDING)"
-        for name, look in looks.items()
-    }
-    answers = days.select(*keys, "_asked", *named(**{day: "_day"}, **carried)).where("_asked").drop("_asked")
-    return lookup_join(rows, answers, [*keys, day])
+
+    def carried(name: str, look: Look) -> Column:
+        along_days = Window.partitionBy(*keys).orderBy(look.direction(F.unix_date("_day")))
+        return look.extreme(name).over(along_days.rangeBetween(Window.unboundedPreceding, -look.days))
+
+    answers = days.withColumns({name: carried(name, look) for name, look in looks.items()}).where("_asked")
+    return lookup_join(rows, answers.select(*keys, F.col("_day").alias(day), *looks), [*keys, day])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present
+from pricebook.functions.columns import all_of, all_present
 
 
 def lookup_join(
@@ -22,5 +22,5 @@ def lookup_join(
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not nulls_match:
         lookup = lookup.where(all_present(keys))
-    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

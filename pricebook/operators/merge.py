@@ -11,24 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
-from pricebook.functions.values import keep_on_empty, keep_on_null, last_non_empty
+from pricebook.functions.columns import all_present
+from pricebook.functions.values import has_value, keep_on_empty, keep_on_null, last_non_null, update_position
 from pricebook.operators.joins import lookup_join
-from pricebook.schemas import (
-    CATALOG_VALUES,
-    LEGACY_OFFER_KEY,
-    LEGACY_OFFER_NAMES,
-    OFFER_KEY,
-    OFFER_VALUES,
-    PRODUCT_KEY,
-    UPDATE_ORDER,
-)
+from pricebook.schemas import CATALOG_VALUES, LEGACY_OFFER_KEY, LEGACY_OFFER_NAMES, OFFER_KEY, OFFER_VALUES, PRODUCT_KEY
+from pricebook.workspace import materialize
 
 
 class MergeRule(NamedTuple):
     """The columns that rows are matched on and those that an update overwrites.
 
-    Besides these, updates carry ``batch_id`` and ``row_no``, which give their order.
+    Besides these, updates carry ``batch_id`` and ``row_no``, which identify them and give their order.
     """
 
     keys: Sequence[str]
@@ -39,26 +32,36 @@ CATALOG_RULE = MergeRule(PRODUCT_KEY, CATALOG_VALUES)
 OFFER_RULE = MergeRule(OFFER_KEY, OFFER_VALUES)
 LEGACY_OFFER_RULE = MergeRule(LEGACY_OFFER_KEY, tuple(LEGACY_OFFER_NAMES.values()))
 
-# What to count while a merged table is written.
-ACTION_COUNTS = {action: f"count_if(action = '{action}')" for action in ("inserted", "updated", "untouched")}
+
+def action_counts(actions: Sequence[str] = ("inserted", "updated", "untouched")) -> dict[str, Column]:
+    """What to count while a merged table is written: its rows by ``action``."""
+    return {action: F.count_if(F.col("action") == action) for action in actions}
 
 
 def fold_updates(updates: DataFrame, rule: MergeRule) -> DataFrame:
-    """One row per complete key with the same effect as all of that key's updates.
+    """One row per complete key with the same effect as all of its updates, and the other updates as they are.
 
-    Each column takes its last non-empty value. Text that is empty throughout stays as the first
-    update had it, ``''`` or null, because that is the row that a new key is inserted with.
+    Each column takes its last non-empty value. Text that is empty throughout stays as the first update
+    had it, ``''`` or null, because that is the row that a new key is inserted with. This is a single
+    aggregate, so it works on a stream as well.
     """
-    texts = [name for name, data_type in updates.dtypes if name in rule.values and data_type == "string"]
-    firsts = {f"_first_{name}": f"min_by({name}, _position)" for name in texts}
-    return (
-        updates.where(all_present(rule.keys))
-        .withColumn("_position", F.struct(*UPDATE_ORDER))
-        .groupBy(*rule.keys)
-        .agg(*[last_non_empty(name, "_position") for name in rule.values], *named(**firsts))
-        .withColumns({name: keep_on_null(name, f"_first_{name}") for name in texts})
-        .drop(*firsts)
+    claims = updates.selectExpr(
+        "*",
+        "struct(true AS filled, batch_id, row_no) AS latest_wins",
+        "struct(false AS filled, ~batch_id AS batch_id, ~row_no AS row_no) AS earliest_wins",
     )
+    latest_wins, earliest_wins = F.col("latest_wins"), F.col("earliest_wins")
+    folded = [
+        F.max_by(name, F.when(has_value(F.col(name)), latest_wins).otherwise(earliest_wins)).alias(name)
+        for name in rule.values
+    ]
+    on_its_own = F.when(~all_present(rule.keys), update_position())
+    return claims.groupBy(*rule.keys, on_its_own.alias("on_its_own")).agg(*folded).drop("on_its_own")
+
+
+def upsert_folded(stored: DataFrame, folded: DataFrame, rule: MergeRule) -> DataFrame:
+    """Apply the result of ``fold_updates``. Returns the whole table, with ``action``."""
+    return _whole_table(_overwrite(stored, folded, rule, keep_on_empty), missing_rows(stored, folded, rule.keys))
 
 
 def upsert_rows(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
@@ -66,10 +69,7 @@ def upsert_rows(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataF
 
     Later rows match rows that earlier ones inserted, so a new key ends up as one row.
     """
-    folded = fold_updates(updates, rule)
-    keyless = updates.where(~all_present(rule.keys)).select(*folded.columns)
-    inserted = new_keys(stored, folded, rule.keys).unionByName(keyless)
-    return _whole_table(_overwrite(stored, folded, rule, keep_on_empty), inserted)
+    return upsert_folded(stored, materialize(fold_updates(updates, rule), "folded-updates"), rule)
 
 
 def upsert_batches(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
@@ -78,18 +78,24 @@ def upsert_batches(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Da
     A batch first updates the rows present before it, from its last row for each key. It then inserts
     all its rows whose key was absent, copies included.
     """
-    per_batch = _last_rows(updates, [*rule.keys, "batch_id"], rule.values)
-    folded = per_batch.groupBy(*rule.keys).agg(
-        *named(batch_id="min(batch_id)"),
-        *[last_non_empty(name, "batch_id") for name in rule.values],
-        *named(**{f"_{name}_batch": f"max(batch_id) FILTER (WHERE {name} IS NOT NULL)" for name in rule.values}),
+    batch_id = F.col("batch_id")
+    within_batch = rule._replace(keys=[*rule.keys, "batch_id"])
+    folded = (
+        _last_rows(updates, within_batch, F.col("row_no"))
+        .groupBy(*rule.keys)
+        .agg(
+            F.min(batch_id).alias("batch_id"),
+            *[last_non_null(name, batch_id) for name in rule.values],
+            *[F.max(F.when(F.isnotnull(name), batch_id)).alias(f"{name}_set_by") for name in rule.values],
+        )
     )
+    folded = materialize(folded, "folded-batches")
     # A new key is inserted by its first batch and overwritten only by what later batches say.
-    later_values = new_keys(stored, folded, rule.keys).select(
-        *rule.keys, "batch_id", *named(**{name: f"if(_{name}_batch > batch_id, {name}, NULL)" for name in rule.values})
+    later_values = missing_rows(stored, folded, rule.keys).withColumns(
+        {name: F.when(F.col(f"{name}_set_by") > batch_id, F.col(name)) for name in rule.values}
     )
     inserted = (
-        _overwrite(updates, later_values, rule._replace(keys=[*rule.keys, "batch_id"]), keep_on_null)
+        _overwrite(updates, later_values, within_batch, keep_on_null)
         .where(F.col("matched") | ~all_present(rule.keys))
         .select(*rule.keys, *rule.values)
     )
@@ -101,31 +107,34 @@ def count_batch_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[st
 
     ``updated`` counts the table rows that the batch matches, whether or not a value changes.
     """
-    per_batch = updates.groupBy(*keys, "batch_id").agg(*named(copies="count(*)"))
+    per_batch = updates.groupBy(*keys, "batch_id").agg(F.count("*").alias("copies"))
     # The rows of a key are those stored or, failing that, those its first batch inserts.
     per_key = (
         per_batch.unionByName(stored.select(*keys), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*named(stored="count_if(batch_id IS NULL)", first_batch="min(batch_id)", added="min_by(copies, batch_id)"))
+        .agg(
+            F.count_if(F.isnull("batch_id")).alias("stored"),
+            F.min("batch_id").alias("first_batch"),
+            F.min_by("copies", "batch_id").alias("added"),
+        )
         .where("first_batch IS NOT NULL")
     )
+    inserts = F.expr("first_batch IS NULL OR (stored = 0 AND batch_id = first_batch)")
+    table_rows = F.coalesce(F.nullifzero("stored"), "added")
     return (
         lookup_join(per_batch, per_key, keys)
-        .withColumn("inserts", F.expr("first_batch IS NULL OR (stored = 0 AND batch_id = first_batch)"))
         .groupBy("batch_id")
         .agg(
-            *named(
-                parsed="sum(copies)",
-                inserted="sum(if(inserts, copies, 0))",
-                updated="sum(CASE WHEN inserts THEN 0 WHEN stored > 0 THEN stored ELSE added END)",
-            )
+            F.sum("copies").alias("parsed"),
+            F.sum(F.when(inserts, F.col("copies")).otherwise(0)).alias("inserted"),
+            F.sum(F.when(inserts, 0).otherwise(table_rows)).alias("updated"),
         )
     )
 
 
 def update_matched(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
     """Overwrite stored rows with the non-null values of their key's last update, and add ``matched``."""
-    return _overwrite(stored, _last_rows(updates, rule.keys, rule.values), rule, keep_on_null)
+    return _overwrite(stored, _last_rows(updates, rule, update_position()), rule, keep_on_null)
 
 
 def missing_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,29 +142,24 @@ def missing_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
-def new_keys(stored: DataFrame, folded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``missing_rows`` for an aggregate by the key. No key can be hot there, so its partitioning is reused."""
-    return folded.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def _last_rows(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    order = [name for name in UPDATE_ORDER if name not in keys]
-    # A plain number as the position keeps the aggregate in a hash table; a struct makes Spark sort.
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    last_values = named(**{name: f"max_by({name}, {position})" for name in values})
-    return updates.where(all_present(keys)).groupBy(*keys).agg(*last_values)
+def _last_rows(updates: DataFrame, rule: MergeRule, position: Column) -> DataFrame:
+    return (
+        updates.where(all_present(rule.keys))
+        .withColumn("position", position)
+        .groupBy(*rule.keys)
+        .agg(*[F.max_by(name, "position").alias(name) for name in rule.values])
+    )
 
 
 def _overwrite(
-    rows: DataFrame, changes: DataFrame, rule: MergeRule, choose: Callable[[str, str], Column]
+    rows: DataFrame, changes: DataFrame, rule: MergeRule, choose: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """Combine ``rows`` with the one change for their key, if any, and say so in ``matched``."""
-    packed = changes.selectExpr(*rule.keys, f"struct({', '.join(rule.values)}) AS _new")
-    chosen = {name: choose(f"_new.{name}", name) for name in rule.values}
-    joined = lookup_join(rows, packed, rule.keys)
-    return joined.withColumns({**chosen, "matched": F.expr("_new IS NOT NULL")}).drop("_new")
+    packed = changes.select(*rule.keys, F.struct(*rule.values).alias("_new"))
+    chosen = {name: choose(F.col(f"_new.{name}"), F.col(name)) for name in rule.values}
+    return lookup_join(rows, packed, rule.keys).withColumns({**chosen, "matched": F.isnotnull("_new")}).drop("_new")
 
 
 def _whole_table(overwritten: DataFrame, inserted: DataFrame) -> DataFrame:
-    kept = overwritten.selectExpr("* EXCEPT (matched)", "if(matched, 'updated', 'untouched') AS action")
-    return kept.unionByName(inserted.selectExpr("*", "'inserted' AS action"), allowMissingColumns=True)
+    kept = overwritten.withColumn("action", F.when(F.col("matched"), "updated").otherwise("untouched")).drop("matched")
+    return kept.unionByName(inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True)

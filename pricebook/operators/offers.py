@@ -5,7 +5,7 @@ barcode plays no part. Of several covering offers the latest start wins, then th
 the largest savings (unknown savings last), then the lowest ``offer_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
@@ -13,8 +13,11 @@ from pricebook.operators.intervals import covered_days
 from pricebook.operators.joins import lookup_join
 from pricebook.schemas import ITEM_KEY
 
-# The largest wins. Bitwise NOT reverses the order of integers without ever overflowing.
-_PRECEDENCE = "date_from, ~unix_date(date_to) AS reversed_end, price_diff"
+
+def _precedence(*tie_breakers: Column) -> Column:
+    # The largest wins. Bitwise NOT reverses the order of integers without ever overflowing.
+    reversed_end = F.bitwise_not(F.unix_date("date_to")).alias("reversed_end")
+    return F.struct("date_from", reversed_end, "price_diff", *tie_breakers)
 
 
 def usable_offers(offers: DataFrame) -> DataFrame:
@@ -28,13 +31,14 @@ def winning_offers(rows: DataFrame, offers: DataFrame, day: str) -> DataFrame:
     It has the number of covering offers, ``offer_count``, and the winner's ``offer_id``, ``savings`` and
     ``offer_end``.
     """
-    return covered_days(rows, offers, ITEM_KEY, day, f"struct({_PRECEDENCE}, ~offer_id AS reversed_id)").selectExpr(
+    precedence = _precedence(F.bitwise_not("offer_id").alias("reversed_id"))
+    return covered_days(rows, offers, ITEM_KEY, day, precedence).select(
         *ITEM_KEY,
         day,
-        "cover_count AS offer_count",
-        "~best.reversed_id AS offer_id",
-        "best.price_diff AS savings",
-        "date_from_unix_date(~best.reversed_end) AS offer_end",
+        F.col("cover_count").alias("offer_count"),
+        F.bitwise_not("best.reversed_id").alias("offer_id"),
+        F.col("best.price_diff").alias("savings"),
+        F.date_from_unix_date(F.bitwise_not("best.reversed_end")).alias("offer_end"),
     )
 
 
@@ -49,11 +53,12 @@ def stamp_savings(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     A winner with unknown savings sets ``lto`` to null. A row that no offer covers keeps its ``lto``,
     even an expired one.
     """
-    winners = covered_days(catalog, offers, ITEM_KEY, "price_date", f"struct({_PRECEDENCE})").selectExpr(
-        *ITEM_KEY, "price_date", "best.price_diff AS savings", "true AS matched"
+    winners = covered_days(catalog, offers, ITEM_KEY, "price_date", _precedence()).selectExpr(
+        *ITEM_KEY, "price_date", "best.price_diff AS savings", "true AS covered"
     )
+    matched = F.isnotnull("covered")
     return (
         lookup_join(catalog, winners, [*ITEM_KEY, "price_date"])
-        .withColumns({"lto": F.expr("if(matched, savings, lto)"), "matched": F.expr("matched IS NOT NULL")})
-        .drop("savings")
+        .withColumns({"lto": F.when(matched, F.col("savings")).otherwise(F.col("lto")), "matched": matched})
+        .drop("savings", "covered")
     )

@@ -4,13 +4,14 @@ A window partitioned by key sorts all rows of a hot key on one core. Here a long
 consecutive rows. Windows run within the blocks, and one summary row per block carries the rest over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
@@ -22,33 +23,33 @@ _PROBES_PER_BLOCK = 8
 
 
 class Carry(NamedTuple):
-    """One value for ``with_preceding`` to carry forward, as three SQL templates.
+    """One value for ``with_preceding`` to carry forward.
 
-    ``running`` is its window function, ``summary`` its aggregate over a whole block, and ``combined``
-    joins the result from the row's own block (``near``) with that from the earlier blocks (``far``).
+    ``running`` is its window function and ``summary`` its aggregate over a whole block. ``combine`` joins
+    the result from the row's own block with that from the earlier blocks, in that order.
     """
 
     column: str
-    running: str
-    summary: str
-    combined: str
+    running: Callable[[str], Column]
+    summary: Column
+    combine: Callable[[Column, Column], Column]
 
 
 def first_known(column: str) -> Carry:
     """The earliest earlier value that is not null."""
-    summary = f"min_by({column}, _position) FILTER (WHERE {column} IS NOT NULL)"
-    return Carry(column, "first({}, true)", summary, "coalesce({far}, {near})")
+    summary = F.min_by(column, F.when(F.isnotnull(column), F.col("_position")))
+    return Carry(column, partial(F.first, ignorenulls=True), summary, lambda near, far: F.coalesce(far, near))
 
 
 def last_known(column: str) -> Carry:
     """The nearest earlier value that is not null."""
-    summary = f"max_by({column}, _position) FILTER (WHERE {column} IS NOT NULL)"
-    return Carry(column, "last({}, true)", summary, "coalesce({near}, {far})")
+    summary = F.max_by(column, F.when(F.isnotnull(column), F.col("_position")))
+    return Carry(column, partial(F.last, ignorenulls=True), summary, F.coalesce)
 
 
 def largest(column: str) -> Carry:
     """The largest earlier value."""
-    return Carry(column, "max({})", f"max({column})", "greatest({near}, {far})")
+    return Carry(column, F.max, F.max(column), F.greatest)
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carries: Carry) -> DataFrame:
@@ -57,85 +58,92 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     Keys must not be null and ``order`` must be unique within a key. ``rows`` is counted right away and
     read more than once, so it should be a plain scan or a materialized table.
     """
-    earlier_blocks = _over_earlier(keys, ["_block"])
-    earlier_rows = _over_earlier([*keys, "_block"], order)
-    summaries, carried_in, results = {}, {}, {}
+    positioned = rows.withColumn("_position", F.struct(*order))
+    blocks = _cut_into_blocks(positioned, keys)
+    if blocks is None:
+        earlier_rows = _earlier(keys, order)
+        return rows.withColumns({name: it.running(it.column).over(earlier_rows) for name, it in carries.items()})
+
+    block_key = [*keys, "_block"]
+    earlier_blocks, earlier_rows = _earlier(keys, ["_block"]), _earlier(block_key, order)
+    summaries, carried_in, results = [], [], []
     for name, carry in carries.items():
-        summaries[name] = carry.summary
-        carried_in[f"_far_{name}"] = f"{carry.running.format(name)} {earlier_blocks}"
-        near = f"{carry.running.format(carry.column)} {earlier_rows}"
-        results[name] = carry.combined.format(near=near, far=f"_far_{name}")
-
-    blocks = _cut_into_blocks(rows.withColumn("_position", F.struct(*order)), keys)
-    per_block = (
-        blocks.where("_block IS NOT NULL")
-        .groupBy(*keys, "_block")
-        .agg(*named(**summaries))
-        .select(*keys, "_block", *named(**carried_in))
-    )
-    return blocks.join(per_block, [*keys, "_block"], "left").select(*rows.columns, *named(**results))
+        summaries.append(carry.summary.alias(name))
+        carried_in.append(carry.running(name).over(earlier_blocks).alias(f"_far_{name}"))
+        near = carry.running(carry.column).over(earlier_rows)
+        results.append(carry.combine(near, F.col(f"_far_{name}")).alias(name))
+    per_block = blocks.where("_is_cut").groupBy(*block_key).agg(*summaries).select(*block_key, *carried_in)
+    return blocks.join(per_block, block_key, "left").select(*rows.columns, *results)
 
 
-def _over_earlier(keys: Sequence[str], order: Sequence[str]) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_block``, which rises with ``_position`` within a long key and is null for other keys.
+def _cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Add ``_block``, which rises with ``_position`` within each key that ``_is_cut``; None if no key is that long.
 
     A hash picks a few probes per block's worth of rows, and every so many probes of a key make a cut. Any
-    cuts give the exact result; these give even blocks, and about ``MAX_BLOCKS`` of them at most.
+    cuts give the exact result; these give even blocks, and about ``MAX_BLOCKS`` of them at most, which also
+    bounds the probes that are gathered for one key.
     """
-    uncut = rows.withColumn("_block", F.expr("CAST(NULL AS INT)"))
     row_count = rows.count()
     usual_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     block_rows = max(usual_rows, row_count // MAX_BLOCKS, _PROBES_PER_BLOCK)
     if row_count <= block_rows:
-        return uncut
+        return None
 
     probes = rows.where(F.xxhash64(*keys, "_position") % (block_rows // _PROBES_PER_BLOCK) == 0)
-    every_nth = f"filter(sort_array(collect_list(_position)), (probe, n) -> (n + 1) % {_PROBES_PER_BLOCK} = 0)"
-    cuts = materialize(probes.groupBy(*keys).agg(*named(_cuts=every_nth)).where("size(_cuts) > 0"), "block-cuts")
+    every_nth = F.filter(F.sort_array(F.collect_list("_position")), lambda _, n: (n + 1) % _PROBES_PER_BLOCK == 0)
+    cuts = materialize(probes.groupBy(*keys).agg(every_nth.alias("_cuts")).where("size(_cuts) > 0"), "block-cuts")
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
-        return uncut
+        return None
 
-    # A row's block is the number of cuts up to its position, found by an unrolled binary search.
-    blocks = lookup_join(rows, cuts, keys).withColumn("_block", F.expr("nvl2(_cuts, 0, NULL)"))
+    # A row's block is the number of cuts up to its position, found by an unrolled binary search. It is
+    # never null, so no filter on it arises: pushing one down would expand the search exponentially.
+    block = F.col("_block")
+    blocks = lookup_join(rows, cuts, keys).withColumns({"_is_cut": F.isnotnull("_cuts"), "_block": F.lit(0)})
     for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
-        advance = f"if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)"
-        blocks = blocks.withColumn("_block", F.expr(f"_block + {advance}"))
+        is_past_cut = F.try_element_at("_cuts", block + step) <= F.col("_position")
+        blocks = blocks.withColumn("_block", F.when(is_past_cut, block + step).otherwise(block))
     return blocks.drop("_cuts")
 
 
 def rank_amounts(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """The exact distribution of a non-null amount per key, for medians and ranks.
+    """The exact distribution of an amount per key, for medians and ranks. Null keys and amounts are left out.
 
     One row per key and distinct amount, with the number of rows ``below`` it, ``equal`` to it and in
     ``total``. A block is one whole unit, so it holds at most 100,000 five-place amounts.
     """
-    key_list = ", ".join(keys)
-    amounts = rows.groupBy(*keys, amount).agg(*named(equal="count(*)")).withColumn("_block", F.floor(amount))
+    block_key = [*keys, "_block"]
+    amounts = (
+        rows.withColumn("_block", F.floor(amount))
+        .where(all_present([*block_key, amount]))
+        .groupBy(*block_key, amount)
+        .agg(F.count("*").alias("equal"))
+    )
     blocks = (
-        amounts.groupBy(*keys, "_block")
-        .agg(*named(equal="sum(equal)"))
-        .selectExpr(
-            *keys,
-            "_block",
-            f"sum(equal) OVER (PARTITION BY {key_list} ORDER BY _block) - equal AS below_block",
-            f"sum(equal) OVER (PARTITION BY {key_list}) AS total",
+        amounts.groupBy(*block_key)
+        .agg(F.sum("equal").alias("equal"))
+        .select(
+            *block_key,
+            F.sum("equal").over(_earlier(keys, ["_block"])).alias("in_lower_blocks"),
+            F.sum("equal").over(Window.partitionBy(*keys)).alias("total"),
         )
     )
-    below = f"below_block + sum(equal) OVER (PARTITION BY {key_list}, _block ORDER BY {amount}) - equal"
-    return amounts.join(blocks, [*keys, "_block"]).selectExpr(*keys, amount, f"{below} AS below", "equal", "total")
+    below = F.zeroifnull("in_lower_blocks") + F.zeroifnull(F.sum("equal").over(_earlier(block_key, [amount])))
+    return amounts.join(blocks, block_key).select(*keys, amount, below.alias("below"), "equal", "total")
 
 
 def middle_amounts(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """Per key the exact ``lower_middle`` and ``upper_middle`` amount, which are equal for an odd count."""
+    """Per key the ``total`` of rows and the exact ``lower_middle`` and ``upper_middle`` amount.
+
+    The two are equal for an odd total.
+    """
     return (
         rank_amounts(rows, keys, amount)
         .where("2 * below <= total AND total <= 2 * (below + equal)")
-        .groupBy(*keys)
-        .agg(*named(lower_middle=f"min({amount})", upper_middle=f"max({amount})"))
+        .groupBy(*keys, "total")
+        .agg(F.min(amount).alias("lower_middle"), F.max(amount).alias("upper_middle"))
     )

@@ -14,8 +14,9 @@ words when the words are as common as 'red' or 'lager'. Three steps avoid both:
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
@@ -31,22 +32,26 @@ def best_matches(queries: DataFrame, candidates: DataFrame, block: Sequence[str]
     must be equal and not null for a pair to count.
     """
     sets = materialize(_shareable_words(queries, candidates, block), "word-sets")
-    question = ["block", "words", "size"]
-    questions = sets.where("is_query").groupBy(*question).agg(*named(query_id="min(id)", spreads="first(spreads)"))
+    alike = ["block", "words", "size"]
+    spreads = F.first("spreads").alias("spreads")
+    questions = sets.where("is_query").groupBy(*alike).agg(F.min("id").alias("id"), spreads)
     answers = (
         sets.where("NOT is_query")
         .groupBy("block", "words")
-        .agg(*named(match="min(struct(size, id))", spreads="first(spreads)"))
+        .agg(F.min("size").alias("size"), F.min_by("id", F.struct("size", "id")).alias("id"), spreads)
     )
     overlaps = _overlaps_of_short_sets(questions, answers).unionByName(_overlaps_with_long_sets(questions, answers))
     best = (
-        overlaps.selectExpr("query_id", "shared / (size + match.size - shared) AS similarity", "match.id AS match_id")
+        overlaps.selectExpr("id", "match_id", "shared / (size + match_size - shared) AS similarity")
         .where("similarity >= 0.5")
-        .groupBy("query_id")
-        .agg(*named(match_id="min(struct(-similarity, match_id)).match_id", similarity="max(similarity)"))
+        .groupBy("id")
+        .agg(
+            F.min_by("match_id", F.struct(-F.col("similarity"), "match_id")).alias("match_id"),
+            F.max("similarity").alias("similarity"),
+        )
     )
-    answered = questions.join(best, "query_id").select(*question, "match_id", "similarity")
-    return lookup_join(sets.where("is_query"), answered, question, "inner").select("id", "match_id", "similarity")
+    answered = questions.join(best, "id").select(*alike, "match_id", "similarity")
+    return lookup_join(sets.where("is_query"), answered, alike, "inner").select("id", "match_id", "similarity")
 
 
 def _shareable_words(queries: DataFrame, candidates: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -54,74 +59,77 @@ def _shareable_words(queries: DataFrame, candidates: DataFrame, block: Sequence[
 
     ``spreads`` says for each of those words over how many tasks its long sets are to be spread.
     """
-    sides = [
-        rows.where(all_present(block)).selectExpr(
-            "id", f"{is_query} AS is_query", f"to_json(struct({', '.join(block)})) AS block", "size(words) AS size", "words"
+
+    def word_uses(sets: DataFrame, is_query: bool) -> DataFrame:
+        described = sets.where(all_present(block)).withColumns(
+            {"is_query": F.lit(is_query), "block": F.to_json(F.struct(*block)), "size": F.size("words")}
         )
-        for rows, is_query in ((queries, True), (candidates, False))
-    ]
-    uses = sides[0].union(sides[1]).selectExpr("* EXCEPT (words)", "explode_outer(words) AS word")
+        return described.select("id", "is_query", "block", "size", F.explode_outer("words").alias("word"))
+
+    uses = word_uses(queries, True).union(word_uses(candidates, False))
+    long_sets = F.count_if(F.col("size") > LONGEST_SHORT_SET)
     vocabulary = (
         uses.groupBy("block", "word")
         .agg(
-            *named(
-                frequency="count(*)",
-                in_queries="count_if(is_query)",
-                spread=f"CAST(ceil(count_if(size > {LONGEST_SHORT_SET}) / {LONG_SETS_PER_TASK}) AS INT)",
-            )
+            F.count("*").alias("frequency"),
+            F.count_if("is_query").alias("in_queries"),
+            F.ceil(long_sets / LONG_SETS_PER_TASK).cast("int").alias("spread"),
         )
         .where("in_queries BETWEEN 1 AND frequency - 1")
     )
     return (
         lookup_join(uses, vocabulary, ["block", "word"], "inner")
         .groupBy("id", "is_query", "block", "size")
-        .agg(*named(ranked="sort_array(collect_list(struct(frequency, word, spread)))"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "word", "spread"))).alias("ranked"))
         .where("2 * size(ranked) >= size")
-        .selectExpr("* EXCEPT (ranked)", "ranked.word AS words", "ranked.spread AS spreads")
+        .withColumns({"words": F.col("ranked.word"), "spreads": F.col("ranked.spread")})
+        .drop("ranked")
     )
 
 
-def _subsets(sets: DataFrame, size: str) -> DataFrame:
-    """Each short set once per ``subset`` that has at least half of its words."""
+def _subsets(sets: DataFrame) -> DataFrame:
+    """Each short set once per ``subset`` that has at least half of its words; ``shared`` is the subset's size."""
     return (
-        sets.where(f"size(words) <= {LONGEST_SHORT_SET}")
+        sets.where(F.size("words") <= LONGEST_SHORT_SET)
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS chosen")
-        .where(f"2 * bit_count(chosen) >= {size}")
-        .selectExpr("*", "array_join(filter(words, (word, place) -> getbit(chosen, place) = 1), ' ') AS subset")
+        .withColumn("shared", F.bit_count("chosen"))
+        .where("2 * shared >= size")
+        .withColumn("subset", F.array_join(F.filter("words", lambda _, place: F.getbit("chosen", place) == 1), " "))
     )
 
 
 def _overlaps_of_short_sets(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """``shared`` may understate an overlap here, but the best match also appears with its true one."""
-    holders = _subsets(answers, "match.size").groupBy("block", "subset").agg(*named(match="min(match)"))
-    return lookup_join(_subsets(questions, "size"), holders, ["block", "subset"], "inner").selectExpr(
-        "query_id", "size", "match", "bit_count(chosen) AS shared"
+    holders = _subsets(answers).groupBy("block", "subset").agg(F.min(F.struct("size", "id")).alias("match"))
+    return lookup_join(_subsets(questions), holders, ["block", "subset"], "inner").selectExpr(
+        "id", "size", "match.id AS match_id", "match.size AS match_size", "shared"
     )
 
 
-def _prefixes(sets: DataFrame, set_id: str, size: str, *, scattered: bool) -> DataFrame:
-    """Each set once per prefix word, either in one of the word's tasks or repeated in all of them."""
-    prefix = f"slice(arrays_zip(words, spreads), 1, size(words) - CAST(ceil({size} / 2) AS INT) + 1)"
-    task = f"pmod(hash({set_id}), spread)" if scattered else "explode(sequence(0, spread - 1))"
+def _prefixes(sets: DataFrame, set_id: str, *, scattered: bool) -> DataFrame:
+    """Each set's id, named ``set_id``, once per prefix word: in one of the word's tasks or in all of them."""
+    prefix_length = F.size("words") - F.ceil(F.col("size") / 2).cast("int") + 1
+    prefix = F.slice(F.arrays_zip("words", "spreads"), 1, prefix_length)
+    task = F.pmod(F.hash("id"), "spread") + 1 if scattered else F.explode(F.sequence(F.lit(1), "spread"))
     return (
-        sets.selectExpr("block", set_id, f"inline({prefix}) AS (word, spread)")
+        sets.select("block", "id", F.inline(prefix).alias("word", "spread"))
         .where("spread > 0")
-        .selectExpr("block", set_id, "word", f"{task} AS task")
+        .select("block", "word", task.alias("task"), F.col("id").alias(set_id))
     )
 
 
 def _overlaps_with_long_sets(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    is_long = f"size(words) > {LONGEST_SHORT_SET}"
-    answers = answers.selectExpr("*", "match.id AS match_id")
+    is_long = F.size("words") > LONGEST_SHORT_SET
     meeting = ["block", "word", "task"]
-    long_queries = _prefixes(questions.where(is_long), "query_id", "size", scattered=True).join(
-        _prefixes(answers, "match_id", "match.size", scattered=False), meeting
+    long_queries = _prefixes(questions.where(is_long), "id", scattered=True).join(
+        _prefixes(answers, "match_id", scattered=False), meeting
     )
-    long_candidates = _prefixes(questions.where(f"NOT {is_long}"), "query_id", "size", scattered=False).join(
-        _prefixes(answers.where(is_long), "match_id", "match.size", scattered=True), meeting
+    long_candidates = _prefixes(questions.where(~is_long), "id", scattered=False).join(
+        _prefixes(answers.where(is_long), "match_id", scattered=True), meeting
     )
-    pairs = long_queries.union(long_candidates).select("query_id", "match_id").distinct()
-    pairs = lookup_join(pairs, questions.selectExpr("query_id", "size", "words AS query_words"), ["query_id"], "inner")
-    return lookup_join(pairs, answers.select("match_id", "match", "words"), ["match_id"], "inner").selectExpr(
-        "query_id", "size", "match", "size(array_intersect(query_words, words)) AS shared"
+    pairs = long_queries.unionByName(long_candidates).select("id", "match_id").distinct()
+    pairs = lookup_join(pairs, questions.select("id", "size", "words"), ["id"], "inner")
+    matches = answers.selectExpr("id AS match_id", "size AS match_size", "words AS match_words")
+    return lookup_join(pairs, matches, ["match_id"], "inner").select(
+        "id", "size", "match_id", "match_size", F.size(F.array_intersect("words", "match_words")).alias("shared")
     )

@@ -1,6 +1,9 @@
 """Batch jobs, grouped by the table they look after.
 
-A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that keep tables also take an
-``output_dir``; running one again with the same folder continues from the tables stored there.
+A job takes ``(spark, data_dir)`` and returns a DataFrame. It only reads and stores tables; the function
+from DataFrames to DataFrame that does its work stands beside it, for tables that are kept elsewhere.
+Jobs that keep tables also take an ``output_dir``, and running one again with the same folder continues
+from the tables stored there.
+
 A ``.sql`` file named after a job states the same result plainly, for DuckDB, and is used by the tests.
 """

@@ -1,6 +1,7 @@
 """Finding the product behind catalog rows that lack part of their key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
 from pricebook.functions.text import word_set
@@ -13,14 +14,20 @@ from pricebook.sources.tables import read_table
 def match_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row without an item number or barcode, the product that it most likely is.
 
-    Such rows match nothing, so every load inserts them again. The suggestion is the product of the same
-    supplier and size whose description is most similar, if they share at least half of their words.
+    Such rows match nothing, so every load inserts them again.
     """
-    catalog = read_table(spark, data_dir, "price_catalog").withColumnRenamed("catalog_id", "id")
-    described = catalog.withColumn("words", word_set("description"))
+    return suggest_products(read_table(spark, data_dir, "price_catalog"))
+
+
+def suggest_products(catalog: DataFrame) -> DataFrame:
+    """Per keyless row the product of the same supplier and size whose description is most similar.
+
+    There is no suggestion unless the two descriptions share at least half of the words in either.
+    """
+    described = catalog.withColumns({"id": F.col("catalog_id"), "words": word_set(F.col("description"))})
     keyless, products = described.where(~all_present(PRODUCT_KEY)), described.where(all_present(PRODUCT_KEY))
     keys = products.selectExpr("id AS match_id", "cspcid AS match_cspcid", "pid AS match_pid")
     matches = lookup_join(best_matches(keyless, products, ["supplier", "size_id"]), keys, ["match_id"])
-    return keyless.join(matches, "id", "left").selectExpr(
-        "id AS catalog_id", "match_id", "match_cspcid", "match_pid", "similarity"
+    return keyless.join(matches, "id", "left").select(
+        "catalog_id", "match_id", "match_cspcid", "match_pid", "similarity"
     )

@@ -1,14 +1,13 @@
-"""Merging typed price batches into the catalog, and previewing or auditing what that does."""
+"""Merging typed price batches into the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
-from pricebook.functions.values import empty_to_null, has_value, last_non_empty
-from pricebook.operators.merge import ACTION_COUNTS, CATALOG_RULE, upsert_rows
-from pricebook.operators.scans import first_known, last_known, with_preceding
-from pricebook.schemas import CATALOG, CATALOG_VALUES, PRICE_VALUES, PRODUCT_KEY, UPDATE_ORDER
-from pricebook.sources.tables import JobTables, read_table
+from pricebook.functions.columns import all_present
+from pricebook.functions.values import last_non_empty
+from pricebook.operators.merge import CATALOG_RULE, action_counts, upsert_rows
+from pricebook.schemas import CATALOG, CATALOG_VALUES, PRODUCT_KEY, UPDATE_ORDER
+from pricebook.sources.tables import JobTables
 from pricebook.workspace import run_together
 
 
@@ -20,125 +19,36 @@ def merge_price_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = JobTables(spark, data_dir, output_dir)
     catalog = tables.stored_copy("price_catalog")
     merged = upsert_rows(catalog.read(), tables.read("price_updates"), CATALOG_RULE)
-    return catalog.replace(merged, counts=ACTION_COUNTS).rows
+    return catalog.replace(merged, counts=action_counts()).rows
 
 
 def merge_by_price_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge price batches in the order of their list dates, so that a late file cannot roll prices back.
 
-    An older list can fill a gap but never replaces a newer value. The result has one row per product;
-    rows without a complete key go to the table ``keyless_rows``.
+    The result has one row per product; rows without a complete key go to the table ``keyless_rows``.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    rows = tables.read("price_catalog").unionByName(tables.read("price_updates"), allowMissingColumns=True)
-    merged = (
-        rows.where(all_present(PRODUCT_KEY))
-        # Null sorts first, which puts the stored rows, having no batch, before the updates of the same date.
-        .withColumn("position", F.struct("price_date", *UPDATE_ORDER, "catalog_id"))
-        .groupBy(*PRODUCT_KEY)
-        .agg(*[last_non_empty(name, "position") for name in CATALOG_VALUES], *named(lto="max_by(lto, catalog_id)"))
-        .selectExpr(*CATALOG.names)
-    )
-    catalog, _ = run_together(
+    catalog, updates = tables.read("price_catalog"), tables.read("price_updates")
+    keyless = catalog.unionByName(updates, allowMissingColumns=True).where(~all_present(PRODUCT_KEY))
+    merged, _ = run_together(
         spark,
-        lambda: tables.publish("dated_catalog", merged),
-        lambda: tables.publish("keyless_rows", rows.where(~all_present(PRODUCT_KEY))),
-    )
-    return catalog
-
-
-def replay_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each update with a complete key, beside the state of its product just before it.
-
-    The update's empty values read as null and the earlier state is in ``old_<column>``. ``inserts`` marks
-    the update that creates a product. Of several stored rows of a product, the lowest ``catalog_id`` counts.
-    """
-    # Stored rows sort before all updates, and a product's very first row is its starting state. Of an
-    # update that state needs only the empty values, since the others are carried forward anyway.
-    stored = catalog.selectExpr(*PRODUCT_KEY, "catalog_id", f"struct({', '.join(CATALOG_VALUES)}) AS state")
-    empty_values = ", ".join(f"if({has_value(name)}, NULL, {name}) AS {name}" for name in CATALOG_VALUES)
-    incoming = updates.selectExpr(*PRODUCT_KEY, *UPDATE_ORDER, *CATALOG_VALUES, f"struct({empty_values}) AS state")
-    incoming = incoming.withColumns({name: empty_to_null(name) for name in CATALOG_VALUES})
-    steps = with_preceding(
-        incoming.unionByName(stored, allowMissingColumns=True).where(all_present(PRODUCT_KEY)),
-        PRODUCT_KEY,
-        [*UPDATE_ORDER, "catalog_id"],
-        start=first_known("state"),
-        **{f"set_{name}": last_known(name) for name in CATALOG_VALUES},
+        lambda: tables.publish("dated_catalog", merge_in_date_order(catalog, updates)),
+        lambda: tables.publish("keyless_rows", keyless),
     )
-    return steps.where("batch_id IS NOT NULL").selectExpr(
-        *UPDATE_ORDER,
-        *PRODUCT_KEY,
-        "start IS NULL AS inserts",
-        *CATALOG_VALUES,
-        *[f"coalesce(set_{name}, start.{name}) AS old_{name}" for name in CATALOG_VALUES],
-    )
-
+    return merged
 
-def _changes(name: str) -> str:
-    return f"({name} IS NOT NULL AND {name} IS DISTINCT FROM old_{name})"
 
-
-def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail: every field that the pending updates would really change, with old and new value."""
-    steps = replay_updates(read_table(spark, data_dir, "price_catalog"), read_table(spark, data_dir, "price_updates"))
-    changes = ", ".join(
-        f"CASE WHEN {_changes(name)} THEN struct('{name}' AS field_name,"
-        f" CAST(old_{name} AS STRING) AS old_value, CAST({name} AS STRING) AS new_value) END"
-        for name in CATALOG_VALUES
-    )
+def merge_in_date_order(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each product with its newest non-empty values. An older list can fill a gap but never replaces a value."""
     return (
-        steps.where("NOT inserts")
-        .selectExpr(*UPDATE_ORDER, *PRODUCT_KEY, f"inline(array({changes}))")
-        .where("field_name IS NOT NULL")
-        .select(*UPDATE_ORDER, "field_name", *PRODUCT_KEY, "old_value", "new_value")
-    )
-
-
-def catalog_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of each price batch: rows that lack a key, add a product, change one or change nothing."""
-    updates = read_table(spark, data_dir, "price_updates")
-    any_change = " OR ".join(map(_changes, CATALOG_VALUES))
-    keyed = replay_updates(read_table(spark, data_dir, "price_catalog"), updates).selectExpr(
-        "batch_id", f"CASE WHEN inserts THEN 'inserted' WHEN {any_change} THEN 'changed' ELSE 'unchanged' END AS effect"
-    )
-    keyless = updates.where(~all_present(PRODUCT_KEY)).selectExpr("batch_id", "'keyless' AS effect")
-    effects = {effect: f"count_if(effect = '{effect}')" for effect in ("keyless", "inserted", "changed", "unchanged")}
-    return keyed.union(keyless).groupBy("batch_id").agg(*named(row_count="count(*)", **effects))
-
-
-def catalog_retained_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that survive a merge only because the product's last update left them empty.
-
-    Each comes with its source: the last update that had the value, or else the stored row.
-    """
-    fields = [name for name in PRICE_VALUES if name != "price_date"]
-    filled = ", ".join(f"{has_value(name)} AS {name}" for name in fields)
-    rows = (
-        read_table(spark, data_dir, "price_updates")
-        .unionByName(read_table(spark, data_dir, "price_catalog"), allowMissingColumns=True)
+        catalog.unionByName(updates, allowMissingColumns=True)
         .where(all_present(PRODUCT_KEY))
-        .selectExpr(
-            *PRODUCT_KEY,
-            "catalog_id",
-            "CASE WHEN batch_id IS NOT NULL THEN struct(batch_id, row_no, price_date) END AS update",
-            f"struct(price_date, {filled}) AS has",
-        )
-    )
-    products = rows.groupBy(*PRODUCT_KEY).agg(
-        *named(last_update="max(update)", stored="min_by(has, catalog_id)"),
-        *named(**{name: f"max(update) FILTER (WHERE has.{name})" for name in fields}),
-    )
-    per_field = ", ".join(f"struct('{name}' AS field_name, {name} AS source, stored.{name} AS is_stored)" for name in fields)
-    return (
-        products.where("last_update IS NOT NULL")
-        .selectExpr(*PRODUCT_KEY, "last_update", "stored", f"inline(array({per_field}))")
-        .where("coalesce(source < last_update, is_stored)")
-        .selectExpr(
-            *PRODUCT_KEY,
-            "field_name",
-            "source.batch_id AS source_batch_id",
-            "source.row_no AS source_row_no",
-            "if(source IS NULL, stored.price_date, source.price_date) AS source_date",
+        # Null sorts first, which puts the stored rows, having no batch, before the updates of the same date.
+        .withColumn("position", F.struct("price_date", *UPDATE_ORDER, "catalog_id"))
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            *[last_non_empty(name, F.col("position")) for name in CATALOG_VALUES],
+            F.max_by("lto", "catalog_id").alias("lto"),
         )
+        .select(*CATALOG.names)
     )

@@ -4,39 +4,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.functions.columns import all_present
 from pricebook.operators.merge import CATALOG_RULE, fold_updates
-from pricebook.schemas import CATALOG_VALUES, INPUT_TABLES, PRODUCT_KEY
-from pricebook.sources.database import Database, DatabaseTable
+from pricebook.schemas import CATALOG_VALUES, DATABASE_NAMES, INPUT_TABLES, PRODUCT_KEY
+from pricebook.sources.database import Database, KeyedDatabaseTable
 from pricebook.sources.tables import read_table
-from pricebook.workspace import is_single_process
 
-URL_SETTING = "spark.pricebook.jdbc.url"
 
-
-def default_database(spark: SparkSession) -> Database:
-    """The database that the session names in ``spark.pricebook.jdbc.url``.
-
-    Without one, a single-process session gets the Derby database that Spark embeds, in memory. No other
-    process can see that one, so on a cluster a database has to be named.
-    """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return Database(url)
-    if not is_single_process(spark):
-        raise RuntimeError(f"Pass a database that all executors can reach, or set {URL_SETTING}.")
-    return Database("jdbc:derby:memory:pricebook;create=true")
-
-
-def catalog_table(spark: SparkSession, database: Database | None = None, name: str | None = None) -> DatabaseTable:
+def catalog_table(spark: SparkSession, database: Database | None = None, name: str | None = None) -> KeyedDatabaseTable:
     """The catalog as a database table; there, ``product_group`` is called ``group``. No name means a new table."""
-    return DatabaseTable(
+    return KeyedDatabaseTable(
         spark,
-        database or default_database(spark),
+        database or Database.of_session(spark),
         name or f"catalog_{uuid.uuid4().hex[:12]}",
         INPUT_TABLES["price_catalog"],
+        DATABASE_NAMES,
         keys=PRODUCT_KEY,
-        renamed={"product_group": "group"},
     )
 
 
@@ -60,8 +42,5 @@ def upsert_catalog_in_database(
     target = catalog_table(spark, database, table)
     if target.is_empty():
         target.fill(read_table(spark, data_dir, "price_catalog"))
-    updates = read_table(spark, data_dir, "price_updates")
-    folded = fold_updates(updates, CATALOG_RULE)
-    keyless = updates.where(~all_present(PRODUCT_KEY)).select(*folded.columns)
-    target.merge(folded.union(keyless), CATALOG_VALUES)
+    target.merge(fold_updates(read_table(spark, data_dir, "price_updates"), CATALOG_RULE), CATALOG_VALUES)
     return target.read()

@@ -1,8 +1,9 @@
 """Reports on the catalog as it stands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.operators.scans import middle_amounts
 from pricebook.schemas import PRODUCT_KEY
 from pricebook.sources.tables import read_table
@@ -11,87 +12,93 @@ HIERARCHY = ("product_group", "category")
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, suppliers, discounts and prices of the catalog by category, by product group and overall.
+    """Rows, suppliers, discounts and prices of the catalog by category, by product group and overall."""
+    return summarise_hierarchy(read_table(spark, data_dir, "price_catalog"))
 
-    Price figures describe the positive prices only. The median is exact.
+
+def summarise_hierarchy(catalog: DataFrame) -> DataFrame:
+    """One row per ``grain`` and place in the hierarchy. Price figures describe the positive prices only.
+
+    The median is exact, yet no task sees more than a narrow band of one group's prices.
     """
     level = ["grain", *HIERARCHY]
-    rows = (
-        read_table(spark, data_dir, "price_catalog")
-        .fillna("", list(HIERARCHY))
-        .selectExpr(
-            "stack(3, 'category', product_group, category, 'group', product_group, '', 'all', '', '')"
-            " AS (grain, product_group, category)",
-            "nullif(supplier, '') AS supplier",
-            "catalog_id",
-            "lto",
-            "if(wholesale > 0, wholesale, NULL) AS price",
-        )
+    rows = catalog.fillna("", list(HIERARCHY)).selectExpr(
+        "stack(3, 'category', product_group, category, 'group', product_group, '', 'all', '', '')"
+        " AS (grain, product_group, category)",
+        "nullif(supplier, '') AS supplier",
+        "catalog_id",
+        "lto",
+        "if(wholesale > 0, wholesale, NULL) AS price",
     )
     # Counts for nothing, but gives even an empty catalog its overall row.
-    overall = spark.sql("SELECT 'all' AS grain, '' AS product_group, '' AS category")
-    by_level = rows.unionByName(overall, allowMissingColumns=True).groupBy(*level)
-    totals = by_level.agg(
-        *named(
-            row_count="count(catalog_id)",
-            supplier_count="count(DISTINCT supplier)",
-            discounted="count_if(lto > 0)",
-            min_price="min(price)",
-            mean_price="try_divide(CAST(sum(price) AS DOUBLE), count(price))",
-            max_price="max(price)",
+    overall = catalog.sparkSession.sql("SELECT 'all' AS grain, '' AS product_group, '' AS category")
+    totals = (
+        rows.unionByName(overall, allowMissingColumns=True)
+        .groupBy(*level)
+        .agg(
+            F.count("catalog_id").alias("row_count"),
+            F.count_distinct("supplier").alias("supplier_count"),
+            F.count_if(F.col("lto") > 0).alias("discounted"),
+            F.min("price").alias("min_price"),
+            F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("mean_price"),
+            F.max("price").alias("max_price"),
         )
     )
-    return totals.join(middle_amounts(rows.where("price IS NOT NULL"), level, "price"), level, "left").selectExpr(
-        *level,
-        "row_count",
-        "supplier_count",
-        "discounted",
-        "min_price",
-        "CAST(lower_middle + upper_middle AS DOUBLE) / 2 AS median_price",
-        "mean_price",
-        "max_price",
+    median = ((F.col("lower_middle") + F.col("upper_middle")).cast("double") / 2).alias("median_price")
+    return totals.join(middle_amounts(rows, level, "price"), level, "left").select(
+        *level, "row_count", "supplier_count", "discounted", "min_price", median, "mean_price", "max_price"
     )
 
 
 def cheapest_per_litre(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The cheapest products per litre in each category, before deposit and savings."""
+    return rank_by_litre_price(read_table(spark, data_dir, "price_catalog"), places)
+
+
+def rank_by_litre_price(catalog: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` rows of each category; on equal prices the lower ``catalog_id`` comes first."""
     # Spark applies a limit on row_number before the shuffle too, so a large category is never gathered.
-    place = "row_number() OVER (PARTITION BY product_group, category ORDER BY price_per_litre, catalog_id)"
+    place = F.row_number().over(Window.partitionBy(*HIERARCHY).orderBy("price_per_litre", "catalog_id"))
     return (
-        read_table(spark, data_dir, "price_catalog")
-        .where(all_present(PRODUCT_KEY))
+        catalog.where(all_present(PRODUCT_KEY))
         .where("wholesale > 0 AND size_id > 0")
         .fillna("", list(HIERARCHY))
-        .selectExpr("*", "CAST(wholesale * 1000 / size_id AS DECIMAL(15, 5)) AS price_per_litre")
-        .selectExpr(*HIERARCHY, f"{place} AS place", "catalog_id", *PRODUCT_KEY, "price_per_litre")
-        .where(f"place <= {places:d}")
+        .withColumn("price_per_litre", (F.col("wholesale") * 1000 / F.col("size_id")).cast("decimal(15, 5)"))
+        .select(*HIERARCHY, place.alias("place"), "catalog_id", *PRODUCT_KEY, "price_per_litre")
+        .where(F.col("place") <= places)
     )
 
 
 def catalog_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's catalog row against its latest history row; separate loaders let the two drift apart."""
-    catalog = (
-        read_table(spark, data_dir, "price_catalog")
-        .where(all_present(PRODUCT_KEY))
+    return reconcile(read_table(spark, data_dir, "price_catalog"), read_table(spark, data_dir, "price_history"))
+
+
+def reconcile(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per product in either table, with the date and price of both sides and how they compare."""
+    stored = (
+        catalog.where(all_present(PRODUCT_KEY))
         .groupBy(*PRODUCT_KEY)
-        .agg(*named(stored="struct(min_by(price_date, catalog_id) AS day, min_by(wholesale, catalog_id) AS price)"))
+        .agg(
+            F.lit(True).alias("in_catalog"),
+            F.min_by("price_date", "catalog_id").alias("catalog_date"),
+            F.min_by("wholesale", "catalog_id").alias("catalog_price"),
+        )
     )
-    history = (
-        read_table(spark, data_dir, "price_history")
-        .where(all_present(PRODUCT_KEY))
+    listed = (
+        history.where(all_present(PRODUCT_KEY))
         .groupBy(*PRODUCT_KEY)
-        .agg(*named(listed="max(struct(price_date AS day, history_id, wholesale AS price))"))
+        .agg(F.max(F.struct("price_date", "history_id", "wholesale")).alias("latest"))
+        .selectExpr("*", "latest.price_date AS history_date", "latest.wholesale AS history_price")
+    )
+    status = (
+        F.when(F.isnull("latest"), "only_catalog")
+        .when(F.isnull("in_catalog"), "only_history")
+        .when(F.isnull("catalog_date") | (F.col("catalog_date") < F.col("history_date")), "catalog_behind")
+        .when(F.col("catalog_date") > F.col("history_date"), "catalog_ahead")
+        .when(F.isnotnull("history_price") & ~F.equal_null("catalog_price", "history_price"), "price_differs")
+        .otherwise("agrees")
     )
-    return catalog.join(history, list(PRODUCT_KEY), "full").selectExpr(
-        *PRODUCT_KEY,
-        "stored.day AS catalog_date",
-        "stored.price AS catalog_price",
-        "listed.day AS history_date",
-        "listed.price AS history_price",
-        """CASE WHEN listed IS NULL THEN 'only_catalog'
-                WHEN stored IS NULL THEN 'only_history'
-                WHEN stored.day IS NULL OR stored.day < listed.day THEN 'catalog_behind'
-                WHEN stored.day > listed.day THEN 'catalog_ahead'
-                WHEN listed.price IS NOT NULL AND stored.price IS DISTINCT FROM listed.price THEN 'price_differs'
-                ELSE 'agrees' END AS status""",
+    return stored.join(listed, list(PRODUCT_KEY), "full").select(
+        *PRODUCT_KEY, "catalog_date", "catalog_price", "history_date", "history_price", status.alias("status")
     )

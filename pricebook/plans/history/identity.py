@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.barcodes import is_all_digits
-from pricebook.functions.columns import named
 from pricebook.functions.companies import company_key
 from pricebook.operators.graphs import connected_components, follow_to_end
 from pricebook.operators.intervals import as_of_join, look_ahead
@@ -18,67 +17,75 @@ def item_barcodes(history: DataFrame) -> DataFrame:
     return (
         history.where("cspcid IS NOT NULL")
         .groupBy("cspcid", "pid")
-        .agg(*named(first_date="min(price_date)", last_date="max(price_date)"))
-        .withColumn("pid", F.when(is_all_digits("pid"), F.col("pid")))
+        .agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
+        .withColumn("pid", F.when(is_all_digits(F.col("pid")), F.col("pid")))
     )
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the item numbers that are one product: those connected by shared barcodes, at any remove.
+    """Group the item numbers that are one product: those connected by shared barcodes, at any remove."""
+    return group_into_families(read_table(spark, data_dir, "price_history"))
 
-    A family is named after its smallest item number.
-    """
-    pairs = materialize(item_barcodes(read_table(spark, data_dir, "price_history")).select("cspcid", "pid"), "item-barcodes")
+
+def group_into_families(history: DataFrame) -> DataFrame:
+    """Each item with its family's smallest item number, ``family_id``, and its numbers of items and barcodes."""
+    pairs = materialize(item_barcodes(history).select("cspcid", "pid"), "item-barcodes")
     # Linking each item to its barcode's smallest item connects as much as linking all pairs would.
-    owners = pairs.where("pid IS NOT NULL").groupBy("pid").agg(*named(owner="min(cspcid)"))
+    owners = pairs.where("pid IS NOT NULL").groupBy("pid").agg(F.min("cspcid").alias("owner"))
     roots = connected_components(lookup_join(pairs, owners, ["pid"], "inner").select("cspcid", "owner"))
     items = (
         pairs.selectExpr("cspcid", "0 AS barcodes")
-        .union(owners.selectExpr("owner", "1"))
+        .unionByName(owners.selectExpr("owner AS cspcid", "1 AS barcodes"))
         .groupBy("cspcid")
-        .agg(*named(barcodes="sum(barcodes)"))
+        .agg(F.sum("barcodes").alias("barcodes"))
         .join(roots.toDF("cspcid", "root"), "cspcid", "left")
-        .selectExpr("cspcid", "coalesce(root, cspcid) AS family_id", "barcodes")
+        .select("cspcid", F.coalesce("root", "cspcid").alias("family_id"), "barcodes")
     )
-    families = items.groupBy("family_id").agg(*named(item_count="count(*)", barcode_count="sum(barcodes)"))
-    return lookup_join(items.drop("barcodes"), families, ["family_id"])
+    sizes = items.groupBy("family_id").agg(F.count("*").alias("item_count"), F.sum("barcodes").alias("barcode_count"))
+    return lookup_join(items.drop("barcodes"), sizes, ["family_id"])
 
 
 def item_succession(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow renumbered items to their present number, so that old prices and offers can be carried forward.
+    """Follow renumbered items to their present number, so that old prices and offers can be carried forward."""
+    return trace_renumbering(read_table(spark, data_dir, "price_history"))
+
+
+def trace_renumbering(history: DataFrame) -> DataFrame:
+    """Each item with its ``successor``, the ``current_cspcid`` where its successors end, and the ``hops`` to there.
 
-    An item's ``successor`` is the first item to appear, after it has left the lists, with one of its barcodes.
+    The successor is the first item to appear, after this one has left the lists, with one of its barcodes.
     """
-    pairs = materialize(item_barcodes(read_table(spark, data_dir, "price_history")), "item-barcodes")
-    lives = pairs.groupBy("cspcid").agg(*named(first_date="min(first_date)", last_date="max(last_date)"))
+    pairs = materialize(item_barcodes(history), "item-barcodes")
+    lives = pairs.groupBy("cspcid").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     holders = lookup_join(pairs.where("pid IS NOT NULL").select("cspcid", "pid"), lives, ["cspcid"])
-    follower = look_ahead("min(follower)", days=1)
-    followers = holders.selectExpr("pid", "first_date", "struct(first_date, cspcid) AS follower")
+    debuts = holders.select("pid", "first_date", F.struct("first_date", "cspcid").alias("debut"))
+    next_debut = look_ahead(F.min("debut"), days=1)
     steps = (
-        as_of_join(holders, followers, ["pid"], day="last_date", fact_day="first_date", follower=follower)
+        as_of_join(holders, debuts, ["pid"], day="last_date", fact_day="first_date", follower=next_debut)
         .where("follower IS NOT NULL")
         .groupBy("cspcid")
-        .agg(*named(successor="min(follower).cspcid"))
+        .agg(F.min("follower")["cspcid"].alias("successor"))
     )
-    return (
-        lives.join(follow_to_end(steps).withColumnRenamed("node", "cspcid"), "cspcid", "left")
-        .selectExpr("cspcid", "next AS successor", "coalesce(last, cspcid) AS current_cspcid", "coalesce(hops, 0) AS hops")
+    return lives.join(follow_to_end(steps).withColumnRenamed("node", "cspcid"), "cspcid", "left").selectExpr(
+        "cspcid", "next AS successor", "coalesce(last, cspcid) AS current_cspcid", "coalesce(hops, 0) AS hops"
     )
 
 
 def resolve_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every spelling of a supplier in the history the one name to use for it.
+    """Give every spelling of a supplier in the history the one name to use for it."""
+    return choose_supplier_names(read_table(spark, data_dir, "price_history"))
+
+
+def choose_supplier_names(rows: DataFrame) -> DataFrame:
+    """One row per spelling of ``supplier`` that is not blank.
 
     Spellings belong together if ``company_key`` makes them equal. The ``resolved_name`` is the spelling on
-    the most rows, and ``spellings`` says how many there are. Blank suppliers are left out.
+    the most rows, then the shortest, and ``spellings`` says how many there are.
     """
-    spellings = (
-        read_table(spark, data_dir, "price_history")
-        .groupBy("supplier")
-        .agg(*named(row_count="count(*)"))
-    )
-    spellings = materialize(spellings, "spellings").withColumn("company", company_key("supplier")).where("company <> ''")
+    spellings = materialize(rows.groupBy("supplier").agg(F.count("*").alias("row_count")), "spellings")
+    spellings = spellings.withColumn("company", company_key(F.col("supplier"))).where("company <> ''")
+    preference = F.struct(-F.col("row_count"), F.length("supplier"), "supplier")
     companies = spellings.groupBy("company").agg(
-        *named(resolved_name="min(struct(-row_count, length(supplier), supplier)).supplier", spellings="count(*)")
+        F.min_by("supplier", preference).alias("resolved_name"), F.count("*").alias("spellings")
     )
     return lookup_join(spellings, companies, ["company"]).select("supplier", "resolved_name", "row_count", "spellings")

@@ -1,9 +1,11 @@
 """Finding damaged lists, barcodes and prices in the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from pricebook.functions.barcodes import barcode_status
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.barcodes import barcode_status, full_length
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.scans import rank_amounts
 from pricebook.schemas import HISTORY, PRODUCT_KEY, TEXT
@@ -15,27 +17,32 @@ def list_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A list in which a column went missing or collapsed to one value stands out from its neighbours.
     """
-    values = ", ".join(
-        f"struct('{field.name}' AS column_name, {field.name} AS text, NULL AS number)"
-        if field.dataType == TEXT
-        else f"struct('{field.name}' AS column_name, NULL AS text, CAST({field.name} AS DECIMAL(15, 5)) AS number)"
-        for field in HISTORY
-        if field.name != "price_date"
-    )
+    return profile_lists(read_table(spark, data_dir, "price_history"))
+
+
+def profile_lists(history: DataFrame) -> DataFrame:
+    """All columns are profiled in one pass, from the number of copies of each value on each list."""
+
+    def as_text_or_number(field: StructField) -> Column:
+        value, nothing = F.col(field.name), F.lit(None)
+        text, number = (value, nothing) if field.dataType == TEXT else (nothing, value.cast("decimal(15, 5)"))
+        return F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("number"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    values = F.array(*[as_text_or_number(field) for field in HISTORY if field.name != "price_date"])
     return (
-        read_table(spark, data_dir, "price_history")
-        .selectExpr("price_date", f"inline(array({values}))")
+        history.select("price_date", F.inline(values))
         .groupBy("price_date", "column_name", "text", "number")
-        .agg(*named(copies="count(*)"))
+        .agg(F.count("*").alias("copies"))
         .groupBy("price_date", "column_name")
         .agg(
-            *named(
-                row_count="sum(copies)",
-                null_count="sum(if(text IS NULL AND number IS NULL, copies, 0))",
-                blank_count="sum(if(trim(text) = '', copies, 0))",
-                nonpositive_count="sum(if(number <= 0, copies, 0))",
-                distinct_count="count(text) + count(number)",
-            )
+            F.sum("copies").alias("row_count"),
+            rows_where(F.isnull("text") & F.isnull("number")).alias("null_count"),
+            rows_where(F.trim("text") == "").alias("blank_count"),
+            rows_where(F.col("number") <= 0).alias("nonpositive_count"),
+            (F.count("text") + F.count("number")).alias("distinct_count"),
         )
     )
 
@@ -45,40 +52,51 @@ def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The barcode is half of the catalog key, so a damaged one splits a product in two.
     """
+    return audit_barcodes(read_table(spark, data_dir, "price_history"))
+
+
+def audit_barcodes(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``pid``. A malformed one counts as its own only spelling."""
+    barcode = F.col("pid")
     # A well-formed barcode has at most 14 digits, and so at most 14 spellings.
-    same_number = "OVER (PARTITION BY if(status = 'malformed', pid, lpad(pid, 14, '0')))"
+    same_number = Window.partitionBy(F.when(F.col("status") == "malformed", barcode).otherwise(full_length(barcode)))
     return (
-        read_table(spark, data_dir, "price_history")
-        .where("pid IS NOT NULL")
+        rows.where("pid IS NOT NULL")
         .groupBy("pid")
-        .agg(*named(row_count="count(*)", item_count="count(DISTINCT cspcid)"))
-        .withColumn("status", barcode_status("pid"))
-        .selectExpr("pid", "status", "row_count", "item_count", f"count(*) {same_number} AS spellings")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("cspcid").alias("item_count"))
+        .withColumn("status", barcode_status(barcode))
+        .select("pid", "status", "row_count", "item_count", F.count("*").over(same_number).alias("spellings"))
     )
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_prices: int = 5) -> DataFrame:
     """History rows whose price is not positive, or ``factor`` times off the product's median price.
 
-    That catches slipped decimal points and case prices. Products with few prices are not judged.
+    That catches slipped decimal points and case prices.
     """
-    history = read_table(spark, data_dir, "price_history").where(all_present([*PRODUCT_KEY, "wholesale"]))
+    return find_outliers(read_table(spark, data_dir, "price_history"), factor, min_prices)
+
+
+def find_outliers(history: DataFrame, factor: int, min_prices: int) -> DataFrame:
+    """The suspect rows of the products with at least ``min_prices`` positive prices, each with its ``reason``.
+
+    The ``usual_price`` is the exact median of those prices, or the lower of the two middle ones.
+    """
+    history = history.where(all_present([*PRODUCT_KEY, "wholesale"]))
+    price, usual_price = F.col("wholesale"), F.col("usual_price")
     usual_prices = (
-        rank_amounts(history.where("wholesale > 0"), PRODUCT_KEY, "wholesale")
-        .where(f"total >= {min_prices:d} AND 2 * below < total AND total <= 2 * (below + equal)")
-        .selectExpr(*PRODUCT_KEY, "wholesale AS usual_price")
+        rank_amounts(history.where(price > 0), PRODUCT_KEY, "wholesale")
+        .where(F.col("total") >= min_prices)
+        .where("2 * below < total AND total <= 2 * (below + equal)")
+        .select(*PRODUCT_KEY, price.alias("usual_price"))
+    )
+    reason = (
+        F.when(price <= 0, "not_positive")
+        .when(price >= factor * usual_price, "high")
+        .when(factor * price <= usual_price, "low")
     )
     return (
         lookup_join(history, usual_prices, PRODUCT_KEY, "inner")
-        .selectExpr(
-            "history_id",
-            *PRODUCT_KEY,
-            "price_date",
-            "wholesale",
-            "usual_price",
-            f"""CASE WHEN wholesale <= 0 THEN 'not_positive'
-                     WHEN wholesale >= {factor:d} * usual_price THEN 'high'
-                     WHEN {factor:d} * wholesale <= usual_price THEN 'low' END AS reason""",
-        )
+        .select("history_id", *PRODUCT_KEY, "price_date", price, usual_price, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -4,17 +4,19 @@ The history is first reduced to one row per product and list, so windows over a
 of lists itself, are bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.scans import rank_amounts
 from pricebook.schemas import PRODUCT_KEY
 from pricebook.sources.tables import read_table
 from pricebook.workspace import materialize
 
-_BY_DATE = "OVER (PARTITION BY cspcid, pid ORDER BY price_date)"
+
+def _by_date(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("price_date")
 
 
 def listings(history: DataFrame) -> DataFrame:
@@ -23,51 +25,84 @@ def listings(history: DataFrame) -> DataFrame:
 
 
 def price_steps(history: DataFrame) -> DataFrame:
-    """Per product and list its ``new_price`` and ``product_group``, with its ``previous_date`` and ``old_price``.
+    """Per product and list its ``new_price`` and ``product_group``, with the ``previous_date`` and ``old_price``.
 
-    Only positive prices count. Of several on one list, the one loaded last does.
+    Only positive prices count. Of several on one list, the one loaded last does. ``ratio`` is new over old.
     """
     return (
         history.where(all_present([*PRODUCT_KEY, "price_date"]))
         .where("wholesale > 0")
         .groupBy(*PRODUCT_KEY, "price_date")
-        .agg(*named(new_price="max_by(wholesale, history_id)", product_group="max_by(product_group, history_id)"))
-        .selectExpr("*", f"lag(price_date) {_BY_DATE} AS previous_date", f"lag(new_price) {_BY_DATE} AS old_price")
+        .agg(
+            F.max_by("wholesale", "history_id").alias("new_price"),
+            F.max_by("product_group", "history_id").alias("product_group"),
+        )
+        .withColumns(
+            {
+                "previous_date": F.lag("price_date").over(_by_date(*PRODUCT_KEY)),
+                "old_price": F.lag("new_price").over(_by_date(*PRODUCT_KEY)),
+            }
+        )
+        .withColumn("ratio", F.col("new_price").cast("double") / F.col("old_price").cast("double"))
     )
 
 
-def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a product's price, ranked within its list by the size of the move; ties share a rank."""
-    columns = [*PRODUCT_KEY, "price_date", "previous_date", "old_price", "new_price"]
-    steps = price_steps(read_table(spark, data_dir, "price_history"))
-    changes = materialize(
-        steps.where("new_price <> old_price").selectExpr(*columns, "abs(new_price - old_price) AS move"), "price-changes"
+def _lists(rows: DataFrame) -> DataFrame:
+    """The dates of ``rows`` with their number and neighbours. One row per day at most, so it is broadcast."""
+    return F.broadcast(
+        rows.select("price_date")
+        .distinct()
+        .select(
+            "price_date",
+            F.row_number().over(_by_date()).alias("list_no"),
+            F.lag("price_date").over(_by_date()).alias("list_before"),
+            F.lead("price_date").over(_by_date()).alias("list_after"),
+        )
     )
-    return lookup_join(changes, rank_amounts(changes, ["price_date"], "move"), ["price_date", "move"]).selectExpr(
-        *columns,
-        "CAST(new_price AS DOUBLE) / CAST(old_price AS DOUBLE) AS ratio",
-        "total - below - equal + 1 AS move_rank",
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a product's price, ranked within its list by the size of the move."""
+    return rank_price_changes(read_table(spark, data_dir, "price_history"))
+
+
+def rank_price_changes(history: DataFrame) -> DataFrame:
+    """The ``price_steps`` that change the price. The largest move has ``move_rank`` 1, and ties share a rank."""
+    columns = [*PRODUCT_KEY, "price_date", "previous_date", "old_price", "new_price", "ratio"]
+    move = F.abs(F.col("new_price") - F.col("old_price")).alias("move")
+    changes = materialize(price_steps(history).select(*columns, move).where("move > 0"), "price-changes")
+    ranks = rank_amounts(changes, ["price_date"], "move")
+    return lookup_join(changes, ranks, ["price_date", "move"]).selectExpr(
+        *columns, "total - below - equal + 1 AS move_rank"
     )
 
 
 def list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list against the one before it: products that are new, kept, returned after a pause, and dropped."""
-    by_list = "OVER (ORDER BY price_date)"
-    return (
-        listings(read_table(spark, data_dir, "price_history"))
-        .selectExpr("price_date", f"lag(price_date) {_BY_DATE} AS last_seen")
+    return count_turnover(read_table(spark, data_dir, "price_history"))
+
+
+def count_turnover(history: DataFrame) -> DataFrame:
+    """One row per list. Its products are counted by the list they were last seen on, so no two lists are joined."""
+    lists = (
+        listings(history)
+        .withColumn("last_seen", F.lag("price_date").over(_by_date(*PRODUCT_KEY)))
         .groupBy("price_date", "last_seen")
-        .agg(*named(products="count(*)"))
+        .agg(F.count("*").alias("products"), F.count_if(F.isnull("last_seen")).alias("newcomers"))
         .groupBy("price_date")
         .agg(
-            *named(
-                listed="sum(products)",
-                first_listed="sum(if(last_seen IS NULL, products, 0))",
-                most_recent="max(struct(last_seen, products))",
-            )
+            F.sum("products").alias("listed"),
+            F.sum("newcomers").alias("first_listed"),
+            F.max(F.struct("last_seen", "products")).alias("most_recent"),
         )
-        .selectExpr("*", f"lag(price_date) {by_list} AS previous_date", f"lag(listed, 1, 0) {by_list} AS listed_before")
-        .selectExpr("*", "if(most_recent.last_seen = previous_date, most_recent.products, 0) AS kept")
+    )
+    list_before = {
+        "previous_date": F.lag("price_date").over(_by_date()),
+        "listed_before": F.lag("listed", default=0).over(_by_date()),
+    }
+    return (
+        lists.withColumns(list_before)
+        .withColumn("kept", F.expr("if(most_recent.last_seen = previous_date, most_recent.products, 0)"))
         .selectExpr(
             "price_date",
             "previous_date",
@@ -80,58 +115,46 @@ def list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lists(rows: DataFrame) -> DataFrame:
-    """The dates of ``rows`` with their number and neighbours. One row per day at most, so it is broadcast."""
-    by_list = "OVER (ORDER BY price_date)"
-    return F.broadcast(
-        rows.select("price_date")
-        .distinct()
-        .selectExpr(
-            "price_date",
-            f"row_number() {by_list} AS list_no",
-            f"lag(price_date) {by_list} AS list_before",
-            f"lead(price_date) {by_list} AS list_after",
-        )
-    )
-
-
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was listed and delisted, which a catalog that never deletes cannot show."""
-    listed = listings(read_table(spark, data_dir, "price_history"))
+    return find_listing_spells(read_table(spark, data_dir, "price_history"))
+
+
+def find_listing_spells(history: DataFrame) -> DataFrame:
+    """One row per product and longest sequence of consecutive lists that all hold it."""
+    listed = listings(history)
     return (
         listed.join(_lists(listed), "price_date")
-        .selectExpr("*", f"list_no - row_number() {_BY_DATE} AS lists_missed")
+        .withColumn("lists_missed", F.col("list_no") - F.row_number().over(_by_date(*PRODUCT_KEY)))
         .groupBy(*PRODUCT_KEY, "lists_missed")
         .agg(
-            *named(
-                first_date="min(price_date)",
-                last_date="max(price_date)",
-                list_count="CAST(count(*) AS INT)",
-                delisted_on="max_by(list_after, price_date)",
-            )
+            F.min("price_date").alias("first_date"),
+            F.max("price_date").alias("last_date"),
+            F.count("*").cast("int").alias("list_count"),
+            F.max_by("list_after", "price_date").alias("delisted_on"),
         )
         .drop("lists_missed")
     )
 
 
 def group_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained Jevons price index per product group, starting at 100.
+    """Like-for-like price inflation per product group, unmoved by products that come and go."""
+    return chained_price_index(read_table(spark, data_dir, "price_history"))
 
-    Each link is the geometric mean of the price ratios of the products on both this list and the one
-    before, so products that come and go do not move the index.
+
+def chained_price_index(history: DataFrame) -> DataFrame:
+    """A chained Jevons index per product group, starting at 100.
+
+    Each ``link`` is the geometric mean of the price ratios of the products on both this list and the one before.
     """
-    history = read_table(spark, data_dir, "price_history")
     priced = history.where(all_present(PRODUCT_KEY)).where("wholesale > 0")
-    log_ratio = "ln(CAST(new_price AS DOUBLE) / CAST(old_price AS DOUBLE))"
+    log_ratio = F.when(F.col("previous_date") == F.col("list_before"), F.ln("ratio"))
+    index = 100 * F.exp(F.sum("log_link").over(_by_date("product_group")))
     return (
         price_steps(history)
         .join(_lists(priced), "price_date")
-        .selectExpr("product_group", "price_date", f"if(previous_date = list_before, {log_ratio}, NULL) AS log_ratio")
         .groupBy("product_group", "price_date")
-        .agg(*named(matched_products="count(log_ratio)", log_link="coalesce(avg(log_ratio), 0)"))
-        .selectExpr(
-            "* EXCEPT (log_link)",
-            "exp(log_link) AS link",
-            "100 * exp(sum(log_link) OVER (PARTITION BY product_group ORDER BY price_date)) AS price_index",
-        )
+        .agg(F.count(log_ratio).alias("matched_products"), F.zeroifnull(F.avg(log_ratio)).alias("log_link"))
+        .withColumns({"link": F.exp("log_link"), "price_index": index})
+        .drop("log_link")
     )

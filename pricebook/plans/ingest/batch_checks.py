@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.merge import OFFER_RULE, MergeRule
 from pricebook.schemas import PRICE_COLUMNS
@@ -23,19 +24,24 @@ def resent_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_resent_batches(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each batch that has the same ``columns`` equally often as an earlier one, with the first such batch.
 
-    A batch is reduced to sums of two 60-bit hashes of its rows. Sums ignore the order of rows, and Spark
+    A batch is reduced to sums of two 64-bit hashes of its rows. Sums ignore the order of rows, and Spark
     adds them up before it shuffles.
     """
-    fingerprint = {
-        "row_count": "count(*)",
-        "first_sum": "sum(CAST(conv(left(digest, 15), 16, 10) AS DECIMAL(20)))",
-        "second_sum": "sum(CAST(conv(right(digest, 15), 16, 10) AS DECIMAL(20)))",
-    }
-    digests = updates.selectExpr("batch_id", f"md5(to_json(struct({', '.join(columns)}))) AS digest")
-    batches = materialize(digests.groupBy("batch_id").agg(*named(**fingerprint)), "batch-fingerprints")
-    originals = batches.groupBy(*fingerprint).agg(*named(original_batch_id="min(batch_id)"))
+
+    def sum_of_hashes(first_digit: int) -> Column:
+        return F.sum(F.conv(F.substring("digest", first_digit, 16), 16, 10).cast("decimal(28, 0)"))
+
+    fingerprint = ["row_count", "first_sum", "second_sum"]
+    batches = materialize(
+        updates.withColumn("digest", F.sha2(F.to_json(F.struct(*columns)), 256))
+        .groupBy("batch_id")
+        .agg(F.count("*"), sum_of_hashes(1), sum_of_hashes(17))
+        .toDF("batch_id", *fingerprint),
+        "batch-fingerprints",
+    )
+    originals = batches.groupBy(*fingerprint).agg(F.min("batch_id").alias("original_batch_id"))
     return (
-        lookup_join(batches, originals, list(fingerprint))
+        lookup_join(batches, originals, fingerprint)
         .where("batch_id <> original_batch_id")
         .select("batch_id", "original_batch_id", "row_count")
     )
@@ -55,12 +61,10 @@ def find_conflicts(updates: DataFrame, rule: MergeRule) -> DataFrame:
         updates.where(all_present(rule.keys))
         .groupBy("batch_id", *rule.keys)
         .agg(
-            *named(
-                row_count="count(*)",
-                variants=f"count(DISTINCT struct({', '.join(rule.values)}))",
-                first_row_no="min(row_no)",
-                last_row_no="max(row_no)",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*rule.values)).alias("variants"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
         )
         .where("variants > 1")
     )

@@ -1,8 +1,8 @@
 """Looking at delivered files before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.functions.dates import digits_to_date, name_digits
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.scans import largest, with_preceding
@@ -31,12 +31,13 @@ def find_copies(workbooks: DataFrame) -> DataFrame:
 
     Files are compared by length and SHA-256, so their bytes are read once and never shuffled.
     """
-    digest = "unhex(sha2(file_bytes, 256)) AS digest"
-    size = "CAST(length(file_bytes) AS BIGINT) AS size_bytes"
-    digests = materialize(workbooks.selectExpr("file_path", "arrived_at", digest, size), "file-digests")
+    digest = F.unhex(F.sha2("file_bytes", 256)).alias("digest")
+    size = F.length("file_bytes").cast("long").alias("size_bytes")
+    digests = materialize(workbooks.select("file_path", "arrived_at", digest, size), "file-digests")
+    first_to_arrive = F.min_by("file_path", F.struct("arrived_at", "file_path"))
     originals = (
         digests.groupBy("digest", "size_bytes")
-        .agg(*named(original_path="min(struct(arrived_at, file_path)).file_path", copies="count(*)"))
+        .agg(first_to_arrive.alias("original_path"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (
@@ -55,17 +56,15 @@ def check_load_order(entries: DataFrame) -> DataFrame:
     """Each price entry's name date against the newest one loaded before it, in any run."""
     dated = (
         entries.where("kind = 'price'")
-        .withColumn("digits", name_digits("file_path"))
-        .withColumn("price_date", digits_to_date("digits"))
+        .withColumn("digits", name_digits(F.col("file_path")))
+        .withColumn("price_date", digits_to_date(F.col("digits")))
     )
-    return with_preceding(dated, ["kind"], ["load_id"], newest_before=largest("price_date")).selectExpr(
-        "load_id",
-        "file_path",
-        "digits",
-        "price_date",
-        "newest_before",
-        """CASE WHEN digits IS NULL THEN 'no_date'
-                WHEN price_date IS NULL THEN 'not_a_date'
-                WHEN price_date < newest_before THEN 'late'
-                ELSE 'in_order' END AS status""",
+    status = (
+        F.when(F.isnull("digits"), "no_date")
+        .when(F.isnull("price_date"), "not_a_date")
+        .when(F.col("price_date") < F.col("newest_before"), "late")
+        .otherwise("in_order")
+    )
+    return with_preceding(dated, ["kind"], ["load_id"], newest_before=largest("price_date")).select(
+        "load_id", "file_path", "digits", "price_date", "newest_before", status.alias("status")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.layouts import LAYOUTS, OFFER_SHEET, PRICE_SHEET, SheetLayout
-from pricebook.operators.sheets import data_rows, judge_sheets
+from pricebook.operators.sheets import cell_faults, data_rows, judge_sheets
 from pricebook.schemas import HOME_PROVINCE, OFFER_COLUMNS, PRICE_COLUMNS
 from pricebook.sources.tables import JobTables, read_table
 from pricebook.workspace import materialize, run_together
@@ -19,28 +19,32 @@ from pricebook.workspace import materialize, run_together
 def sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sheet and required header, the column that has it, and whether the sheet has them all."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-
-    def check(layout: SheetLayout) -> DataFrame:
-        return (
-            judge_sheets(sheet_rows, layout)
-            .withColumns({"kind": F.lit(layout.kind), "required": F.lit(layout.headers)})
-            .selectExpr("*", "forall(positions, found -> found IS NOT NULL) AS sheet_ok")
-            .selectExpr("*", "posexplode(positions) AS (place, col_no)")
-            .selectExpr("file_path", "kind", "required[place] AS header", "place + 1 AS header_no", "col_no", "sheet_ok")
-        )
-
-    return reduce(DataFrame.union, map(check, LAYOUTS))
+    return reduce(DataFrame.union, [locate_headers(sheet_rows, layout) for layout in LAYOUTS])
+
+
+def locate_headers(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """One row per sheet of the layout's kind and required header; ``col_no`` is null for a missing one."""
+    located = judge_sheets(sheet_rows, layout).select("*", F.posexplode("positions").alias("place", "col_no"))
+    return located.select(
+        "file_path",
+        F.lit(layout.kind).alias("kind"),
+        F.get(F.lit(layout.headers), "place").alias("header"),
+        (F.col("place") + 1).alias("header_no"),
+        "col_no",
+        F.col("has_headers").alias("sheet_ok"),
+    )
 
 
 def sheet_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that would make a load fail, with its file, row, header and the reason."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    return reduce(DataFrame.union, [find_bad_cells(sheet_rows, layout) for layout in LAYOUTS])
 
-    def errors(layout: SheetLayout) -> DataFrame:
-        whatever_the_name = replace(layout, dated=False)
-        return data_rows(sheet_rows, whatever_the_name).selectExpr("file_path", "row_no", "inline(faults)")
 
-    return reduce(DataFrame.union, map(errors, LAYOUTS))
+def find_bad_cells(sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The bad cells in the data rows of the sheets that have all their headers, whatever their file names."""
+    rows = data_rows(sheet_rows, replace(layout, dated=False))
+    return rows.select("file_path", "row_no", F.inline(cell_faults(layout)))
 
 
 def price_sheet_rows(
@@ -67,19 +71,16 @@ def stage_sheets(tables: JobTables, layout: SheetLayout, province: str) -> DataF
     """
     sheet_rows = tables.read("sheet_rows")
     typed_columns = ["file_path", "row_no", *layout.fields, "province"]
-    staged = materialize(
-        data_rows(sheet_rows, layout)
-        .withColumn("province", F.lit(province))
-        .selectExpr(*typed_columns, "row_ok", "if(row_ok, NULL, cells) AS cells", "faults"),
-        "typed-rows",
-    )
-    good = staged.where("row_ok").selectExpr(*typed_columns)
-    quarantined = staged.where("NOT row_ok").select("file_path", "row_no", "cells", "faults")
+    evidence = {"cells": F.when(~F.col("row_ok"), F.col("cells")), "faults": cell_faults(layout)}
+    typed = data_rows(sheet_rows, layout).withColumns({"province": F.lit(province), **evidence})
+    staged = materialize(typed.select(*typed_columns, "row_ok", *evidence), "typed-rows")
+    good = staged.where("row_ok").select(*typed_columns)
+    quarantined = staged.where("NOT row_ok").select("file_path", "row_no", *evidence)
     rejected = judge_sheets(sheet_rows, layout).where("status IS NOT NULL").select("file_path", "status", "detail")
     run_together(
         tables.spark,
         lambda: tables.publish(f"{layout.kind}_rows", good),
-        lambda: tables.publish(f"{layout.kind}_quarantine", quarantined, counts={"rows": "count(*)"}),
-        lambda: tables.publish(f"{layout.kind}_rejected_sheets", rejected, counts={"sheets": "count(*)"}),
+        lambda: tables.publish(f"{layout.kind}_quarantine", quarantined, counts={"rows": F.count("*")}),
+        lambda: tables.publish(f"{layout.kind}_rejected_sheets", rejected, counts={"sheets": F.count("*")}),
     )
-    return staged.drop("cells", "faults")
+    return staged.drop(*evidence)

@@ -1,18 +1,18 @@
 """Merging typed offer batches into the offer table, and looking offers up by key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.merge import (
-    ACTION_COUNTS,
     OFFER_RULE,
+    action_counts,
     count_batch_changes,
     missing_rows,
     update_matched,
     upsert_batches,
 )
-from pricebook.schemas import OFFER_KEY, OFFER_VALUES
+from pricebook.schemas import ID, OFFER_KEY, OFFER_VALUES
 from pricebook.sources.tables import JobTables, read_table
 
 
@@ -24,7 +24,7 @@ def merge_offer_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = JobTables(spark, data_dir, output_dir)
     offers = tables.stored_copy("offers")
     merged = upsert_batches(offers.read(), tables.read("offer_updates"), OFFER_RULE)
-    return offers.replace(merged, counts=ACTION_COUNTS).rows
+    return offers.replace(merged, counts=action_counts()).rows
 
 
 def update_matched_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def update_matched_offers(spark: SparkSession, data_dir: str, output_dir: str |
     tables = JobTables(spark, data_dir, output_dir)
     offers = tables.stored_copy("offers")
     corrected = update_matched(offers.read(), tables.read("offer_updates"), OFFER_RULE)
-    return offers.replace(corrected, counts={"matched": "count_if(matched)"}).rows
+    return offers.replace(corrected, counts={"matched": F.count_if("matched")}).rows
 
 
 def insert_missing_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,8 +40,8 @@ def insert_missing_offers(spark: SparkSession, data_dir: str, output_dir: str |
     tables = JobTables(spark, data_dir, output_dir)
     offers = tables.stored_copy("offers")
     missing = missing_rows(offers.read(), tables.read("offer_updates"), OFFER_KEY)
-    unnumbered = missing.selectExpr("* EXCEPT (arrived_at)", "CAST(NULL AS BIGINT) AS offer_id")
-    return offers.append(unnumbered, counts={"inserted": "count(*)"}).rows.drop("offer_id")
+    unnumbered = missing.drop("arrived_at").withColumn("offer_id", F.lit(None).cast(ID))
+    return offers.append(unnumbered, counts={"inserted": F.count("*")}).rows.drop("offer_id")
 
 
 def offer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,16 @@ def offer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lookup, the number of offers with exactly its key and the amounts of the oldest of them."""
-    lookups = read_table(spark, data_dir, "lookups").select("lookup_id", *OFFER_KEY).distinct()
-    oldest_values = {name: f"min_by({name}, offer_id)" for name in OFFER_VALUES}
-    offers = (
-        read_table(spark, data_dir, "offers")
-        .groupBy(*OFFER_KEY)
-        .agg(*named(matches="count(*)", offer_id="min(offer_id)", **oldest_values))
+    return look_up_offers(read_table(spark, data_dir, "lookups"), read_table(spark, data_dir, "offers"))
+
+
+def look_up_offers(lookups: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per ``lookup_id``, however often it was retried. The oldest offer has the lowest ``offer_id``."""
+    by_key = offers.groupBy(*OFFER_KEY).agg(
+        F.count("*").alias("matches"),
+        F.min("offer_id").alias("offer_id"),
+        *[F.min_by(name, "offer_id").alias(name) for name in OFFER_VALUES],
     )
-    return lookup_join(lookups, offers, OFFER_KEY).selectExpr(
-        "lookup_id", "coalesce(matches, 0) AS match_count", "offer_id", *OFFER_VALUES
+    return lookup_join(lookups.select("lookup_id", *OFFER_KEY).distinct(), by_key, OFFER_KEY).select(
+        "lookup_id", F.zeroifnull("matches").alias("match_count"), "offer_id", *OFFER_VALUES
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present, any_of
 from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import new_keys
+from pricebook.operators.merge import action_counts, missing_rows
 from pricebook.schemas import (
     DATE,
     HOME_PROVINCE,
@@ -54,7 +54,7 @@ def migrate_legacy_offers(
     """
     tables = JobTables(spark, data_dir, output_dir)
     offers, legacy = tables.stored_copy("offers"), tables.read("legacy_offers")
-    counts = {action: f"count_if(action = '{action}')" for action in ("inserted", "filled")}
+    counts = action_counts(["inserted", "filled"])
     written, _ = run_together(
         spark,
         lambda: offers.replace(adopt_legacy_offers(offers.read(), legacy, province), counts=counts),
@@ -65,34 +65,32 @@ def migrate_legacy_offers(
 
 def adopt_legacy_offers(offers: DataFrame, legacy: DataFrame, province: str) -> DataFrame:
     """``offers`` with null amounts filled from, and absent keys added from, the newest former row per key."""
-    amounts = {f"former_{name}": f"max_by({former}, legacy_id)" for name, former in LEGACY_OFFER_NAMES.items()}
+    amounts = [F.max_by(former, "legacy_id").alias(name) for name, former in LEGACY_OFFER_NAMES.items()]
     newest = (
         legacy.where(all_present(LEGACY_OFFER_KEY))
         .groupBy(*LEGACY_OFFER_KEY)
-        .agg(*named(**amounts))
-        .withColumn("province", F.lit(province))
+        .agg(F.lit(province).alias("province"), F.struct(*amounts).alias("former"))
     )
-    fills = " OR ".join(f"({name} IS NULL AND former_{name} IS NOT NULL)" for name in OFFER_VALUES)
-    kept = lookup_join(offers, newest, OFFER_KEY).selectExpr(
-        "offer_id",
-        *OFFER_KEY,
-        *[f"coalesce({name}, former_{name}) AS {name}" for name in OFFER_VALUES],
-        f"if({fills}, 'filled', 'untouched') AS action",
+    fills = any_of(F.isnull(name) & F.isnotnull(f"former.{name}") for name in OFFER_VALUES)
+    kept = (
+        lookup_join(offers, newest, OFFER_KEY)
+        .withColumn("action", F.when(fills, "filled").otherwise("untouched"))
+        .withColumns({name: F.coalesce(name, f"former.{name}") for name in OFFER_VALUES})
+        .drop("former")
     )
-    inserted = new_keys(offers, newest, OFFER_KEY).selectExpr(
-        *OFFER_KEY, *[f"former_{name} AS {name}" for name in OFFER_VALUES], "'inserted' AS action"
-    )
-    return kept.unionByName(inserted, allowMissingColumns=True).select(*offers.columns, "action")
+    inserted = missing_rows(offers, newest, OFFER_KEY).select(*OFFER_KEY, "former.*", F.lit("inserted").alias("action"))
+    return kept.unionByName(inserted, allowMissingColumns=True)
 
 
 def delete_offers_by_prefix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = TEST_ITEM_PREFIX
 ) -> DataFrame:
-    """Store the former offer table without the items that start with ``prefix``, and return what remains.
-
-    The prefix is an SQL LIKE pattern, so ``_`` stands for any one character. Rows without an item stay.
-    """
+    """Store the former offer table without the items that start with ``prefix``, and return what remains."""
     legacy = JobTables(spark, data_dir, output_dir).stored_copy("legacy_offers")
+    return legacy.replace(without_item_prefix(legacy.read(), prefix), counts={"remaining": F.count("*")}).rows
+
+
+def without_item_prefix(offers: DataFrame, prefix: str) -> DataFrame:
+    """The prefix is an SQL LIKE pattern, so ``_`` stands for any one character. Rows without an item stay."""
     item = F.col("cspcid")
-    remaining = legacy.read().where(item.isNull() | ~item.like(f"{prefix}%"))
-    return legacy.replace(remaining, counts={"remaining": "count(*)"}).rows
+    return offers.where(item.isNull() | ~item.like(f"{prefix}%"))

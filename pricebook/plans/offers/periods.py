@@ -4,140 +4,142 @@ Offers are never paired with one another and never expanded into days. Every win
 were first reduced to one per key and day, so even an item with a third of all offers stays small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.offers import usable_offers, winning_offers
 from pricebook.schemas import ITEM_KEY
 from pricebook.sources.tables import read_table
-
-_ITEM = ", ".join(ITEM_KEY)
+from pricebook.workspace import materialize
 
 
 def offer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers that share a day with others for the same item, and how many of those promise other savings.
+    """Offers that share a day with others for the same item, and how many of those promise other savings."""
+    return count_overlaps(read_table(spark, data_dir, "offers"))
+
+
+def count_overlaps(offers: DataFrame) -> DataFrame:
+    """The overlapping offers, with their ``overlap_count`` and ``conflict_count``.
 
     The offers that touch a range are those started by its last day, less those ended before its first.
+    They are counted twice: among all offers of the item, and among those with the same savings.
     """
-    offers = usable_offers(read_table(spark, data_dir, "offers"))
+    offers = usable_offers(offers)
     same_savings = [*ITEM_KEY, "price_diff"]
-
-    def running_totals(days: DataFrame, keys: list[str], scope: str) -> DataFrame:
-        so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
-        return days.selectExpr(
-            *keys, "day", f"sum(starting) {so_far} AS {scope}_started", f"sum(ending) {so_far} - ending AS {scope}_ended"
-        )
-
-    daily_totals = named(starting="sum(starting)", ending="sum(ending)")
-    days = (
-        offers.selectExpr(*same_savings, "stack(2, date_from, 1, 0, date_to, 0, 1) AS (day, starting, ending)")
-        .groupBy(*same_savings, "day")
-        .agg(*daily_totals)
-    )
+    ends = offers.selectExpr(*same_savings, "stack(2, date_from, 1, 0, date_to, 0, 1) AS (day, starting, ending)")
     totals = lookup_join(
-        running_totals(days, same_savings, "alike"),
-        running_totals(days.groupBy(*ITEM_KEY, "day").agg(*daily_totals), list(ITEM_KEY), "all"),
-        [*ITEM_KEY, "day"],
-    ).selectExpr(*same_savings, "day", "struct(alike_started, alike_ended, all_started, all_ended) AS totals")
-    for day, name in (("date_from", "at_start"), ("date_to", "at_end")):
-        at_day = totals.withColumnsRenamed({"day": day, "totals": name})
-        offers = lookup_join(offers, at_day, [*same_savings, day], nulls_match=True)
+        _running_totals(ends, same_savings, "alike"), _running_totals(ends, ITEM_KEY, "all"), [*ITEM_KEY, "day"]
+    )
+    totals = materialize(totals, "offer-totals")
+    for day, tally in (("date_from", "ended"), ("date_to", "started")):
+        on_that_day = totals.select(*same_savings, F.col("day").alias(day), f"all_{tally}", f"alike_{tally}")
+        offers = lookup_join(offers, on_that_day, [*same_savings, day], nulls_match=True)
     return offers.selectExpr(
         "offer_id",
         "province",
         "cspcid",
         "date_from",
         "date_to",
-        "at_end.all_started - at_start.all_ended - 1 AS overlap_count",
-        "at_end.all_started - at_start.all_ended - (at_end.alike_started - at_start.alike_ended) AS conflict_count",
+        "all_started - all_ended - 1 AS overlap_count",
+        "(all_started - all_ended) - (alike_started - alike_ended) AS conflict_count",
     ).where("overlap_count > 0")
 
 
+def _running_totals(ends: DataFrame, keys: Sequence[str], scope: str) -> DataFrame:
+    """Per key and day, the offers that have ``<scope>_started`` by that day and ``<scope>_ended`` before it."""
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    return ends.groupBy(*keys, "day").agg(
+        F.sum(F.sum("starting")).over(so_far).alias(f"{scope}_started"),
+        (F.sum(F.sum("ending")).over(so_far) - F.sum("ending")).alias(f"{scope}_ended"),
+    )
+
+
 def offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping offers flattened into periods, each with the one offer that applies throughout.
+    """Overlapping offers flattened into periods, each with the one offer that applies throughout."""
+    return flatten_offers(read_table(spark, data_dir, "offers"))
+
+
+def flatten_offers(offers: DataFrame) -> DataFrame:
+    """Per province and item, the longest stretches of days that the same offer wins.
 
     The winner can only change on a day when an offer starts or on the day after one ends.
     """
-    offers = usable_offers(read_table(spark, data_dir, "offers"))
-    turning_days = offers.selectExpr(*ITEM_KEY, "explode(array(date_from, date_to + 1)) AS day")
-    by_day = f"OVER (PARTITION BY {_ITEM} ORDER BY day)"
+    offers = usable_offers(offers)
+    turning_days = offers.select(*ITEM_KEY, F.explode(F.array("date_from", F.date_add("date_to", 1))).alias("day"))
+    by_day = Window.partitionBy(*ITEM_KEY).orderBy("day")
     return (
         winning_offers(turning_days, offers, "day")
-        .selectExpr("*", f"offer_id IS DISTINCT FROM lag(offer_id) {by_day} AS takes_over")
+        .withColumn("takes_over", ~F.equal_null("offer_id", F.lag("offer_id").over(by_day)))
         .where("takes_over")
-        .selectExpr(
-            "province",
-            "cspcid",
-            "day AS valid_from",
-            f"least(offer_end, lead(day) {by_day} - 1) AS valid_to",
-            "offer_id",
-            "savings AS price_diff",
-        )
+        .withColumn("valid_to", F.least("offer_end", F.date_sub(F.lead("day").over(by_day), 1)))
+        .selectExpr("province", "cspcid", "day AS valid_from", "valid_to", "offer_id", "savings AS price_diff")
     )
 
 
+def offer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-to-back offers joined into unbroken runs, which shows the items that are nearly always discounted."""
+    return unbroken_runs(read_table(spark, data_dir, "offers"))
+
+
 def unbroken_runs(offers: DataFrame) -> DataFrame:
     """Per province and item, the longest stretches of consecutive days that are each covered by some offer."""
-    by_start = f"PARTITION BY {_ITEM} ORDER BY date_from"
-    reach = f"max(date_to) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_start = Window.partitionBy(*ITEM_KEY).orderBy("date_from")
+    starts_a_run = F.expr("covered_until IS NULL OR date_from > covered_until + 1")
     return (
         usable_offers(offers)
         .groupBy(*ITEM_KEY, "date_from")
-        .agg(*named(date_to="max(date_to)", offers="count(*)", savings="max(price_diff)"))
-        .selectExpr("*", f"{reach} AS covered_until")
-        .selectExpr("*", f"max(if(date_from <= covered_until + 1, NULL, date_from)) OVER ({by_start}) AS run_from")
+        .agg(F.max("date_to").alias("date_to"), F.count("*").alias("offers"), F.max("price_diff").alias("savings"))
+        .withColumn("covered_until", F.max("date_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("run_from", F.max(F.when(starts_a_run, F.col("date_from"))).over(by_start))
         .groupBy("province", "cspcid", "run_from")
         .agg(
-            *named(
-                run_to="max(date_to)",
-                day_count="datediff(max(date_to), run_from) + 1",
-                offer_count="sum(offers)",
-                max_savings="max(savings)",
-            )
+            F.max("date_to").alias("run_to"),
+            (F.datediff(F.max("date_to"), "run_from") + 1).alias("day_count"),
+            F.sum("offers").alias("offer_count"),
+            F.max("savings").alias("max_savings"),
         )
     )
 
 
-def offer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-to-back offers joined into unbroken runs, which shows the items that are nearly always discounted."""
-    return unbroken_runs(read_table(spark, data_dir, "offers"))
-
-
 def daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offer calendar: per province and day, the offers and items that are active, starting and ending.
+    """The offer calendar: per province and day, the offers and items that are active, starting and ending."""
+    return offer_calendar(read_table(spark, data_dir, "offers"))
 
-    The calendar runs from the province's first start to its last, days without offers included.
-    """
-    offers = usable_offers(read_table(spark, data_dir, "offers"))
-    steps = "(day, offers, items, starting, ending)"
-    offer_steps = offers.selectExpr(
-        "province", f"stack(3, date_from, 1, 0, 1, 0, date_to, 0, 0, 0, 1, date_to + 1, -1, 0, 0, 0) AS {steps}"
+
+def offer_calendar(offers: DataFrame) -> DataFrame:
+    """One row per province and day from its first start to its last, days without offers included."""
+    offer_steps = usable_offers(offers).selectExpr(
+        "province",
+        "stack(3, date_from, 1, 1, 0, date_to, 0, 0, 1, date_to + 1, -1, 0, 0) AS (day, offers, starting, ending)",
     )
     # The runs of one item never overlap, so counting active runs counts distinct items.
-    item_steps = unbroken_runs(offers).selectExpr(
-        "province", f"stack(2, run_from, 0, 1, 0, 0, run_to + 1, 0, -1, 0, 0) AS {steps}"
+    item_steps = unbroken_runs(offers).selectExpr("province", "stack(2, run_from, 1, run_to + 1, -1) AS (day, items)")
+    steps = (
+        offer_steps.unionByName(item_steps, allowMissingColumns=True)
+        .groupBy("province", "day")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("offers", "items", "starting", "ending")])
     )
-    by_day = "OVER (PARTITION BY province ORDER BY day)"
+    province = Window.partitionBy("province")
+    by_day = province.orderBy("day")
+    levels = {
+        "active_offers": F.sum("offers").over(by_day),
+        "active_items": F.sum("items").over(by_day),
+        "unchanged_until": F.date_sub(F.lead("day").over(by_day), 1),
+        "last_start": F.max(F.when(F.col("starting") > 0, F.col("day"))).over(province),
+    }
     return (
-        offer_steps.union(item_steps)
-        .groupBy("province", "day")
-        .agg(*named(offers="sum(offers)", items="sum(items)", starting="sum(starting)", ending="sum(ending)"))
-        .selectExpr(
-            "*",
-            f"sum(offers) {by_day} AS active_offers",
-            f"sum(items) {by_day} AS active_items",
-            f"lead(day) {by_day} - 1 AS unchanged_until",
-            "max(if(starting > 0, day, NULL)) OVER (PARTITION BY province) AS last_start",
-        )
+        steps.withColumns(levels)
         .where("day <= last_start")
-        .selectExpr("*", "explode(sequence(0, datediff(least(unchanged_until, last_start), day))) AS later")
+        .selectExpr("*", "explode(sequence(0, datediff(least(unchanged_until, last_start), day))) AS days_later")
         .selectExpr(
             "province",
-            "day + later AS offer_day",
+            "day + days_later AS offer_day",
             "active_offers",
             "active_items",
-            "if(later = 0, starting, 0) AS starting",
-            "if(later = 0, ending, 0) AS ending",
+            "if(days_later = 0, starting, 0) AS starting",
+            "if(days_later = 0, ending, 0) AS ending",
         )
     )

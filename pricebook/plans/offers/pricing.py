@@ -1,13 +1,13 @@
-"""Offers set against list prices and the catalog."""
+"""Offers set against the list prices in the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
-from pricebook.operators.intervals import as_of_join, look_ahead, look_back
+from pricebook.functions.columns import all_present
+from pricebook.operators.intervals import as_of_join, look_back
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.offers import winning_offers, with_winning_offer
-from pricebook.schemas import AMOUNT, HOME_PROVINCE, ITEM_KEY, OFFER_KEY, PRODUCT_KEY
+from pricebook.schemas import AMOUNT, HOME_PROVINCE, ITEM_KEY, PRODUCT_KEY
 from pricebook.sources.tables import read_table
 
 
@@ -18,152 +18,104 @@ def _offers_of(spark: SparkSession, data_dir: str, province: str) -> DataFrame:
 def history_with_offers(spark: SparkSession, data_dir: str, province: str = HOME_PROVINCE) -> DataFrame:
     """Every history row with the offer that was valid on its list date; the history is that of ``province``."""
     history = read_table(spark, data_dir, "price_history").withColumn("province", F.lit(province))
-    return with_winning_offer(history, _offers_of(spark, data_dir, province), "price_date").selectExpr(
+    return with_winning_offer(history, _offers_of(spark, data_dir, province), "price_date").select(
         "history_id",
         *PRODUCT_KEY,
         "price_date",
         "wholesale",
-        "coalesce(offer_count, 0) AS offer_count",
+        F.zeroifnull("offer_count").alias("offer_count"),
         "offer_id",
-        "savings AS lto",
+        F.col("savings").alias("lto"),
     )
 
 
 def quote_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lookup, the product's list price and the item's savings on the lookup's first day."""
-    lookups = read_table(spark, data_dir, "lookups").selectExpr("lookup_id", "province", *PRODUCT_KEY, "date_from AS day")
+    lookups = read_table(spark, data_dir, "lookups").withColumnRenamed("date_from", "day")
+    return quote(lookups, read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "offers"))
+
+
+def quote(lookups: DataFrame, history: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per ``lookup_id`` with the last known price on or before its ``day`` and that day's winning offer.
+
+    Of several prices on one list the one loaded last counts. The price and the offer are found independently.
+    """
+    lookups = lookups.select("lookup_id", "province", *PRODUCT_KEY, "day")
+    price = F.struct(F.max("price_date").alias("list_date"), F.max_by("wholesale", "history_id").alias("wholesale"))
     priced = as_of_join(
         lookups.distinct(),
-        read_table(spark, data_dir, "price_history").where("wholesale IS NOT NULL"),
+        history.where("wholesale IS NOT NULL"),
         PRODUCT_KEY,
         day="day",
         fact_day="price_date",
-        listed=look_back("struct(max(price_date) AS list_date, max_by(wholesale, history_id) AS wholesale)"),
+        listed=look_back(price),
     )
-    winners = winning_offers(lookups, read_table(spark, data_dir, "offers"), "day")
+    winners = winning_offers(lookups, offers, "day")
     return lookup_join(priced, winners, [*ITEM_KEY, "day"]).select("lookup_id", "listed.*", "offer_id", "savings")
 
 
 def offer_price_check(spark: SparkSession, data_dir: str, province: str = HOME_PROVINCE) -> DataFrame:
-    """Whether each offer quotes the list price before or after its savings; the sheets do not say.
+    """Whether each offer quotes the list price before or after its savings; the sheets do not say."""
+    return find_quote_basis(_offers_of(spark, data_dir, province), read_table(spark, data_dir, "price_history"))
 
-    The quote is compared with the item's prices, under any barcode, on the last list before the offer.
-    """
-    offers = _offers_of(spark, data_dir, province).where(all_present(["cspcid", "date_from", "new_price"]))
+
+def find_quote_basis(offers: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare each quoted price with the item's prices, under any barcode, on the last list before the offer."""
     prices = (
-        read_table(spark, data_dir, "price_history")
-        .selectExpr("cspcid", "price_date AS list_date", "wholesale")
+        history.selectExpr("cspcid", "price_date AS list_date", "wholesale")
         .where(all_present(["cspcid", "list_date", "wholesale"]))
         .distinct()
     )
-    price_range = "struct(max(list_date) AS list_date, min(wholesale) AS min_wholesale, max(wholesale) AS max_wholesale)"
-    quotes = as_of_join(
-        offers, prices, ["cspcid"], day="date_from", fact_day="list_date", listed=look_back(price_range)
-    ).selectExpr(
-        "offer_id",
-        "cspcid",
-        "listed.*",
-        "new_price AS as_quoted",
-        f"try_cast(new_price + price_diff AS {AMOUNT.simpleString()}) AS plus_savings",
+    price_range = F.struct(
+        F.max("list_date").alias("list_date"),
+        F.min("wholesale").alias("min_wholesale"),
+        F.max("wholesale").alias("max_wholesale"),
     )
-    for reading in ("as_quoted", "plus_savings"):
-        listed = prices.selectExpr("cspcid", "list_date", f"wholesale AS {reading}", f"true AS listed_{reading}")
+    quotes = offers.where(all_present(["cspcid", "date_from", "new_price"]))
+    quotes = as_of_join(quotes, prices, ["cspcid"], "date_from", fact_day="list_date", listed=look_back(price_range))
+    readings = {"as_quoted": F.col("new_price"), "plus_savings": F.try_add("new_price", "price_diff").try_cast(AMOUNT)}
+    quotes = quotes.withColumns(readings).select("offer_id", "cspcid", "listed.*", *readings)
+    for reading in readings:
+        listed = prices.withColumnRenamed("wholesale", reading).withColumn(f"listed_{reading}", F.lit(True))
         quotes = lookup_join(quotes, listed, ["cspcid", "list_date", reading])
-    return quotes.selectExpr(
-        "offer_id",
-        "list_date",
-        "min_wholesale",
-        "max_wholesale",
-        """CASE WHEN list_date IS NULL THEN 'no_list'
-                WHEN listed_as_quoted THEN 'before_savings'
-                WHEN listed_plus_savings THEN 'after_savings'
-                ELSE 'differs' END AS basis""",
+    basis = (
+        F.when(F.isnull("list_date"), "no_list")
+        .when(F.col("listed_as_quoted"), "before_savings")
+        .when(F.col("listed_plus_savings"), "after_savings")
+        .otherwise("differs")
     )
+    return quotes.select("offer_id", "list_date", "min_wholesale", "max_wholesale", basis.alias("basis"))
 
 
 def price_rise_before_offer(
     spark: SparkSession, data_dir: str, province: str = HOME_PROVINCE, days_before: int = 60
 ) -> DataFrame:
-    """Offers whose item became dearer shortly before they started, and whether the rise eats the savings.
+    """Offers whose item became dearer shortly before they started, and whether the rise eats the savings."""
+    history = read_table(spark, data_dir, "price_history")
+    return find_rises_before_offers(_offers_of(spark, data_dir, province), history, days_before)
 
-    An item's price on a list is the lowest positive one among its barcodes.
-    """
-    list_price = "struct(max(price_date), min(wholesale) AS price)"
-    return (
-        as_of_join(
-            _offers_of(spark, data_dir, province).where("price_diff > 0"),
-            read_table(spark, data_dir, "price_history").where("wholesale > 0"),
-            ["cspcid"],
-            day="date_from",
-            fact_day="price_date",
-            earlier=look_back(list_price, days=days_before),
-            at_start=look_back(list_price),
-        )
-        .where("at_start.price > earlier.price")
-        .selectExpr(
-            "offer_id",
-            "cspcid",
-            "date_from",
-            "price_diff",
-            "earlier.price AS price_before",
-            "at_start.price AS price_at_start",
-            "at_start.price - earlier.price >= price_diff AS cancels_savings",
-        )
-    )
 
+def find_rises_before_offers(offers: DataFrame, history: DataFrame, days_before: int) -> DataFrame:
+    """The offers whose item costs more on their first day than ``days_before`` it.
 
-def unmatched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers that reach no catalog row, each with the first reason that explains it."""
-    catalog = read_table(spark, data_dir, "price_catalog").select(*ITEM_KEY, "price_date")
-    unmatched = as_of_join(
-        read_table(spark, data_dir, "offers"),
-        catalog,
-        ITEM_KEY,
+    An item's price on a list is the lowest positive one among its barcodes.
+    """
+    list_price = F.struct(F.max("price_date"), F.min("wholesale").alias("price"))
+    priced = as_of_join(
+        offers.where("price_diff > 0"),
+        history.where("wholesale > 0"),
+        ["cspcid"],
         day="date_from",
         fact_day="price_date",
-        next_price_date=look_ahead("min(price_date)"),
-    ).where("(next_price_date <= date_to) IS NOT TRUE")
-    for keys, flag in ((ITEM_KEY, "known_here"), (["cspcid"], "known_anywhere")):
-        unmatched = lookup_join(unmatched, catalog.selectExpr(*keys, f"true AS {flag}").distinct(), keys)
-    return unmatched.withColumn("complete", all_present(OFFER_KEY)).selectExpr(
+        earlier=look_back(list_price, days=days_before),
+        at_start=look_back(list_price),
+    )
+    return priced.where("at_start.price > earlier.price").selectExpr(
         "offer_id",
-        "province",
         "cspcid",
-        """CASE WHEN NOT complete THEN 'null_key'
-                WHEN date_from > date_to THEN 'reversed'
-                WHEN known_anywhere IS NULL THEN 'unknown_item'
-                WHEN known_here IS NULL THEN 'other_province'
-                ELSE 'out_of_range' END AS reason""",
-    )
-
-
-def supplier_offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per supplier and quarter, how often and how deeply its items are discounted.
-
-    An item's supplier is the one on its newest catalog row that names any, or ``''``.
-    """
-    suppliers = (
-        read_table(spark, data_dir, "price_catalog")
-        .where("supplier <> ''")
-        .groupBy("cspcid")
-        .agg(*named(supplier="max_by(supplier, struct(price_date, catalog_id))"))
-    )
-    item_quarters = (
-        read_table(spark, data_dir, "offers")
-        .where(all_present(["cspcid", "date_from"]))
-        .groupBy("cspcid", *named(quarter_start="trunc(date_from, 'QUARTER')"))
-        .agg(*named(offers="count(*)", known="count(price_diff)", total="sum(price_diff)", largest="max(price_diff)"))
-    )
-    return (
-        item_quarters.join(suppliers, "cspcid", "left")
-        .fillna("", ["supplier"])
-        .groupBy("supplier", "quarter_start")
-        .agg(
-            *named(
-                offer_count="sum(offers)",
-                item_count="count(*)",
-                mean_savings="try_divide(CAST(sum(total) AS DOUBLE), sum(known))",
-                max_savings="max(largest)",
-            )
-        )
+        "date_from",
+        "price_diff",
+        "earlier.price AS price_before",
+        "at_start.price AS price_at_start",
+        "at_start.price - earlier.price >= price_diff AS cancels_savings",
     )

@@ -58,6 +58,9 @@ LEGACY_OFFER_NAMES = {"price_diff": "lto", "new_price": "wholesale"}
 
 UPDATE_ORDER = ("batch_id", "row_no")
 
+# The columns that have another name in the relational database.
+DATABASE_NAMES = {"product_group": "group"}
+
 
 def schema_of(**fields: T.DataType) -> T.StructType:
     """A schema of nullable fields, in the order given."""

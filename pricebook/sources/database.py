@@ -6,6 +6,7 @@ transaction, moves the staged rows into the real table.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from pricebook.functions.columns import all_present
 from pricebook.sources.stored import no_rows
-from pricebook.workspace import materialize
+from pricebook.workspace import is_single_process, materialize
 
 log = logging.getLogger(__name__)
 
-# Two technical columns stand beside the data. The digest of the key makes matching exact in databases
-# that pad or fold text when they compare it. The slice divides the rows evenly among parallel readers.
+URL_SETTING = "spark.pricebook.jdbc.url"
+
 KEY_DIGEST = "key_digest"
 READ_SLICE = "read_slice"
 _SLICES = 1024
@@ -39,6 +41,18 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session names in ``spark.pricebook.jdbc.url``.
+
+        Without one, a single-process session gets the Derby database that Spark embeds, in memory. No other
+        process can see that one, so on a cluster a database has to be named.
+        """
+        url = spark.conf.get(URL_SETTING, None)
+        if not url and not is_single_process(spark):
+            raise RuntimeError(f"Pass a database that all executors can reach, or set {URL_SETTING}.")
+        return cls(url or "jdbc:derby:memory:pricebook;create=true")
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator:
         """A ``java.sql.Statement`` whose work is committed if the block succeeds and rolled back if not."""
@@ -71,85 +85,55 @@ class Database:
 
 @dataclass(frozen=True, eq=False)
 class DatabaseTable:
-    """The table ``name``, matched on the text columns ``keys``. ``renamed`` maps columns to their names in it."""
+    """The table ``name``, which is created if it is absent. ``renamed`` maps columns to their names in it.
+
+    An existing table may have further columns, such as a generated id, as long as they have defaults.
+    """
 
     spark: SparkSession
     database: Database
     name: str
     schema: StructType
-    keys: Sequence[str]
     renamed: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds."""
-        stored = self.database.read(self.spark, self.name, READ_SLICE, 0, _SLICES)
-        return stored.withColumnsRenamed({theirs: ours for ours, theirs in self.renamed.items()}).to(self.schema)
+    def __post_init__(self):
+        if not re.fullmatch(r"\w+(\.\w+){0,2}", self.name):
+            raise ValueError(f"A table name may hold only letters, digits and '_', in parts joined by '.': {self.name}")
 
     def is_empty(self) -> bool:
-        """Whether the table, which is created if it is absent, has no rows."""
-        self.database.append(self._as_stored(no_rows(self.spark, self.schema)), self.name, f"{KEY_DIGEST} VARCHAR(64)")
+        """Whether the table has no rows."""
+        self._create(self.name, self._as_stored(no_rows(self.spark, self.schema)))
         with self.database.transaction(self.spark) as statement:
             statement.setMaxRows(1)
             return not statement.executeQuery(f"SELECT 1 FROM {self.name}").next()
 
-    def fill(self, rows: DataFrame) -> int:
-        """Write ``rows`` to the table, which must be empty or absent, and return their number."""
-        if not self.is_empty():
-            raise ValueError(f"The table {self.name} already holds rows")
-        columns = ", ".join(self._stored_columns())
-        with self._staged(rows) as stage, self.database.transaction(self.spark) as statement:
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` all that the table holds, in one transaction, and return their number."""
+        stored = self._as_stored(rows)
+        self._create(self.name, stored)
+        columns = ", ".join(map(_quoted, stored.columns))
+        with self._staged(stored) as stage, self.database.transaction(self.spark) as statement:
+            statement.execute(f"DELETE FROM {self.name}")
             written = statement.executeLargeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage}")
-            statement.execute(f"CREATE INDEX by_key_{uuid.uuid4().hex[:12]} ON {self.name} ({_quoted(KEY_DIGEST)})")
         log.info("Wrote %d rows to %s", written, self.name)
         return written
 
-    def merge(self, rows: DataFrame, values: Sequence[str]) -> int:
-        """Upsert ``rows``, at most one per complete key, in place; return the number of rows touched.
-
-        Matching rows take those of ``values`` that are neither null nor ``''``. Other rows are inserted.
-        """
-        assignments = []
-        for name in values:
-            column = _quoted(self.renamed.get(name, name))
-            is_text = isinstance(self.schema[name].dataType, StringType)
-            has_value = f"LENGTH(s.{column}) > 0" if is_text else f"s.{column} IS NOT NULL"
-            assignments.append(f"{column} = CASE WHEN {has_value} THEN s.{column} ELSE t.{column} END")
-        columns = self._stored_columns()
-        with self._staged(rows) as stage, self.database.transaction(self.spark) as statement:
-            touched = statement.executeLargeUpdate(
-                f"MERGE INTO {self.name} t USING {stage} s ON t.{_quoted(KEY_DIGEST)} = s.{_quoted(KEY_DIGEST)}"
-                f" WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}"
-                f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)})"
-                f" VALUES ({', '.join(f's.{column}' for column in columns)})"
-            )
-        log.info("Inserted or updated %d rows in %s", touched, self.name)
-        return touched
-
-    def _stored_columns(self) -> list[str]:
-        return [_quoted(self.renamed.get(name, name)) for name in (*self.schema.names, KEY_DIGEST, READ_SLICE)]
-
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        # An incomplete key gets a digest of its own, so that it matches nothing.
-        whole_key = " || ".join(f"length({key}) || ':' || {key}" for key in self.keys)
-        return (
-            rows.to(self.schema)
-            .selectExpr(
-                "*",
-                f"coalesce(sha2({whole_key}, 256), uuid()) AS {KEY_DIGEST}",
-                f"pmod(hash(monotonically_increasing_id()), {_SLICES}) AS {READ_SLICE}",
-            )
-            .withColumnsRenamed(dict(self.renamed))
-        )
+        return rows.to(self.schema).withColumnsRenamed(dict(self.renamed))
+
+    def _create(self, name: str, like: DataFrame) -> None:
+        # Some databases cannot compare or index the unbounded text type that Spark would choose.
+        bounded = [f"{column} VARCHAR(64)" for column in (KEY_DIGEST, "copy_id") if column in like.columns]
+        self.database.append(no_rows(self.spark, like.schema), name, ", ".join(bounded))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds each of ``rows`` exactly once, for the length of the block."""
+    def _staged(self, stored: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds each of the rows exactly once, for the length of the block."""
         stage = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
-        numbered = materialize(self._as_stored(rows).withColumn("row_id", F.monotonically_increasing_id()), "to-database")
+        numbered = materialize(stored.withColumn("row_id", F.monotonically_increasing_id()), "to-database")
         # Unlike uuid(), this gives other values when a task is repeated, which tells the copies apart.
-        attempts = numbered.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS copy_id")
-        column_types = f"{KEY_DIGEST} VARCHAR(64), copy_id VARCHAR(36)"
-        self.database.append(attempts.limit(0), stage, column_types)
+        attempts = numbered.withColumn("copy_id", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        self._create(stage, attempts)
         try:
             self.database.append(attempts, stage)
             self._drop_repeats(stage, numbered.count())
@@ -168,3 +152,58 @@ class DatabaseTable:
                     f"DELETE FROM {stage} s WHERE EXISTS"
                     f' (SELECT 1 FROM {stage} o WHERE o."row_id" = s."row_id" AND o."copy_id" < s."copy_id")'
                 )
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class KeyedDatabaseTable(DatabaseTable):
+    """A table that can be upserted in place, matching on the text columns ``keys``, and read back.
+
+    Two technical columns stand beside the data. The digest of the key makes matching exact in databases
+    that pad or fold text when they compare it. The slice divides the rows evenly among parallel readers.
+    """
+
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds."""
+        stored = self.database.read(self.spark, self.name, READ_SLICE, 0, _SLICES)
+        return stored.withColumnsRenamed({theirs: ours for ours, theirs in self.renamed.items()}).to(self.schema)
+
+    def fill(self, rows: DataFrame) -> int:
+        """Write ``rows`` to the table, which must be empty or absent, index them, and return their number."""
+        if not self.is_empty():
+            raise ValueError(f"The table {self.name} already holds rows")
+        written = self.replace(rows)
+        with self.database.transaction(self.spark) as statement:
+            statement.execute(f"CREATE INDEX by_key_{uuid.uuid4().hex[:12]} ON {self.name} ({_quoted(KEY_DIGEST)})")
+        return written
+
+    def merge(self, rows: DataFrame, values: Sequence[str]) -> int:
+        """Upsert ``rows``, at most one per complete key, in place; return the number of rows touched.
+
+        Matching rows take those of ``values`` that are neither null nor ``''``. Other rows are inserted.
+        """
+        stored = self._as_stored(rows)
+        columns = list(map(_quoted, stored.columns))
+        with self._staged(stored) as stage, self.database.transaction(self.spark) as statement:
+            touched = statement.executeLargeUpdate(
+                f"MERGE INTO {self.name} t USING {stage} s ON t.{_quoted(KEY_DIGEST)} = s.{_quoted(KEY_DIGEST)}"
+                f" WHEN MATCHED THEN UPDATE SET {', '.join(map(self._keep_on_empty, values))}"
+                f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)})"
+                f" VALUES ({', '.join(f's.{column}' for column in columns)})"
+            )
+        log.info("Inserted or updated %d rows in %s", touched, self.name)
+        return touched
+
+    def _keep_on_empty(self, name: str) -> str:
+        column = _quoted(self.renamed.get(name, name))
+        is_text = isinstance(self.schema[name].dataType, StringType)
+        has_value = f"LENGTH(s.{column}) > 0" if is_text else f"s.{column} IS NOT NULL"
+        return f"{column} = CASE WHEN {has_value} THEN s.{column} ELSE t.{column} END"
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        # An incomplete key gets a digest of its own, so that it matches nothing.
+        digest = F.when(all_present(self.keys), F.sha2(F.to_json(F.array(*self.keys)), 256)).otherwise(F.uuid())
+        read_slice = F.pmod(F.hash(F.monotonically_increasing_id()), _SLICES)
+        keyed = rows.to(self.schema).withColumns({KEY_DIGEST: digest, READ_SLICE: read_slice})
+        return keyed.withColumnsRenamed(dict(self.renamed))

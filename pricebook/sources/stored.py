@@ -21,11 +21,10 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricebook.functions.columns import named
 from pricebook.operators.joins import lookup_join
 from pricebook.sources import files
 from pricebook.workspace import leaves_cores_idle, run_together
@@ -124,7 +123,7 @@ class StoredTable:
         *,
         label: str = "",
         receipt: DataFrame | None = None,
-        counts: Mapping[str, str] | None = None,
+        counts: Mapping[str, Column] | None = None,
     ) -> Written:
         """Make ``rows`` the whole table. They may be derived from ``read()``."""
         return self._write(rows, self._next_number(), "full", label, receipt, counts)
@@ -135,7 +134,7 @@ class StoredTable:
         *,
         label: str = "",
         receipt: DataFrame | None = None,
-        counts: Mapping[str, str] | None = None,
+        counts: Mapping[str, Column] | None = None,
     ) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
         add_rows = partial(self._write, rows, self._next_number(), "part", label, receipt, counts)
@@ -186,7 +185,7 @@ class StoredTable:
         kind: str,
         label: str,
         receipt: DataFrame | None = None,
-        counts: Mapping[str, str] | None = None,
+        counts: Mapping[str, Column] | None = None,
     ) -> Written:
         self._check(rows, label)
         folder = _Folder(number, kind, "plain" if receipt is None else "receipt", uuid.uuid4().hex[:12], label)
@@ -196,7 +195,7 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         if counts:
-            rows = rows.observe(observation, *named(**counts))
+            rows = rows.observe(observation, *[count.alias(name) for name, count in counts.items()])
         writes = [partial(_save, rows, f"{self.path}/{folder.name}", self.partition_by)]
         if receipt is not None:
             writes.append(partial(_save, receipt, f"{self.path}/receipts/{folder.name}"))
@@ -233,12 +232,13 @@ class KeyedTable(StoredTable):
         rows = self._with_initial(current)
         if len(current) + self._rests_on_initial(current) > 1:
             parts = self._scan([folder for folder in current if folder.kind == "part"], self.schema)
-            newest = parts.groupBy(*self.keys).agg(*named(newest_write="max(write)"))
+            newest = parts.groupBy(*self.keys).agg(F.max("write").alias("newest_write"))
             rows = lookup_join(rows, newest, self.keys).where("newest_write IS NULL OR write = newest_write")
         return rows.selectExpr(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, *, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, *, label: str = "") -> Written:
         """Put ``rows`` in the place of the stored rows with their keys."""
-        self.append(rows, label=label)
+        written = self.append(rows, label=label)
         if len(self._current_folders()) > self.max_parts:
             self.replace(self.read())
+        return written

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricebook.schemas import INPUT_TABLES, PARTITION_COLUMNS
@@ -55,6 +55,6 @@ class JobTables:
         """A stored table of this job that is updated by key."""
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, initial, keys=keys)
 
-    def publish(self, name: str, rows: DataFrame, counts: Mapping[str, str] | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, counts: Mapping[str, Column] | None = None) -> DataFrame:
         """Store ``rows`` as the whole of table ``name`` and return them as stored."""
         return self.stored(name, rows.schema).replace(rows, counts=counts).rows

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricebook.sources.stored import KeyedTable, StoredTable
 from pricebook.sources.tables import JobTables
 
 
@@ -11,13 +12,14 @@ def drain(
     stream: DataFrame,
     tables: JobTables,
     name: str,
-    handle_batch: Callable[[DataFrame, str], None],
+    handle_batch: Callable[[DataFrame, str], object],
     output_mode: str = "append",
 ) -> None:
     """Call ``handle_batch(rows, label)`` for every micro-batch that is available now.
 
     After a crash Spark hands over the unfinished batch again, with the same rows and the same label. A
     handler that labels its writes, and skips the tables that already have the label, writes exactly once.
+    The handler of an aggregate must read ``rows`` just once, and even then, for that is what saves the state.
     """
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -30,3 +32,27 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def append_arrivals(
+    stream: DataFrame,
+    tables: JobTables,
+    name: str,
+    table: StoredTable,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append every batch, passed through ``prepare``, to ``table`` exactly once."""
+
+    def append(rows: DataFrame, label: str) -> None:
+        if not table.has(label):
+            table.append(prepare(rows), label=label)
+
+    drain(stream, tables, name, append)
+
+
+def keep_current(aggregate: DataFrame, tables: JobTables, name: str, table: KeyedTable) -> None:
+    """Mirror a streaming aggregate in ``table``, writing only the groups that a batch changes.
+
+    The rows are totals, not increments, so writing a repeated batch again does no harm.
+    """
+    drain(aggregate, tables, name, lambda rows, label: table.upsert(rows, label=label), "update")

@@ -1,59 +1,12 @@
-"""Keeping the catalog current from price rows that may arrive out of turn.
-
-For every field, the stored catalog remembers the *claim* of the update that set it. Claims are totally
-ordered and the strongest wins, so rows can be merged in any order and in any number of batches:
-
-1. A non-empty value beats everything, and of those the latest in update order wins.
-2. Next comes the value that the catalog started with, even an empty one.
-3. An empty value only counts for a new product, which keeps what its earliest row was inserted with.
-"""
+"""Keeping the catalog current from price rows that may arrive out of turn."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.functions.columns import all_present, named
-from pricebook.functions.values import empty_to_null
-from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import new_keys
-from pricebook.schemas import CATALOG_VALUES, PRODUCT_KEY
+from pricebook.operators.merge import CATALOG_RULE, fold_updates, upsert_folded
+from pricebook.schemas import PRODUCT_KEY
 from pricebook.sources.tables import JobTables
 from pricebook.streaming.batches import drain
-
-_CLAIMS = [f"{name}_claim" for name in CATALOG_VALUES]
-_BY_VALUE = "struct(2 AS strength, batch_id, row_no)"
-_BY_CATALOG = "struct(1 AS strength, 0L AS batch_id, 0 AS row_no)"
-_BY_INSERTION = "struct(0 AS strength, ~batch_id AS batch_id, ~row_no AS row_no)"
-
-
-def strongest_claims(updates: DataFrame) -> DataFrame:
-    """One row per product with, for each field, ``new_<field>``: the ``claim`` that wins and its ``value``."""
-    return (
-        updates.where(all_present(PRODUCT_KEY))
-        .withColumns({f"filled_{name}": empty_to_null(name) for name in CATALOG_VALUES})
-        .groupBy(*PRODUCT_KEY)
-        .agg(
-            *named(
-                **{
-                    f"new_{name}": f"max(struct(nvl2(filled_{name}, {_BY_VALUE}, {_BY_INSERTION}) AS claim, {name} AS value))"
-                    for name in CATALOG_VALUES
-                }
-            )
-        )
-    )
-
-
-def changed_rows(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows, with their claims, of every product that ``updates`` touch, and the rows without a key."""
-    claims = strongest_claims(updates)
-    known = lookup_join(catalog, claims, PRODUCT_KEY, "inner")
-    products = known.unionByName(new_keys(catalog, claims, PRODUCT_KEY), allowMissingColumns=True).selectExpr(
-        "catalog_id",
-        *PRODUCT_KEY,
-        "lto",
-        *[f"if({name}_claim > new_{name}.claim, {name}, new_{name}.value) AS {name}" for name in CATALOG_VALUES],
-        *[f"greatest({name}_claim, new_{name}.claim) AS {name}_claim" for name in CATALOG_VALUES],
-    )
-    keyless = updates.where(~all_present(PRODUCT_KEY)).selectExpr(*PRODUCT_KEY, *CATALOG_VALUES)
-    return products.unionByName(keyless, allowMissingColumns=True)
+from pricebook.workspace import materialize
 
 
 def stream_catalog_merge(
@@ -61,15 +14,21 @@ def stream_catalog_merge(
 ) -> DataFrame:
     """Upsert arriving price rows into the stored catalog, and return the whole catalog.
 
-    The result is that of applying all rows in update order: a late batch never replaces a later value.
+    The stream's state is the fold of all updates so far, which goes by update order and not by arrival,
+    so a late batch never replaces a later value. The first batch writes the whole catalog, and later ones
+    only the products that they touch.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    initial = tables.read("price_catalog").selectExpr("*", *[f"{_BY_CATALOG} AS {claim}" for claim in _CLAIMS])
+    initial = tables.read("price_catalog")
     catalog = tables.keyed("streamed_catalog", initial.schema, PRODUCT_KEY, initial)
 
-    def merge(updates: DataFrame, label: str) -> None:
-        if not catalog.has(label):
-            catalog.upsert(changed_rows(catalog.read(), updates), label=label)
+    def merge(touched: DataFrame, label: str) -> None:
+        merged = upsert_folded(initial, materialize(touched, "folded-updates"), CATALOG_RULE)
+        if not catalog.is_written():
+            catalog.replace(merged, label=label)
+        elif not catalog.has(label):
+            catalog.upsert(merged.where("action <> 'untouched'"), label=label)
 
-    drain(tables.stream("price_updates", files_per_batch), tables, "catalog-merge", merge)
-    return catalog.read().drop(*_CLAIMS)
+    folded = fold_updates(tables.stream("price_updates", files_per_batch), CATALOG_RULE)
+    drain(folded, tables, "catalog-merge", merge, "update")
+    return catalog.read()

@@ -1,32 +1,18 @@
-"""Watching the price rows as they come in."""
+"""Counting the price rows as they come in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
 from pricebook.functions.dates import utc_day
-from pricebook.operators.joins import lookup_join
-from pricebook.operators.scans import last_known, with_preceding
-from pricebook.schemas import AMOUNT, ID, INSTANT, INTEGER, PRODUCT_KEY, TEXT, UPDATE_ORDER, schema_of
+from pricebook.schemas import PRODUCT_KEY
 from pricebook.sources.tables import JobTables
-from pricebook.streaming.batches import drain
-from pricebook.workspace import materialize, run_together
+from pricebook.streaming.batches import keep_current
 
 # A list is outdated if it is for a day more than this many days before it arrives.
 OUTDATED_AFTER_DAYS = 31
 
-ARRIVAL_ORDER = ("arrived_at", *UPDATE_ORDER)
-_ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)})"
-
-ALERTS = schema_of(
-    batch_id=ID,
-    row_no=INTEGER,
-    cspcid=TEXT,
-    pid=TEXT,
-    arrived_at=INSTANT,
-    old_price=AMOUNT,
-    new_price=AMOUNT,
-    direction=TEXT,
-)
+_DAILY_KEY = ("arrival_day", "province")
 
 
 def stream_arrival_counts(
@@ -37,101 +23,23 @@ def stream_arrival_counts(
     The state is one row per day and province, so it needs no watermark and no row is dropped as late.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    keys = ["arrival_day", "province"]
-    totals = (
-        tables.stream("price_updates", files_per_batch)
-        .withColumn("arrival_day", utc_day("arrived_at"))
-        .groupBy(*keys)
-        .agg(
-            *named(
-                row_count="count(*)",
-                keyless_rows="count_if(cspcid IS NULL OR pid IS NULL)",
-                unpriced_rows="count_if(wholesale IS NULL)",
-                outdated_rows=f"count_if(datediff(arrival_day, price_date) > {OUTDATED_AFTER_DAYS})",
-                oldest_list="min(price_date)",
-                newest_list="max(price_date)",
-            )
-        )
-    )
-    counts = tables.keyed("arrival_counts", totals.schema, keys)
-    # The rows are totals, not increments, so writing a repeated batch again does no harm.
-    drain(totals, tables, "arrival-counts", lambda rows, label: counts.upsert(rows, label=label), "update")
+    totals = count_arrivals(tables.stream("price_updates", files_per_batch))
+    counts = tables.keyed("arrival_counts", totals.schema, _DAILY_KEY)
+    keep_current(totals, tables, "arrival-counts", counts)
     return counts.read()
 
 
-def price_alerts(prices: DataFrame, percent: int) -> DataFrame:
-    """Compare prices that are marked ``is_new``, and those that directly follow one, with their predecessors.
-
-    A new price gives a row only if it raises an alert. An older price always does, with a null
-    ``direction`` if it raises none: that withdraws the alert it may have raised before.
-    """
-    steps = with_preceding(
-        prices.selectExpr("*", "struct(wholesale, is_new) AS seen"), PRODUCT_KEY, ARRIVAL_ORDER, before=last_known("seen")
-    )
+def count_arrivals(updates: DataFrame) -> DataFrame:
+    """The daily counts of a table or stream of price rows, with the oldest and newest list among them."""
     return (
-        steps.selectExpr("*", "before.wholesale AS old_price", "wholesale AS new_price")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN 100 * abs(new_price - old_price) >= {percent:d} * old_price
-                     THEN if(new_price > old_price, 'up', 'down') END AS direction""",
+        updates.withColumn("arrival_day", utc_day(F.col("arrived_at")))
+        .groupBy(*_DAILY_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~all_present(PRODUCT_KEY)).alias("keyless_rows"),
+            F.count_if(F.isnull("wholesale")).alias("unpriced_rows"),
+            F.count_if(F.datediff("arrival_day", "price_date") > OUTDATED_AFTER_DAYS).alias("outdated_rows"),
+            F.min("price_date").alias("oldest_list"),
+            F.max("price_date").alias("newest_list"),
         )
-        .where("if(is_new, direction IS NOT NULL, before.is_new)")
-        .select(*ALERTS.names)
     )
-
-
-def stream_price_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    percent: int = 20,
-) -> DataFrame:
-    """Raise an alert when a price is ``percent`` or more away from the product's previous one, by arrival time.
-
-    Normally a batch needs only each product's last price. Should it bring a row that arrived before that
-    one, the product's earlier prices are fetched from a log, and the alerts it affects are put right.
-    """
-    tables = JobTables(spark, data_dir, output_dir)
-    prices = (
-        tables.stream("price_updates", files_per_batch)
-        .where(all_present(PRODUCT_KEY))
-        .where("wholesale > 0")
-        .select(*PRODUCT_KEY, *ARRIVAL_ORDER, "wholesale")
-    )
-    alerts = tables.keyed("price_alerts", ALERTS, UPDATE_ORDER)
-    last_prices = tables.keyed("last_prices", prices.schema, PRODUCT_KEY)
-    price_log = tables.stored("price_log", prices.schema)
-
-    def watch(arrived: DataFrame, label: str) -> None:
-        first_arrivals = arrived.groupBy(*PRODUCT_KEY).agg(*named(first_arrival=f"min({_ARRIVAL})"))
-        known = last_prices.read().join(first_arrivals, list(PRODUCT_KEY))
-        if last_prices.is_written():
-            known = materialize(known, "last-prices")
-        # The alerts go first: they depend on the other two tables as these were before the batch.
-        if not alerts.has(label):
-            remembered = _remembered_prices(known, price_log.read()).selectExpr("*", "false AS is_new")
-            alerts.upsert(price_alerts(arrived.selectExpr("*", "true AS is_new").unionByName(remembered), percent), label=label)
-        latest = (
-            arrived.unionByName(known.drop("first_arrival"))
-            .groupBy(*PRODUCT_KEY)
-            .agg(*named(latest=f"max(struct({', '.join(ARRIVAL_ORDER)}, wholesale))"))
-            .select(*PRODUCT_KEY, "latest.*")
-        )
-        run_together(
-            spark,
-            lambda: price_log.has(label) or price_log.append(arrived, label=label),
-            lambda: last_prices.has(label) or last_prices.upsert(latest, label=label),
-        )
-
-    drain(prices, tables, "price-alerts", watch)
-    return alerts.read().where("direction IS NOT NULL")
-
-
-def _remembered_prices(known: DataFrame, price_log: DataFrame) -> DataFrame:
-    """The last price of the products whose new rows all come after it, and every price of the others."""
-    in_turn = known.where(f"{_ARRIVAL} < first_arrival").drop("first_arrival")
-    overtaken = known.where(f"{_ARRIVAL} > first_arrival").select(*PRODUCT_KEY)
-    if overtaken.isEmpty():
-        return in_turn
-    return in_turn.unionByName(lookup_join(price_log, overtaken, PRODUCT_KEY, "left_semi"))

@@ -1,58 +1,43 @@
 """Offers and savings kept current while rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricebook.functions.columns import all_present, named
+from pricebook.functions.columns import all_present
+from pricebook.functions.values import last_non_null, update_position
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.offers import stamp_savings, with_winning_offer
 from pricebook.schemas import (
     AMOUNT,
     ID,
-    INSTANT,
-    INTEGER,
     ITEM_KEY,
     OFFER_COLUMNS,
     OFFER_KEY,
     OFFER_VALUES,
-    OFFERS,
     PRODUCT_KEY,
     UPDATE_ORDER,
     schema_of,
 )
-from pricebook.sources.stored import KeyedTable
 from pricebook.sources.tables import JobTables
-from pricebook.streaming.batches import drain
+from pricebook.streaming.batches import append_arrivals, drain, keep_current
+from pricebook.workspace import run_together
 
-_POSITION = schema_of(batch_id=ID, row_no=INTEGER)
-_TALLIES = schema_of(row_count=ID, first_arrival=INSTANT, last_arrival=INSTANT)
 
-# Each amount is kept with the position of the update that set it, so that a late row cannot displace it.
-OFFER_STATE = StructType([*OFFERS, *_TALLIES, *schema_of(**{f"{name}_set_by": _POSITION for name in OFFER_VALUES})])
-
-
-def update_offer_state(state: KeyedTable, updates: DataFrame, label: str) -> None:
-    """Fold a batch of offer rows into a table with one row per offer key, writing only the keys it touches."""
-    if state.has(label):
-        return
-    arrived = updates.where(all_present(OFFER_KEY)).selectExpr(
-        *OFFER_COLUMNS,
-        "1L AS row_count",
-        "arrived_at AS first_arrival",
-        "arrived_at AS last_arrival",
-        *[f"nvl2({name}, struct(batch_id, row_no), NULL) AS {name}_set_by" for name in OFFER_VALUES],
-    )
-    before = state.read().join(arrived.select(*OFFER_KEY).distinct(), list(OFFER_KEY), "left_semi")
-    folded = (
-        arrived.unionByName(before)
+def current_offers(updates: DataFrame) -> DataFrame:
+    """One row per complete offer key, with its last known amounts in update order and a tally of its rows."""
+    return (
+        updates.where(all_present(OFFER_KEY))
+        .withColumn("position", update_position())
         .groupBy(*OFFER_KEY)
         .agg(
-            *named(**{name: f"max_by({name}, {name}_set_by)" for name in OFFER_VALUES}),
-            *named(row_count="sum(row_count)", first_arrival="min(first_arrival)", last_arrival="max(last_arrival)"),
-            *named(**{f"{name}_set_by": f"max({name}_set_by)" for name in OFFER_VALUES}),
+            *[last_non_null(name, F.col("position")) for name in OFFER_VALUES],
+            F.count("*").alias("row_count"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
         )
+        .select(*OFFER_COLUMNS, "row_count", "first_arrival", "last_arrival")
     )
-    state.upsert(folded, label=label)
 
 
 def stream_offer_state(
@@ -64,16 +49,15 @@ def stream_offer_state(
     """
     tables = JobTables(spark, data_dir, output_dir)
     updates = tables.stream("offer_updates", files_per_batch)
-    state = tables.keyed("current_offers", OFFER_STATE, OFFER_KEY)
-    incomplete = tables.stored("incomplete_offers", updates.schema)
-
-    def update(rows: DataFrame, label: str) -> None:
-        update_offer_state(state, rows, label)
-        if not incomplete.has(label):
-            incomplete.append(rows.where(~all_present(OFFER_KEY)), label=label)
-
-    drain(updates, tables, "offer-state", update)
-    return state.read().select(*OFFER_COLUMNS, *_TALLIES.names)
+    offers, incomplete = current_offers(updates), updates.where(~all_present(OFFER_KEY))
+    stored_offers = tables.keyed("current_offers", offers.schema, OFFER_KEY)
+    set_aside = tables.stored("incomplete_offers", updates.schema)
+    run_together(
+        spark,
+        lambda: keep_current(offers, tables, "offer-state", stored_offers),
+        lambda: append_arrivals(incomplete, tables, "incomplete-offers", set_aside),
+    )
+    return stored_offers.read()
 
 
 def stream_offer_stamp(
@@ -86,12 +70,11 @@ def stream_offer_stamp(
     offers = tables.read("offers")
     stamped = tables.stored("stamped_prices", StructType([*prices.schema, *schema_of(offer_id=ID, lto=AMOUNT)]))
 
-    def stamp(rows: DataFrame, label: str) -> None:
-        if not stamped.has(label):
-            with_offers = with_winning_offer(rows, _of_items(offers, rows), "price_date")
-            stamped.append(with_offers.selectExpr(*columns, "offer_id", "savings AS lto"), label=label)
+    def stamp(rows: DataFrame) -> DataFrame:
+        with_offers = with_winning_offer(rows, _of_items(offers, rows), "price_date")
+        return with_offers.select(*columns, "offer_id", F.col("savings").alias("lto"))
 
-    drain(prices, tables, "offer-stamp", stamp)
+    append_arrivals(prices, tables, "offer-stamp", stamped, stamp)
     return stamped.read()
 
 
@@ -100,28 +83,28 @@ def stream_restamp_catalog(
 ) -> DataFrame:
     """Keep the catalog's savings current while new and revised offers arrive on top of the stored ones.
 
-    The first batch stamps the whole catalog. Later ones write only the rows of the items they mention.
+    An offer's savings are the last that were streamed for it or else the largest stored. The first batch
+    stamps the whole catalog. Later ones write only the rows of the items they mention.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    unstamped, stored_offers = tables.read("price_catalog"), tables.read("offers")
+    unstamped = tables.read("price_catalog")
+    stored_offers = tables.read("offers").select(*OFFER_KEY, "price_diff")
     initial = stamp_savings(unstamped, stored_offers)
     catalog = tables.keyed("stamped_catalog", initial.schema, ["catalog_id"], initial)
-    streamed_offers = tables.keyed("streamed_offers", OFFER_STATE, OFFER_KEY)
-
-    def restamp(updates: DataFrame, label: str) -> None:
-        update_offer_state(streamed_offers, updates, label)
-        if catalog.has(label):
-            return
-        offers = stored_offers.selectExpr(*OFFER_KEY, "price_diff AS stored").unionByName(
-            streamed_offers.read().selectExpr(*OFFER_KEY, "price_diff AS streamed"), allowMissingColumns=True
-        )
+    revisions = current_offers(tables.stream("offer_updates", files_per_batch))
+    revisions = revisions.select(*OFFER_KEY, F.col("price_diff").alias("streamed"))
+    streamed_offers = tables.keyed("streamed_offers", revisions.schema, OFFER_KEY)
+
+    def restamp(revised: DataFrame, label: str) -> None:
+        revised = streamed_offers.upsert(revised, label=label).rows
+        offers = stored_offers.unionByName(streamed_offers.read(), allowMissingColumns=True)
         if catalog.is_written():
-            touched = stamp_savings(_of_items(unstamped, updates), _current_savings(_of_items(offers, updates)))
+            touched = stamp_savings(_of_items(unstamped, revised), _current_savings(_of_items(offers, revised)))
             catalog.upsert(touched, label=label)
         else:
             catalog.replace(stamp_savings(unstamped, _current_savings(offers)), label=label)
 
-    drain(tables.stream("offer_updates", files_per_batch), tables, "restamp-catalog", restamp)
+    drain(revisions, tables, "restamp-catalog", restamp, "update")
     return catalog.read().select("catalog_id", "province", *PRODUCT_KEY, "price_date", "lto", "matched")
 
 
@@ -131,4 +114,4 @@ def _of_items(rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _current_savings(offers: DataFrame) -> DataFrame:
-    return offers.groupBy(*OFFER_KEY).agg(*named(price_diff="coalesce(max(streamed), max(stored))"))
+    return offers.groupBy(*OFFER_KEY).agg(F.coalesce(F.max("streamed"), F.max("price_diff")).alias("price_diff"))

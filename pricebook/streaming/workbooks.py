@@ -36,7 +36,7 @@ def stream_workbook_history(
         if not rejects.has(label):
             rejected = rejects.append(rejected, label=label).rows
         accepted = lookup_join(staged.where("is_data"), rejected.select("file_path"), ["file_path"], "left_anti")
-        history.append(accepted.selectExpr(*TRACED_HISTORY.names), label=label)
+        history.append(accepted.select(*TRACED_HISTORY.names), label=label)
 
     if has_workbook_table(spark, data_dir):
         arrivals = tables.stream("workbooks", files_per_batch).where("kind = 'price'")

@@ -1,5 +1,6 @@
-"""Scratch space on shared storage, and running independent Spark actions side by side."""
+"""Scratch space on shared storage, and keeping all cores busy."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.sources import files
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_MOST_WAVES = 32
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -52,10 +54,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 
+def _bytes_per_core(rows: DataFrame) -> float:
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes / rows.sparkSession.sparkContext.defaultParallelism
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan is so small that Spark will not split it over all cores, however costly its rows are."""
-    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes < _SMALLEST_SPLIT_BYTES * scan.sparkSession.sparkContext.defaultParallelism
+    return _bytes_per_core(scan) < _SMALLEST_SPLIT_BYTES
+
+
+def spread_evenly(scan: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Deal out rows that cost far more to process than to shuffle, by a unique ``key``.
+
+    A modest input gets whole waves of tasks, one per core, so that no core waits for a last partial wave.
+    With many waves that no longer matters, and adaptive execution sizes the tasks.
+    """
+    waves = max(math.ceil(_bytes_per_core(scan) / bytes_per_task), 1)
+    if waves > _MOST_WAVES:
+        return scan.hint("rebalance", key)
+    return scan.repartition(waves * scan.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

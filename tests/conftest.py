@@ -10,7 +10,8 @@ from tests.support.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The tests are many short jobs, for which the JVM's optimizing compiler costs more than it gains.
-    os.environ["SPARK_SUBMIT_OPTS"] = f"-XX:TieredStopAtLevel=1 -Dderby.stream.error.file={scratch}/derby.log"
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"{quick_compiler} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "local[*]",
         {

@@ -1,10 +1,11 @@
-"""Making a job crash at a chosen write."""
+"""Making a job crash at a chosen point."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 
 @contextmanager
@@ -19,3 +20,21 @@ def crash_on_writing(path_part):
 
     with patch.object(DataFrameWriter, "parquet", write_or_crash), pytest.raises(Exception, match="simulated crash"):
         yield
+
+
+@contextmanager
+def crash_after_batch(number):
+    """Expect the block to fail, because streams do between handling that batch and recording that they have."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_with_crash(writer, handle):
+        def handle_and_crash(rows, batch_no):
+            handle(rows, batch_no)
+            if batch_no == number:
+                raise OSError("simulated crash")
+
+        return register(writer, handle_and_crash)
+
+    with patch.object(DataStreamWriter, "foreachBatch", register_with_crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield

@@ -35,7 +35,8 @@ def read_rows(data_dir, name):
 def frame(spark, rows, schema):
     """A DataFrame from tuples, without the detour through Python workers."""
     arrow_schema = to_arrow_schema(spark.createDataFrame([], schema).schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    named_rows = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named_rows, arrow_schema))
 
 
 def rows_of(result):
@@ -51,12 +52,13 @@ def assert_same_rows(actual, expected):
     """The same rows equally often, in any order. Floats may differ in their last digits."""
 
     def exact_part(row):
-        return repr(sorted((name, str(value), value is None) for name, value in row.items() if not isinstance(value, float)))
+        return sorted((name, str(value), value is None) for name, value in row.items() if not isinstance(value, float))
 
     def tolerant(row):
-        return {name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for name, value in row.items()}
+        return {name: pytest.approx(it, rel=1e-9) if isinstance(it, float) else it for name, it in row.items()}
 
-    assert sorted(rows_of(actual), key=exact_part) == [tolerant(row) for row in sorted(rows_of(expected), key=exact_part)]
+    actual, expected = (sorted(rows_of(rows), key=exact_part) for rows in (actual, expected))
+    assert actual == [tolerant(row) for row in expected]
 
 
 def sql_file(job):
@@ -76,5 +78,5 @@ def query(data_dir, sql):
 def assert_matches_sql(job, result, data_dir):
     expected = query(data_dir, sql_file(job).read_text(encoding="utf-8"))
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

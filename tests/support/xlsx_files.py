@@ -7,12 +7,13 @@ from xml.sax.saxutils import escape
 from pricebook import OFFER_SHEET, PRICE_SHEET
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _links(*links):
     entries = "".join(f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{to}"/>' for id_, kind, to in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{entries}</Relationships>'
 
 
 def package(*sheets, settings="", strings="", styles="", namespace=MAIN):
@@ -21,7 +22,9 @@ def package(*sheets, settings="", strings="", styles="", namespace=MAIN):
     tabs = "".join(f'<sheet name="Tab {n}" sheetId="{n}" r:id="tab{n}"/>' for n in numbers)
     parts = {
         "_rels/.rels": _links(("book", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{namespace}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{namespace}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _links(
             *[(f"tab{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbers],
             ("texts", "sharedStrings", "/xl/sharedStrings.xml"),
@@ -31,7 +34,8 @@ def package(*sheets, settings="", strings="", styles="", namespace=MAIN):
         "xl/styles.xml": f'<styleSheet xmlns="{namespace}">{styles}</styleSheet>',
     }
     for n, rows in zip(numbers, sheets):
-        parts[f"xl/worksheets/sheet{n}.xml"] = f'<worksheet xmlns="{namespace}"><sheetData>{rows}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{namespace}"><sheetData>{rows}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{n}.xml"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in parts.items():

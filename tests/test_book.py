@@ -42,11 +42,13 @@ def deliver(tmp_path):
     ],
 )
 def test_an_offer_is_inserted_then_overwritten_but_never_by_null(book, deliver, table, load, amounts):
-    steps = [(("1.50", "10.00"), ("1.50", "10.00")), (("2.99", "12.50"), ("2.99", "12.50")), ((None, None), ("2.99", "12.50"))]
+    first, second = ("1.50", "10.00"), ("2.99", "12.50")
+    steps = [(first, first), (second, second), ((None, None), second)]
     for (savings, price), stored in steps:
         load(book, [deliver("offers.xlsx", offer_sheet(JUNE_OFFER | {"price_diff": savings, "new_price": price}))])
         assert tuples_of(book.read(table).select(*amounts)) == {tuple(map(Decimal, stored)): 1}
-    assert tuples_of(book.loaded_files(table).select("rows_loaded", "inserted", "updated")) == {(1, 1, 0): 1, (1, 0, 1): 2}
+    counts = book.loaded_files(table).select("rows_loaded", "inserted", "updated")
+    assert tuples_of(counts) == {(1, 1, 0): 1, (1, 0, 1): 2}
 
 
 def test_files_reach_the_catalog_in_argument_order_and_empty_cells_erase_nothing(spark, root, deliver):
@@ -66,7 +68,8 @@ def test_a_run_stops_at_a_bad_file_and_resumes_there(book, deliver):
         deliver("20260301.xlsx", price_list(RED, RED | {"size_id": "750 mL"})),
         deliver("20260401.xlsx", price_list(RED)),
     ]
-    with pytest.raises(RunStopped, match=r"20260301.xlsx: bad_values \(row 3, column Size \(mL\): not_an_integer") as stop:
+    complaint = r"20260301.xlsx: bad_values \(row 3, column Size \(mL\): not_an_integer"
+    with pytest.raises(RunStopped, match=complaint) as stop:
         book.load_history(paths, run_id=7)
     report = stop.value.result.report.select("load_id", "status", "rows_loaded")
     assert sorted(tuples_of(report)) == [(1, "loaded", 1), (2, "loaded", 0), (3, "bad_values", 0), (4, "skipped", 0)]
@@ -128,3 +131,13 @@ def test_command_line_lists_and_runs_jobs(spark, root, odd_dir, capsys):
     assert "offer_runs" in capsys.readouterr().out
     assert main(["run", "offer_runs", odd_dir, "--tables", root]) == 0
     assert spark.read.parquet(f"{root}/results/offer_runs").count() > 0
+
+
+def test_command_line_passes_options_to_a_job(spark, root, odd_dir):
+    command = ["run", "catalog_as_of_date", odd_dir, "--tables", root, "--set"]
+    assert main([*command, "day=2025-01-01"]) == 0
+    result = spark.read.parquet(f"{root}/results/catalog_as_of_date")
+    assert set(tuples_of(result.select("price_date"))) == {(date(2025, 1, 1),)}
+    for mistake in ("year=2025", "day", "day=soon"):
+        with pytest.raises(SystemExit):
+            main([*command, mistake])

@@ -6,13 +6,12 @@ from unittest.mock import patch
 
 import pytest
 
-from pricebook import Database
-from pricebook.plans.catalog.publishing import (
-    default_database,
-    publish_catalog_to_database,
-    upsert_catalog_in_database,
-)
+from pricebook import Database, Pricebook
+from pricebook.cli import main
+from pricebook.plans.catalog.publishing import publish_catalog_to_database, upsert_catalog_in_database
+from pricebook.sources.database import URL_SETTING
 from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, tuples_of, write_tables
+from tests.support.xlsx_files import price_list
 
 
 def test_awkward_values_survive_the_trip(spark, tmp_path):
@@ -26,8 +25,9 @@ def test_awkward_values_survive_the_trip(spark, tmp_path):
         "wholesale": Decimal("-9999999.99999"),
     }
     data_dir = write_tables(tmp_path, price_catalog=[awkward, {"catalog_id": 1}])
-    assert_same_rows(publish_catalog_to_database(spark, data_dir, table="awkward"), read_rows(data_dir, "price_catalog"))
-    assert "group" in spark.read.jdbc(default_database(spark).url, "awkward").columns
+    published = publish_catalog_to_database(spark, data_dir, table="awkward")
+    assert_same_rows(published, read_rows(data_dir, "price_catalog"))
+    assert "group" in spark.read.jdbc(Database.of_session(spark).url, "awkward").columns
     with pytest.raises(ValueError, match="already holds rows"):
         publish_catalog_to_database(spark, data_dir, table="awkward")
 
@@ -60,13 +60,53 @@ def test_a_later_upsert_matches_rows_that_an_earlier_one_inserted(spark, tmp_pat
 
 def test_an_upsert_that_the_database_refuses_changes_nothing(spark, tmp_path):
     catalog = upsert(spark, tmp_path / "first", "guarded")
-    with default_database(spark).transaction(spark) as statement:
+    with Database.of_session(spark).transaction(spark) as statement:
         statement.execute('ALTER TABLE guarded ADD CONSTRAINT small_cases CHECK ("multiple" < 100)')
     with pytest.raises(Exception, match="SMALL_CASES"):
         upsert(spark, tmp_path / "second", "guarded", {"cspcid": "a", "multiple": 2}, {"cspcid": "b", "multiple": 100})
     assert tuples_of(catalog.select("cspcid", "multiple")) == {("a", 1): 1}
 
 
+def test_an_applications_own_table_is_taken_over_and_kept_current(spark, settings, tmp_path):
+    database, root = Database.of_session(spark), str(tmp_path / "tables")
+    book = Pricebook(spark, root)
+    types = {"string": "VARCHAR(20)"}
+    columns = book.read("history").withColumnRenamed("product_group", "group").dtypes
+    definitions = ", ".join(f'"{name}" {types.get(data_type, data_type)}' for name, data_type in columns)
+    with database.transaction(spark) as statement:
+        statement.execute(f"CREATE TABLE own_history (id INT GENERATED ALWAYS AS IDENTITY, {definitions})")
+        statement.execute("""INSERT INTO own_history ("cspcid", "group") VALUES ('1', 'Beer')""")
+    held = spark.read.jdbc(database.url, "own_history")
+
+    def load(**row):
+        (tmp_path / "20260601.xlsx").write_bytes(price_list(row))
+        book.load_history([tmp_path / "20260601.xlsx"])
+
+    with pytest.raises(FileNotFoundError):
+        book.publish("history", database, "own_history")
+    assert book.take_over("history", held) == 1
+    with pytest.raises(ValueError, match="already in use"):
+        book.take_over("history", held)
+
+    load(cspcid="2", hierarchy="Wine - Red")
+    publish = ["publish", "--tables", root, "history", "own_history"]
+    with pytest.raises(SystemExit, match=URL_SETTING):
+        main(publish)
+    settings({URL_SETTING: database.url})
+    assert main(publish) == 0
+    assert tuples_of(held.select("cspcid", "group")) == {("1", "Beer"): 1, ("2", "Wine"): 1}
+
+    load(cspcid="too long for the application's column")
+    with pytest.raises(Exception, match="truncation"):
+        main(publish)
+    assert tuples_of(held.select("cspcid", "group")) == {("1", "Beer"): 1, ("2", "Wine"): 1}
+
+
+def test_a_table_name_cannot_carry_sql(spark, odd_dir):
+    with pytest.raises(ValueError, match="table name"):
+        publish_catalog_to_database(spark, odd_dir, table="catalog WHERE 1 = 0")
+
+
 def test_a_database_does_not_print_its_login():
     # The address and login are made up for the test.
     assert "made-up" not in repr(Database("jdbc:example://db?password=made-up", {"password": "made-up"}))

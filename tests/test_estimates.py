@@ -51,9 +51,11 @@ def test_distinct_products_are_within_five_percent(spark, history_dir):
 
 def test_price_quantiles_are_within_one_percent_of_their_rank(spark, history_dir):
     sql = "SELECT product_group, price_date, list(wholesale ORDER BY wholesale) FROM price_history WHERE wholesale > 0"
-    prices = {(group, day): amounts for group, day, amounts in map(dict.values, query(history_dir, f"{sql} GROUP BY ALL").to_pylist())}
+    lists = query(history_dir, f"{sql} GROUP BY ALL").to_pylist()
+    prices = {(group, day): amounts for group, day, amounts in map(dict.values, lists)}
     bands = tuples_of(approx_price_quantiles(spark, history_dir))
-    assert sorted(row[:3] for row in bands.elements()) == [(*key, pct) for key in sorted(prices) for pct in (5, 25, 50, 75, 95)]
+    expected_keys = [(*key, pct) for key in sorted(prices) for pct in (5, 25, 50, 75, 95)]
+    assert sorted(row[:3] for row in bands.elements()) == expected_keys
     for group, day, pct, row_count, price in bands:
         amounts = prices[group, day]
         places = range(bisect_left(amounts, price) + 1, bisect_right(amounts, price) + 1)
@@ -63,7 +65,8 @@ def test_price_quantiles_are_within_one_percent_of_their_rank(spark, history_dir
 
 def test_dominant_keys_miss_no_frequent_value_and_report_no_rare_one(spark, history_dir):
     history = read_rows(history_dir, "price_history")
-    counts = Counter((name, row[name]) for row in history for name in ("cspcid", "pid", "supplier") if row[name] is not None)
+    columns = ("cspcid", "pid", "supplier")
+    counts = Counter((name, row[name]) for row in history for name in columns if row[name] is not None)
     reported = {(name, value): estimate for name, value, estimate in tuples_of(dominant_keys(spark, history_dir))}
     assert {key for key, count in counts.items() if count >= 0.005 * len(history)} <= set(reported)
     for key, estimate in reported.items():
@@ -72,7 +75,7 @@ def test_dominant_keys_miss_no_frequent_value_and_report_no_rare_one(spark, hist
 
 def test_hierarchies_are_predicted_well(spark, sample_dir):
     catalog, predictions = by_id(read_rows(sample_dir, "price_catalog")), by_id(predict_hierarchy(spark, sample_dir))
-    labels = {id_: (row["product_group"], row["category"] or "") for id_, row in catalog.items() if row["product_group"]}
+    labels = {id_: (it["product_group"], it["category"] or "") for id_, it in catalog.items() if it["product_group"]}
     predicted = {id_: (row["predicted_group"], row["predicted_category"]) for id_, row in predictions.items()}
     assert predicted.keys() == catalog.keys() and set(predicted.values()) <= set(labels.values())
     assert all(0 <= row["confidence"] <= 1 and row["labelled"] == (id_ in labels) for id_, row in predictions.items())
@@ -82,7 +85,8 @@ def test_hierarchies_are_predicted_well(spark, sample_dir):
 
 def test_prices_are_estimated_far_better_than_by_the_median(spark, sample_dir):
     rows = rows_of(estimate_wholesale(spark, sample_dir))
-    assert len(rows) == len(read_rows(sample_dir, "price_catalog")) and all(0 < row["estimate"] < math.inf for row in rows)
+    assert len(rows) == len(read_rows(sample_dir, "price_catalog"))
+    assert all(0 < row["estimate"] < math.inf for row in rows)
     priced = [(float(row["wholesale"]), row["estimate"]) for row in rows if row["wholesale"] and row["wholesale"] > 0]
     usual = median(price for price, _ in priced)
     error = median(abs(math.log(estimate / price)) for price, estimate in priced)
@@ -105,7 +109,7 @@ def test_predictions_are_null_only_without_enough_examples(spark, odd_dir, tmp_p
 
 
 def test_offer_propensity_ranks_well_without_seeing_the_future(spark, sample_dir, tmp_path):
-    forecast = offer_propensity(spark, sample_dir)
+    forecast = offer_propensity(spark, sample_dir, str(tmp_path / "tables"))
     facts = """
         SELECT province, cspcid, count(DISTINCT date_from) FILTER (date_from < '2026-05-01') AS past_starts,
                bool_or(date_from BETWEEN '2026-05-01' AND '2026-05-28') AS went_on_offer
@@ -113,7 +117,9 @@ def test_offer_propensity_ranks_well_without_seeing_the_future(spark, sample_dir
     assert_same_rows(forecast.drop("probability"), query(sample_dir, facts).to_pylist())
     rows = rows_of(forecast)
     hits, misses = ([row["probability"] for row in rows if row["went_on_offer"] == went] for went in (True, False))
-    assert mean((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) >= 0.7
+    area = mean((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses)
+    assert area >= 0.7
+    assert spark.read.parquet(f"{tmp_path}/tables/forecast_quality").first().area_under_roc == pytest.approx(area)
 
     past = [row for row in read_rows(sample_dir, "offers") if row["date_from"] and row["date_from"] < date(2026, 5, 1)]
     blind = offer_propensity(spark, write_tables(tmp_path, offers=past))
@@ -151,10 +157,22 @@ def test_spellings_of_a_supplier_get_its_most_used_name(spark, tmp_path):
     names = [name for spellings in suppliers for name in [spellings[0], *spellings]] + [None, "", " "]
     data_dir = write_tables(tmp_path, price_history=[{"supplier": name} for name in names])
     assert tuples_of(resolve_supplier_names(spark, data_dir)) == {
-        (name, spellings[0], 2 if name == spellings[0] else 1, len(spellings)): 1 for spellings in suppliers for name in spellings
+        (name, spellings[0], 2 if name == spellings[0] else 1, len(spellings)): 1
+        for spellings in suppliers
+        for name in spellings
     }
 
 
+def test_all_spellings_on_one_products_rows_get_one_name(spark, sample_dir):
+    resolved = {row["supplier"]: row["resolved_name"] for row in rows_of(resolve_supplier_names(spark, sample_dir))}
+    spellings = defaultdict(set)
+    for row in read_rows(sample_dir, "price_history"):
+        if (row["cspcid"] or "").isdigit() and (row["pid"] or "").isdigit() and (row["supplier"] or "").strip():
+            spellings[row["cspcid"], row["pid"]].add(row["supplier"])
+    varied = [names for names in spellings.values() if len(names) > 1]
+    assert len(varied) >= 20 and all(len({resolved[name] for name in names}) == 1 for names in varied)
+
+
 def test_spoiled_headers_are_found_again(spark, sample_dir, tmp_path):
     required = {layout.kind: layout.headers for layout in LAYOUTS}
     rows = read_rows(sample_dir, "sheet_rows")

@@ -4,12 +4,13 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.functions.barcodes import barcode_status, is_all_digits
-from pricebook.functions.cells import parse_amount, parse_day, parse_integer, parse_item_number
+from pricebook.functions.cells import AMOUNT_CELL, DAY_CELL, INTEGER_CELL, ITEM_NUMBER_CELL
 from pricebook.functions.dates import digits_to_date, name_digits, utc_day
 from pricebook.functions.text import split_hierarchy, word_set
-from pricebook.functions.values import keep_on_empty, keep_on_null
+from pricebook.functions.values import keep_on_empty, keep_on_null, update_position
 from tests.support.tables import frame, rows_of
 
 
@@ -19,7 +20,8 @@ def evaluate(spark):
 
     def run(function, cases, data_type="string"):
         inputs = frame(spark, [(case,) for case in cases], f"input {data_type}")
-        return {row["input"]: row["output"] for row in rows_of(inputs.withColumn("output", function("input")))}
+        outputs = inputs.withColumn("output", function(F.col("input")))
+        return {row["input"]: row["output"] for row in rows_of(outputs)}
 
     return run
 
@@ -64,15 +66,23 @@ DAYS = {
     "9999-12-31": good(date.max),
     **bad("not_a_date", "", "2025-02-29", "2025-3-1", "2025-03", "20250301", "2025-03-01T00", "0000-01-01"),
 }
-ITEM_NUMBERS = {None: good(None), "": good(""), "\U0001f377" * 32: good("\U0001f377" * 32), **bad("too_long", " " * 33)}
+ITEM_NUMBERS = {
+    **{cell: good(cell) for cell in (None, "", "\U0001f377" * 32, "\r\n" * 16)},
+    **bad("too_long", " " * 33, "x" * 32 + "\n"),
+}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    ("parse", "cases"),
-    [(parse_integer, INTEGERS), (parse_amount, AMOUNTS), (parse_day, DAYS), (parse_item_number, ITEM_NUMBERS)],
+    ("cell_type", "cases"),
+    [(INTEGER_CELL, INTEGERS), (AMOUNT_CELL, AMOUNTS), (DAY_CELL, DAYS), (ITEM_NUMBER_CELL, ITEM_NUMBERS)],
 )
-def test_cells_are_typed_strictly(evaluate, settings, parse, cases, ansi):
+def test_cells_are_typed_strictly(evaluate, settings, cell_type, cases, ansi):
+    def parse(cell):
+        value = cell_type.value(cell)
+        fault = F.when(cell.isNotNull() & value.isNull(), cell_type.fault(cell))
+        return F.struct(value.alias("value"), fault.alias("fault"))
+
     settings({"spark.sql.ansi.enabled": ansi})
     assert evaluate(parse, cases) == cases
 
@@ -109,10 +119,17 @@ def test_the_hierarchy_is_split_once_and_stripped(evaluate):
 
 
 def test_only_missing_values_keep_the_old_one(evaluate):
-    assert evaluate(lambda new: keep_on_null(new, "'old'"), [None, ""]) == {None: "old", "": ""}
+    assert evaluate(lambda new: keep_on_null(new, F.lit("old")), [None, ""]) == {None: "old", "": ""}
     texts = {None: "old", "": "old", " ": " ", "0": "0"}
-    assert evaluate(lambda new: keep_on_empty(new, "'old'"), texts) == texts
-    assert evaluate(lambda new: keep_on_empty(new, "7"), [None, 0], "int") == {None: 7, 0: 0}
+    assert evaluate(lambda new: keep_on_empty(new, F.lit("old")), texts) == texts
+    assert evaluate(lambda new: keep_on_empty(new, F.lit(7)), [None, 0], "int") == {None: 7, 0: 0}
+
+
+def test_the_update_position_sorts_like_batch_and_row_over_their_whole_range(spark):
+    updates = [(batch, row) for batch in (-(2**63), -1, 0, 1, 2**63 - 1) for row in (-(2**31), 0, 2**31 - 1)]
+    placed = rows_of(frame(spark, updates, "batch_id long, row_no int").withColumn("at", update_position()))
+    positions = [row["at"] for row in sorted(placed, key=lambda row: (row["batch_id"], row["row_no"]))]
+    assert positions == sorted(set(positions))
 
 
 def test_barcodes(evaluate):

@@ -3,12 +3,14 @@
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import accumulate
 from statistics import median_high, median_low
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricebook.operators import graphs, scans, similarity
+from pricebook.operators import admission, graphs, scans, similarity
 from pricebook.operators.intervals import as_of_join, covered_days, look_ahead, look_back
 from tests.support.tables import frame, tuples_of
 
@@ -24,18 +26,20 @@ def edge_days(rng, count):
 @pytest.mark.parametrize("day_count", [12, 400])
 def test_covered_days(spark, day_count):
     rng = random.Random(day_count)
-    ranges = [(rng.choice(["a", "b", None]), *ends, n) for n, ends in enumerate(zip(edge_days(rng, 400), edge_days(rng, 400)))]
+    spans = zip(edge_days(rng, 400), edge_days(rng, 400))
+    ranges = [(rng.choice(["a", "b", None]), *ends, n) for n, ends in enumerate(spans)]
     ranges += [("b", date.min, date.max, -1), ("a", None, date.max, 999), ("a", date.min, None, 999)]
     days = edge_days(rng, day_count) + [EPOCH + timedelta(rng.randrange(-5000, 5000)) for _ in range(day_count)]
     asked = [(key, day) for key in ("a", "b", "c", None) for day in [*days, None]]
     expected = {}
     for key, day in asked:
-        covering = [n for of, first, last, n in ranges if key and of == key and first and last and day and first <= day <= last]
+        own = [(first, last, n) for of, first, last, n in ranges if key and of == key and first and last]
+        covering = [n for first, last, n in own if day and first <= day <= last]
         if covering:
             expected[key, day, max(covering), len(covering)] = 1
     ranges = frame(spark, ranges, "key string, date_from date, date_to date, n int")
     asked = frame(spark, asked, "key string, day date")
-    assert tuples_of(covered_days(asked, ranges, ["key"], "day", "n")) == expected
+    assert tuples_of(covered_days(asked, ranges, ["key"], "day", F.col("n"))) == expected
 
 
 def test_as_of_join(spark):
@@ -48,8 +52,8 @@ def test_as_of_join(spark):
         ["key"],
         day="day",
         fact_day="since",
-        back=look_back("max(n)", days=7),
-        ahead=look_ahead("min(n)"),
+        back=look_back(F.max("n"), days=7),
+        ahead=look_ahead(F.min("n")),
     )
     assert set(tuples_of(result)) == {
         (
@@ -67,7 +71,10 @@ def test_as_of_join(spark):
 def test_values_are_carried_across_blocks(spark, settings, block_rows):
     settings({scans.BLOCK_ROWS_SETTING: block_rows})
     rng = random.Random(3)
-    rows = [(rng.choice(["hot", f"cold {n % 50}"]), n, rng.randrange(99) if rng.random() < 0.05 else None) for n in range(2000)]
+    rows = [
+        (rng.choice(["hot", f"cold {n % 50}"]), n, rng.randrange(99) if rng.random() < 0.05 else None)
+        for n in range(2000)
+    ]
     expected, seen = set(), {}
     for key, n, value in rows:
         earlier = seen.setdefault(key, [])
@@ -82,10 +89,24 @@ def test_middle_amounts(spark):
     rng = random.Random(4)
     groups = {size: [Decimal(rng.randrange(-9, 30)) / 4 for _ in range(size)] for size in range(1, 40)}
     rows = frame(spark, [(size, amount) for size in groups for amount in groups[size]], "key int, amount decimal(12,5)")
-    expected = {(size, median_low(amounts), median_high(amounts)): 1 for size, amounts in groups.items()}
+    expected = {(size, size, median_low(amounts), median_high(amounts)): 1 for size, amounts in groups.items()}
     assert tuples_of(scans.middle_amounts(rows, ["key"], "amount")) == expected
 
 
+def test_a_path_that_is_named_very_often_is_repeated_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(admission, "TILE_SIDE", 10)
+    sizes = {"hot": 35, "plain": 3, "empty": 0, "unnamed": 4}
+    entries = [(path, load_id, sizes[path]) for load_id, path in enumerate(["hot"] * 60 + ["plain", "plain", "empty"])]
+    staged = [(path, row_no, row_no > 1) for path, size in sizes.items() for row_no in range(1, size + 2)]
+    rows = admission.rows_of_entries(
+        frame(spark, staged, "file_path string, row_no int, is_data boolean").coalesce(1),
+        frame(spark, entries, "file_path string, load_id long, rows_loaded long").coalesce(1),
+    )
+    expected = {(path, load_id, row_no): 1 for path, load_id, size in entries for row_no in range(2, size + 2)}
+    assert tuples_of(rows.select("file_path", "batch_id", "row_no")) == expected
+    assert max(tuples_of(rows.select(F.spark_partition_id())).values()) < len(expected) / 4
+
+
 def test_components_of_long_chains_and_hubs_that_span_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = random.Random(5).sample(range(1000, 1300), 300)
@@ -106,15 +127,18 @@ def test_best_matches_of_short_and_long_word_sets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "LONG_SETS_PER_TASK", 16)
     rng = random.Random(6)
     vocabulary, weights = [f"w{n}" for n in range(25)], list(accumulate(1 / (n + 2) for n in range(25)))
+    draw_words = partial(rng.choices, vocabulary, cum_weights=weights)
     sets = [
-        (n, rng.choice(["a", "a", "b", None]), sorted(set(rng.choices(vocabulary, cum_weights=weights, k=rng.randrange(30)))))
+        (n, rng.choice(["a", "a", "b", None]), sorted(set(draw_words(k=rng.randrange(30)))))
         for n in range(700)
     ]
     queries, candidates = sets[::2], sets[1::2]
     expected = {}
     for id_, block, words in queries:
-        scores = [(len({*words} & {*other}) / max(len({*words, *other}), 1), -n) for n, of, other in candidates if of == block]
+        rivals = [(n, other) for n, of, other in candidates if of == block]
+        scores = [(len({*words} & {*other}) / max(len({*words, *other}), 1), -n) for n, other in rivals]
         if block and max(scores)[0] >= 0.5:
             expected[id_, -max(scores)[1], max(scores)[0]] = 1
-    queries, candidates = (frame(spark, side, "id long, maker string, words array<string>") for side in (queries, candidates))
+    schema = "id long, maker string, words array<string>"
+    queries, candidates = frame(spark, queries, schema), frame(spark, candidates, schema)
     assert tuples_of(similarity.best_matches(queries, candidates, ["maker"])) == expected

@@ -40,7 +40,8 @@ def test_recoding_leaves_other_rows_alone(run, stored, odd_dir):
 
 def test_only_stale_savings_are_cleared(run, stored, odd_dir):
     stale = {row["catalog_id"] for row in run(stale_discounts)}
-    expected = [row | {"lto": None} if row["catalog_id"] in stale else row for row in read_rows(odd_dir, "price_catalog")]
+    catalog = read_rows(odd_dir, "price_catalog")
+    expected = [row | {"lto": None} if row["catalog_id"] in stale else row for row in catalog]
     assert_same_rows(stored("price_catalog"), expected)
     assert stale and not run(stale_discounts)
 
@@ -61,7 +62,8 @@ def test_a_second_compaction_removes_nothing(run):
 
 def test_migration_sets_incomplete_offers_aside_and_can_be_repeated(spark, run, odd_dir, tmp_path):
     first = run(migrate_legacy_offers)
-    incomplete = [row for row in read_rows(odd_dir, "legacy_offers") if None in (row["cspcid"], row["date_from"], row["date_to"])]
+    legacy = read_rows(odd_dir, "legacy_offers")
+    incomplete = [row for row in legacy if None in (row["cspcid"], row["date_from"], row["date_to"])]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unmigrated_offers").drop("write"), incomplete)
     assert_same_rows(run(migrate_legacy_offers), [row | {"action": "untouched"} for row in first])
 
@@ -69,7 +71,8 @@ def test_migration_sets_incomplete_offers_aside_and_can_be_repeated(spark, run,
 def test_merging_by_date_keeps_the_keyless_rows_apart(spark, run, odd_dir, tmp_path):
     run(merge_by_price_date)
     rows = read_rows(odd_dir, "price_catalog") + read_rows(odd_dir, "price_updates")
-    assert spark.read.parquet(f"{tmp_path}/keyless_rows").count() == sum(None in (row["cspcid"], row["pid"]) for row in rows)
+    keyless = sum(None in (row["cspcid"], row["pid"]) for row in rows)
+    assert spark.read.parquet(f"{tmp_path}/keyless_rows").count() == keyless
 
 
 def test_the_prefix_and_the_day_are_parameters(run):

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.schemas import ID, TEXT, schema_of
 from pricebook.sources.stored import KeyedTable, StoredTable
@@ -37,7 +38,7 @@ def test_appends_add_to_the_initial_rows_and_store_them(spark, table, rows):
 def test_a_table_can_be_replaced_by_a_function_of_itself(table):
     table.replace(table.read().selectExpr("key", "value + 1 AS value"))
     earlier_reader = table.read()
-    written = table.replace(table.read().selectExpr("key", "value * 10 AS value"), counts={"total": "sum(value)"})
+    written = table.replace(table.read().selectExpr("key", "value * 10 AS value"), counts={"total": F.sum("value")})
     assert (held(table), written.counts) == ([("a", 20)], {"total": 20})
     assert tuples_of(earlier_reader) == {("a", 2): 1}
 

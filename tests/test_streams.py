@@ -2,12 +2,13 @@
 
 import pytest
 
+from pricebook.streaming.alerts import stream_price_alerts
 from pricebook.streaming.catalog import stream_catalog_merge
-from pricebook.streaming.monitoring import stream_arrival_counts, stream_price_alerts
+from pricebook.streaming.monitoring import stream_arrival_counts
 from pricebook.streaming.offers import stream_offer_stamp, stream_offer_state, stream_restamp_catalog
 from pricebook.streaming.workbooks import stream_workbook_history
 from tests.support import row_by_row
-from tests.support.crashes import crash_on_writing
+from tests.support.crashes import crash_after_batch, crash_on_writing
 from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, tuples_of
 from tests.support.xlsx_files import price_list
 
@@ -25,6 +26,7 @@ def run_with_a_crash(spark, job, data_dir, output_dir, table):
         (stream_catalog_merge, "streamed_catalog"),
         (stream_offer_stamp, "stamped_prices"),
         (stream_restamp_catalog, "stamped_catalog"),
+        (stream_offer_state, "current_offers"),
         (stream_arrival_counts, "arrival_counts"),
         (stream_price_alerts, "price_log"),
         (stream_price_alerts, "last_prices"),
@@ -34,6 +36,15 @@ def test_a_cut_and_interrupted_stream_matches_the_sql(spark, odd_dir, tmp_path,
     assert_matches_sql(job, run_with_a_crash(spark, job, odd_dir, tmp_path, crashing_table), odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [stream_catalog_merge, stream_offer_state, stream_restamp_catalog, stream_price_alerts, stream_offer_stamp]
+)
+def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, job):
+    with crash_after_batch(1):
+        job(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(job, job(spark, odd_dir, str(tmp_path), files_per_batch=1), odd_dir)
+
+
 def test_offer_rows_are_counted_or_set_aside_exactly_once(spark, odd_dir, tmp_path):
     state = run_with_a_crash(spark, stream_offer_state, odd_dir, tmp_path, "incomplete_offers")
     assert_matches_sql(stream_offer_state, state, odd_dir)

@@ -4,7 +4,7 @@ A window partitioned by key sorts all rows of a hot key on one core. Here a long
 consecutive rows. Windows run within the blocks, and one summary row per block carries the rest over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,11 +15,10 @@ from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
-# Keys are cut into blocks of about this many rows, or of more where that would take over MAX_BLOCKS.
+# Longer keys than this are cut into blocks of about this many rows, or of more where that would take over MAX_BLOCKS.
 BLOCK_ROWS_SETTING = "spark.pricebook.scan.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 MAX_BLOCKS = 16_384
-_PROBES_PER_BLOCK = 8
 
 
 class Carry(NamedTuple):
@@ -58,12 +57,29 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     Keys must not be null and ``order`` must be unique within a key. ``rows`` is counted right away and
     read more than once, so it should be a plain scan or a materialized table.
     """
-    positioned = rows.withColumn("_position", F.struct(*order))
-    blocks = _cut_into_blocks(positioned, keys)
-    if blocks is None:
-        earlier_rows = _earlier(keys, order)
-        return rows.withColumns({name: it.running(it.column).over(earlier_rows) for name, it in carries.items()})
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    long_keys = rows.groupBy(*keys).count().where(F.col("count") > block_rows)
+    long_row_count = long_keys.agg(F.sum("count")).first()[0]
+    earlier_rows = _earlier(keys, order)
+    within_key = {name: carry.running(carry.column).over(earlier_rows) for name, carry in carries.items()}
+    if not long_row_count:
+        return rows.withColumns(within_key)
+
+    long_keys = materialize(long_keys.drop("count"), "long-keys")
+    # Spark picks the borders of the ranges anew in every query, so the blocks are written down.
+    blocks = materialize(
+        lookup_join(rows, long_keys, keys, "left_semi")
+        .repartitionByRange(min(long_row_count // block_rows + 1, MAX_BLOCKS), *keys, *order)
+        .withColumn("_block", F.spark_partition_id()),
+        "blocks",
+    )
+    short_rows = lookup_join(rows, long_keys, keys, "left_anti")
+    return short_rows.withColumns(within_key).unionByName(_carry_across_blocks(blocks, keys, order, carries))
+
 
+def _carry_across_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]
+) -> DataFrame:
     block_key = [*keys, "_block"]
     earlier_blocks, earlier_rows = _earlier(keys, ["_block"]), _earlier(block_key, order)
     summaries, carried_in, results = [], [], []
@@ -72,44 +88,15 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         carried_in.append(carry.running(name).over(earlier_blocks).alias(f"_far_{name}"))
         near = carry.running(carry.column).over(earlier_rows)
         results.append(carry.combine(near, F.col(f"_far_{name}")).alias(name))
-    per_block = blocks.where("_is_cut").groupBy(*block_key).agg(*summaries).select(*block_key, *carried_in)
-    return blocks.join(per_block, block_key, "left").select(*rows.columns, *results)
+    per_block = blocks.withColumn("_position", F.struct(*order)).groupBy(*block_key).agg(*summaries)
+    joined = blocks.join(per_block.select(*block_key, *carried_in), block_key)
+    return joined.select(*blocks.columns, *results).drop("_block")
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Add ``_block``, which rises with ``_position`` within each key that ``_is_cut``; None if no key is that long.
-
-    A hash picks a few probes per block's worth of rows, and every so many probes of a key make a cut. Any
-    cuts give the exact result; these give even blocks, and about ``MAX_BLOCKS`` of them at most, which also
-    bounds the probes that are gathered for one key.
-    """
-    row_count = rows.count()
-    usual_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    block_rows = max(usual_rows, row_count // MAX_BLOCKS, _PROBES_PER_BLOCK)
-    if row_count <= block_rows:
-        return None
-
-    probes = rows.where(F.xxhash64(*keys, "_position") % (block_rows // _PROBES_PER_BLOCK) == 0)
-    every_nth = F.filter(F.sort_array(F.collect_list("_position")), lambda _, n: (n + 1) % _PROBES_PER_BLOCK == 0)
-    cuts = materialize(probes.groupBy(*keys).agg(every_nth.alias("_cuts")).where("size(_cuts) > 0"), "block-cuts")
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if most_cuts is None:
-        return None
-
-    # A row's block is the number of cuts up to its position, found by an unrolled binary search. It is
-    # never null, so no filter on it arises: pushing one down would expand the search exponentially.
-    block = F.col("_block")
-    blocks = lookup_join(rows, cuts, keys).withColumns({"_is_cut": F.isnotnull("_cuts"), "_block": F.lit(0)})
-    for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
-        is_past_cut = F.try_element_at("_cuts", block + step) <= F.col("_position")
-        blocks = blocks.withColumn("_block", F.when(is_past_cut, block + step).otherwise(block))
-    return blocks.drop("_cuts")
-
-
 def rank_amounts(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """The exact distribution of an amount per key, for medians and ranks. Null keys and amounts are left out.
 

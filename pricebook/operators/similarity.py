@@ -7,8 +7,8 @@ words when the words are as common as 'red' or 'lager'. Three steps avoid both:
    alike are handled once.
 2. Short sets, nearly all in practice, meet on the subsets they could share. Of all candidates that hold
    a subset only the shortest can be the best, so each subset has one partner and the work is linear.
-3. Pairs with a long set are found by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with the
-   rarest words first, two similar sets must share a word within the first half of each.
+3. Pairs with a long set are found by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008): with
+   the rarest words first, two similar sets must share a word within the first half of each.
 """
 
 from collections.abc import Sequence
@@ -106,28 +106,38 @@ def _overlaps_of_short_sets(questions: DataFrame, answers: DataFrame) -> DataFra
     )
 
 
-def _prefixes(sets: DataFrame, set_id: str, *, scattered: bool) -> DataFrame:
-    """Each set's id, named ``set_id``, once per prefix word: in one of the word's tasks or in all of them."""
+def _prefixes(sets: DataFrame, side: str, *, scattered: bool) -> DataFrame:
+    """Each set once per prefix word, either in one of the word's tasks or repeated in all of them.
+
+    The struct ``side`` has the set's ``id`` and ``size``, and the number of its words that are ``left`` from there on.
+    """
     prefix_length = F.size("words") - F.ceil(F.col("size") / 2).cast("int") + 1
-    prefix = F.slice(F.arrays_zip("words", "spreads"), 1, prefix_length)
+    left = F.sequence(F.size("words"), F.lit(1), F.lit(-1))
+    prefix = F.slice(F.arrays_zip("words", "spreads", left), 1, prefix_length)
     task = F.pmod(F.hash("id"), "spread") + 1 if scattered else F.explode(F.sequence(F.lit(1), "spread"))
     return (
-        sets.select("block", "id", F.inline(prefix).alias("word", "spread"))
+        sets.select("block", "id", "size", F.inline(prefix).alias("word", "spread", "left"))
         .where("spread > 0")
-        .select("block", "word", task.alias("task"), F.col("id").alias(set_id))
+        .select("block", "word", task.alias("task"), F.struct("id", "size", "left").alias(side))
     )
 
 
 def _overlaps_with_long_sets(questions: DataFrame, answers: DataFrame) -> DataFrame:
     is_long = F.size("words") > LONGEST_SHORT_SET
     meeting = ["block", "word", "task"]
-    long_queries = _prefixes(questions.where(is_long), "id", scattered=True).join(
-        _prefixes(answers, "match_id", scattered=False), meeting
+    long_queries = _prefixes(questions.where(is_long), "question", scattered=True).join(
+        _prefixes(answers, "answer", scattered=False), meeting
+    )
+    long_candidates = _prefixes(questions.where(~is_long), "question", scattered=False).join(
+        _prefixes(answers.where(is_long), "answer", scattered=True), meeting
     )
-    long_candidates = _prefixes(questions.where(~is_long), "id", scattered=False).join(
-        _prefixes(answers.where(is_long), "match_id", scattered=True), meeting
+    # Similar sets share a third of their summed sizes, so that many words must be left at the first one they share.
+    pairs = (
+        long_queries.unionByName(long_candidates)
+        .where("3 * least(question.left, answer.left) >= question.size + answer.size")
+        .selectExpr("question.id", "answer.id AS match_id")
+        .distinct()
     )
-    pairs = long_queries.unionByName(long_candidates).select("id", "match_id").distinct()
     pairs = lookup_join(pairs, questions.select("id", "size", "words"), ["id"], "inner")
     matches = answers.selectExpr("id AS match_id", "size AS match_size", "words AS match_words")
     return lookup_join(pairs, matches, ["match_id"], "inner").select(

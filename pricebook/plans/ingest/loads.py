@@ -12,7 +12,7 @@ from pricebook.plans.ingest.loader import TARGETS, Deliveries, Loader
 from pricebook.schemas import HISTORY, HOME_PROVINCE, ID, INTEGER, schema_of
 from pricebook.sources.stored import no_rows
 from pricebook.sources.tables import JobTables
-from pricebook.workspace import materialize, run_together
+from pricebook.workspace import run_together
 
 
 def _loader(tables: JobTables, *prefilled: str, **options) -> Loader:
@@ -91,7 +91,7 @@ def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def report(layout: SheetLayout) -> DataFrame:
         of_kind = entries.where(F.col("kind") == layout.kind)
         verdicts = judge_files(stage_workbooks(named_workbooks(workbooks, of_kind), layout))
-        return judge_entries(of_kind, materialize(verdicts, "file-verdicts")).drop("detail")
+        return judge_entries(of_kind, verdicts).drop("detail")
 
     reports = run_together(spark, *[partial(report, layout) for layout in LAYOUTS])
     return reduce(DataFrame.union, reports)

@@ -138,10 +138,12 @@ class StoredTable:
     ) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
         add_rows = partial(self._write, rows, self._next_number(), "part", label, receipt, counts)
-        if not self._rests_on_initial(self._current_folders()):
-            return add_rows()
-        # Storing the initial rows as write 0 changes nothing that readers see, so it can run alongside.
-        return run_together(self.spark, add_rows, partial(self._write, self.initial, 0, "full", "initial"))[0]
+        return run_together(self.spark, add_rows, self.store_initial)[0]
+
+    def store_initial(self) -> None:
+        """Store the initial rows, if the table still rests on them. Readers see no change, whenever this runs."""
+        if self.initial is not None and self._rests_on_initial(self._current_folders()):
+            self._write(self.initial, 0, "full", "initial")
 
     def add_columns(self, columns: StructType, *, label: str = "") -> None:
         """Add nullable columns, for those who ``open`` the table from now on. No stored row is rewritten."""

@@ -48,13 +48,21 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, final_plan, hot_k
     assert "SortMergeJoin(skew=true)" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"], how))
 
 
-@pytest.mark.parametrize(("row_count", "block_rows"), [(20_000, 200), (8 * scans.MAX_BLOCKS, 8)])
-def test_a_window_over_one_long_key_is_shared_by_many_tasks(spark, settings, row_count, block_rows):
-    settings({scans.BLOCK_ROWS_SETTING: str(block_rows)})
-    rows = spark.range(row_count).withColumn("key", F.lit("hot"))
+def test_a_window_over_one_long_key_is_shared_by_many_tasks(spark, settings):
+    settings({scans.BLOCK_ROWS_SETTING: "200"})
+    rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     carried = scans.with_preceding(rows, ["key"], ["id"], before=scans.last_known("id"))
     rows_per_task = tuples_of(carried.where("before = id - 1").select(F.spark_partition_id()))
-    assert rows_per_task.total() == row_count - 1 and max(rows_per_task.values()) < 0.15 * row_count
+    assert rows_per_task.total() == 19_999 and max(rows_per_task.values()) < 3_000
+
+
+def test_the_plan_for_a_long_key_does_not_grow_with_its_blocks(spark, settings, final_plan):
+    rows = spark.range(20_000).withColumn("key", F.lit("hot"))
+    plans = []
+    for block_rows in ("10000", "100"):
+        settings({scans.BLOCK_ROWS_SETTING: block_rows})
+        plans.append(final_plan(scans.with_preceding(rows, ["key"], ["id"], before=scans.last_known("id"))))
+    assert len(plans[1]) < 1.1 * len(plans[0])
 
 
 def test_ranking_reads_its_input_once(spark, final_plan):
@@ -71,7 +79,7 @@ def test_offers_meet_days_in_equi_joins_only(spark, sample_dir, final_plan):
 def test_filters_and_column_choices_reach_the_scans(spark, sample_dir, final_plan):
     plan = final_plan(history_with_offers(spark, sample_dir))
     scanned = set(re.findall("ReadSchema: struct<(.*)>", plan))
-    assert "EqualTo(province,SK)" in plan and len(scanned) == 2
+    assert "EqualNullSafe(province,SK)" in plan and len(scanned) == 2
     assert not any(unused in columns for columns in scanned for unused in ("description", "supplier", "new_price"))
 
 

@@ -66,20 +66,25 @@ class Pricebook:
     def take_over(self, table: str, rows: DataFrame) -> int:
         """Start a table that is still unwritten from ``rows`` kept elsewhere so far, and return their number.
 
-        Columns may have their names in the database. Others, such as an id, are dropped, and absent ones are null.
+        Columns may have their names in the database. Unknown ones are dropped and absent ones are null, except
+        that rows without an id are numbered.
         """
         stored = self._loader.tables[table]
         if stored.is_written():
             raise ValueError(f"{stored.path} is already in use")
         ours = rows.withColumnsRenamed({theirs: name for name, theirs in DATABASE_NAMES.items()}).to(stored.schema)
-        return stored.replace(ours, counts={"rows": F.count("*")}).counts["rows"]
+        return stored.replace(stored.numbered(ours), counts={"rows": F.count("*")}).counts["rows"]
 
     def publish(self, table: str, database: Database, name: str) -> int:
-        """Replace the rows of the database table ``name`` by those of ``table``, at one stroke; return their number."""
+        """Replace the rows of the database table ``name`` by those of ``table``, at one stroke; return their number.
+
+        Ids are left to the database.
+        """
         stored = self._loader.tables[table]
         if not stored.is_written():
             raise FileNotFoundError(f"No table has been written to {stored.path}")
-        return DatabaseTable(self._spark, database, name, stored.schema, DATABASE_NAMES).replace(stored.read())
+        rows = stored.read().drop(stored.id_column)
+        return DatabaseTable(self._spark, database, name, rows.schema, DATABASE_NAMES).replace(rows)
 
     def _deliveries(self, run_id: int | None, **paths: Sequence[str]) -> Deliveries:
         return Deliveries.from_paths(self._spark, run_id=run_id, **paths)

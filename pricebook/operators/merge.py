@@ -38,6 +38,11 @@ def action_counts(actions: Sequence[str] = ("inserted", "updated", "untouched"))
     return {action: F.count_if(F.col("action") == action) for action in actions}
 
 
+def with_former_ids(merged: DataFrame, id_column: str) -> DataFrame:
+    """A merged table with the ids that its rows had before the merge, which for inserted rows is none."""
+    return merged.withColumn(id_column, F.when(F.col("action") != "inserted", F.col(id_column)))
+
+
 def fold_updates(updates: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per complete key with the same effect as all of its updates, and the other updates as they are.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
 from pricebook.functions.values import last_non_empty
-from pricebook.operators.merge import CATALOG_RULE, action_counts, upsert_rows
+from pricebook.operators.merge import CATALOG_RULE, action_counts, upsert_rows, with_former_ids
 from pricebook.schemas import CATALOG, CATALOG_VALUES, PRODUCT_KEY, UPDATE_ORDER
 from pricebook.sources.tables import JobTables
 from pricebook.workspace import run_together
@@ -15,11 +15,12 @@ def merge_price_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge all price batches into the catalog at once, as if they were loaded one by one.
 
     Returns the whole catalog. ``action`` says whether a row was 'inserted', 'updated' or left 'untouched'.
+    Inserted rows have an id only in the stored table.
     """
     tables = JobTables(spark, data_dir, output_dir)
     catalog = tables.stored_copy("price_catalog")
     merged = upsert_rows(catalog.read(), tables.read("price_updates"), CATALOG_RULE)
-    return catalog.replace(merged, counts=action_counts()).rows
+    return with_former_ids(catalog.replace(catalog.numbered(merged), counts=action_counts()).rows, "catalog_id")
 
 
 def merge_by_price_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The loaders as jobs over a whole log of runs (``load_files``) and the files delivered (``workbooks``)."""
+"""The loaders as jobs over a whole log of runs (``load_files``) and the files delivered (``workbooks``).
+
+The stored tables have row ids. The results leave them out, because new ids depend on how the work was divided.
+"""
 
 from functools import partial, reduce
 
@@ -23,7 +26,8 @@ def _loader(tables: JobTables, *prefilled: str, **options) -> Loader:
 def _load(tables: JobTables, target: str, **options) -> DataFrame:
     loader = _loader(tables, target, **options)
     loader.load(Deliveries.from_tables(tables.spark, tables.data_dir), target)
-    return loader.tables[target].read()
+    table = loader.tables[target]
+    return table.read().drop(table.id_column)
 
 
 def load_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +69,7 @@ def full_refresh(
     """Load history, catalog and offers, stamp the new catalog with the new offers, and return it."""
     tables = JobTables(spark, data_dir, output_dir)
     loader = _loader(tables, "history", "catalog", "offers", province=province)
-    return loader.refresh(Deliveries.from_tables(spark, data_dir)).written["stamping"].rows
+    return loader.refresh(Deliveries.from_tables(spark, data_dir)).written["stamping"].rows.drop("catalog_id")
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str, output_dir: str | No
     restart = _loader(tables, pass_over_failures=True).load(deliveries, "history")
     tables.publish("passed_over_files", restart.failures)
     if "history" in restart.written:
-        return restart.written["history"].rows
+        return restart.written["history"].rows.drop("history_id")
     return no_rows(spark, StructType([*schema_of(load_id=ID, row_no=INTEGER), *HISTORY]))
 
 

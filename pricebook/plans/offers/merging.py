@@ -11,8 +11,9 @@ from pricebook.operators.merge import (
     missing_rows,
     update_matched,
     upsert_batches,
+    with_former_ids,
 )
-from pricebook.schemas import ID, OFFER_KEY, OFFER_VALUES
+from pricebook.schemas import OFFER_KEY, OFFER_VALUES
 from pricebook.sources.tables import JobTables, read_table
 
 
@@ -20,11 +21,12 @@ def merge_offer_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge all offer batches into the offer table at once, as if they were loaded one by one.
 
     Returns the whole table. ``action`` says whether a row was 'inserted', 'updated' or left 'untouched'.
+    Inserted rows have an id only in the stored table.
     """
     tables = JobTables(spark, data_dir, output_dir)
     offers = tables.stored_copy("offers")
     merged = upsert_batches(offers.read(), tables.read("offer_updates"), OFFER_RULE)
-    return offers.replace(merged, counts=action_counts()).rows
+    return with_former_ids(offers.replace(offers.numbered(merged), counts=action_counts()).rows, "offer_id")
 
 
 def update_matched_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,9 +41,8 @@ def insert_missing_offers(spark: SparkSession, data_dir: str, output_dir: str |
     """Append the staged offers whose key is not stored yet, leaving stored ones alone. Returns the new rows."""
     tables = JobTables(spark, data_dir, output_dir)
     offers = tables.stored_copy("offers")
-    missing = missing_rows(offers.read(), tables.read("offer_updates"), OFFER_KEY)
-    unnumbered = missing.drop("arrived_at").withColumn("offer_id", F.lit(None).cast(ID))
-    return offers.append(unnumbered, counts={"inserted": F.count("*")}).rows.drop("offer_id")
+    missing = missing_rows(offers.read(), tables.read("offer_updates").drop("arrived_at"), OFFER_KEY)
+    return offers.append(offers.numbered(missing), counts={"inserted": F.count("*")}).rows.drop("offer_id")
 
 
 def offer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present, any_of
 from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import action_counts, missing_rows
+from pricebook.operators.merge import action_counts, missing_rows, with_former_ids
 from pricebook.schemas import (
     DATE,
     HOME_PROVINCE,
@@ -49,18 +49,18 @@ def migrate_legacy_offers(
 ) -> DataFrame:
     """Move the former offer table into the current one, without overwriting any current amount.
 
-    Returns the whole table; ``action`` is 'inserted', 'filled' or 'untouched'. Former rows that lack an
-    item or a date go to the table ``unmigrated_offers``.
+    Returns the whole table; ``action`` is 'inserted', 'filled' or 'untouched', and inserted rows have an id
+    only in the stored table. Former rows that lack an item or a date go to the table ``unmigrated_offers``.
     """
     tables = JobTables(spark, data_dir, output_dir)
     offers, legacy = tables.stored_copy("offers"), tables.read("legacy_offers")
-    counts = action_counts(["inserted", "filled"])
+    combined = offers.numbered(adopt_legacy_offers(offers.read(), legacy, province))
     written, _ = run_together(
         spark,
-        lambda: offers.replace(adopt_legacy_offers(offers.read(), legacy, province), counts=counts),
+        lambda: offers.replace(combined, counts=action_counts(["inserted", "filled"])),
         lambda: tables.publish("unmigrated_offers", legacy.where(~all_present(LEGACY_OFFER_KEY))),
     )
-    return written.rows
+    return with_former_ids(written.rows, "offer_id")
 
 
 def adopt_legacy_offers(offers: DataFrame, legacy: DataFrame, province: str) -> DataFrame:

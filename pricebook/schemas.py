@@ -69,8 +69,6 @@ def schema_of(**fields: T.DataType) -> T.StructType:
 
 HISTORY = schema_of(**_PRICE)
 CATALOG = schema_of(**_PRICE, province=TEXT, lto=AMOUNT)
-OFFERS = schema_of(**_OFFER)
-LEGACY_OFFERS = schema_of(**_LEGACY_OFFER)
 
 INPUT_TABLES = {
     "workbooks": schema_of(file_path=TEXT, kind=TEXT, arrived_at=INSTANT, file_bytes=T.BinaryType()),

@@ -137,13 +137,31 @@ class StoredTable:
         counts: Mapping[str, Column] | None = None,
     ) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
-        add_rows = partial(self._write, rows, self._next_number(), "part", label, receipt, counts)
+        number = self._next_number()
+        kind = "full" if number == 1 and self.initial is None else "part"
+        add_rows = partial(self._write, rows, number, kind, label, receipt, counts)
         return run_together(self.spark, add_rows, self.store_initial)[0]
 
     def store_initial(self) -> None:
         """Store the initial rows, if the table still rests on them. Readers see no change, whenever this runs."""
-        if self.initial is not None and self._rests_on_initial(self._current_folders()):
-            self._write(self.initial, 0, "full", "initial")
+        if self.initial is None or not self._rests_on_initial(self._current_folders()):
+            return
+        # A large table is copied in the order it has, which is not worth a shuffle to improve.
+        rows = self.initial
+        if self.partition_by and leaves_cores_idle(rows):
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._write(rows, 0, "full", "initial")
+
+    @property
+    def id_column(self) -> str:
+        """The column that identifies the rows, in a table that has one: the first."""
+        return self.schema.names[0]
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with an id wherever they have none. New ids exceed the stored ones and rise, with gaps, by row."""
+        new_id = F.try_add(F.lit(self._highest_id()), F.monotonically_increasing_id() + 1)
+        old_id = F.col(self.id_column) if self.id_column in rows.columns else F.lit(None)
+        return rows.withColumn(self.id_column, F.coalesce(old_id, new_id))
 
     def add_columns(self, columns: StructType, *, label: str = "") -> None:
         """Add nullable columns, for those who ``open`` the table from now on. No stored row is rewritten."""
@@ -157,6 +175,12 @@ class StoredTable:
     def _next_number(self) -> int:
         return 1 + max((folder.number for folder in self._folders()), default=0)
 
+    def _highest_id(self) -> int:
+        """Ids rise from write to write, so the newest write has the highest unless it is empty."""
+        highest, newest = F.max(self.id_column), self._current_folders()[-1:]
+        in_newest = newest and self._scan(newest, self.schema).agg(highest).first()[0]
+        return in_newest or self.read().agg(highest).first()[0] or 0
+
     def _current_folders(self) -> list[_Folder]:
         folders = self._folders()
         newest_full = max((at for at, folder in enumerate(folders) if folder.kind == "full"), default=0)
@@ -191,10 +215,6 @@ class StoredTable:
     ) -> Written:
         self._check(rows, label)
         folder = _Folder(number, kind, "plain" if receipt is None else "receipt", uuid.uuid4().hex[:12], label)
-        # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-        # A large initial table is copied in the order it has, which is not worth a shuffle to improve.
-        if self.partition_by and (rows is not self.initial or leaves_cores_idle(rows)):
-            rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         if counts:
             rows = rows.observe(observation, *[count.alias(name) for name, count in counts.items()])

@@ -6,18 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricebook.schemas import INPUT_TABLES, PARTITION_COLUMNS
-from pricebook.sources.files import escape_glob
+from pricebook.sources.files import escape_glob, exists
 from pricebook.sources.stored import KeyedTable, StoredTable
 from pricebook.workspace import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    """An input table, under its declared schema.
+
+    It is the file or folder ``<data_dir>/<name>.parquet`` or else the stored table ``<data_dir>/<name>``, so
+    jobs can run on what the loaders, or other jobs, have written.
+    """
+    plain, stored = f"{data_dir}/{name}.parquet", StoredTable(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
+    if not exists(spark, plain) and stored.is_written():
+        return stored.read()
+    return spark.read.schema(stored.schema).parquet(escape_glob(plain))
 
 
 class JobTables:
-    """Inputs come from ``data_dir`` and are never changed. Results are kept under ``output_dir``.
+    """Inputs are read from ``data_dir``. All writing is done under ``output_dir``, which may be the same folder.
 
     Without ``output_dir`` the job gets a new folder in the session's shared checkpoint folder.
     """
@@ -39,9 +46,9 @@ class JobTables:
         # The file source takes a single file only in the form of a pattern; the pattern suits a folder too.
         return reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
 
-    def stored_copy(self, name: str, without: Sequence[str] = ()) -> StoredTable:
+    def stored_copy(self, name: str) -> StoredTable:
         """The stored table that starts out as the input table of the same name."""
-        initial = self.read(name).drop(*without)
+        initial = self.read(name)
         return self.stored(name, initial.schema, initial)
 
     def stored(self, name: str, schema: StructType, initial: DataFrame | None = None) -> StoredTable:

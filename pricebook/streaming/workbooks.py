@@ -6,13 +6,14 @@ from pyspark.sql.types import StructType
 from pricebook.layouts import PRICE_SHEET
 from pricebook.operators.admission import judge_files, stage_workbooks
 from pricebook.operators.joins import lookup_join
-from pricebook.schemas import HISTORY, INTEGER, TEXT, schema_of
+from pricebook.plans.history.upkeep import append_to_history
+from pricebook.schemas import HISTORY, ID, INTEGER, TEXT, schema_of
 from pricebook.sources.tables import JobTables
 from pricebook.sources.workbooks import has_workbook_table, stream_workbook_folder
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize
 
-TRACED_HISTORY = StructType([*schema_of(file_path=TEXT, row_no=INTEGER), *HISTORY])
+TRACED_HISTORY = StructType([*schema_of(history_id=ID, file_path=TEXT, row_no=INTEGER), *HISTORY])
 REJECTED_FILES = schema_of(file_path=TEXT, status=TEXT, detail=TEXT)
 
 
@@ -36,11 +37,11 @@ def stream_workbook_history(
         if not rejects.has(label):
             rejected = rejects.append(rejected, label=label).rows
         accepted = lookup_join(staged.where("is_data"), rejected.select("file_path"), ["file_path"], "left_anti")
-        history.append(accepted.select(*TRACED_HISTORY.names), label=label)
+        append_to_history(history, accepted, ["file_path", "row_no"], label=label)
 
     if has_workbook_table(spark, data_dir):
         arrivals = tables.stream("workbooks", files_per_batch).where("kind = 'price'")
     else:
         arrivals = stream_workbook_folder(spark, data_dir, files_per_batch)
     drain(arrivals, tables, "workbook-history", load)
-    return history.read()
+    return history.read().drop("history_id")

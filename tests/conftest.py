@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from pricebook import build_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.sessions import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,19 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -61,6 +61,12 @@ def assert_same_rows(actual, expected):
     assert actual == [tolerant(row) for row in expected]
 
 
+def assert_ids_continue(table, earlier_rows):
+    """The table still has the earlier ids, in its first column, and its other rows have higher ones of their own."""
+    ids, earlier_ids = (sorted(next(iter(row.values())) for row in rows_of(rows)) for rows in (table, earlier_rows))
+    assert len(set(ids)) == len(ids) > len(earlier_ids) and ids[: len(earlier_ids)] == earlier_ids
+
+
 def sql_file(job):
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
@@ -77,6 +83,6 @@ def query(data_dir, sql):
 
 def assert_matches_sql(job, result, data_dir):
     expected = query(data_dir, sql_file(job).read_text(encoding="utf-8"))
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -7,6 +7,8 @@ import pytest
 
 from pricebook import OFFER_SHEET, Pricebook, RunStopped
 from pricebook.cli import main
+from pricebook.plans.history.trends import price_changes
+from pricebook.plans.history.upkeep import compact_history
 from tests.support.crashes import crash_on_writing
 from tests.support.tables import tuples_of
 from tests.support.xlsx_files import offer_sheet, price_list
@@ -114,6 +116,20 @@ def test_a_refresh_that_crashes_between_tables_ends_the_same(book, deliver, cras
     assert tuples_of(book.read("catalog").select("cspcid", "lto")) == {("1042", Decimal("1.5")): 1, (None, None): 1}
 
 
+def test_jobs_run_on_the_loaded_tables_and_can_change_them_in_place(spark, book, root, deliver):
+    def priced(name, price):
+        return deliver(name, price_list(RED | {"wholesale": price}))
+
+    june = priced("20260601.xlsx", "10")
+    book.load_history([june, priced("20260701.xlsx", "99"), priced("20260701 corrected.xlsx", "12")])
+    book.load_history([deliver("20260801.xlsx", price_list())])
+    book.load_history([june, priced("20260601 corrected.xlsx", "11")])
+    assert tuples_of(price_changes(spark, root).select("old_price", "new_price")) == {(Decimal(11), Decimal(12)): 1}
+
+    compact_history(spark, root, root)
+    assert tuples_of(book.read("history").select("wholesale")) == {(Decimal(n),): 1 for n in (10, 11, 12, 99)}
+
+
 def test_command_line_loads_and_stamps(spark, root, deliver, capsys):
     layout = OFFER_SHEET.with_headers({"cspcid": "Buyer's Item No."})
     offers = deliver("offers.xlsx", offer_sheet(JUNE_OFFER, layout=layout))

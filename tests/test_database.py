@@ -71,7 +71,7 @@ def test_an_applications_own_table_is_taken_over_and_kept_current(spark, setting
     database, root = Database.of_session(spark), str(tmp_path / "tables")
     book = Pricebook(spark, root)
     types = {"string": "VARCHAR(20)"}
-    columns = book.read("history").withColumnRenamed("product_group", "group").dtypes
+    columns = book.read("history").drop("history_id").withColumnRenamed("product_group", "group").dtypes
     definitions = ", ".join(f'"{name}" {types.get(data_type, data_type)}' for name, data_type in columns)
     with database.transaction(spark) as statement:
         statement.execute(f"CREATE TABLE own_history (id INT GENERATED ALWAYS AS IDENTITY, {definitions})")

@@ -1,27 +1,63 @@
 """Every job that has an SQL statement beside it returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricebook.jobs import all_jobs
 from pricebook.operators.scans import BLOCK_ROWS_SETTING
-from tests.support.tables import assert_matches_sql, sql_file
+from pricebook.schemas import INPUT_TABLES
+from tests.support.sessions import changed_settings
+from tests.support.tables import assert_matches_sql, sql_file, tuples_of, write_tables
+
+ALL_JOBS = list(all_jobs().values())
+JOBS_WITH_SQL = [job for job in ALL_JOBS if sql_file(job).exists()]
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Regina",
+    BLOCK_ROWS_SETTING: "8",
+}
+
+
+def run_selected_jobs(request, spark, data_dir):
+    """The finished futures of the jobs that the selected tests want from a fixture.
+
+    One job on small tables keeps a single core busy, so they are run side by side.
+    """
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def realistic_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with changed_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
+    return run_selected_jobs(request, spark, empty_dir)
+
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if sql_file(job).exists()]
+@pytest.mark.parametrize("job", JOBS_WITH_SQL)
+def test_on_realistic_tables(realistic_runs, sample_dir, job):
+    assert_matches_sql(job, realistic_runs[job].result(), sample_dir)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_realistic_tables(spark, sample_dir, job):
-    assert_matches_sql(job, job(spark, sample_dir), sample_dir)
+@pytest.mark.parametrize("job", JOBS_WITH_SQL)
+def test_on_odd_tables_with_the_plans_of_a_large_run(odd_runs, odd_dir, job):
+    assert_matches_sql(job, odd_runs[job].result(), odd_dir)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_odd_tables_with_the_plans_of_a_large_run(spark, odd_dir, settings, job):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Regina",
-            BLOCK_ROWS_SETTING: "8",
-        }
-    )
-    result = job(spark, odd_dir)
-    assert_matches_sql(job, result, odd_dir)
+@pytest.mark.parametrize("job", ALL_JOBS)
+def test_empty_tables_give_no_rows_but_the_overall_total(empty_runs, job):
+    expected = {("all", "", "", 0, 0, 0, None, None, None, None): 1} if job.__name__ == "hierarchy_rollup" else {}
+    assert tuples_of(empty_runs[job].result().to_pylist()) == expected

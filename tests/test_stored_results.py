@@ -4,16 +4,15 @@ from datetime import date
 
 import pytest
 
-from pricebook.jobs import all_jobs
-from pricebook.plans.catalog.merging import merge_by_price_date
+from pricebook.plans.catalog.merging import merge_by_price_date, merge_price_updates
 from pricebook.plans.catalog.stamping import apply_offers, recode_legacy_province, stale_discounts
 from pricebook.plans.history.upkeep import backfill_history, catalog_as_of_date, compact_history
-from pricebook.plans.offers.merging import insert_missing_offers
+from pricebook.plans.offers.merging import insert_missing_offers, merge_offer_updates
 from pricebook.plans.offers.migrations import delete_offers_by_prefix, migrate_legacy_offers, migrate_offer_columns
 from pricebook.plans.offers.periods import offer_runs, offer_timeline
 from pricebook.schemas import INPUT_TABLES
 from pricebook.sources.stored import StoredTable
-from tests.support.tables import assert_same_rows, read_rows, rows_of, tuples_of, write_tables
+from tests.support.tables import assert_ids_continue, assert_same_rows, read_rows, rows_of, tuples_of, write_tables
 
 
 @pytest.fixture
@@ -48,8 +47,28 @@ def test_only_stale_savings_are_cleared(run, stored, odd_dir):
 
 @pytest.mark.parametrize(("job", "table"), [(backfill_history, "price_history"), (insert_missing_offers, "offers")])
 def test_appending_jobs_keep_the_stored_rows(run, stored, odd_dir, job, table):
-    appended = [{name: row.get(name) for name in INPUT_TABLES[table].names} for row in run(job)]
-    assert_same_rows(stored(table), read_rows(odd_dir, table) + appended)
+    id_column, *columns = INPUT_TABLES[table].names
+    appended = [{name: row[name] for name in columns} for row in run(job)]
+    earlier, rows = read_rows(odd_dir, table), sorted(stored(table), key=lambda row: row[id_column])
+    assert_ids_continue(rows, earlier)
+    assert_same_rows(rows[: len(earlier)], earlier)
+    assert_same_rows([{name: row[name] for name in columns} for row in rows[len(earlier) :]], appended)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(merge_price_updates, "price_catalog"), (merge_offer_updates, "offers"), (migrate_legacy_offers, "offers")],
+)
+def test_inserted_rows_are_stored_with_new_ids(run, stored, odd_dir, job, table):
+    assert len(run(job)) == len(stored(table))
+    assert_ids_continue(stored(table), read_rows(odd_dir, table))
+
+
+def test_a_merge_succeeds_even_if_the_ids_have_run_out(spark, tmp_path):
+    update = {"batch_id": 1, "row_no": 1, "cspcid": "1", "pid": "7"}
+    data_dir = write_tables(tmp_path, price_catalog=[{"catalog_id": 2**63 - 1}], price_updates=[update])
+    merged = merge_price_updates(spark, data_dir).select("catalog_id", "action")
+    assert tuples_of(merged) == {(2**63 - 1, "untouched"): 1, (None, "inserted"): 1}
 
 
 def test_a_second_backfill_appends_nothing(run):
@@ -60,12 +79,15 @@ def test_a_second_compaction_removes_nothing(run):
     assert_same_rows([row | {"copies": 1} for row in run(compact_history)], run(compact_history))
 
 
-def test_migration_sets_incomplete_offers_aside_and_can_be_repeated(spark, run, odd_dir, tmp_path):
-    first = run(migrate_legacy_offers)
+def test_migration_sets_incomplete_offers_aside_and_can_be_repeated(spark, run, stored, odd_dir, tmp_path):
+    first, migrated = run(migrate_legacy_offers), stored("offers")
     legacy = read_rows(odd_dir, "legacy_offers")
     incomplete = [row for row in legacy if None in (row["cspcid"], row["date_from"], row["date_to"])]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unmigrated_offers").drop("write"), incomplete)
-    assert_same_rows(run(migrate_legacy_offers), [row | {"action": "untouched"} for row in first])
+    unnumbered = {"offer_id": None, "action": None}
+    assert_same_rows([row | unnumbered for row in migrated], [row | unnumbered for row in first])
+    assert_same_rows(run(migrate_legacy_offers), [row | {"action": "untouched"} for row in migrated])
+    assert_same_rows(stored("offers"), migrated)
 
 
 def test_merging_by_date_keeps_the_keyless_rows_apart(spark, run, odd_dir, tmp_path):
@@ -90,14 +112,3 @@ def test_offers_may_span_the_whole_calendar(spark, tmp_path):
         (date(2026, 4, 11), date.max, 1),
     ]
     assert tuples_of(offer_runs(spark, data_dir).select("day_count", "offer_count")) == {(date.max.toordinal(), 2): 1}
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_no_rows_but_the_overall_total(spark, empty_dir, name):
-    expected = {("all", "", "", 0, 0, 0, None, None, None, None): 1} if name == "hierarchy_rollup" else {}
-    assert tuples_of(all_jobs()[name](spark, empty_dir)) == expected

@@ -1,5 +1,10 @@
 """Decoding .xlsx files. The XML is written by hand, and the damaged files are made up for the tests."""
 
+import io
+import random
+import zipfile
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -111,6 +116,33 @@ def test_an_unreadable_file_gives_one_row_even_if_it_breaks_late(spark):
     assert tuples_of(cells_of(workbooks)) == {(name, 0, 0, None): 1 for name in damaged}
 
 
+def spoil(content, rng):
+    spoiled = bytearray(content)
+    for _ in range(rng.randrange(1, 4)):
+        spoiled[rng.randrange(len(spoiled))] = rng.choice([rng.randrange(256), *b"019-Ae "])
+    return bytes(spoiled)
+
+
+def spoil_one_part(content, rng):
+    sound, spoiled = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
+    victim = rng.choice(sound.namelist())
+    with zipfile.ZipFile(spoiled, "w") as archive:
+        for name in sound.namelist():
+            archive.writestr(name, spoil(sound.read(name), rng) if name == victim else sound.read(name))
+    return spoiled.getvalue()
+
+
+@pytest.mark.parametrize("damage", [spoil, spoil_one_part])
+def test_random_damage_never_fails_the_task(damage):
+    cells = '<c r="A1" t="s"><v>2</v></c><c r="C1" s="1"><v>46174.5</v></c><c t="b"><v>1</v></c><c><v>1.5E10</v></c>'
+    options = '<workbookPr date1904="0"/><bookViews><workbookView activeTab="0"/></bookViews>'
+    sound = package(f'<row r="1">{cells}</row>', settings=options, strings=STRINGS, styles=STYLES)
+    rng = random.Random(1)
+    files = {"file_path": list(map(str, range(5000))), "file_bytes": [damage(sound, rng) for _ in range(5000)]}
+    pieces = pa.Table.from_batches(xlsx.decode_batches(iter([pa.record_batch(files)])))
+    assert pieces["file_path"].to_pylist() == files["file_path"] and 0 < pieces["error"].null_count < 5000
+
+
 def test_a_folder_of_workbooks(spark, tmp_path):
     (tmp_path / "june").mkdir()
     (tmp_path / "june" / "list 100% [é]+.xlsx").write_bytes(workbook({2: [None, "x"]}))

@@ -81,9 +81,9 @@ class Pricebook:
         Ids are left to the database.
         """
         stored = self._loader.tables[table]
-        if not stored.is_written():
-            raise FileNotFoundError(f"No table has been written to {stored.path}")
         rows = stored.read().drop(stored.id_column)
+        if rows.isEmpty():
+            raise ValueError(f"{stored.path} has no rows, and publishing it would only empty {name}")
         return DatabaseTable(self._spark, database, name, rows.schema, DATABASE_NAMES).replace(rows)
 
     def _deliveries(self, run_id: int | None, **paths: Sequence[str]) -> Deliveries:

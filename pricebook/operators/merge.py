@@ -94,9 +94,8 @@ def upsert_batches(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Da
             *[F.max(F.when(F.isnotnull(name), batch_id)).alias(f"{name}_set_by") for name in rule.values],
         )
     )
-    folded = materialize(folded, "folded-batches")
     # A new key is inserted by its first batch and overwritten only by what later batches say.
-    later_values = missing_rows(stored, folded, rule.keys).withColumns(
+    later_values = new_keys(stored, folded, rule.keys).withColumns(
         {name: F.when(F.col(f"{name}_set_by") > batch_id, F.col(name)) for name in rule.values}
     )
     inserted = (
@@ -147,6 +146,11 @@ def missing_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
+def new_keys(stored: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``missing_rows`` for an aggregate by the key. No key can be hot there, so its partitioning is reused."""
+    return aggregate.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def _last_rows(updates: DataFrame, rule: MergeRule, position: Column) -> DataFrame:
     return (
         updates.where(all_present(rule.keys))

@@ -100,7 +100,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Columns that older files lack read as null."""
-        return self._with_initial(self._current_folders()).selectExpr(*self.schema.names)
+        return self._with_initial(self._current_folders()).select(*self.schema.names)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -138,6 +138,7 @@ class StoredTable:
     ) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
         number = self._next_number()
+        # The first rows of a table that starts empty are all of it, whatever ``initial`` a later job offers.
         kind = "full" if number == 1 and self.initial is None else "part"
         add_rows = partial(self._write, rows, number, kind, label, receipt, counts)
         return run_together(self.spark, add_rows, self.store_initial)[0]
@@ -226,7 +227,7 @@ class StoredTable:
         if counted:
             files.write_text(self.spark, f"{self.path}/{folder.name}/_counts.json", json.dumps(counted))
         log.info("Wrote %s/%s %s", self.path, folder.name, counted or "")
-        return Written(lambda: self._scan([folder], rows.schema).selectExpr(*rows.columns), counted)
+        return Written(lambda: self._scan([folder], rows.schema).select(*rows.columns), counted)
 
     def _check(self, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
@@ -256,7 +257,7 @@ class KeyedTable(StoredTable):
             parts = self._scan([folder for folder in current if folder.kind == "part"], self.schema)
             newest = parts.groupBy(*self.keys).agg(F.max("write").alias("newest_write"))
             rows = lookup_join(rows, newest, self.keys).where("newest_write IS NULL OR write = newest_write")
-        return rows.selectExpr(*self.schema.names)
+        return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, *, label: str = "") -> Written:
         """Put ``rows`` in the place of the stored rows with their keys."""

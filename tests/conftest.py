@@ -12,8 +12,8 @@ from tests.support.sessions import changed_settings
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The tests are many short jobs, for which the JVM's optimizing compiler costs more than it gains.
-    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    os.environ["SPARK_SUBMIT_OPTS"] = f"{quick_compiler} -Dderby.stream.error.file={scratch}/derby.log"
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"{jvm_options} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "local[*]",
         {

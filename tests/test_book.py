@@ -2,11 +2,13 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from pricebook import OFFER_SHEET, Pricebook, RunStopped
 from pricebook.cli import main
+from pricebook.jobs import all_jobs
 from pricebook.plans.history.trends import price_changes
 from pricebook.plans.history.upkeep import compact_history
 from tests.support.crashes import crash_on_writing
@@ -149,6 +151,11 @@ def test_command_line_lists_and_runs_jobs(spark, root, odd_dir, capsys):
     assert spark.read.parquet(f"{root}/results/offer_runs").count() > 0
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_command_line_passes_options_to_a_job(spark, root, odd_dir):
     command = ["run", "catalog_as_of_date", odd_dir, "--tables", root, "--set"]
     assert main([*command, "day=2025-01-01"]) == 0

@@ -82,7 +82,7 @@ def test_an_applications_own_table_is_taken_over_and_kept_current(spark, setting
         (tmp_path / "20260601.xlsx").write_bytes(price_list(row))
         book.load_history([tmp_path / "20260601.xlsx"])
 
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(ValueError, match="no rows"):
         book.publish("history", database, "own_history")
     assert book.take_over("history", held) == 1
     with pytest.raises(ValueError, match="already in use"):

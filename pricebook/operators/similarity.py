@@ -1,7 +1,7 @@
 """The exact best match of each word set, by Jaccard similarity of at least one half.
 
 Comparing every query with every candidate of its block is quadratic, and so is joining them on shared
-words when the words are as common as 'red' or 'lager'. Three steps avoid both:
+words when the words are as common as 'red' or 'lager'. Four steps avoid both:
 
 1. Words that the other side of the block never uses are dropped and only counted. Sets that are then
    alike are handled once.
@@ -9,11 +9,13 @@ words when the words are as common as 'red' or 'lager'. Three steps avoid both:
    a subset only the shortest can be the best, so each subset has one partner and the work is linear.
 3. Pairs with a long set are found by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008): with
    the rarest words first, two similar sets must share a word within the first half of each.
+4. At the first word that a pair shares, only the words from there on can still count. Of the candidates
+   that end alike only the shortest is kept, so a stock phrase yields one partner and not all who use it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
@@ -33,13 +35,9 @@ def best_matches(queries: DataFrame, candidates: DataFrame, block: Sequence[str]
     """
     sets = materialize(_shareable_words(queries, candidates, block), "word-sets")
     alike = ["block", "words", "size"]
-    spreads = F.first("spreads").alias("spreads")
-    questions = sets.where("is_query").groupBy(*alike).agg(F.min("id").alias("id"), spreads)
-    answers = (
-        sets.where("NOT is_query")
-        .groupBy("block", "words")
-        .agg(F.min("size").alias("size"), F.min_by("id", F.struct("size", "id")).alias("id"), spreads)
-    )
+    rarity = F.first("in_long_sets").alias("in_long_sets")
+    questions = sets.where("is_query").groupBy(*alike).agg(F.min("id").alias("id"), rarity)
+    answers = sets.where("NOT is_query").groupBy("block", "words").agg(*_shortest_set(), rarity)
     overlaps = _overlaps_of_short_sets(questions, answers).unionByName(_overlaps_with_long_sets(questions, answers))
     best = (
         overlaps.selectExpr("id", "match_id", "shared / (size + match_size - shared) AS similarity")
@@ -54,10 +52,15 @@ def best_matches(queries: DataFrame, candidates: DataFrame, block: Sequence[str]
     return lookup_join(sets.where("is_query"), answered, alike, "inner").select("id", "match_id", "similarity")
 
 
+def _shortest_set() -> list[Column]:
+    """Aggregates: the ``size`` and ``id`` of the candidate that wins among those with the same shared words."""
+    return [F.min("size").alias("size"), F.min_by("id", F.struct("size", "id")).alias("id")]
+
+
 def _shareable_words(queries: DataFrame, candidates: DataFrame, block: Sequence[str]) -> DataFrame:
     """Per set its full ``size`` and, rarest first, the ``words`` that the other side of its block uses too.
 
-    ``spreads`` says for each of those words over how many tasks its long sets are to be spread.
+    Rarity is judged first by ``in_long_sets``, the number of long sets that each of those words is in.
     """
 
     def word_uses(sets: DataFrame, is_query: bool) -> DataFrame:
@@ -67,22 +70,21 @@ def _shareable_words(queries: DataFrame, candidates: DataFrame, block: Sequence[
         return described.select("id", "is_query", "block", "size", F.explode_outer("words").alias("word"))
 
     uses = word_uses(queries, True).union(word_uses(candidates, False))
-    long_sets = F.count_if(F.col("size") > LONGEST_SHORT_SET)
     vocabulary = (
         uses.groupBy("block", "word")
         .agg(
             F.count("*").alias("frequency"),
             F.count_if("is_query").alias("in_queries"),
-            F.ceil(long_sets / LONG_SETS_PER_TASK).cast("int").alias("spread"),
+            F.count_if(F.col("size") > LONGEST_SHORT_SET).alias("in_long_sets"),
         )
         .where("in_queries BETWEEN 1 AND frequency - 1")
     )
     return (
         lookup_join(uses, vocabulary, ["block", "word"], "inner")
         .groupBy("id", "is_query", "block", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "word", "spread"))).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("in_long_sets", "frequency", "word"))).alias("ranked"))
         .where("2 * size(ranked) >= size")
-        .withColumns({"words": F.col("ranked.word"), "spreads": F.col("ranked.spread")})
+        .withColumns({"words": F.col("ranked.word"), "in_long_sets": F.col("ranked.in_long_sets")})
         .drop("ranked")
     )
 
@@ -106,38 +108,59 @@ def _overlaps_of_short_sets(questions: DataFrame, answers: DataFrame) -> DataFra
     )
 
 
-def _prefixes(sets: DataFrame, side: str, *, scattered: bool) -> DataFrame:
-    """Each set once per prefix word, either in one of the word's tasks or repeated in all of them.
+def _prefix_words(sets: DataFrame) -> DataFrame:
+    """Each set once per ``word`` that could be the first it shares with a similar set, if either is long.
 
-    The struct ``side`` has the set's ``id`` and ``size``, and the number of its words that are ``left`` from there on.
+    ``left`` counts the set's words from that one on, and ``ending`` is their fingerprint.
     """
-    prefix_length = F.size("words") - F.ceil(F.col("size") / 2).cast("int") + 1
-    left = F.sequence(F.size("words"), F.lit(1), F.lit(-1))
-    prefix = F.slice(F.arrays_zip("words", "spreads", left), 1, prefix_length)
-    task = F.pmod(F.hash("id"), "spread") + 1 if scattered else F.explode(F.sequence(F.lit(1), "spread"))
+    words = F.arrays_zip("words", "in_long_sets", F.sequence(F.size("words"), F.lit(1), F.lit(-1)))
     return (
-        sets.select("block", "id", "size", F.inline(prefix).alias("word", "spread", "left"))
-        .where("spread > 0")
-        .select("block", "word", task.alias("task"), F.struct("id", "size", "left").alias(side))
+        sets.where(2 * F.size("words") > LONGEST_SHORT_SET)
+        .withColumn("is_long", F.size("words") > LONGEST_SHORT_SET)
+        .select("block", "id", "size", "is_long", F.inline(words).alias("word", "in_long_sets", "left"))
+        .withColumn("ending", F.bit_xor(F.xxhash64("word")).over(Window.partitionBy("id").orderBy("left")))
+        .where("2 * left >= size")
     )
 
 
-def _overlaps_with_long_sets(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    is_long = F.size("words") > LONGEST_SHORT_SET
-    meeting = ["block", "word", "task"]
-    long_queries = _prefixes(questions.where(is_long), "question", scattered=True).join(
-        _prefixes(answers, "answer", scattered=False), meeting
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
+def _meet(long_sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """``(long_id, partner_id)`` for the prefix words at which enough words are left for the sets to be similar.
+
+    Similar sets share a third of their summed sizes. A word's long sets are scattered over several tasks,
+    and each partner goes to all of those, for the sizes that it could match.
+    """
+    tasks = F.ceil(F.col("in_long_sets") / LONG_SETS_PER_TASK)
+    scattered = long_sets.withColumns({"task": F.pmod(F.hash("id"), tasks) + 1, "band": _size_band(F.col("size"))})
+    smallest = F.greatest(F.ceil(F.col("size") / 2), F.lit(LONGEST_SHORT_SET + 1))
+    largest = 3 * F.col("left") - F.col("size")
+    repeated = (
+        partners.where((tasks > 0) & (smallest <= largest))
+        .withColumn("band", F.explode(F.sequence(_size_band(smallest), _size_band(largest))))
+        .withColumn("task", F.explode(F.sequence(F.lit(1), tasks)))
     )
-    long_candidates = _prefixes(questions.where(~is_long), "question", scattered=False).join(
-        _prefixes(answers.where(is_long), "answer", scattered=True), meeting
+    meeting, summary = ["block", "word", "band", "task"], F.struct("id", "size", "left")
+    return (
+        scattered.select(*meeting, summary.alias("one"))
+        .join(repeated.select(*meeting, summary.alias("other")), meeting)
+        .where("3 * least(one.left, other.left) >= one.size + other.size")
+        .selectExpr("one.id AS long_id", "other.id AS partner_id")
     )
-    # Similar sets share a third of their summed sizes, so that many words must be left at the first one they share.
-    pairs = (
-        long_queries.unionByName(long_candidates)
-        .where("3 * least(question.left, answer.left) >= question.size + answer.size")
-        .selectExpr("question.id", "answer.id AS match_id")
-        .distinct()
+
+
+def _overlaps_with_long_sets(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    asking = _prefix_words(questions)
+    answering = (
+        _prefix_words(answers)
+        .groupBy("block", "word", "in_long_sets", "left", "ending", "is_long")
+        .agg(*_shortest_set())
     )
+    long_queries = _meet(asking.where("is_long"), answering).toDF("id", "match_id")
+    long_candidates = _meet(answering.where("is_long"), asking.where("NOT is_long")).toDF("match_id", "id")
+    pairs = long_queries.unionByName(long_candidates).distinct()
     pairs = lookup_join(pairs, questions.select("id", "size", "words"), ["id"], "inner")
     matches = answers.selectExpr("id AS match_id", "size AS match_size", "words AS match_words")
     return lookup_join(pairs, matches, ["match_id"], "inner").select(

@@ -123,7 +123,9 @@ def test_chains_are_followed_to_their_end(spark):
     assert set(tuples_of(graphs.follow_to_end(frame(spark, steps, "one int, other int")))) == expected
 
 
-def test_best_matches_of_short_and_long_word_sets(spark, monkeypatch):
+@pytest.mark.parametrize("longest_short_set", [similarity.LONGEST_SHORT_SET, 3, 0])
+def test_best_matches_of_short_and_long_word_sets(spark, monkeypatch, longest_short_set):
+    monkeypatch.setattr(similarity, "LONGEST_SHORT_SET", longest_short_set)
     monkeypatch.setattr(similarity, "LONG_SETS_PER_TASK", 16)
     rng = random.Random(6)
     vocabulary, weights = [f"w{n}" for n in range(25)], list(accumulate(1 / (n + 2) for n in range(25)))
@@ -142,3 +144,16 @@ def test_best_matches_of_short_and_long_word_sets(spark, monkeypatch):
     schema = "id long, maker string, words array<string>"
     queries, candidates = frame(spark, queries, schema), frame(spark, candidates, schema)
     assert tuples_of(similarity.best_matches(queries, candidates, ["maker"])) == expected
+
+
+def test_a_stock_phrase_does_not_pair_all_who_use_it(spark):
+    count = 30_000
+    phrase = F.lit([f"note{n}" for n in range(16)])
+
+    def described(name):
+        words = F.array_append(phrase, name.cast("string"))
+        return spark.range(count).select("id", F.lit("one maker").alias("maker"), words.alias("words"))
+
+    matches = similarity.best_matches(described(2 * F.col("id")), described(F.col("id")), ["maker"])
+    namesakes = {(n, 2 * n, 1.0): 1 for n in range(count // 2)}
+    assert tuples_of(matches) == namesakes | {(n, 0, 16 / 18): 1 for n in range(count // 2, count)}

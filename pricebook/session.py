@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from pricebook.workspace import is_single_process
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys are shaped so that adaptive execution can split them (see operators.joins).
@@ -24,4 +28,8 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("pricebook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # On one machine, Spark's 200 partitions mean far more files and state stores than there is work for.
+    if is_single_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return spark

@@ -6,10 +6,12 @@ import pytest
 
 from pricebook.plans.catalog.merging import merge_by_price_date, merge_price_updates
 from pricebook.plans.catalog.stamping import apply_offers, recode_legacy_province, stale_discounts
+from pricebook.plans.catalog.upkeep import compact_catalog
 from pricebook.plans.history.upkeep import backfill_history, catalog_as_of_date, compact_history
 from pricebook.plans.offers.merging import insert_missing_offers, merge_offer_updates
 from pricebook.plans.offers.migrations import delete_offers_by_prefix, migrate_legacy_offers, migrate_offer_columns
 from pricebook.plans.offers.periods import offer_runs, offer_timeline
+from pricebook.plans.offers.upkeep import compact_offers
 from pricebook.schemas import INPUT_TABLES
 from pricebook.sources.stored import StoredTable
 from tests.support.tables import assert_ids_continue, assert_same_rows, read_rows, rows_of, tuples_of, write_tables
@@ -75,8 +77,19 @@ def test_a_second_backfill_appends_nothing(run):
     assert run(backfill_history) and not run(backfill_history)
 
 
-def test_a_second_compaction_removes_nothing(run):
-    assert_same_rows([row | {"copies": 1} for row in run(compact_history)], run(compact_history))
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(compact_history, "price_history"), (compact_catalog, "price_catalog"), (compact_offers, "offers")],
+)
+def test_compaction_accounts_for_every_row_and_a_second_removes_nothing(run, odd_dir, job, table):
+    compacted = run(job)
+    assert len(compacted) < sum(row["copies"] for row in compacted) == len(read_rows(odd_dir, table))
+    assert_same_rows([row | {"copies": 1} for row in compacted], run(job))
+
+
+def test_the_same_offers_win_after_compaction(spark, run, odd_dir, tmp_path):
+    run(compact_offers)
+    assert_same_rows(offer_timeline(spark, str(tmp_path)), offer_timeline(spark, odd_dir))
 
 
 def test_migration_sets_incomplete_offers_aside_and_can_be_repeated(spark, run, stored, odd_dir, tmp_path):

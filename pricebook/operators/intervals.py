@@ -111,12 +111,20 @@ def look_ahead(daily: Column, days: int = 0) -> Look:
 
 
 def as_of_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], day: str, fact_day: str, **looks: Look
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    fact_day: str,
+    *,
+    selective: bool = False,
+    **looks: Look,
 ) -> DataFrame:
     """Add to each row one column per look, fetched from the ``facts`` of its key.
 
     Facts and questions are aggregated together into one row per key and day, and a running window
-    carries the values along those days. No row is ever paired with more than one answer.
+    carries the values along those days. No row is ever paired with more than one answer. ``selective`` says
+    that the rows may ask about only a part of the keys, so that it pays to drop the other facts early.
     """
     questions = rows.select(*keys, F.col(day).alias("_day"), F.lit(True).alias("_asked"))
     days = (
@@ -126,6 +134,9 @@ def as_of_join(
         .groupBy(*keys, "_day")
         .agg(F.max("_asked").alias("_asked"), *[look.daily.alias(name) for name, look in looks.items()])
     )
+    if selective:
+        # If the keys are few, Spark moves this down to the scan. Otherwise it shares the window's shuffle.
+        days = days.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
     def carried(name: str, look: Look) -> Column:
         along_days = Window.partitionBy(*keys).orderBy(look.direction(F.unix_date("_day")))

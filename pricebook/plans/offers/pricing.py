@@ -48,6 +48,7 @@ def quote(lookups: DataFrame, history: DataFrame, offers: DataFrame) -> DataFram
         PRODUCT_KEY,
         day="day",
         fact_day="price_date",
+        selective=True,
         listed=look_back(price),
     )
     winners = winning_offers(lookups, offers, "day")

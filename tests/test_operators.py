@@ -42,7 +42,8 @@ def test_covered_days(spark, day_count):
     assert tuples_of(covered_days(asked, ranges, ["key"], "day", F.col("n"))) == expected
 
 
-def test_as_of_join(spark):
+@pytest.mark.parametrize("selective", [False, True])
+def test_as_of_join(spark, selective):
     rng = random.Random(2)
     facts = [(rng.choice(["a", "b", None]), EPOCH + timedelta(rng.randrange(60)), n) for n in range(40)]
     rows = [(rng.choice(["a", "c", None]), EPOCH + timedelta(rng.randrange(-5, 70)), n) for n in range(200)]
@@ -52,6 +53,7 @@ def test_as_of_join(spark):
         ["key"],
         day="day",
         fact_day="since",
+        selective=selective,
         back=look_back(F.max("n"), days=7),
         ahead=look_ahead(F.min("n")),
     )

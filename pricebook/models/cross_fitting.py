@@ -16,15 +16,13 @@ MIN_EXAMPLES = 10
 
 
 def with_hashed_terms(catalog: DataFrame, attributes: Mapping[str, Column], width: int) -> DataFrame:
-    """Add the vector ``terms``, from the description's words and the named ``attributes``, and the row's ``fold``.
+    """Add the vector ``terms``, from the description's words and the named ``attributes``.
 
     Hashing fixes the size of the model, however many words and suppliers there are.
     """
     words = word_set(F.regexp_replace("description", r"\p{P}", " "))
     facts = [F.concat_ws(" ", F.lit(f"{name}:"), value.cast("string")) for name, value in attributes.items()]
-    described = catalog.withColumns(
-        {"words": F.concat(words, F.array(*facts)), "fold": F.pmod(F.hash("catalog_id"), FOLDS)}
-    )
+    described = catalog.withColumn("words", F.concat(words, F.array(*facts)))
     return HashingTF(inputCol="words", outputCol="terms", numFeatures=width, binary=True).transform(described)
 
 
@@ -33,14 +31,18 @@ def predict_out_of_fold(
 ) -> DataFrame:
     """Call ``fit_and_predict(examples, rows)`` for each fold's rows, with the examples of the other folds.
 
-    Every prediction for an example is thus a held-out one, and their error is an honest estimate.
+    Every prediction for an example is thus a held-out one, and their error is an honest estimate. Folds go by a
+    hash of ``catalog_id``, but the first and the last example are kept apart, so that no model is without one.
     """
+    first, last = rows.where(is_example).agg(F.min("catalog_id"), F.max("catalog_id")).first()
+    row = F.col("catalog_id")
+    rows = rows.withColumn("fold", F.when(row == first, 0).when(row == last, 1).otherwise(F.pmod(F.hash(row), FOLDS)))
     folds = [F.col("fold") == fold for fold in range(FOLDS)]
     fits = [partial(fit_and_predict, rows.where(is_example & ~in_fold), rows.where(in_fold)) for in_fold in folds]
     return reduce(DataFrame.union, run_together(rows.sparkSession, *fits))
 
 
 def count_examples(rows: DataFrame, is_example: Column) -> int:
-    """The number of examples, or 0 if they are too few to leave some for every fold's model."""
-    examples, spread = rows.where(is_example).selectExpr("count(*)", "min(fold) < max(fold)").first()
-    return examples if examples >= MIN_EXAMPLES and spread else 0
+    """The number of examples, or 0 if they are too few to learn from."""
+    examples = rows.where(is_example).count()
+    return examples if examples >= MIN_EXAMPLES else 0

@@ -1,5 +1,8 @@
 """Learning a product's group and category from its other attributes."""
 
+import math
+from functools import partial, reduce
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -11,8 +14,9 @@ from pricebook.sources.tables import JobTables
 from pricebook.workspace import materialize
 
 TERM_BUCKETS = 2**14
-# Bounds the model at 64 MB. Rarer hierarchies than these are not predicted, but their rows still get one.
-MAX_HIERARCHIES = 512
+SMOOTHING = 0.02
+# The model is fitted and applied in parts of about this many hierarchies, or 32 MB.
+HIERARCHIES_PER_PART = 256
 
 
 def predict_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,10 +42,11 @@ def hierarchy_predictions(catalog: DataFrame) -> DataFrame:
     # The two levels make one label, written as JSON because either may hold any text.
     both_levels = F.to_json(F.array("product_group", F.coalesce("category", F.lit(""))))
     hierarchy = F.when(F.col("product_group") != "", both_levels).alias("hierarchy")
-    rows = materialize(described.select("catalog_id", "fold", "terms", "product_group", hierarchy), "labelled-rows")
+    rows = materialize(described.select("catalog_id", "terms", "product_group", hierarchy), "labelled-rows")
     labelled = F.isnotnull("hierarchy")
     if count_examples(rows, labelled):
-        predicted = predict_out_of_fold(_fit_and_predict, rows, labelled)
+        parts = math.ceil(rows.agg(F.count_distinct("hierarchy")).first()[0] / HIERARCHIES_PER_PART)
+        predicted = predict_out_of_fold(partial(_fit_and_predict, parts=parts), rows, labelled)
     else:
         predicted = rows.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS confidence")
     levels = F.from_json("predicted", "array<string>")
@@ -56,12 +61,38 @@ def hierarchy_predictions(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_predict(examples: DataFrame, rows: DataFrame) -> DataFrame:
-    most_used = examples.groupBy("hierarchy").count().orderBy(F.desc("count"), "hierarchy").limit(MAX_HIERARCHIES)
-    hierarchies = [row.hierarchy for row in most_used.collect()]
-    numbering = StringIndexerModel.from_labels(hierarchies, "hierarchy", "label", handleInvalid="skip")
-    model = NaiveBayes(featuresCol="terms", smoothing=0.02).fit(numbering.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=hierarchies)
+def _fit_and_predict(examples: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
+    """Naive Bayes scores a hierarchy from its own examples alone, so the parts together are exactly the whole model."""
+    part_of = F.pmod(F.hash("hierarchy"), parts)
+    verdicts = filter(None, (_best_of_part(examples.where(part_of == part), rows) for part in range(parts)))
+    best = reduce(lambda one, other: materialize(_better(one, other), "predictions"), verdicts)
+    return best.withColumn("confidence", F.exp(F.col("score") - F.col("total")))
+
+
+def _best_of_part(examples: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """Per row the ``predicted`` hierarchy, its log probability ``score`` and that of all of them, ``total``."""
+    counts = dict(examples.groupBy("hierarchy").count().collect())
+    if not counts:
+        return None
+    numbering = StringIndexerModel.from_labels(sorted(counts), "hierarchy", "label")
+    model = NaiveBayes(featuresCol="terms", smoothing=SMOOTHING).fit(numbering.transform(examples))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=sorted(counts))
+    # The model's priors are shares of this part. Scaled back to counts, they compare with those of other parts.
+    scale = math.log(sum(counts.values()) + SMOOTHING * len(counts))
+    score, share = (F.array_max(vector_to_array(F.col(name))) for name in ("rawPrediction", "probability"))
     return naming.transform(model.transform(rows)).select(
-        *rows.columns, "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        *rows.drop("terms").columns,
+        "predicted",
+        (score + scale).alias("score"),
+        (score + scale - F.log(share)).alias("total"),
+    )
+
+
+def _better(one: DataFrame, other: DataFrame) -> DataFrame:
+    rivals = other.selectExpr("catalog_id", "struct(predicted, score, total) AS rival")
+    return one.join(rivals, "catalog_id").selectExpr(
+        *one.columns[:-3],
+        "if(rival.score > score, rival.predicted, predicted) AS predicted",
+        "greatest(score, rival.score) AS score",
+        "greatest(total, rival.total) + log1p(exp(-abs(total - rival.total))) AS total",
     )

@@ -41,7 +41,7 @@ def price_estimates(catalog: DataFrame) -> DataFrame:
         {"log_bottles": F.zeroifnull(F.ln(F.col("size_id") / BOTTLE_ML)), "label": F.ln("wholesale")}
     )
     assembled = VectorAssembler(inputCols=["terms", "log_bottles"], outputCol="features").transform(described)
-    rows = materialize(assembled.select("catalog_id", "wholesale", "fold", "features", "label"), "price-examples")
+    rows = materialize(assembled.select("catalog_id", "wholesale", "features", "label"), "price-examples")
     is_priced = F.col("wholesale") > 0
     examples = count_examples(rows, is_priced)
     if not examples:

@@ -80,12 +80,15 @@ def choose_supplier_names(rows: DataFrame) -> DataFrame:
     """One row per spelling of ``supplier`` that is not blank.
 
     Spellings belong together if ``company_key`` makes them equal. The ``resolved_name`` is the spelling on
-    the most rows, then the shortest, and ``spellings`` says how many there are.
+    the most rows, then the shortest, and ``spellings`` says how many there are. A spelling without letters or
+    digits belongs only to itself.
     """
     spellings = materialize(rows.groupBy("supplier").agg(F.count("*").alias("row_count")), "spellings")
-    spellings = spellings.withColumn("company", company_key(F.col("supplier"))).where("company <> ''")
+    spellings = spellings.where(F.col("supplier").rlike(r"(?U)\S")).withColumn("company", company_key(F.col("supplier")))
+    spellings = spellings.withColumn("symbols", F.when(F.col("company") == "", F.col("supplier")).otherwise(""))
     preference = F.struct(-F.col("row_count"), F.length("supplier"), "supplier")
-    companies = spellings.groupBy("company").agg(
+    companies = spellings.groupBy("company", "symbols").agg(
         F.min_by("supplier", preference).alias("resolved_name"), F.count("*").alias("spellings")
     )
-    return lookup_join(spellings, companies, ["company"]).select("supplier", "resolved_name", "row_count", "spellings")
+    resolved = lookup_join(spellings, companies, ["company", "symbols"])
+    return resolved.select("supplier", "resolved_name", "row_count", "spellings")

@@ -83,6 +83,24 @@ def test_hierarchies_are_predicted_well(spark, sample_dir):
     assert mean(predicted[id_] == label for id_, label in labels.items()) >= 0.7
 
 
+def test_every_hierarchy_is_learned_however_many_there_are(spark, tmp_path):
+    labels = {n: (f"group {n % 40}", f"category {n % 800}") for n in range(4000)}
+    catalog = [
+        {"catalog_id": n, "description": f"kind{n % 800} sort{n % 800}", "product_group": group, "category": category}
+        for n, (group, category) in labels.items()
+    ]
+    rows = by_id(predict_hierarchy(spark, write_tables(tmp_path, price_catalog=catalog)))
+    assert mean((rows[n]["predicted_group"], rows[n]["predicted_category"]) == labels[n] for n in labels) >= 0.95
+    assert all(0 < row["confidence"] <= 1 for row in rows.values())
+
+
+@pytest.mark.parametrize(("job", "column"), [(predict_hierarchy, "confidence"), (estimate_wholesale, "estimate")])
+def test_examples_whose_ids_all_hash_alike_still_give_predictions(spark, tmp_path, job, column):
+    ids = [2, 4, 5, 8, 12, 15, 19, 23, 25, 26, 28, 29]
+    catalog = [{"catalog_id": n, "product_group": "Wine", "wholesale": Decimal(n)} for n in ids]
+    assert [row[column] > 0 for row in rows_of(job(spark, write_tables(tmp_path, price_catalog=catalog)))] == [True] * 12
+
+
 def test_prices_are_estimated_far_better_than_by_the_median(spark, sample_dir):
     rows = rows_of(estimate_wholesale(spark, sample_dir))
     assert len(rows) == len(read_rows(sample_dir, "price_catalog"))
@@ -153,6 +171,8 @@ def test_spellings_of_a_supplier_get_its_most_used_name(spark, tmp_path):
         ["Blue Hill Cellars", "Bluehill Cellars & Co.", "blue-hill cellars"],
         ["Limited"],
         ["酒蔵"],
+        ["???"],
+        ["-"],
     ]
     names = [name for spellings in suppliers for name in [spellings[0], *spellings]] + [None, "", " "]
     data_dir = write_tables(tmp_path, price_history=[{"supplier": name} for name in names])

@@ -96,11 +96,22 @@ def catalog_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_rollbacks(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that move their product's ``price_date`` back and change a known ``wholesale``."""
+    """The updates that change a known ``wholesale`` and are older than the list that it came from.
+
+    An update without a price moves its product's ``price_date`` but not its price, so the two travel together.
+    """
+    price = F.when(F.isnotnull("wholesale"), F.struct("price_date", "wholesale"))
     return (
-        replay_updates(catalog, updates, ["price_date", "wholesale"])
+        replay_updates(catalog.withColumn("price", price), updates.withColumn("price", price), ["price"])
+        .selectExpr(
+            *UPDATE_ORDER,
+            *PRODUCT_KEY,
+            "old_price.price_date AS old_price_date",
+            "price.price_date",
+            "old_price.wholesale AS old_wholesale",
+            "price.wholesale",
+        )
         .where("price_date < old_price_date AND wholesale <> old_wholesale")
-        .select(*UPDATE_ORDER, *PRODUCT_KEY, "old_price_date", "price_date", "old_wholesale", "wholesale")
     )
 
 

@@ -1,7 +1,7 @@
 """The exact best match of each word set, by Jaccard similarity of at least one half.
 
 Comparing every query with every candidate of its block is quadratic, and so is joining them on shared
-words when the words are as common as 'red' or 'lager'. Four steps avoid both:
+words when the words are as common as 'red' or 'lager'. Five steps avoid both:
 
 1. Words that the other side of the block never uses are dropped and only counted. Sets that are then
    alike are handled once.
@@ -11,6 +11,8 @@ words when the words are as common as 'red' or 'lager'. Four steps avoid both:
    the rarest words first, two similar sets must share a word within the first half of each.
 4. At the first word that a pair shares, only the words from there on can still count. Of the candidates
    that end alike only the shortest is kept, so a stock phrase yields one partner and not all who use it.
+5. Each word flips one of 256 bits. Two sets differ in at least as many words as bits (Sandes, Teodoro and
+   Melo, 2020), which rules out nearly all pairs inside the join, before any is shuffled or verified.
 """
 
 from collections.abc import Sequence
@@ -25,6 +27,7 @@ from pricebook.workspace import materialize
 # A set of this many words has 163 subsets that are large enough.
 LONGEST_SHORT_SET = 8
 LONG_SETS_PER_TASK = 256
+_BITMAP = [f"bits_{part}" for part in range(4)]
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -111,14 +114,19 @@ def _overlaps_of_short_sets(questions: DataFrame, answers: DataFrame) -> DataFra
 def _prefix_words(sets: DataFrame) -> DataFrame:
     """Each set once per ``word`` that could be the first it shares with a similar set, if either is long.
 
-    ``left`` counts the set's words from that one on, and ``ending`` is their fingerprint.
+    ``left`` counts the set's words from that one on. ``ending`` is their fingerprint and ``_BITMAP`` their bits.
     """
     words = F.arrays_zip("words", "in_long_sets", F.sequence(F.size("words"), F.lit(1), F.lit(-1)))
+    flipped = {
+        name: F.expr(f"if(pmod(hash(word), {len(_BITMAP)}) = {part}, shiftleft(1L, int(xxhash64(word) & 63)), 0L)")
+        for part, name in enumerate(_BITMAP)
+    }
+    marks, from_here_on = {"ending": F.xxhash64("word"), **flipped}, Window.partitionBy("id").orderBy("left")
     return (
         sets.where(2 * F.size("words") > LONGEST_SHORT_SET)
         .withColumn("is_long", F.size("words") > LONGEST_SHORT_SET)
         .select("block", "id", "size", "is_long", F.inline(words).alias("word", "in_long_sets", "left"))
-        .withColumn("ending", F.bit_xor(F.xxhash64("word")).over(Window.partitionBy("id").orderBy("left")))
+        .withColumns({name: F.bit_xor(mark).over(from_here_on) for name, mark in marks.items()})
         .where("2 * left >= size")
     )
 
@@ -142,11 +150,13 @@ def _meet(long_sets: DataFrame, partners: DataFrame) -> DataFrame:
         .withColumn("band", F.explode(F.sequence(_size_band(smallest), _size_band(largest))))
         .withColumn("task", F.explode(F.sequence(F.lit(1), tasks)))
     )
-    meeting, summary = ["block", "word", "band", "task"], F.struct("id", "size", "left")
+    meeting, summary = ["block", "word", "band", "task"], F.struct("id", "size", "left", *_BITMAP)
+    differing = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _BITMAP)
     return (
         scattered.select(*meeting, summary.alias("one"))
         .join(repeated.select(*meeting, summary.alias("other")), meeting)
         .where("3 * least(one.left, other.left) >= one.size + other.size")
+        .where(f"3 * (one.left + other.left - ({differing})) >= 2 * (one.size + other.size)")
         .selectExpr("one.id AS long_id", "other.id AS partner_id")
     )
 
@@ -155,7 +165,7 @@ def _overlaps_with_long_sets(questions: DataFrame, answers: DataFrame) -> DataFr
     asking = _prefix_words(questions)
     answering = (
         _prefix_words(answers)
-        .groupBy("block", "word", "in_long_sets", "left", "ending", "is_long")
+        .groupBy("block", "word", "in_long_sets", "left", "ending", "is_long", *_BITMAP)
         .agg(*_shortest_set())
     )
     long_queries = _meet(asking.where("is_long"), answering).toDF("id", "match_id")

@@ -148,6 +148,24 @@ def test_best_matches_of_short_and_long_word_sets(spark, monkeypatch, longest_sh
     assert tuples_of(similarity.best_matches(queries, candidates, ["maker"])) == expected
 
 
+def test_few_pairs_are_verified_among_mixtures_of_a_small_vocabulary(spark, monkeypatch):
+    rng, verified, overlaps = random.Random(7), [], similarity._overlaps_with_long_sets
+
+    def counted_overlaps(*sides):
+        verified.append(overlaps(*sides).count())
+        return overlaps(*sides)
+
+    monkeypatch.setattr(similarity, "_overlaps_with_long_sets", counted_overlaps)
+    sets = [(n, "one maker", [f"w{word}" for word in rng.sample(range(60), 12)]) for n in range(1000)]
+    expected = {}
+    for id_, _, words in sets[:500]:
+        score, rival = max((len({*words} & {*other}) / len({*words, *other}), -n) for n, _, other in sets[500:])
+        expected |= {(id_, -rival, score): 1} if score >= 0.5 else {}
+    sides = (frame(spark, side, "id long, maker string, words array<string>") for side in (sets[:500], sets[500:]))
+    assert tuples_of(similarity.best_matches(*sides, ["maker"])) == expected != {}
+    assert verified[0] < 500 * 500 / 100
+
+
 def test_a_stock_phrase_does_not_pair_all_who_use_it(spark):
     count = 30_000
     phrase = F.lit([f"note{n}" for n in range(16)])

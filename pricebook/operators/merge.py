@@ -17,6 +17,9 @@ from pricebook.operators.joins import lookup_join
 from pricebook.schemas import CATALOG_VALUES, LEGACY_OFFER_KEY, LEGACY_OFFER_NAMES, OFFER_KEY, OFFER_VALUES, PRODUCT_KEY
 from pricebook.workspace import materialize
 
+# Picks a value from a new and an old one.
+Choice = Callable[[Column, Column], Column]
+
 
 class MergeRule(NamedTuple):
     """The columns that rows are matched on and those that an update overwrites.
@@ -64,9 +67,9 @@ def fold_updates(updates: DataFrame, rule: MergeRule) -> DataFrame:
     return claims.groupBy(*rule.keys, on_its_own.alias("on_its_own")).agg(*folded).drop("on_its_own")
 
 
-def upsert_folded(stored: DataFrame, folded: DataFrame, rule: MergeRule) -> DataFrame:
+def upsert_folded(stored: DataFrame, folded: DataFrame, rule: MergeRule, choose: Choice = keep_on_empty) -> DataFrame:
     """Apply the result of ``fold_updates``. Returns the whole table, with ``action``."""
-    return _whole_table(_overwrite(stored, folded, rule, keep_on_empty), missing_rows(stored, folded, rule.keys))
+    return _whole_table(_overwrite(stored, folded, rule, choose), missing_rows(stored, folded, rule.keys))
 
 
 def upsert_rows(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
@@ -160,9 +163,7 @@ def _last_rows(updates: DataFrame, rule: MergeRule, position: Column) -> DataFra
     )
 
 
-def _overwrite(
-    rows: DataFrame, changes: DataFrame, rule: MergeRule, choose: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _overwrite(rows: DataFrame, changes: DataFrame, rule: MergeRule, choose: Choice) -> DataFrame:
     """Combine ``rows`` with the one change for their key, if any, and say so in ``matched``."""
     packed = changes.select(*rule.keys, F.struct(*rule.values).alias("_new"))
     chosen = {name: choose(F.col(f"_new.{name}"), F.col(name)) for name in rule.values}

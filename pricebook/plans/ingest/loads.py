@@ -19,7 +19,7 @@ from pricebook.workspace import materialize, run_together
 
 
 def _loader(tables: JobTables, *prefilled: str, **options) -> Loader:
-    initial = {name: tables.read(TARGETS[name].table) for name in prefilled}
+    initial = {name: tables.initial_rows(TARGETS[name].table) for name in prefilled}
     return Loader(tables.spark, tables.output_dir, initial=initial, **options)
 
 
@@ -69,7 +69,7 @@ def full_refresh(
     """Load history, catalog and offers, stamp the new catalog with the new offers, and return it."""
     tables = JobTables(spark, data_dir, output_dir)
     loader = _loader(tables, "history", "catalog", "offers", province=province)
-    return loader.refresh(Deliveries.from_tables(spark, data_dir)).written["stamping"].rows.drop("catalog_id")
+    return loader.refresh(Deliveries.from_tables(spark, data_dir)).written["catalog"].rows.drop("catalog_id", "action")
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

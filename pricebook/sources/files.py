@@ -3,11 +3,20 @@
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _java_class(spark: SparkSession, name: str):
+    """Asking for the whole name takes one call to the JVM, and not one for each of its parts."""
+    return getattr(spark._jvm, name)
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return _java_class(spark, "scala.Predef").genericWrapArray(java_array).toSeq()
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -28,16 +37,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is not a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.isFile(hadoop_path)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a pattern, fetched in one piece however many they are."""
+    file_system, hadoop_pattern = _resolve(spark, pattern)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(hadoop_pattern))
+    return _as_sequence(spark, paths).mkString("\0").split("\0") if paths else []
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The qualified ``path`` of each file that Spark has listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    strings = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(_as_sequence(spark, scan._jdf.inputFiles()), strings), spark)
+    return uris.selectExpr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path")
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a pattern matches anything."""
+    file_system, hadoop_pattern = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_pattern))
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders in ``parent`` that a Spark write has marked as complete."""
-    file_system, markers = _resolve(spark, f"{escape_glob(parent)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, between any two file systems."""
+    configuration = spark._jsc.hadoopConfiguration()
+    file_util = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_resolve(spark, source), *_resolve(spark, target), False, configuration)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,11 +5,12 @@ behind. So every change is an ordinary Spark write into a new, numbered folder o
 
     <table>/write=00000001-full-.../             all rows of the table
     <table>/write=00000002-part-.../             rows added since
+    <table>/write=00000003-by.offer_id-.../      rows that take the place of older ones with their key
     <table>/receipts/write=00000002-part-.../    what that write covers, if it says so
 
 A write counts once Spark has put its ``_SUCCESS`` marker on the rows and on the receipt. Nothing is
-renamed or deleted, so readers are never disturbed and a failed write leaves the table as it was. A table
-has one writer at a time.
+renamed or deleted, so readers are never disturbed and a failed write leaves the table as it was. Of two
+writes that race for one number, at most one succeeds.
 """
 
 import json
@@ -17,20 +18,28 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from typing import Literal, NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricebook.operators.joins import lookup_join
+from pricebook.operators.numbering import first_free_id, number_rows
 from pricebook.sources import files
 from pricebook.workspace import leaves_cores_idle, run_together
 
 log = logging.getLogger(__name__)
 
+# An upserted row in which this column is true only removes the older rows with its key.
+WITHDRAWN = "_withdrawn"
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table first. This write does not count, and its job can be run again."""
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -57,8 +66,8 @@ class Written:
 
 class _Folder(NamedTuple):
     number: int
-    kind: Literal["full", "part"]
-    proof: Literal["receipt", "plain"]
+    kind: str
+    proof: str
     attempt: str
     label: str
 
@@ -71,17 +80,22 @@ class _Folder(NamedTuple):
     def name(self) -> str:
         return f"write={self.number:08d}-{self.kind}-{self.proof}-{self.attempt}-{self.label}"
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return tuple(self.kind.split(".")[1:])
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """The table at ``path``. Until it is first written it holds ``initial``, or nothing.
 
-    ``replace`` and ``append`` take three options. A ``label`` lets a restarted job ask ``has(label)``.
+    Every kind of write takes three options. A ``label`` lets a restarted job ask ``has(label)``.
     A ``receipt`` is a DataFrame, such as the list of files loaded, that becomes visible in ``receipts``
     together with the rows. ``counts`` names aggregates to compute during the write; they are logged and
     kept beside the rows in ``_counts.json``.
 
-    Columns beyond ``schema`` are stored with the write as an audit trail and ignored by ``read``.
+    Columns beyond ``schema`` are stored with the write as an audit trail and ignored by ``read``. After
+    ``max_parts`` upserts the table is rewritten, which keeps reading cheap.
     """
 
     spark: SparkSession
@@ -89,6 +103,8 @@ class StoredTable:
     schema: StructType
     initial: DataFrame | None = None
     partition_by: Sequence[str] = ()
+    max_parts: int = 16
+    pinned_number: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -96,11 +112,22 @@ class StoredTable:
         folders = cls(spark, path, StructType())._folders()
         if not folders:
             raise FileNotFoundError(f"No table has been written to {path}")
-        return cls(spark, path, spark.read.parquet(files.escape_glob(f"{path}/{folders[-1].name}")).schema)
+        newest = spark.read.parquet(files.escape_glob(f"{path}/{folders[-1].name}"))
+        return cls(spark, path, newest.drop(WITHDRAWN).schema)
+
+    def pinned(self) -> Self:
+        """This table for one write, which raises ``ConcurrentWrite`` if any other comes between now and then."""
+        return replace(self, pinned_number=self._next_number())
 
     def read(self) -> DataFrame:
         """The table as it is now. Columns that older files lack read as null."""
-        return self._with_initial(self._current_folders()).select(*self.schema.names)
+        current = self._current_folders()
+        rows = self._with_initial(current)
+        for keys in {folder.keys for folder in current if folder.keys}:
+            upserts = self._scan([folder for folder in current if folder.keys == keys], self.schema)
+            newest = upserts.groupBy(*keys).agg(F.max("write").alias("newest"))
+            rows = lookup_join(rows, newest, keys).where("newest IS NULL OR write >= newest").drop("newest")
+        return rows.where(f"{WITHDRAWN} IS NOT TRUE").select(*self.schema.names)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -108,7 +135,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(folder.label == label for folder in self._folders())
+        return any(folder.label == label for folder in self._folders(f"*-{label}"))
 
     def receipts(self, schema: StructType) -> DataFrame:
         """The receipts of all finished writes."""
@@ -117,31 +144,31 @@ class StoredTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        label: str = "",
-        receipt: DataFrame | None = None,
-        counts: Mapping[str, Column] | None = None,
-    ) -> Written:
+    def superseded_files(self) -> list[str]:
+        """Patterns for the Parquet files that hold no current row, which can go once no reader needs them."""
+        current = self._current_folders()
+        older = [folder for folder in self._folders() if current and folder.number < current[0].number]
+        depth = "*/" * len(self.partition_by)
+        return [f"{files.escape_glob(self.path)}/{folder.name}/{depth}*.parquet" for folder in older]
+
+    def replace(self, rows: DataFrame, **options) -> Written:
         """Make ``rows`` the whole table. They may be derived from ``read()``."""
-        return self._write(rows, self._next_number(), "full", label, receipt, counts)
+        return self._write(rows, self._next_number(), "full", **options)
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        label: str = "",
-        receipt: DataFrame | None = None,
-        counts: Mapping[str, Column] | None = None,
-    ) -> Written:
+    def append(self, rows: DataFrame, **options) -> Written:
         """Add ``rows`` without rewriting the stored ones."""
-        number = self._next_number()
-        # The first rows of a table that starts empty are all of it, whatever ``initial`` a later job offers.
-        kind = "full" if number == 1 and self.initial is None else "part"
-        add_rows = partial(self._write, rows, number, kind, label, receipt, counts)
-        return run_together(self.spark, add_rows, self.store_initial)[0]
+        return self._add(rows, "part", **options)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **options) -> Written:
+        """Put ``rows`` in the place of the stored rows with their keys. A key with a null part replaces nothing."""
+        written = self._add(rows, ".".join(["by", *keys]), **options)
+        replace(self, pinned_number=None).compact()
+        return written
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one write, if it has come to consist of more than ``max_parts``."""
+        if len(self._current_folders()) > self.max_parts:
+            self.pinned().replace(arrange(self.read()))
 
     def store_initial(self) -> None:
         """Store the initial rows, if the table still rests on them. Readers see no change, whenever this runs."""
@@ -151,7 +178,7 @@ class StoredTable:
         rows = self.initial
         if self.partition_by and leaves_cores_idle(rows):
             rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, 0, "full", "initial")
+        self._write(rows, 0, "full", label="initial")
 
     @property
     def id_column(self) -> str:
@@ -159,28 +186,40 @@ class StoredTable:
         return self.schema.names[0]
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with an id wherever they have none. New ids exceed the stored ones and rise, with gaps, by row."""
-        new_id = F.try_add(F.lit(self._highest_id()), F.monotonically_increasing_id() + 1)
-        old_id = F.col(self.id_column) if self.id_column in rows.columns else F.lit(None)
-        return rows.withColumn(self.id_column, F.coalesce(old_id, new_id))
+        """``rows`` with an id wherever they have none. New ids follow the stored ones in row order, without gaps."""
+        if self.id_column not in rows.columns:
+            rows = rows.withColumn(self.id_column, F.lit(None).cast("long"))
+        is_new = F.isnull(self.id_column)
+        (new_rows, count), bounds = run_together(
+            self.spark, partial(number_rows, rows.where(is_new), self.id_column), self._id_bounds
+        )
+        new_id = F.col(self.id_column) + first_free_id(*bounds, count)
+        return rows.where(~is_new).union(new_rows.withColumn(self.id_column, new_id))
 
     def add_columns(self, columns: StructType, *, label: str = "") -> None:
         """Add nullable columns, for those who ``open`` the table from now on. No stored row is rewritten."""
         self.append(no_rows(self.spark, StructType([*self.schema, *columns])), label=label)
 
-    def _folders(self) -> list[_Folder]:
-        folders = map(_Folder.parse, files.finished_folders(self.spark, self.path))
-        receipts = set(files.finished_folders(self.spark, f"{self.path}/receipts"))
+    def _folders(self, pattern: str = "*") -> list[_Folder]:
+        """The writes that count, in order."""
+        markers = f"{files.escape_glob(self.path)}/{{write={pattern},receipts/write={pattern}}}/_{{SUCCESS,REFUSED}}"
+        found = [path.split("/")[-3:] for path in files.matching(self.spark, markers)]
+        receipts = {name for parent, name, _ in found if parent == "receipts"}
+        refused = {name for _, name, marker in found if marker == "_REFUSED"}
+        folders = map(_Folder.parse, sorted({name for parent, name, _ in found if parent != "receipts"} - refused))
         return [folder for folder in folders if folder.proof == "plain" or folder.name in receipts]
 
     def _next_number(self) -> int:
-        return 1 + max((folder.number for folder in self._folders()), default=0)
+        return self.pinned_number or 1 + max((folder.number for folder in self._folders()), default=0)
 
-    def _highest_id(self) -> int:
-        """Ids rise from write to write, so the newest write has the highest unless it is empty."""
-        highest, newest = F.max(self.id_column), self._current_folders()[-1:]
-        in_newest = newest and self._scan(newest, self.schema).agg(highest).first()[0]
-        return in_newest or self.read().agg(highest).first()[0] or 0
+    def _id_bounds(self) -> tuple[int | None, int | None]:
+        """Bounds on the ids. Those of an append are the highest, so then the older writes need not be read."""
+        bounds, current = [F.min(self.id_column), F.max(self.id_column)], self._current_folders()
+        if current and current[-1].kind == "part":
+            _, highest = self._scan(current[-1:], self.schema).agg(*bounds).first()
+            if 0 < (highest or 0) < 2**62:
+                return None, highest
+        return tuple(self._with_initial(current).agg(*bounds).first())
 
     def _current_folders(self) -> list[_Folder]:
         folders = self._folders()
@@ -192,9 +231,10 @@ class StoredTable:
 
     def _with_initial(self, current: Sequence[_Folder]) -> DataFrame:
         """The rows of the current folders and, until they are stored, the initial ones."""
-        pieces = [self._scan(current, self.schema)] if current or self.initial is None else []
+        schema = StructType(list(self.schema)).add(WITHDRAWN, "boolean")
+        pieces = [self._scan(current, schema)] if current or self.initial is None else []
         if self._rests_on_initial(current):
-            pieces.append(self.initial.to(self.schema).withColumn("write", F.lit("")))
+            pieces.append(self.initial.to(schema).withColumn("write", F.lit("")))
         return reduce(DataFrame.unionByName, pieces)
 
     def _scan(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
@@ -205,12 +245,19 @@ class StoredTable:
         paths = [files.escape_glob(f"{self.path}/{folder.name}") for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def _add(self, rows: DataFrame, kind: str, **options) -> Written:
+        number = self._next_number()
+        # The first rows of a table that starts empty are all of it, whatever ``initial`` a later job offers.
+        kind = "full" if number == 1 and self.initial is None else kind
+        return run_together(self.spark, partial(self._write, rows, number, kind, **options), self.store_initial)[0]
+
     def _write(
         self,
         rows: DataFrame,
         number: int,
         kind: str,
-        label: str,
+        *,
+        label: str = "",
         receipt: DataFrame | None = None,
         counts: Mapping[str, Column] | None = None,
     ) -> Written:
@@ -223,6 +270,10 @@ class StoredTable:
         if receipt is not None:
             writes.append(partial(_save, receipt, f"{self.path}/receipts/{folder.name}"))
         run_together(self.spark, *writes)
+        # Of two rivals, the one that finishes later is sure to see the other. All writes of number 0 are alike.
+        if number and self._folders(f"{number:08d}-*") != [folder]:
+            files.write_text(self.spark, f"{self.path}/{folder.name}/_REFUSED", "")
+            raise ConcurrentWrite(f"{self.path} was changed by another writer")
         counted = observation.get if counts else {}
         if counted:
             files.write_text(self.spark, f"{self.path}/{folder.name}/_counts.json", json.dumps(counted))
@@ -236,32 +287,3 @@ class StoredTable:
         lacking = [field.simpleString() for field in self.schema if field.simpleString() not in offered]
         if lacking:
             raise ValueError(f"Rows for {self.path} lack the columns {lacking}")
-
-
-@dataclass(frozen=True, eq=False, kw_only=True)
-class KeyedTable(StoredTable):
-    """A table in which appended rows supersede all older rows with the same key.
-
-    A stream can so update a large table by writing only the rows that change. A key with a null part
-    supersedes nothing. After ``max_parts`` updates the table is rewritten, which keeps reading cheap.
-    """
-
-    keys: Sequence[str]
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
-        """The newest rows of every key."""
-        current = self._current_folders()
-        rows = self._with_initial(current)
-        if len(current) + self._rests_on_initial(current) > 1:
-            parts = self._scan([folder for folder in current if folder.kind == "part"], self.schema)
-            newest = parts.groupBy(*self.keys).agg(F.max("write").alias("newest_write"))
-            rows = lookup_join(rows, newest, self.keys).where("newest_write IS NULL OR write = newest_write")
-        return rows.select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, *, label: str = "") -> Written:
-        """Put ``rows`` in the place of the stored rows with their keys."""
-        written = self.append(rows, label=label)
-        if len(self._current_folders()) > self.max_parts:
-            self.replace(self.read())
-        return written

@@ -1,26 +1,35 @@
 """The input and output tables of one job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricebook.schemas import INPUT_TABLES, PARTITION_COLUMNS
-from pricebook.sources.files import escape_glob, exists
-from pricebook.sources.stored import KeyedTable, StoredTable
+from pricebook.sources.files import escape_glob, exists, qualify
+from pricebook.sources.stored import StoredTable
 from pricebook.workspace import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, under its declared schema.
 
-    It is the file or folder ``<data_dir>/<name>.parquet`` or else the stored table ``<data_dir>/<name>``, so
-    jobs can run on what the loaders, or other jobs, have written.
+    It is the stored table ``<data_dir>/<name>`` or, until that is written, the file or folder
+    ``<data_dir>/<name>.parquet``. So jobs see what the loaders, or other jobs, have written.
     """
-    plain, stored = f"{data_dir}/{name}.parquet", StoredTable(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
-    if not exists(spark, plain) and stored.is_written():
-        return stored.read()
-    return spark.read.schema(stored.schema).parquet(escape_glob(plain))
+    stored = StoredTable(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
+    if not stored.is_written():
+        return _plain_table(spark, data_dir, name)
+    return replace(stored, initial=_starting_rows(spark, data_dir, name)).read()
+
+
+def _plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+
+
+def _starting_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return _plain_table(spark, data_dir, name) if exists(spark, f"{data_dir}/{name}.parquet") else None
 
 
 class JobTables:
@@ -46,22 +55,21 @@ class JobTables:
         # The file source takes a single file only in the form of a pattern; the pattern suits a folder too.
         return reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
 
+    def initial_rows(self, name: str) -> DataFrame | None:
+        """What the stored table that stands for an input table holds until it is written."""
+        if qualify(self.spark, self.data_dir) == qualify(self.spark, self.output_dir):
+            return _starting_rows(self.spark, self.data_dir, name)
+        return self.read(name)
+
     def stored_copy(self, name: str) -> StoredTable:
-        """The stored table that starts out as the input table of the same name."""
-        initial = self.read(name)
-        return self.stored(name, initial.schema, initial)
+        """The stored table that starts out as the input table of the same name, pinned for one write."""
+        return self.stored(name, INPUT_TABLES[name], self.initial_rows(name)).pinned()
 
     def stored(self, name: str, schema: StructType, initial: DataFrame | None = None) -> StoredTable:
         """A stored table of this job."""
         path = f"{self.output_dir}/{name}"
         return StoredTable(self.spark, path, schema, initial, PARTITION_COLUMNS.get(name, ()))
 
-    def keyed(
-        self, name: str, schema: StructType, keys: Sequence[str], initial: DataFrame | None = None
-    ) -> KeyedTable:
-        """A stored table of this job that is updated by key."""
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, initial, keys=keys)
-
     def publish(self, name: str, rows: DataFrame, counts: Mapping[str, Column] | None = None) -> DataFrame:
         """Store ``rows`` as the whole of table ``name`` and return them as stored."""
         return self.stored(name, rows.schema).replace(rows, counts=counts).rows

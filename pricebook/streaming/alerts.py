@@ -1,17 +1,22 @@
 """Alerts on prices that jump."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
 from pricebook.operators.joins import lookup_join
 from pricebook.operators.scans import last_known, with_preceding
 from pricebook.schemas import AMOUNT, ID, INSTANT, INTEGER, PRODUCT_KEY, TEXT, UPDATE_ORDER, schema_of
+from pricebook.sources.stored import WITHDRAWN, StoredTable
 from pricebook.sources.tables import JobTables
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize, run_together
 
 ARRIVAL_ORDER = ("arrived_at", *UPDATE_ORDER)
+# The log of prices lies in this many folders, by product, and is rewritten after this many batches.
+_LOG_BUCKETS, _LOG_PARTS = 32, 64
 
 ALERTS = schema_of(
     batch_id=ID,
@@ -45,9 +50,9 @@ def stream_price_alerts(
         .where("wholesale > 0")
         .select(*PRODUCT_KEY, *ARRIVAL_ORDER, "wholesale")
     )
-    alerts = tables.keyed("price_alerts", ALERTS, UPDATE_ORDER)
-    last_prices = tables.keyed("last_prices", prices.schema, PRODUCT_KEY)
-    price_log = tables.stored("price_log", prices.schema)
+    alerts, last_prices = tables.stored("price_alerts", ALERTS), tables.stored("last_prices", prices.schema)
+    logged = tables.stored("price_log", prices.select("*", _bucket()).schema)
+    price_log = replace(logged, partition_by=["bucket"], max_parts=_LOG_PARTS)
 
     def watch(arrived: DataFrame, label: str) -> None:
         first_arrivals = arrived.groupBy(*PRODUCT_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
@@ -56,16 +61,18 @@ def stream_price_alerts(
             known = materialize(known, "last-prices")
         # The alerts go first: they depend on the other two tables as these were before the batch.
         if not alerts.has(label):
-            alerts.upsert(price_alerts(arrived, _remembered_prices(known, price_log.read()), percent), label=label)
+            raised = price_alerts(arrived, _remembered_prices(known, price_log), percent)
+            alerts.upsert(raised.withColumn(WITHDRAWN, F.isnull("direction")), UPDATE_ORDER, label=label)
         latest = _latest_prices(arrived.unionByName(known.drop("first_arrival")))
         run_together(
             spark,
-            lambda: price_log.has(label) or price_log.append(arrived, label=label),
-            lambda: last_prices.has(label) or last_prices.upsert(latest, label=label),
+            lambda: price_log.has(label) or price_log.append(_by_product(arrived.select("*", _bucket())), label=label),
+            lambda: last_prices.has(label) or last_prices.upsert(latest, PRODUCT_KEY, label=label),
         )
+        price_log.compact(_by_product)
 
     drain(prices, tables, "price-alerts", watch)
-    return alerts.read().where("direction IS NOT NULL")
+    return alerts.read()
 
 
 def price_alerts(arrived: DataFrame, remembered: DataFrame, percent: int) -> DataFrame:
@@ -92,10 +99,20 @@ def _latest_prices(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*PRODUCT_KEY).agg(latest.alias("latest")).select(*PRODUCT_KEY, "latest.*")
 
 
-def _remembered_prices(known: DataFrame, price_log: DataFrame) -> DataFrame:
+def _remembered_prices(known: DataFrame, price_log: StoredTable) -> DataFrame:
     """The last price of the products whose new rows all come after it, and every price of the others."""
     is_in_turn = F.struct(*ARRIVAL_ORDER) < F.col("first_arrival")
     in_turn, overtaken = known.where(is_in_turn).drop("first_arrival"), known.where(~is_in_turn).select(*PRODUCT_KEY)
-    if overtaken.isEmpty():
+    buckets = [row.bucket for row in overtaken.select(_bucket()).distinct().collect()]
+    if not buckets:
         return in_turn
-    return in_turn.unionByName(lookup_join(price_log, overtaken, PRODUCT_KEY, "left_semi"))
+    logged = price_log.read().where(F.col("bucket").isin(buckets)).drop("bucket")
+    return in_turn.unionByName(lookup_join(logged, overtaken, PRODUCT_KEY, "left_semi"))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*PRODUCT_KEY), _LOG_BUCKETS).alias("bucket")
+
+
+def _by_product(prices: DataFrame) -> DataFrame:
+    return prices.hint("rebalance", "bucket").sortWithinPartitions("bucket", *PRODUCT_KEY)

@@ -1,10 +1,10 @@
 """Running a stream batch by batch into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pricebook.sources.stored import KeyedTable, StoredTable
+from pricebook.sources.stored import StoredTable
 from pricebook.sources.tables import JobTables
 
 
@@ -50,9 +50,9 @@ def append_arrivals(
     drain(stream, tables, name, append)
 
 
-def keep_current(aggregate: DataFrame, tables: JobTables, name: str, table: KeyedTable) -> None:
+def keep_current(aggregate: DataFrame, tables: JobTables, name: str, table: StoredTable, keys: Sequence[str]) -> None:
     """Mirror a streaming aggregate in ``table``, writing only the groups that a batch changes.
 
     The rows are totals, not increments, so writing a repeated batch again does no harm.
     """
-    drain(aggregate, tables, name, lambda rows, label: table.upsert(rows, label=label), "update")
+    drain(aggregate, tables, name, lambda rows, label: table.upsert(rows, keys, label=label), "update")

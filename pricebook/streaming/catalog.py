@@ -1,9 +1,13 @@
 """Keeping the catalog current from price rows that may arrive out of turn."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricebook.functions.columns import all_present
+from pricebook.functions.values import has_value, keep_on_empty
+from pricebook.operators.joins import lookup_join
 from pricebook.operators.merge import CATALOG_RULE, fold_updates, upsert_folded
-from pricebook.schemas import PRODUCT_KEY
+from pricebook.schemas import ID, PRODUCT_KEY, schema_of
 from pricebook.sources.tables import JobTables
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize
@@ -14,21 +18,36 @@ def stream_catalog_merge(
 ) -> DataFrame:
     """Upsert arriving price rows into the stored catalog, and return the whole catalog.
 
-    The stream's state is the fold of all updates so far, which goes by update order and not by arrival,
-    so a late batch never replaces a later value. The first batch writes the whole catalog, and later ones
-    only the products that they touch.
+    The stream's state is the fold of each product's updates so far, which goes by update order and not by
+    arrival, so a late batch never replaces a later value. Rows without a complete key are inserted at once and
+    need no state. A batch writes only the products that it touches. Rows added since the stream began have an
+    id only in the stored table.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    initial = tables.read("price_catalog")
-    catalog = tables.keyed("streamed_catalog", initial.schema, PRODUCT_KEY, initial)
+    is_added = _added_since_start(tables)
+
+    def choose(new: Column, old: Column) -> Column:
+        # A late batch may turn out to be the one that inserts a product, which decides between '' and null.
+        return F.when(is_added & ~has_value(old), new).otherwise(keep_on_empty(new, old))
 
     def merge(touched: DataFrame, label: str) -> None:
-        merged = upsert_folded(initial, materialize(touched, "folded-updates"), CATALOG_RULE)
-        if not catalog.is_written():
-            catalog.replace(merged, label=label)
-        elif not catalog.has(label):
-            catalog.upsert(merged.where("action <> 'untouched'"), label=label)
-
-    folded = fold_updates(tables.stream("price_updates", files_per_batch), CATALOG_RULE)
-    drain(folded, tables, "catalog-merge", merge, "update")
-    return catalog.read()
+        touched, catalog = materialize(touched, "folded-updates"), tables.stored_copy("price_catalog")
+        if not catalog.has(label):
+            stored = lookup_join(catalog.read(), touched.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+            merged = upsert_folded(materialize(stored, "touched-rows"), touched, CATALOG_RULE, choose)
+            catalog.upsert(catalog.numbered(merged), [catalog.id_column], label=label)
+
+    updates, has_key = tables.stream("price_updates", files_per_batch), all_present(PRODUCT_KEY)
+    folded = fold_updates(updates.where(has_key), CATALOG_RULE)
+    drain(folded.union(updates.where(~has_key).select(*folded.columns)), tables, "catalog-merge", merge, "update")
+    return tables.stored_copy("price_catalog").read().withColumn("catalog_id", F.when(~is_added, F.col("catalog_id")))
+
+
+def _added_since_start(tables: JobTables) -> Column:
+    """The range of ids that the stream began with is stored, so that a restart knows it too."""
+    start = tables.stored("catalog_stream_start", schema_of(lowest=ID, highest=ID))
+    if not start.is_written():
+        catalog = tables.stored_copy("price_catalog")
+        catalog.store_initial()
+        start.replace(catalog.read().selectExpr("min(catalog_id) AS lowest", "max(catalog_id) AS highest"))
+    return ~F.coalesce(F.col("catalog_id").between(*start.read().first()), F.lit(False))

@@ -24,8 +24,8 @@ def stream_arrival_counts(
     """
     tables = JobTables(spark, data_dir, output_dir)
     totals = count_arrivals(tables.stream("price_updates", files_per_batch))
-    counts = tables.keyed("arrival_counts", totals.schema, _DAILY_KEY)
-    keep_current(totals, tables, "arrival-counts", counts)
+    counts = tables.stored("arrival_counts", totals.schema)
+    keep_current(totals, tables, "arrival-counts", counts, _DAILY_KEY)
     return counts.read()
 
 

@@ -50,11 +50,11 @@ def stream_offer_state(
     tables = JobTables(spark, data_dir, output_dir)
     updates = tables.stream("offer_updates", files_per_batch)
     offers, incomplete = current_offers(updates), updates.where(~all_present(OFFER_KEY))
-    stored_offers = tables.keyed("current_offers", offers.schema, OFFER_KEY)
+    stored_offers = tables.stored("current_offers", offers.schema)
     set_aside = tables.stored("incomplete_offers", updates.schema)
     run_together(
         spark,
-        lambda: keep_current(offers, tables, "offer-state", stored_offers),
+        lambda: keep_current(offers, tables, "offer-state", stored_offers, OFFER_KEY),
         lambda: append_arrivals(incomplete, tables, "incomplete-offers", set_aside),
     )
     return stored_offers.read()
@@ -83,26 +83,24 @@ def stream_restamp_catalog(
 ) -> DataFrame:
     """Keep the catalog's savings current while new and revised offers arrive on top of the stored ones.
 
-    An offer's savings are the last that were streamed for it or else the largest stored. The first batch
-    stamps the whole catalog. Later ones write only the rows of the items they mention.
+    An offer's savings are the last that were streamed for it or else the largest stored. The whole catalog is
+    stamped once, when the stream begins. A batch writes only the rows of the items that it mentions.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    unstamped = tables.read("price_catalog")
     stored_offers = tables.read("offers").select(*OFFER_KEY, "price_diff")
-    initial = stamp_savings(unstamped, stored_offers)
-    catalog = tables.keyed("stamped_catalog", initial.schema, ["catalog_id"], initial)
+    unstamped = tables.stored_copy("price_catalog")
+    if not unstamped.has("restamp-start"):
+        unstamped.replace(stamp_savings(unstamped.read(), stored_offers), label="restamp-start")
+    catalog = tables.stored("price_catalog", StructType(list(unstamped.schema)).add("matched", "boolean"))
     revisions = current_offers(tables.stream("offer_updates", files_per_batch))
     revisions = revisions.select(*OFFER_KEY, F.col("price_diff").alias("streamed"))
-    streamed_offers = tables.keyed("streamed_offers", revisions.schema, OFFER_KEY)
+    streamed_offers = tables.stored("streamed_offers", revisions.schema)
 
     def restamp(revised: DataFrame, label: str) -> None:
-        revised = streamed_offers.upsert(revised, label=label).rows
+        revised, table = streamed_offers.upsert(revised, OFFER_KEY, label=label).rows, catalog.pinned()
         offers = stored_offers.unionByName(streamed_offers.read(), allowMissingColumns=True)
-        if catalog.is_written():
-            touched = stamp_savings(_of_items(unstamped, revised), _current_savings(_of_items(offers, revised)))
-            catalog.upsert(touched, label=label)
-        else:
-            catalog.replace(stamp_savings(unstamped, _current_savings(offers)), label=label)
+        touched = stamp_savings(_of_items(table.read(), revised), _current_savings(_of_items(offers, revised)))
+        table.upsert(touched, [table.id_column], label=label)
 
     drain(revisions, tables, "restamp-catalog", restamp, "update")
     return catalog.read().select("catalog_id", "province", *PRODUCT_KEY, "price_date", "lto", "matched")

@@ -8,8 +8,9 @@ from pricebook.operators.admission import judge_files, stage_workbooks
 from pricebook.operators.joins import lookup_join
 from pricebook.plans.history.upkeep import append_to_history
 from pricebook.schemas import HISTORY, ID, INTEGER, TEXT, schema_of
+from pricebook.sources.stored import StoredTable
 from pricebook.sources.tables import JobTables
-from pricebook.sources.workbooks import has_workbook_table, stream_workbook_folder
+from pricebook.sources.workbooks import has_workbook_table, hidden_workbooks, stream_workbook_folder
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize
 
@@ -23,7 +24,8 @@ def stream_workbook_history(
     """Append each arriving price list to the history, wholly and exactly once, and return what was appended.
 
     A bad file does not stop the stream. It goes to the table ``rejected_files``, with the reason.
-    ``data_dir`` holds either the table ``workbooks`` or the price lists themselves.
+    ``data_dir`` holds either the table ``workbooks`` or the price lists themselves. There, a name that starts
+    with '_' or '.' may be an upload in progress: it is listed as 'hidden', and loaded once it is renamed.
     """
     tables = JobTables(spark, data_dir, output_dir)
     history = tables.stored("price_history", TRACED_HISTORY)
@@ -43,5 +45,14 @@ def stream_workbook_history(
         arrivals = tables.stream("workbooks", files_per_batch).where("kind = 'price'")
     else:
         arrivals = stream_workbook_folder(spark, data_dir, files_per_batch)
+        _report_hidden(rejects, hidden_workbooks(spark, data_dir))
     drain(arrivals, tables, "workbook-history", load)
     return history.read().drop("history_id")
+
+
+def _report_hidden(rejects: StoredTable, paths: list[str]) -> None:
+    if paths:
+        hidden = [(path, "hidden", "a name in the path starts with '_' or '.'") for path in paths]
+        unreported = rejects.spark.createDataFrame(hidden, REJECTED_FILES).subtract(rejects.read())
+        if not unreported.isEmpty():
+            rejects.append(unreported)

@@ -1,5 +1,6 @@
 """Loading .xlsx files by path, from Python and from the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ from pricebook.cli import main
 from pricebook.jobs import all_jobs
 from pricebook.plans.history.trends import price_changes
 from pricebook.plans.history.upkeep import compact_history
+from pricebook.sources.stored import ConcurrentWrite
 from tests.support.crashes import crash_on_writing
 from tests.support.tables import tuples_of
 from tests.support.xlsx_files import offer_sheet, price_list
@@ -99,9 +101,13 @@ def test_missing_empty_and_misnamed_files_are_told_apart(spark, root, deliver, t
         deliver("202603.xlsx", price_list(RED)),
         deliver("20260401.xlsx", offer_sheet()),
         deliver("_20260501.xlsx", price_list(RED)),
+        deliver("20260601 {a,b}.Xlsx", price_list(RED)),
+        str(tmp_path / "a folder"),
     ]
+    (tmp_path / "a folder").mkdir()
     report = Pricebook(spark, root, pass_over_failures=True).load_history(paths).report.orderBy("load_id").collect()
-    assert [entry.status for entry in report] == ["missing", "unreadable", "bad_name", "bad_headers", "missing"]
+    statuses = ["missing", "unreadable", "bad_name", "bad_headers", "loaded", "loaded", "missing"]
+    assert [entry.status for entry in report] == statuses
     assert report[3].detail.startswith("missing headers: Item, UPC, Item Description, Size (mL), Refund Dep, Product")
     with pytest.raises(RunStopped, match="20260101.xlsx: missing"):
         Pricebook(spark, root).load_catalog(paths[:1])
@@ -118,6 +124,24 @@ def test_a_refresh_that_crashes_between_tables_ends_the_same(book, deliver, cras
     assert tuples_of(book.read("catalog").select("cspcid", "lto")) == {("1042", Decimal("1.5")): 1, (None, None): 1}
 
 
+def test_a_refresh_writes_the_catalog_once_and_a_load_only_what_it_touches(book, root, deliver):
+    book.refresh([deliver("20260601.xlsx", price_list(RED, RED | {"pid": "8"}, RED | {"pid": "9"}))], [])
+    assert len(list(Path(root).glob("price_catalog/write=*"))) == 1
+    written = book.load_catalog([deliver("20260701.xlsx", price_list(RED))]).written["catalog"]
+    assert (written.rows.count(), written.counts) == (1, {"inserted": 0, "updated": 1})
+    assert tuples_of(book.read("catalog").selectExpr("month(price_date)")) == {(6,): 2, (7,): 1}
+
+
+def test_loads_that_run_at_once_lose_no_file(book, deliver):
+    paths = [deliver(f"2026060{n}.xlsx", price_list(RED | {"pid": str(n)})) for n in (1, 2)]
+    with ThreadPoolExecutor() as pool:
+        loads = {path: pool.submit(book.load_catalog, [path]) for path in paths}
+    for path, load in loads.items():
+        if isinstance(load.exception(), ConcurrentWrite):
+            book.load_catalog([path])
+    assert book.read("catalog").count() == book.loaded_files("catalog").count() == 2
+
+
 def test_jobs_run_on_the_loaded_tables_and_can_change_them_in_place(spark, book, root, deliver):
     def priced(name, price):
         return deliver(name, price_list(RED | {"wholesale": price}))

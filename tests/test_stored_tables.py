@@ -1,12 +1,15 @@
 """Changes to stored tables become visible wholly or not at all."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricebook import workspace
 from pricebook.schemas import ID, TEXT, schema_of
-from pricebook.sources.stored import KeyedTable, StoredTable
+from pricebook.sources.files import matching
+from pricebook.sources.stored import WITHDRAWN, ConcurrentWrite, StoredTable
 from pricebook.workspace import new_folder, shared_folder
 from tests.support.crashes import crash_on_writing
 from tests.support.tables import frame, tuples_of
@@ -80,13 +83,55 @@ def test_a_filter_on_the_partition_column_skips_other_folders(spark, tmp_path, r
 
 def test_upserts_supersede_by_key_before_and_after_compaction(spark, tmp_path, rows):
     initial = rows(("a", 0), ("a", 0), ("b", 0), (None, 0))
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, initial, keys=["key"], max_parts=2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, initial, max_parts=2)
     for value in (1, 2, 3):
-        table.upsert(rows(("a", value), (None, value)), label=f"batch-{value}")
+        table.upsert(rows(("a", value), (None, value)), ["key"], label=f"batch-{value}")
         assert held(table) == [("a", value), ("b", 0), *[(None, n) for n in range(value + 1)]]
+        assert held(StoredTable.open(spark, table.path)) == held(table)
     assert len(list(tmp_path.glob("*-full-*"))) == 2 and table.has("batch-1")
 
 
+def test_a_withdrawn_key_is_gone_until_it_is_appended_again(spark, table, rows):
+    table.upsert(rows(("a", None), ("b", 2)).withColumn(WITHDRAWN, F.isnull("value")), ["key"])
+    assert held(StoredTable.open(spark, table.path)) == [("b", 2)]
+    table.append(rows(("a", 3), ("b", 3)))
+    assert held(table) == [("a", 3), ("b", 2), ("b", 3)]
+
+
+def test_a_write_fails_if_another_came_between_it_and_its_reading(table, rows):
+    slow = table.pinned()
+    outdated = slow.read().union(rows(("slow", 1)))
+    table.append(rows(("fast", 1)), receipt=rows(("fast file", 1)))
+    with pytest.raises(ConcurrentWrite):
+        slow.replace(outdated, label="slow", receipt=rows(("slow file", 1)))
+    assert held(table) == [("a", 1), ("fast", 1)] and not table.has("slow")
+    assert tuples_of(table.receipts(SCHEMA)) == {("fast file", 1): 1}
+
+
+def test_superseded_files_are_not_needed(table, rows):
+    table.append(rows(("b", 2)), label="old")
+    table.replace(table.read())
+    table.append(rows(("c", 3)))
+    superseded = [path for pattern in table.superseded_files() for path in matching(table.spark, pattern)]
+    for path in superseded:
+        Path(path.removeprefix("file:")).write_bytes(b"unreadable on purpose")
+    assert superseded and held(table) == [("a", 1), ("b", 2), ("c", 3)] and table.has("old")
+
+
+@pytest.mark.parametrize("smallest_split", [0, 2**62])
+def test_initial_rows_are_stored_whether_they_count_as_large_or_small(spark, tmp_path, rows, monkeypatch, smallest_split):
+    monkeypatch.setattr(workspace, "_SMALLEST_SPLIT_BYTES", smallest_split)
+    StoredTable(spark, str(tmp_path), SCHEMA, rows(("a", 1), ("b", 2)), ["value"]).store_initial()
+    assert held(StoredTable(spark, str(tmp_path), SCHEMA)) == [("a", 1), ("b", 2)]
+
+
+def test_new_ids_follow_the_stored_ones_without_gaps(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), schema_of(row_id=ID, id=ID))
+    for start in (1, 101, 201):
+        table.append(table.numbered(spark.range(start, start + 100, numPartitions=7)))
+    assert tuples_of(table.read()) == {(n, n): 1 for n in range(1, 301)}
+
+
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

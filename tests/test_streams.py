@@ -1,7 +1,12 @@
 """Streams give the same result however they are cut, and wherever they are interrupted."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
+from pricebook import Pricebook
+from pricebook.sources.stored import StoredTable
 from pricebook.streaming.alerts import stream_price_alerts
 from pricebook.streaming.catalog import stream_catalog_merge
 from pricebook.streaming.monitoring import stream_arrival_counts
@@ -9,7 +14,7 @@ from pricebook.streaming.offers import stream_offer_stamp, stream_offer_state, s
 from pricebook.streaming.workbooks import stream_workbook_history
 from tests.support import row_by_row
 from tests.support.crashes import crash_after_batch, crash_on_writing
-from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, tuples_of
+from tests.support.tables import add_file, assert_ids_continue, assert_matches_sql, assert_same_rows, read_rows, tuples_of
 from tests.support.xlsx_files import price_list
 
 
@@ -23,9 +28,9 @@ def run_with_a_crash(spark, job, data_dir, output_dir, table):
 @pytest.mark.parametrize(
     ("job", "crashing_table"),
     [
-        (stream_catalog_merge, "streamed_catalog"),
+        (stream_catalog_merge, "price_catalog"),
         (stream_offer_stamp, "stamped_prices"),
-        (stream_restamp_catalog, "stamped_catalog"),
+        (stream_restamp_catalog, "price_catalog"),
         (stream_offer_state, "current_offers"),
         (stream_arrival_counts, "arrival_counts"),
         (stream_price_alerts, "price_log"),
@@ -37,12 +42,45 @@ def test_a_cut_and_interrupted_stream_matches_the_sql(spark, odd_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "job", [stream_catalog_merge, stream_offer_state, stream_restamp_catalog, stream_price_alerts, stream_offer_stamp]
+    ("job", "table"),
+    [
+        (stream_catalog_merge, "price_catalog"),
+        (stream_offer_state, "current_offers"),
+        (stream_restamp_catalog, "price_catalog"),
+        (stream_price_alerts, "price_alerts"),
+        (stream_offer_stamp, "stamped_prices"),
+        (stream_arrival_counts, "arrival_counts"),
+    ],
 )
-def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, job):
+def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, job, table):
     with crash_after_batch(1):
         job(spark, odd_dir, str(tmp_path), files_per_batch=1)
-    assert_matches_sql(job, job(spark, odd_dir, str(tmp_path), files_per_batch=1), odd_dir)
+    result = job(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(job, result, odd_dir)
+    result = result.drop("catalog_id")
+    assert_same_rows(StoredTable.open(spark, f"{tmp_path}/{table}").read().select(*result.columns), result)
+
+
+def test_the_streamed_catalog_is_the_books_own_and_keyless_rows_hold_no_state(spark, odd_dir, tmp_path):
+    streamed, catalog = stream_catalog_merge(spark, odd_dir, str(tmp_path)), Pricebook(spark, str(tmp_path)).read("catalog")
+    assert_same_rows(catalog.drop("catalog_id"), streamed.drop("catalog_id"))
+    assert_ids_continue(catalog, read_rows(odd_dir, "price_catalog"))
+    keys = {(row["cspcid"], row["pid"]) for row in read_rows(odd_dir, "price_updates")}
+    state = spark.read.load(f"{tmp_path}/checkpoints/catalog-merge", "statestore")
+    assert state.count() == sum(None not in key for key in keys) < len(keys)
+
+
+def test_a_late_price_reads_only_its_own_part_of_the_log(spark, tmp_path):
+    def deliver(batch_id, day, price, items):
+        row = {"batch_id": batch_id, "arrived_at": datetime(2026, 6, day), "pid": "7", "wholesale": Decimal(price)}
+        add_file(tmp_path, "price_updates", [row | {"row_no": n, "cspcid": str(n)} for n in range(items)])
+        return stream_price_alerts(spark, str(tmp_path), str(tmp_path))
+
+    deliver(1, day=20, price=20, items=50)
+    own = StoredTable.open(spark, f"{tmp_path}/price_log").read().where("cspcid = '0'").first().bucket
+    for path in {*tmp_path.glob("price_log/*/*/*.parquet")} - {*tmp_path.glob(f"price_log/*/bucket={own}/*")}:
+        path.write_bytes(b"unreadable on purpose")
+    assert tuples_of(deliver(2, day=10, price=10, items=1).select("batch_id", "direction")) == {(1, "up"): 1}
 
 
 def test_offer_rows_are_counted_or_set_aside_exactly_once(spark, odd_dir, tmp_path):
@@ -70,8 +108,11 @@ def test_each_workbook_is_appended_or_rejected_exactly_once(spark, odd_dir, tmp_
 def test_a_drop_folder_is_loaded_as_it_fills(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for loaded, name in enumerate(["list 20260601.xlsx", "list 20260501.xlsx"], start=1):
+    (inbox / "_20260701.xlsx").write_bytes(price_list({"cspcid": "1042"}))
+    for loaded, name in enumerate(["list 20260601.xlsx", "list 20260501.Xlsx"], start=1):
         (inbox / name).write_bytes(price_list({"cspcid": "1042"}))
         history = stream_workbook_history(spark, str(inbox), str(tmp_path / "tables"))
         assert history.count() == loaded
     assert tuples_of(history.selectExpr("month(price_date)")) == {(5,): 1, (6,): 1}
+    rejected = StoredTable.open(spark, f"{tmp_path}/tables/rejected_files").read()
+    assert tuples_of(rejected.select("file_path", "status")) == {(f"file:{inbox}/_20260701.xlsx", "hidden"): 1}

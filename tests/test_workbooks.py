@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
+from pricebook import workspace
 from pricebook.plans.ingest.delivery_checks import workbook_cells
 from pricebook.sources import xlsx
 from pricebook.sources.workbooks import cells_of, decode_workbooks
@@ -60,36 +61,43 @@ def decoded(*sheets, **parts):
     ],
 )
 def test_cell_text(cell, text):
-    assert decoded(f"<row>{cell}</row>") == [(1, [] if text is None else [text])]
+    assert decoded(f"<row>{cell}</row>") == [(1, {} if text is None else {1: text})]
 
 
 @settings(database=None, derandomize=True, deadline=None)
 @given(strategies.floats(allow_nan=False, allow_infinity=False))
 def test_numbers_survive_as_plain_decimals(number):
-    [(_, [text])] = decoded(f"<row><c><v>{number:.17E}</v></c></row>")
+    [(_, cells)] = decoded(f"<row><c><v>{number:.17E}</v></c></row>")
+    [text] = cells.values()
     assert float(text) == number and "e" not in text.lower() and not text.endswith(".0")
 
 
 def test_the_1904_date_system():
     rows = decoded('<row><c s="1"><v>44712</v></c></row>', settings='<workbookPr date1904="true"/>')
-    assert rows == [(1, ["2026-06-01"])]
+    assert rows == [(1, {1: "2026-06-01"})]
 
 
 def test_the_active_sheet_is_read():
     sheets = [f"<row><c><v>{n}</v></c></row>" for n in (10, 20, 30)]
-    assert decoded(*sheets) == [(1, ["10"])]
-    assert decoded(*sheets, settings='<bookViews><workbookView activeTab="2"/></bookViews>') == [(1, ["30"])]
+    assert decoded(*sheets) == [(1, {1: "10"})]
+    assert decoded(*sheets, settings='<bookViews><workbookView activeTab="2"/></bookViews>') == [(1, {1: "30"})]
 
 
 def test_skipped_rows_and_cells_leave_gaps():
     rows = decoded('<row r="3"><c r="B3"><v>1</v></c><c><v>2</v></c></row><row><c r="AA4"><v>3</v></c></row>')
-    assert rows == [(3, [None, "1", "2"]), (4, [None] * 26 + ["3"])]
+    assert rows == [(3, {2: "1", 3: "2"}), (4, {27: "3"})]
+
+
+def test_memory_follows_the_cells_and_not_their_columns():
+    content = package("".join(f'<row><c r="XFD{n}"><v>1</v></c></row>' for n in range(1, 4001)))
+    pieces = xlsx.decode_batches(iter([pa.record_batch({"file_path": ["wide"], "file_bytes": [content]})]))
+    assert sum(piece.nbytes for piece in pieces) < 500_000
 
 
 def test_strict_and_prefixed_xml():
     strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
-    assert decoded('<row><c t="s"><v>2</v></c></row>', namespace=strict) == [(1, ["Wine"])]
-    assert decoded(f'<x:row xmlns:x="{MAIN}"><x:c><x:v>1</x:v></x:c></x:row>') == [(1, ["1"])]
+    assert decoded('<row><c t="s"><v>2</v></c></row>', namespace=strict) == [(1, {1: "Wine"})]
+    assert decoded(f'<x:row xmlns:x="{MAIN}"><x:c><x:v>1</x:v></x:c></x:row>') == [(1, {1: "1"})]
 
 
 def test_a_long_sheet_comes_in_pieces_that_all_know_the_header(spark):
@@ -143,12 +151,19 @@ def test_random_damage_never_fails_the_task(damage):
     assert pieces["file_path"].to_pylist() == files["file_path"] and 0 < pieces["error"].null_count < 5000
 
 
-def test_a_folder_of_workbooks(spark, tmp_path):
+@pytest.mark.parametrize("most_waves", [0, 32])
+def test_a_folder_of_workbooks_whether_it_counts_as_large_or_small(spark, tmp_path, monkeypatch, most_waves):
+    monkeypatch.setattr(workspace, "_MOST_WAVES", most_waves)
+    (tmp_path / "_old").mkdir()
     (tmp_path / "june").mkdir()
     (tmp_path / "june" / "list 100% [é]+.xlsx").write_bytes(workbook({2: [None, "x"]}))
     (tmp_path / "empty one.xlsx").write_bytes(b"")
     (tmp_path / "notes.txt").write_text("not a workbook")
+    unusual = ["_a.xlsx", "june/.b.XLSX", "c.Xlsx", "_old/d.xlsx"]
+    for name in unusual:
+        (tmp_path / name).write_bytes(workbook({1: [name]}))
     assert tuples_of(workbook_cells(spark, str(tmp_path))) == {
+        **{(f"file:{tmp_path}/{name}", 1, 1, name): 1 for name in unusual},
         (f"file:{tmp_path}/june/list 100% [é]+.xlsx", 2, 2, "x"): 1,
         (f"file:{tmp_path}/empty one.xlsx", 0, 0, None): 1,
     }

@@ -8,13 +8,25 @@ from pricebook.plans.catalog.merging import merge_by_price_date, merge_price_upd
 from pricebook.plans.catalog.stamping import apply_offers, recode_legacy_province, stale_discounts
 from pricebook.plans.catalog.upkeep import compact_catalog
 from pricebook.plans.history.upkeep import backfill_history, catalog_as_of_date, compact_history
+from pricebook.plans.history.withdrawal import withdraw_price_list
 from pricebook.plans.offers.merging import insert_missing_offers, merge_offer_updates
 from pricebook.plans.offers.migrations import delete_offers_by_prefix, migrate_legacy_offers, migrate_offer_columns
 from pricebook.plans.offers.periods import offer_runs, offer_timeline
 from pricebook.plans.offers.upkeep import compact_offers
 from pricebook.schemas import INPUT_TABLES
 from pricebook.sources.stored import StoredTable
-from tests.support.tables import assert_ids_continue, assert_same_rows, read_rows, rows_of, tuples_of, write_tables
+from pricebook.sources.tables import read_table
+from tests.support.crashes import crash_on_writing
+from tests.support.tables import (
+    assert_ids_continue,
+    assert_same_rows,
+    query,
+    read_rows,
+    rows_of,
+    sql_file,
+    tuples_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -69,8 +81,30 @@ def test_inserted_rows_are_stored_with_new_ids(run, stored, odd_dir, job, table)
 def test_a_merge_succeeds_even_if_the_ids_have_run_out(spark, tmp_path):
     update = {"batch_id": 1, "row_no": 1, "cspcid": "1", "pid": "7"}
     data_dir = write_tables(tmp_path, price_catalog=[{"catalog_id": 2**63 - 1}], price_updates=[update])
-    merged = merge_price_updates(spark, data_dir).select("catalog_id", "action")
+    merged = merge_price_updates(spark, data_dir, data_dir).select("catalog_id", "action")
     assert tuples_of(merged) == {(2**63 - 1, "untouched"): 1, (None, "inserted"): 1}
+    assert tuples_of(read_table(spark, data_dir, "price_catalog").select("catalog_id")) == {(2**63 - 1,): 1, (-1,): 1}
+
+
+def test_a_job_sees_what_the_previous_one_stored_beside_the_input(spark, tmp_path):
+    data_dir = write_tables(tmp_path, offers=[{"offer_id": 1}], offer_updates=[{"batch_id": 1, "row_no": 1}])
+    with crash_on_writing("-initial"):
+        insert_missing_offers(spark, data_dir, data_dir)
+    assert read_table(spark, data_dir, "offers").count() == 2
+    merge_offer_updates(spark, data_dir, data_dir)
+    assert tuples_of(read_table(spark, data_dir, "offers").select("offer_id")) == {(1,): 1, (2,): 1, (3,): 1}
+
+
+@pytest.mark.parametrize("crashing_table", ["price_history", "price_catalog"])
+def test_a_withdrawal_that_crashes_and_is_repeated_ends_the_same(spark, sample_dir, tmp_path, stored, crashing_table):
+    with crash_on_writing(f"/{crashing_table}/write="):
+        withdraw_price_list(spark, sample_dir, str(tmp_path))
+    withdraw_price_list(spark, sample_dir, str(tmp_path))
+    repaired = query(sample_dir, sql_file(withdraw_price_list).read_text()).to_pylist()
+    assert {row["action"] for row in repaired} == {"untouched", "restored", "removed"}
+    assert_same_rows(stored("price_catalog"), [row for row in repaired if row.pop("action") != "removed"])
+    history = read_rows(sample_dir, "price_history")
+    assert_same_rows(stored("price_history"), [row for row in history if row["price_date"] != date(2026, 6, 1)])
 
 
 def test_a_second_backfill_appends_nothing(run):

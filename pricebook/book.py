@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.plans.catalog.stamping import stamp_stored_catalog
-from pricebook.plans.ingest.loader import RECEIPT, Deliveries, Loader, LoadResult
+from pricebook.plans.database.changes import database_table, load_in_place
+from pricebook.plans.ingest.loader import RECEIPT, TARGETS, Deliveries, Loader, LoadResult
 from pricebook.schemas import DATABASE_NAMES
 from pricebook.sources.database import Database, DatabaseTable
 
@@ -69,7 +70,7 @@ class Pricebook:
         Columns may have their names in the database. Unknown ones are dropped and absent ones are null, except
         that rows without an id are numbered.
         """
-        stored = self._loader.tables[table]
+        stored = self._loader.tables[table].pinned()
         if stored.is_written():
             raise ValueError(f"{stored.path} is already in use")
         ours = rows.withColumnsRenamed({theirs: name for name, theirs in DATABASE_NAMES.items()}).to(stored.schema)
@@ -81,10 +82,19 @@ class Pricebook:
         Ids are left to the database.
         """
         stored = self._loader.tables[table]
-        rows = stored.read().drop(stored.id_column)
+        rows = stored.read()
         if rows.isEmpty():
             raise ValueError(f"{stored.path} has no rows, and publishing it would only empty {name}")
-        return DatabaseTable(self._spark, database, name, rows.schema, DATABASE_NAMES).replace(rows)
+        return DatabaseTable(self._spark, database, name, stored.schema, DATABASE_NAMES).append(rows, replace=True)
+
+    def load_in_database(self, table: str, paths: Sequence[str], database: Database, name: str) -> LoadResult:
+        """Load workbooks straight into the database table ``name``, in one transaction, by the rules of ``table``.
+
+        Only the report is kept under ``root``. For offers it has the rows ``inserted`` and ``updated`` per file.
+        """
+        deliveries = self._deliveries(None, **{TARGETS[table].kind: paths})
+        target = database_table(self._spark, TARGETS[table].table, database, name)
+        return self._checked(LoadResult(load_in_place(self._loader, deliveries, table, target), {}))
 
     def _deliveries(self, run_id: int | None, **paths: Sequence[str]) -> Deliveries:
         return Deliveries.from_paths(self._spark, run_id=run_id, **paths)

@@ -13,6 +13,7 @@ from pricebook.book import Pricebook, RunStopped
 from pricebook.jobs import all_jobs, job_options, parse_options
 from pricebook.layouts import OFFER_SHEET
 from pricebook.operators.admission import ENTRY_COLUMNS
+from pricebook.plans.database.changes import database_table, stamp_in_place
 from pricebook.plans.ingest.loader import TARGETS, LoadResult
 from pricebook.schemas import HOME_PROVINCE
 from pricebook.session import build_session
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, load in _LOADERS.items():
         command = commands.add_parser(name, parents=[loading], help=_summary(load))
         command.add_argument("files", nargs="+", help=".xlsx files, in load order")
+        command.add_argument("--into", metavar="TABLE", help=f"load into this table of the database in {URL_SETTING}")
 
     refresh = commands.add_parser("refresh", parents=[loading], help=_summary(Pricebook.refresh))
     refresh.add_argument("--prices", nargs="+", default=[], metavar="FILE", help="price lists, in load order")
@@ -59,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("name", help="the database table whose rows are replaced")
     publish.set_defaults(action=_publish)
 
+    in_database = commands.add_parser("stamp-in-database", help=f"Stamp a catalog in the database in {URL_SETTING}.")
+    in_database.add_argument("catalog", help="the database table whose savings are refreshed")
+    in_database.add_argument("offers", help="the database table that holds the offers")
+    in_database.set_defaults(action=_stamp_in_database)
+
     commands.add_parser("jobs", help="List the jobs that 'run' knows, with their options.")
     run = commands.add_parser("run", parents=[tables], help="Run a job and store its result.")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -84,13 +91,24 @@ def _apply_offers(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{Pricebook(spark, args.tables).apply_offers()} catalog rows are covered by an offer")
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _named_database(spark: SparkSession) -> Database:
     if not spark.conf.get(URL_SETTING, None):
         raise SystemExit(f"Name the database in the Spark setting {URL_SETTING}.")
-    written = Pricebook(spark, args.tables).publish(args.table, Database.of_session(spark), args.name)
+    return Database.of_session(spark)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    written = Pricebook(spark, args.tables).publish(args.table, _named_database(spark), args.name)
     print(f"{args.name} now holds {written} rows")
 
 
+def _stamp_in_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = _named_database(spark)
+    catalog = database_table(spark, "price_catalog", database, args.catalog)
+    covered = stamp_in_place(catalog, database_table(spark, "offers", database, args.offers).read())
+    print(f"{covered} catalog rows are covered by an offer")
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     try:
@@ -114,6 +132,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
         if args.command == "refresh":
             _print_report(book, book.refresh(args.prices, args.offers, args.run_id))
+        elif args.into:
+            table = args.command.removeprefix("load-").replace("-", "_")
+            _print_report(book, book.load_in_database(table, args.files, _named_database(spark), args.into))
         else:
             _print_report(book, _LOADERS[args.command](book, args.files, args.run_id))
     except RunStopped as stop:
@@ -125,8 +146,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _print_report(book: Pricebook, result: LoadResult) -> None:
     """One line per file on the command line."""
-    offer_files = book.loaded_files("legacy_offers" if "legacy_offers" in result.written else "offers")
-    report = result.report.join(offer_files.drop("rows_loaded"), list(ENTRY_COLUMNS), "left")
+    report = result.report
+    if "inserted" not in report.columns:
+        offer_files = book.loaded_files("legacy_offers" if "legacy_offers" in result.written else "offers")
+        report = report.join(offer_files.drop("rows_loaded"), list(ENTRY_COLUMNS), "left")
     for entry in report.orderBy("load_id").collect():
         changes = "" if entry.inserted is None else f", {entry.inserted} inserted, {entry.updated} updated"
         print(f"run {entry.run_id}, {entry.file_path}: {entry.status}, {entry.rows_loaded} rows{changes}")

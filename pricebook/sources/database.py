@@ -1,8 +1,8 @@
 """Tables in a relational database, reached over JDBC.
 
 Spark's JDBC writer can only append, commits task by task, and repeats a task's rows if its executor is
-lost just after the commit. So the executors fill a staging table in parallel, and one statement, in one
-transaction, moves the staged rows into the real table.
+lost just after the commit. So the executors fill a staging table in parallel, and one transaction moves
+the staged rows into the real table. That table needs no column beyond its own.
 """
 
 import logging
@@ -11,12 +11,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pricebook.functions.columns import all_present
+from pricebook.operators.numbering import first_free_id
 from pricebook.sources.stored import no_rows
 from pricebook.workspace import is_single_process, materialize
 
@@ -24,9 +26,17 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.pricebook.jdbc.url"
 
-KEY_DIGEST = "key_digest"
-READ_SLICE = "read_slice"
-_SLICES = 1024
+# Columns of a staging table only.
+_ROW, _COPY, _IS_NEW = "stage_row", "stage_copy", "stage_is_new"
+# Some databases cannot compare the unbounded text type that Spark creates.
+_COMPARABLE_TEXT = "VARCHAR(32672)"
+_ROOM_FOR_IDS = 2**40
+# The class of SQL states for a statement that names something unknown.
+_UNKNOWN_NAME = "42"
+
+
+def _unique() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def _quoted(name: str) -> str:
@@ -85,9 +95,11 @@ class Database:
 
 @dataclass(frozen=True, eq=False)
 class DatabaseTable:
-    """The table ``name``, which is created if it is absent. ``renamed`` maps columns to their names in it.
+    """The table ``name``, which is created if it is absent. The first column of ``schema`` is the rows' id.
 
-    An existing table may have further columns, such as a generated id, as long as they have defaults.
+    An existing table may spell its columns in any case and may have further ones, as long as they have defaults.
+    ``renamed`` maps columns to other names that they may have in it. Its id may be called ``id``, be null or be
+    missing; ids that it has must be unique.
     """
 
     spark: SparkSession
@@ -100,110 +112,167 @@ class DatabaseTable:
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.name):
             raise ValueError(f"A table name may hold only letters, digits and '_', in parts joined by '.': {self.name}")
 
+    @property
+    def id_column(self) -> str:
+        """The column that identifies the rows."""
+        return self.schema.names[0]
+
+    def exists(self) -> bool:
+        """Whether the table can be queried."""
+        try:
+            self._first_row(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if not str(error.java_exception.getSQLState()).startswith(_UNKNOWN_NAME):
+                raise
+            return False
+        return True
+
     def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        self._create(self.name, self._as_stored(no_rows(self.spark, self.schema)))
-        with self.database.transaction(self.spark) as statement:
-            statement.setMaxRows(1)
-            return not statement.executeQuery(f"SELECT 1 FROM {self.name}").next()
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` all that the table holds, in one transaction, and return their number."""
-        stored = self._as_stored(rows)
-        self._create(self.name, stored)
-        columns = ", ".join(map(_quoted, stored.columns))
-        with self._staged(stored) as stage, self.database.transaction(self.spark) as statement:
-            statement.execute(f"DELETE FROM {self.name}")
-            written = statement.executeLargeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage}")
+        """Whether the table is absent or has no rows."""
+        return not self.exists() or self._first_row(f"SELECT 1 FROM {self.name}") is None
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds whenever the result is used, read in parallel by ranges of their ids."""
+        stored = self._unsplit
+        if id_name := self._columns.get(self.id_column):
+            bounds = self._first_row(f"SELECT MIN({_quoted(id_name)}), MAX({_quoted(id_name)}) FROM {self.name}")
+            stored = self.database.read(self.spark, self.name, id_name, *bounds)
+        columns = {self.id_column: F.lit(None)} | {ours: stored[theirs] for ours, theirs in self._columns.items()}
+        return stored.select(*(columns[it.name].cast(it.dataType).alias(it.name, metadata={}) for it in self.schema))
+
+    def fill(self, rows: DataFrame) -> int:
+        """Write ``rows``, with their ids, to the table, which must be empty or absent. Returns their number.
+
+        A table that is created for them gets an index on the ids, and numbers later rows by itself.
+        """
+        if not self.is_empty():
+            raise ValueError(f"The table {self.name} already holds rows")
+        is_new = not self.exists()
+        if is_new:
+            self._create(*rows.agg(F.min(self.id_column), F.max(self.id_column)).first())
+        elif rows.isEmpty():
+            return 0
+        with self._staged(rows.to(self.schema)) as stage, self.database.transaction(self.spark) as statement:
+            written = statement.executeLargeUpdate(self._insertion(stage, list(self._columns)))
+            if is_new:
+                statement.execute(f"CREATE INDEX by_id_{_unique()} ON {self.name} ({_quoted(self.id_column)})")
         log.info("Wrote %d rows to %s", written, self.name)
         return written
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema).withColumnsRenamed(dict(self.renamed))
+    def append(self, rows: DataFrame, *, replace: bool = False) -> int:
+        """Add ``rows`` in their order, or ``replace`` all stored rows by them, in one transaction.
 
-    def _create(self, name: str, like: DataFrame) -> None:
-        # Some databases cannot compare or index the unbounded text type that Spark would choose.
-        bounded = [f"{column} VARCHAR(64)" for column in (KEY_DIGEST, "copy_id") if column in like.columns]
-        self.database.append(no_rows(self.spark, like.schema), name, ", ".join(bounded))
+        Ids are left to the database. Returns the number of rows added.
+        """
+        if not self.exists():
+            self._create(None, None)
+        values = self.schema[1:]
+        with self._staged(rows.to(values)) as stage, self.database.transaction(self.spark) as statement:
+            if replace:
+                statement.execute(f"DELETE FROM {self.name}")
+            written = statement.executeLargeUpdate(f"{self._insertion(stage, values.names)} ORDER BY {_quoted(_ROW)}")
+        log.info("Wrote %d rows to %s", written, self.name)
+        return written
+
+    def change(
+        self, updates: DataFrame, keys: Sequence[str], inserts: DataFrame | None = None, *, null_keeps: bool = True
+    ) -> None:
+        """Update some stored rows and add ``inserts``, whose ids are left to the database, in one transaction.
+
+        ``updates`` has the id and the ``keys`` of each row to change; its other columns are the new values. With
+        ``null_keeps`` a null leaves the stored value. Rows are found by their id, so the way in which the database
+        compares text plays no part. Only rows without an id are found by their keys, which must then have equal
+        lengths too, as some databases ignore trailing spaces.
+        """
+        values = updates.drop(self.id_column, *keys).columns
+        rows = updates.distinct().withColumn(_IS_NEW, F.lit(0))
+        if inserts is not None:
+            rows = rows.unionByName(inserts.to(self.schema[1:]).withColumn(_IS_NEW, F.lit(1)), allowMissingColumns=True)
+        theirs = {name: f"t.{_quoted(column)}" for name, column in self._columns.items()}
+        ours = {name: f"s.{_quoted(name)}" for name in rows.columns}
+        new_value = "COALESCE({}, {})" if null_keeps else "{}"
+        settings = ", ".join(f"{_quoted(self._columns[it])} = {new_value.format(ours[it], theirs[it])}" for it in values)
+        lacks_id = f"{ours[_IS_NEW]} = 0 AND {ours[self.id_column]} IS NULL"
+        by_keys = [lacks_id, *(self._equal(key, ours[key], theirs[key]) for key in keys)]
+
+        with self._staged(rows) as stage:
+            matches = []
+            if self.id_column in theirs:
+                matches.append(f"{theirs[self.id_column]} = {ours[self.id_column]}")
+                by_keys.append(f"{theirs[self.id_column]} IS NULL")
+            if self._first_row(f"SELECT 1 FROM {stage} s WHERE {lacks_id}"):
+                matches.append(" AND ".join(by_keys))
+            with self.database.transaction(self.spark) as statement:
+                for match in matches:
+                    statement.executeLargeUpdate(
+                        f"MERGE INTO {self.name} t USING {stage} s ON {match} WHEN MATCHED THEN UPDATE SET {settings}"
+                    )
+                if inserts is not None:
+                    insertion = self._insertion(stage, self.schema.names[1:])
+                    statement.executeLargeUpdate(f"{insertion} WHERE {_quoted(_IS_NEW)} = 1")
+
+    @cached_property
+    def _unsplit(self) -> DataFrame:
+        return self.spark.read.jdbc(self.database.url, self.name, properties=dict(self.database.properties))
+
+    @cached_property
+    def _columns(self) -> dict[str, str]:
+        """The table's own name for each column of ``schema`` that it has."""
+        spelled, columns = {name.lower(): name for name in self._unsplit.columns}, {}
+        other_names = {self.id_column: "id", **self.renamed}
+        for name in self.schema.names:
+            if found := spelled.get(name) or spelled.get(other_names.get(name)):
+                columns[name] = found
+            elif name != self.id_column:
+                raise ValueError(f"The table {self.name} lacks the column {other_names.get(name, name)}")
+        return columns
+
+    def _equal(self, key: str, one: str, other: str) -> str:
+        if not isinstance(self.schema[key].dataType, StringType):
+            return f"{one} = {other}"
+        same_text = f"CAST({one} AS {_COMPARABLE_TEXT}) = CAST({other} AS {_COMPARABLE_TEXT})"
+        return f"LENGTH({one}) = LENGTH({other}) AND {same_text}"
+
+    def _insertion(self, stage: str, names: Sequence[str]) -> str:
+        targets = ", ".join(_quoted(self._columns[name]) for name in names)
+        return f"INSERT INTO {self.name} ({targets}) SELECT {', '.join(map(_quoted, names))} FROM {stage}"
+
+    def _first_row(self, query: str) -> list[int] | None:
+        """The first row of a query for integers, in which null reads as 0."""
+        with self.database.transaction(self.spark) as statement:
+            statement.setMaxRows(1)
+            result = statement.executeQuery(query)
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            return [result.getLong(place) for place in places] if result.next() else None
+
+    def _create(self, lowest_id: int | None, highest_id: int | None) -> None:
+        self.database.append(no_rows(self.spark, self.schema[1:]).withColumnsRenamed(dict(self.renamed)), self.name)
+        identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first_free_id(lowest_id, highest_id, _ROOM_FOR_IDS)})"
+        with self.database.transaction(self.spark) as statement:
+            statement.execute(f"ALTER TABLE {self.name} ADD COLUMN {_quoted(self.id_column)} BIGINT {identity}")
 
     @contextmanager
-    def _staged(self, stored: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds each of the rows exactly once, for the length of the block."""
-        stage = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
-        numbered = materialize(stored.withColumn("row_id", F.monotonically_increasing_id()), "to-database")
+        stage = f"{self.name}_stage_{_unique()}"
+        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), "to-database")
         # Unlike uuid(), this gives other values when a task is repeated, which tells the copies apart.
-        attempts = numbered.withColumn("copy_id", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
-        self._create(stage, attempts)
+        attempts = numbered.withColumn(_COPY, F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        self.database.append(no_rows(self.spark, attempts.schema), stage, f"{_COPY} VARCHAR(64)")
         try:
             self.database.append(attempts, stage)
-            self._drop_repeats(stage, numbered.count())
+            if self._first_row(f"SELECT COUNT(*) FROM {stage}")[0] > numbered.count():
+                self._drop_repeats(stage)
             yield stage
         finally:
             with self.database.transaction(self.spark) as statement:
                 statement.execute(f"DROP TABLE {stage}")
 
-    def _drop_repeats(self, stage: str, expected_rows: int) -> None:
+    def _drop_repeats(self, stage: str) -> None:
+        row, copy = _quoted(_ROW), _quoted(_COPY)
         with self.database.transaction(self.spark) as statement:
-            staged_rows = statement.executeQuery(f"SELECT COUNT(*) FROM {stage}")
-            staged_rows.next()
-            if staged_rows.getLong(1) > expected_rows:
-                statement.execute(f'CREATE INDEX by_row_{uuid.uuid4().hex[:12]} ON {stage} ("row_id")')
-                statement.executeLargeUpdate(
-                    f"DELETE FROM {stage} s WHERE EXISTS"
-                    f' (SELECT 1 FROM {stage} o WHERE o."row_id" = s."row_id" AND o."copy_id" < s."copy_id")'
-                )
-
-
-@dataclass(frozen=True, eq=False, kw_only=True)
-class KeyedDatabaseTable(DatabaseTable):
-    """A table that can be upserted in place, matching on the text columns ``keys``, and read back.
-
-    Two technical columns stand beside the data. The digest of the key makes matching exact in databases
-    that pad or fold text when they compare it. The slice divides the rows evenly among parallel readers.
-    """
-
-    keys: Sequence[str]
-
-    def read(self) -> DataFrame:
-        """The rows that the table holds."""
-        stored = self.database.read(self.spark, self.name, READ_SLICE, 0, _SLICES)
-        return stored.withColumnsRenamed({theirs: ours for ours, theirs in self.renamed.items()}).to(self.schema)
-
-    def fill(self, rows: DataFrame) -> int:
-        """Write ``rows`` to the table, which must be empty or absent, index them, and return their number."""
-        if not self.is_empty():
-            raise ValueError(f"The table {self.name} already holds rows")
-        written = self.replace(rows)
-        with self.database.transaction(self.spark) as statement:
-            statement.execute(f"CREATE INDEX by_key_{uuid.uuid4().hex[:12]} ON {self.name} ({_quoted(KEY_DIGEST)})")
-        return written
-
-    def merge(self, rows: DataFrame, values: Sequence[str]) -> int:
-        """Upsert ``rows``, at most one per complete key, in place; return the number of rows touched.
-
-        Matching rows take those of ``values`` that are neither null nor ``''``. Other rows are inserted.
-        """
-        stored = self._as_stored(rows)
-        columns = list(map(_quoted, stored.columns))
-        with self._staged(stored) as stage, self.database.transaction(self.spark) as statement:
-            touched = statement.executeLargeUpdate(
-                f"MERGE INTO {self.name} t USING {stage} s ON t.{_quoted(KEY_DIGEST)} = s.{_quoted(KEY_DIGEST)}"
-                f" WHEN MATCHED THEN UPDATE SET {', '.join(map(self._keep_on_empty, values))}"
-                f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)})"
-                f" VALUES ({', '.join(f's.{column}' for column in columns)})"
+            statement.execute(f"CREATE INDEX by_row_{_unique()} ON {stage} ({row})")
+            statement.executeLargeUpdate(
+                f"DELETE FROM {stage} s WHERE EXISTS"
+                f" (SELECT 1 FROM {stage} o WHERE o.{row} = s.{row} AND o.{copy} < s.{copy})"
             )
-        log.info("Inserted or updated %d rows in %s", touched, self.name)
-        return touched
-
-    def _keep_on_empty(self, name: str) -> str:
-        column = _quoted(self.renamed.get(name, name))
-        is_text = isinstance(self.schema[name].dataType, StringType)
-        has_value = f"LENGTH(s.{column}) > 0" if is_text else f"s.{column} IS NOT NULL"
-        return f"{column} = CASE WHEN {has_value} THEN s.{column} ELSE t.{column} END"
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        # An incomplete key gets a digest of its own, so that it matches nothing.
-        digest = F.when(all_present(self.keys), F.sha2(F.to_json(F.array(*self.keys)), 256)).otherwise(F.uuid())
-        read_slice = F.pmod(F.hash(F.monotonically_increasing_id()), _SLICES)
-        keyed = rows.to(self.schema).withColumns({KEY_DIGEST: digest, READ_SLICE: read_slice})
-        return keyed.withColumnsRenamed(dict(self.renamed))

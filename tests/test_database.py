@@ -1,4 +1,4 @@
-"""The catalog in a relational database, tried on the Derby that is embedded in the test's own process."""
+"""Tables in a relational database, tried on the Derby that is embedded in the test's own process."""
 
 from datetime import date
 from decimal import Decimal
@@ -6,12 +6,18 @@ from unittest.mock import patch
 
 import pytest
 
-from pricebook import Database, Pricebook
+from pricebook import Database, Pricebook, RunStopped
 from pricebook.cli import main
-from pricebook.plans.catalog.publishing import publish_catalog_to_database, upsert_catalog_in_database
+from pricebook.plans.database.publishing import (
+    append_history_in_database,
+    publish_catalog_to_database,
+    upsert_catalog_in_database,
+)
+from pricebook.schemas import INPUT_TABLES
 from pricebook.sources.database import URL_SETTING
+from tests.support import row_by_row
 from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, tuples_of, write_tables
-from tests.support.xlsx_files import price_list
+from tests.support.xlsx_files import offer_sheet, price_list
 
 
 def test_awkward_values_survive_the_trip(spark, tmp_path):
@@ -102,6 +108,78 @@ def test_an_applications_own_table_is_taken_over_and_kept_current(spark, setting
     assert tuples_of(held.select("cspcid", "group")) == {("1", "Beer"): 1, ("2", "Wine"): 1}
 
 
+GENERATED = "id INT GENERATED ALWAYS AS IDENTITY, "
+
+
+def own_table(spark, name, like, id_definition, *rows):
+    """An application's table, with unquoted names and bounded text, and rows given as (columns, values)."""
+    types, names = {"string": "VARCHAR(40)"}, {"product_group": '"group"'}
+    columns = [(it.name, it.dataType.simpleString()) for it in INPUT_TABLES[like][1:]]
+    definitions = ", ".join(f"{names.get(column, column)} {types.get(kind, kind)}" for column, kind in columns)
+    with Database.of_session(spark).transaction(spark) as statement:
+        statement.execute(f"CREATE TABLE {name} ({id_definition}{definitions})")
+        for named, values in rows:
+            statement.execute(f"INSERT INTO {name} ({named}) VALUES {values}")
+    return spark.read.jdbc(Database.of_session(spark).url, name)
+
+
+@pytest.mark.parametrize(("name", "ids"), [("plain", "catalog_id BIGINT, "), ("counted", GENERATED), ("bare", "")])
+def test_an_upsert_matches_rows_that_another_application_wrote(spark, tmp_path, name, ids):
+    held = own_table(spark, name, "price_catalog", ids, ("cspcid, pid, supplier", "('x', '7', 's'), ('X', '7', 's')"))
+    upsert(spark, tmp_path / "first", name, {"cspcid": "x", "multiple": 2, "supplier": ""}, {"cspcid": "x "})
+    upsert(spark, tmp_path / "second", name, {"cspcid": "x ", "multiple": 3})
+    expected = {("x", 2, "s"): 1, ("X", None, "s"): 1, ("x ", 3, None): 1}
+    assert tuples_of(held.select("cspcid", "multiple", "supplier")) == expected
+    assert spark.read.jdbc(Database.of_session(spark).url, name).columns == held.columns
+
+
+@pytest.mark.parametrize(
+    ("table", "amounts"), [("offers", ["price_diff", "new_price"]), ("legacy_offers", ["lto", "wholesale"])]
+)
+def test_an_offer_is_inserted_then_overwritten_but_never_by_null(spark, tmp_path, table, amounts):
+    held, book = own_table(spark, f"own_{table}", table, GENERATED), Pricebook(spark, str(tmp_path))
+    first, second = ("1.50", "10.00"), ("2.99", "12.50")
+    offer = {"cspcid": "1042", "date_from": "2026-06-01", "date_to": "2026-06-28"}
+    for sent, stored, counts in [(first, first, (1, 0)), (second, second, (0, 1)), ((None, None), second, (0, 1))]:
+        (tmp_path / "offers.xlsx").write_bytes(offer_sheet(offer | dict(zip(["price_diff", "new_price"], sent))))
+        result = book.load_in_database(table, [tmp_path / "offers.xlsx"], Database.of_session(spark), f"own_{table}")
+        assert tuples_of(held.select("id", *amounts)) == {(1, *map(Decimal, stored)): 1}
+        assert tuples_of(result.report.select("inserted", "updated")) == {counts: 1}
+
+
+def test_stamping_writes_only_the_savings_that_change(spark, settings, capsys):
+    days = ", ".join(f"('SK', '{item}', '2026-06-01', 1)" for item in ("new", "new ", "same", "unknown"))
+    held = own_table(spark, "shop", "price_catalog", GENERATED, ("province, cspcid, price_date, lto", days))
+    savings = {"new": 2, "same": 1, "unknown": "NULL"}
+    offers = ", ".join(f"('SK', '{item}', '2026-06-01', '2026-06-01', {it})" for item, it in savings.items())
+    own_table(spark, "shop_offers", "offers", "", ("province, cspcid, date_from, date_to, price_diff", offers))
+    with Database.of_session(spark).transaction(spark) as statement:
+        statement.execute("CREATE TABLE touched (id INT)")
+        statement.execute(
+            "CREATE TRIGGER watch AFTER UPDATE ON shop REFERENCING NEW AS n FOR EACH ROW INSERT INTO touched VALUES n.id"
+        )
+    settings({URL_SETTING: Database.of_session(spark).url})
+    assert main(["stamp-in-database", "shop", "shop_offers"]) == 0 and "3 catalog rows" in capsys.readouterr().out
+    assert dict(held.select("id", "lto").collect()) == {1: 2, 2: 1, 3: 1, 4: None}
+    assert tuples_of(spark.read.jdbc(Database.of_session(spark).url, "touched")) == {(1,): 1, (4,): 1}
+
+
+def test_price_lists_are_appended_beside_the_stored_rows(spark, odd_dir):
+    stored = read_rows(odd_dir, "price_history")
+    appended = [{"history_id": None, **row} for row in row_by_row.history_after_loads(odd_dir)[len(stored) :]]
+    assert_same_rows(append_history_in_database(spark, odd_dir), stored + appended)
+
+
+def test_the_database_numbers_appended_rows_in_load_order_up_to_a_bad_file(spark, tmp_path):
+    held = own_table(spark, "own_lists", "price_history", GENERATED, ("cspcid", "'stored'"))
+    paths = [tmp_path / f"2026{month}01.xlsx" for month in ("07", "06", "08")]
+    paths[0].write_bytes(price_list({"cspcid": "b"}, {"cspcid": "a"}))
+    paths[1].write_bytes(price_list({"cspcid": "c"}))
+    with pytest.raises(RunStopped, match="20260801.xlsx: missing"):
+        Pricebook(spark, str(tmp_path)).load_in_database("history", paths * 2, Database.of_session(spark), "own_lists")
+    assert [row.cspcid for row in held.orderBy("id").select("cspcid").collect()] == ["stored", "b", "a", "c"]
+
+
 def test_a_table_name_cannot_carry_sql(spark, odd_dir):
     with pytest.raises(ValueError, match="table name"):
         publish_catalog_to_database(spark, odd_dir, table="catalog WHERE 1 = 0")

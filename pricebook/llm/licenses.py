@@ -33,7 +33,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *,
 
     Text is compared as lower-case runs of letters and digits. The passages of a document are its whole text, its
     paragraphs, and wherever a template's first two words occur, as many words as that template has. A passage
-    matches the template that is closest to it, if the Dice coefficient of their bigrams reaches ``threshold``.
+    matches a template if the Dice coefficient of their bigrams reaches ``threshold``. Of several matches of one
+    passage or place, that with the most shared bigrams counts, so a licence wins over one that it merely extends.
     ``matches`` lists ``license, dice`` once per licence, the closest first and then by name. The first of them is
     also given in the columns of those names, which are null where nothing matches.
 
@@ -44,21 +45,17 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *,
     prepared = _prepared(docs.sparkSession, templates)
     table = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TYPE)
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    least_share = threshold / (2 - threshold) - _TOLERANCE
 
     def candidates(known: Column) -> Column:
         def within_reach(template: Column) -> Column:
-            needed = F.size(template["bigrams"]) * least_share
+            needed = F.size(template["bigrams"]) * _least_share(threshold)
             return (F.size(known) >= needed) & (F.size(F.array_intersect(known, template["bigrams"])) >= needed)
 
         return F.filter(table, within_reach)
 
     def matches_in(bigrams: Column) -> Column:
         known = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
-        return let(
-            let(known, candidates),
-            lambda left: F.when(F.size(left) > 0, _matches(_passages(bigrams, left), left, threshold, least_share)),
-        )
+        return let(let(known, candidates), lambda left: F.when(F.size(left) > 0, _matches(bigrams, left, threshold)))
 
     matches = F.coalesce(let(_bigrams(whole_text()), matches_in), F.array())
     best = F.get("matches", 0)
@@ -92,29 +89,34 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     ]
 
 
-def _passages(bigrams: Column, templates: Column) -> Column:
-    """The distinct bigrams of each passage."""
+def _least_share(threshold: float) -> float:
+    """The smallest share of a set that another must have, or share with it, to be similar."""
+    return threshold / (2 - threshold) - _TOLERANCE
 
-    def windows(template: Column) -> Column:
-        def window_at(bigram: Column, place: Column) -> Column:
-            return F.when(bigram == template["bigrams"][0], F.slice(bigrams, place + 1, template["n_words"] - 1))
 
-        return F.array_compact(F.transform(bigrams, window_at))
+def _match(passage: Column, template: Column, threshold: float) -> Column:
+    """Null unless the distinct bigrams of a passage match the template. Better matches sort first."""
+    sizes = F.size(passage), F.size(template["bigrams"])
 
-    paragraphs = let(F.split(whole_text(), r"\n\s*\n"), lambda parts: F.filter(parts, lambda _: F.size(parts) > 1))
-    passages = F.concat(F.array(bigrams), F.transform(paragraphs, _bigrams), F.flatten(F.transform(templates, windows)))
-    return F.transform(passages, F.array_distinct)
+    def judged(shared: Column) -> Column:
+        dice = 2 * shared / (sizes[0] + sizes[1])
+        closeness = F.struct((-dice).alias("distance"), template["license"].alias("license"))
+        return F.when(dice >= threshold, F.struct(-shared, closeness.alias("closeness")))
+
+    comparable = F.least(*sizes) >= F.greatest(*sizes) * _least_share(threshold)
+    return F.when(comparable, let(F.size(F.array_intersect(passage, template["bigrams"])), judged))
 
 
-def _matches(passages: Column, templates: Column, threshold: float, least_share: float) -> Column:
-    def closest(passage: Column) -> Column:
-        def compared(template: Column) -> Column:
-            sizes = F.size(passage), F.size(template["bigrams"])
-            dice = 2 * F.size(F.array_intersect(passage, template["bigrams"])) / (sizes[0] + sizes[1])
-            match = F.struct((-dice).alias("distance"), template["license"].alias("license"))
-            return F.when(F.least(*sizes) >= F.greatest(*sizes) * least_share, match)
+def _matches(bigrams: Column, templates: Column, threshold: float) -> Column:
+    def best_for(passage: Column) -> Column:
+        return F.array_min(F.transform(templates, lambda template: _match(passage, template, threshold)))
 
-        return F.array_min(F.transform(templates, compared))
+    def best_from(opening: Column, place: Column) -> Column:
+        def in_window(template: Column) -> Column:
+            window = F.array_distinct(F.slice(bigrams, place + 1, template["n_words"] - 1))
+            return F.when(opening == template["bigrams"][0], let(window, lambda it: _match(it, template, threshold)))
+
+        return F.array_min(F.transform(templates, in_window))
 
     def once_each(ranked: Column) -> Column:
         def first_of(name: Column) -> Column:
@@ -123,5 +125,7 @@ def _matches(passages: Column, templates: Column, threshold: float, least_share:
 
         return F.transform(F.array_distinct(ranked["license"]), first_of)
 
-    close_enough = F.filter(F.transform(passages, closest), lambda match: -match["distance"] >= threshold)
-    return let(F.sort_array(close_enough), once_each)
+    paragraphs = let(F.split(whole_text(), r"\n\s*\n"), lambda parts: F.filter(parts, lambda _: F.size(parts) > 1))
+    sections = F.transform(F.concat(F.array(bigrams), F.transform(paragraphs, _bigrams)), F.array_distinct)
+    found = F.array_compact(F.concat(F.transform(sections, best_for), F.transform(bigrams, best_from)))
+    return let(F.sort_array(found["closeness"]), once_each)

@@ -10,7 +10,7 @@ from pathlib import Path
 import tiktoken
 
 from pricebook.llm.chunks import SPLIT_PATTERN
-from pricebook.llm.vocabulary import BEGIN, END
+from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN
 
 
 def ascii_lower(text):
@@ -46,7 +46,7 @@ class KneserNey:
 
     def __init__(self, sequences, order, predictable):
         self.order, self.predictable = order, predictable
-        counts = {order: Counter(gram for ids in sequences for gram in self.grams(ids))}
+        counts = {order: Counter(gram for ids in sequences for gram in self.grams(ids) if gram[-1] != UNKNOWN)}
         for length in range(order - 1, 0, -1):
             counts[length] = Counter()
             for gram, count in counts[length + 1].items():

@@ -60,7 +60,7 @@ class Vocabulary:
         hashes = tokens.hashes()
         first, last = self.classes[tokens.data[tokens.starts]], self.classes[tokens.data[tokens.ends - 1]]
         in_capitals = (first == _UPPER) & (last == _UPPER) & (tokens.ends - tokens.starts > 1)
-        shapes = np.select([first == _SYMBOL, in_capitals], [UNKNOWN, _ALL_CAPITALS], UNKNOWN + first)
+        shapes = np.where(first == _SYMBOL, UNKNOWN, np.where(in_capitals, _ALL_CAPITALS, UNKNOWN + first))
         ranks = pd.Index(self.words).get_indexer(hashes)
         ids = np.where(ranks >= 0, _FIRST_WORD + ranks, shapes)
         own = hashes + owners_of(tokens.offsets).view(np.uint64)

@@ -13,6 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +95,8 @@ class _ShardedJoin:
         shards = _shard_of(grams, self.code, len(self.tasks) - 1).astype(np.min_scalar_type(len(self.tasks)))
         order = np.argsort(shards, kind="stable")
         grams, rows, shards = grams[order], rows[order], shards[order]
-        salt = hash(tuple(block[name][0].as_py() or 0 for name in KEY))
+        # A task that is run again may cut other blocks, but it sends every n-gram to the same place.
+        salt = TaskContext.get().partitionId()
         for start, end in pairwise([*run_starts(shards), len(shards)]):
             firsts = run_starts(rows[start:end])
             postings = grams[start:end] << _ROW_BITS | owners_of(np.append(firsts, end - start))

@@ -47,8 +47,8 @@ _FURNITURE_NAMES = set(
     "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A name with one of these words describes the layout around the content, as in 'has-sidebar'.
-_LAYOUT_NAMES = {"has", "layout", "no", "with"}
+# A name with one of these words describes the content or its layout, as in 'tag-social' and 'has-sidebar'.
+_LAYOUT_NAMES = {"category", "has", "layout", "no", "tag", "with"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,7 +88,7 @@ class _BlockReader(HTMLParser):
         if tag in _BLOCK_TAGS:
             self._close("p")
             self.end_block()
-        if tag == "a" or tag in _SELF_ENDING_TAGS and self.open[-1].tag == tag:
+        if tag == "a" or (tag in _SELF_ENDING_TAGS and self.open[-1].tag == tag):
             self._close(tag)
         if tag == "br":
             self.handle_data(" ")
@@ -124,7 +124,7 @@ class _BlockReader(HTMLParser):
         if words := whole.lower().split():
             link_density = sum(len(" ".join(text.split())) for text, link in texts if link) / len(whole)
             stop_density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
-            furniture = first.furniture or first.header and not first.heading
+            furniture = first.furniture or (first.header and not first.heading)
             place = first.heading, furniture, first.region, first.family
             self.blocks.append((whole, len(whole), link_density, stop_density, *place))
 
@@ -146,9 +146,9 @@ def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str |
         number,
         family=f"{parent.number} {tag}" if tag in _BLOCK_TAGS and parent.tag not in _WHOLE_PAGE else parent.family,
         unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
-        link=parent.link or tag == "a" and "href" in attributes,
-        heading=tag in _HEADINGS or parent.heading and tag not in _BLOCK_TAGS,
-        furniture=parent.furniture or bool(kinds) and not own_header,
+        link=parent.link or (tag == "a" and "href" in attributes),
+        heading=tag in _HEADINGS or (parent.heading and tag not in _BLOCK_TAGS),
+        furniture=(parent.furniture and tag != "main") or (bool(kinds) and not own_header),
         header=parent.header or own_header,
         region=max(parent.region, region),
     )

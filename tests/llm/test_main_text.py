@@ -35,6 +35,7 @@ CASES = {
         f'<div><p>{PROSE}</p></div><article><h2><a href="/next">Next</a></h2><p>Read on.</p></article>',
         [PROSE],
     ),
+    "a form around it all": ('<form><p>Search<main><article class="tag-social"><p>Short.', ["Short."]),
     "nothing long": (f"{MENU}<p>{MEDIUM}</p>{MENU}", [MEDIUM]),
     "inline markup": (
         '<main><p>\n Ros&eacute;&nbsp;&amp;amp; <b>wh</b>ite&#33;<br>&#x1F377; <!-- note --><i hidden>no</i>'

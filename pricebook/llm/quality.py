@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.documents import KEY, doc_id, key, whole_text, without
@@ -11,7 +11,7 @@ from pricebook.llm.perplexity import GRAMS_PER_SHARD, perplexities
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
-# Quantiles are read from counts of all documents, in steps of a thousandth of their perplexity.
+# Quantiles count all documents, in steps of a thousandth of their perplexity. The steps bound the aggregate's size.
 _STEPS_PER_NAT = 1000
 
 
@@ -74,27 +74,14 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
     """Per language ``max_perplexity``, and the largest perplexities of its ``head`` and its ``middle``."""
-    language = Window.partitionBy("lang")
-    steps = (
-        scored.where("perplexity IS NOT NULL")
-        .groupBy("lang", (F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1).alias("step"))
-        .agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
-    )
-    shares = {
-        name: F.try_divide(F.sum(name).over(language.orderBy("step")), F.sum(name).over(language))
-        for name in ("all", "trusted")
-    }
-
-    def quantile(of: str, share: float):
-        return F.exp(F.min(F.when(F.col(of) >= share, F.col("step"))) / _STEPS_PER_NAT)
-
-    usual = F.coalesce(quantile("trusted", rule.quantile), quantile("all", rule.quantile))
-    return (
-        steps.withColumns(shares)
-        .groupBy("lang")
-        .agg(
-            (usual * rule.slack).alias("max_perplexity"),
-            quantile("all", 1 / 3).alias("head"),
-            quantile("all", 2 / 3).alias("middle"),
-        )
+    step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
+
+    def quantile(steps: Column, share: float) -> Column:
+        return F.exp(F.percentile(steps, share) / _STEPS_PER_NAT)
+
+    usual = F.coalesce(quantile(F.when(F.col("trusted"), step), rule.quantile), quantile(step, rule.quantile))
+    return scored.groupBy("lang").agg(
+        (usual * rule.slack).alias("max_perplexity"),
+        quantile(step, 1 / 3).alias("head"),
+        quantile(step, 2 / 3).alias("middle"),
     )

@@ -27,7 +27,10 @@ def keep_first_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80 percent alike, and rows without id or words."""
+    """Keep the smallest id of each group whose five-word shingles are 80 percent alike.
+
+    Rows without an id or without words stay.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -19,13 +19,15 @@ _STEPS_PER_NAT = 1000
 class QualityRule:
     """The model, and where it draws the line.
 
-    A language's limit is ``slack`` times the ``quantile`` of the perplexities of its trusted documents. The model
-    has ``order`` and ``vocabulary_size`` as in ``train_kneser_ney`` and is joined in shards of ``grams_per_shard``.
+    A language's limit is ``slack`` times the ``quantile`` of the perplexities of its trusted documents. The
+    perplexity of a short text is uncertain, so one of ``n`` bytes may exceed that by ``uncertainty / sqrt(n)`` nats.
+    The model has ``order`` and ``vocabulary_size`` and is joined in shards of about ``grams_per_shard``.
     Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts; more are joined by a shuffle.
     """
 
     quantile: float = 0.99
     slack: float = 1.5
+    uncertainty: float = 10.0
     order: int = 3
     vocabulary_size: int = 1024
     grams_per_shard: int = GRAMS_PER_SHARD
@@ -36,7 +38,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     """``doc_id, lang, perplexity, max_perplexity, tier, kept`` for every row of ``docs``, which needs a ``lang``.
 
     The model learns from all documents whose ``doc_id`` is in ``trusted``. A document is kept unless its perplexity
-    exceeds its language's limit. ``tier`` is the third of its language that it falls in: 'head' for the lowest
+    exceeds the rule's limit. ``tier`` is the third of its language that it falls in: 'head' for the lowest
     perplexities, 'middle' or 'tail'; a tie goes to the better one.
 
     A null language is a language of its own. One without trusted documents takes the quantile of all its
@@ -56,13 +58,15 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     ids = materialize(trusted.select(doc_id(), F.lit(True).alias("trusted")).distinct(), "trusted-ids")
     if ids.count() <= rule.broadcast_ids:
         ids = F.broadcast(ids)
-    rows = docs.select(*key(), "lang", "text").join(ids, "doc_id", "left")
+    rows = docs.select(*key(), "lang", "text", F.octet_length(whole_text()).alias("bytes")).join(ids, "doc_id", "left")
     has_text = whole_text().rlike(r"(?U)\S")
     trusted_texts = rows.where(has_text & F.col("trusted"))
     model = train_kneser_ney(trusted_texts, order=rule.order, vocabulary_size=rule.vocabulary_size)
     scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard)
     scored = materialize(lookup_join(rows.drop("text"), scores, KEY, nulls_match=True), "perplexities")
-    return lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True).selectExpr(
+    limit = F.col("limit") * F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes")))
+    judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
+    return judged.withColumn("max_perplexity", limit).selectExpr(
         *KEY,
         "lang",
         "perplexity",
@@ -73,7 +77,7 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
 
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
-    """Per language ``max_perplexity``, and the largest perplexities of its ``head`` and its ``middle``."""
+    """Per language its ``limit``, and the largest perplexities of its ``head`` and its ``middle``."""
     step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
 
     def quantile(steps: Column, share: float) -> Column:
@@ -81,7 +85,7 @@ def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
 
     usual = F.coalesce(quantile(F.when(F.col("trusted"), step), rule.quantile), quantile(step, rule.quantile))
     return scored.groupBy("lang").agg(
-        (usual * rule.slack).alias("max_perplexity"),
+        (usual * rule.slack).alias("limit"),
         quantile(step, 1 / 3).alias("head"),
         quantile(step, 2 / 3).alias("middle"),
     )

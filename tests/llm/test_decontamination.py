@@ -33,7 +33,8 @@ def test_quotes_are_found_in_any_number_of_passes(spark, benchmark, bytes_per_pa
         4: None,
         5: LONG_TEXT + " four five six",
     }
-    found = find_contamination(documents(spark, texts, partitions=1), benchmark, window=3, bytes_per_pass=bytes_per_pass)
+    docs = documents(spark, texts, partitions=1)
+    found = find_contamination(docs, benchmark, window=3, bytes_per_pass=bytes_per_pass)
     assert {
         doc_id: (row["n_words"], row["item_ids"], [(span["first_word"], span["end_word"]) for span in row["spans"]])
         for doc_id, row in by_id(found).items()

@@ -28,7 +28,8 @@ def test_every_shape_of_tree_finds_the_same_groups(spark, fan_in):
 def test_one_row_stays_even_if_rows_or_ids_are_repeated(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a\t b"), (2, "A b"), (3, " a b"), (4, None), (5, ""), (None, "a b")]
     docs = documents(spark, rows)
-    assert remaining(drop_exact_duplicates(docs), docs) == [(1, "a b"), (2, "A b"), (3, " a b"), (4, None), (None, "a b")]
+    left = remaining(drop_exact_duplicates(docs), docs)
+    assert left == [(1, "a b"), (2, "A b"), (3, " a b"), (4, None), (None, "a b")]
 
 
 def test_different_texts_with_one_fingerprint_are_noticed(spark, monkeypatch):

@@ -21,7 +21,7 @@ def test_notices_and_terms_are_found_wherever_they_stand(spark):
         f"{LONG_TEXT} Released under the MIT licence. {prose(1, 30)}": ["MIT"],
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         "Distributed under the terms of the GNU General Public License v2": ["GPL-2.0"],
-        "Licensed under CC BY-NC 4.0.\nAll rights reserved. ALL RIGHTS RESERVED": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC 4.0\nAll rights reserved ALL RIGHTS RESERVED": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
         "# SPDX-License-Identifier: Apache-2.0\nimport this": ["Apache-2.0"],
         f"/* (c) Example Cellars\n{commented.replace('the copyright holder', 'Example')} */ {prose(2, 99)}": [
             "BSD-3-Clause"

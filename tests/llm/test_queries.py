@@ -85,4 +85,5 @@ def test_quality_scores(spark, sample_dir):
 def test_document_licenses(spark, sample_dir, texts):
     notice = re.compile(r"(licensed|released) under|all rights reserved", re.IGNORECASE)
     found = by_id(queries.document_licenses(spark, sample_dir), "license")
-    assert {it for it, name in found.items() if name} == {it for it, text in texts.items() if notice.search(text)} != set()
+    expected = {doc_id for doc_id, text in texts.items() if notice.search(text)}
+    assert {doc_id for doc_id, name in found.items() if name} == expected != set()

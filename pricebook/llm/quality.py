@@ -20,7 +20,7 @@ class QualityRule:
     """The model, and where it draws the line.
 
     A language's limit is ``slack`` times the ``quantile`` of the perplexities of its trusted documents. The
-    perplexity of a short text is uncertain, so one of ``n`` bytes may exceed that by ``uncertainty / sqrt(n)`` nats.
+    perplexity of a short text is uncertain, so for ``n`` bytes the slack is at least ``uncertainty / sqrt(n)`` nats.
     The model has ``order`` and ``vocabulary_size`` and is joined in shards of about ``grams_per_shard``.
     Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts; more are joined by a shuffle.
     """
@@ -64,9 +64,9 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     model = train_kneser_ney(trusted_texts, order=rule.order, vocabulary_size=rule.vocabulary_size)
     scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard)
     scored = materialize(lookup_join(rows.drop("text"), scores, KEY, nulls_match=True), "perplexities")
-    limit = F.col("limit") * F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes")))
+    slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
-    return judged.withColumn("max_perplexity", limit).selectExpr(
+    return judged.withColumn("max_perplexity", F.col("usual") * slack).selectExpr(
         *KEY,
         "lang",
         "perplexity",
@@ -77,7 +77,7 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
 
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
-    """Per language its ``limit``, and the largest perplexities of its ``head`` and its ``middle``."""
+    """Per language the largest ``usual`` perplexity, and the largest of its ``head`` and its ``middle``."""
     step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
 
     def quantile(steps: Column, share: float) -> Column:
@@ -85,7 +85,7 @@ def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
 
     usual = F.coalesce(quantile(F.when(F.col("trusted"), step), rule.quantile), quantile(step, rule.quantile))
     return scored.groupBy("lang").agg(
-        (usual * rule.slack).alias("limit"),
+        usual.alias("usual"),
         quantile(step, 1 / 3).alias("head"),
         quantile(step, 2 / 3).alias("middle"),
     )

@@ -18,11 +18,12 @@ MIN_EXAMPLES = 10
 def with_hashed_terms(catalog: DataFrame, attributes: Mapping[str, Column], width: int) -> DataFrame:
     """Add the vector ``terms``, from the description's words and the named ``attributes``.
 
-    Hashing fixes the size of the model, however many words and suppliers there are.
+    Hashing fixes the size of the model, however many words and suppliers there are. A null attribute is no term:
+    it says nothing about the product, and would only favour the labels with the most rows.
     """
     words = word_set(F.regexp_replace("description", r"\p{P}", " "))
-    facts = [F.concat_ws(" ", F.lit(f"{name}:"), value.cast("string")) for name, value in attributes.items()]
-    described = catalog.withColumn("words", F.concat(words, F.array(*facts)))
+    facts = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in attributes.items()]
+    described = catalog.withColumn("words", F.concat(words, F.array_compact(F.array(*facts))))
     return HashingTF(inputCol="words", outputCol="terms", numFeatures=width, binary=True).transform(described)
 
 

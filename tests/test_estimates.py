@@ -98,7 +98,8 @@ def test_every_hierarchy_is_learned_however_many_there_are(spark, tmp_path):
 def test_examples_whose_ids_all_hash_alike_still_give_predictions(spark, tmp_path, job, column):
     ids = [2, 4, 5, 8, 12, 15, 19, 23, 25, 26, 28, 29]
     catalog = [{"catalog_id": n, "product_group": "Wine", "wholesale": Decimal(n)} for n in ids]
-    assert [row[column] > 0 for row in rows_of(job(spark, write_tables(tmp_path, price_catalog=catalog)))] == [True] * 12
+    rows = rows_of(job(spark, write_tables(tmp_path, price_catalog=catalog)))
+    assert [row[column] > 0 for row in rows] == [True] * 12
 
 
 def test_prices_are_estimated_far_better_than_by_the_median(spark, sample_dir):

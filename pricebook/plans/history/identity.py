@@ -84,7 +84,8 @@ def choose_supplier_names(rows: DataFrame) -> DataFrame:
     digits belongs only to itself.
     """
     spellings = materialize(rows.groupBy("supplier").agg(F.count("*").alias("row_count")), "spellings")
-    spellings = spellings.where(F.col("supplier").rlike(r"(?U)\S")).withColumn("company", company_key(F.col("supplier")))
+    spellings = spellings.where(F.col("supplier").rlike(r"(?U)\S"))
+    spellings = spellings.withColumn("company", company_key(F.col("supplier")))
     spellings = spellings.withColumn("symbols", F.when(F.col("company") == "", F.col("supplier")).otherwise(""))
     preference = F.struct(-F.col("row_count"), F.length("supplier"), "supplier")
     companies = spellings.groupBy("company", "symbols").agg(

@@ -190,8 +190,8 @@ class DatabaseTable:
             rows = rows.unionByName(inserts.to(self.schema[1:]).withColumn(_IS_NEW, F.lit(1)), allowMissingColumns=True)
         theirs = {name: f"t.{_quoted(column)}" for name, column in self._columns.items()}
         ours = {name: f"s.{_quoted(name)}" for name in rows.columns}
-        new_value = "COALESCE({}, {})" if null_keeps else "{}"
-        settings = ", ".join(f"{_quoted(self._columns[it])} = {new_value.format(ours[it], theirs[it])}" for it in values)
+        choice = "COALESCE({}, {})" if null_keeps else "{}"
+        settings = ", ".join(f"{_quoted(self._columns[it])} = {choice.format(ours[it], theirs[it])}" for it in values)
         lacks_id = f"{ours[_IS_NEW]} = 0 AND {ours[self.id_column]} IS NULL"
         by_keys = [lacks_id, *(self._equal(key, ours[key], theirs[key]) for key in keys)]
 
@@ -247,7 +247,8 @@ class DatabaseTable:
 
     def _create(self, lowest_id: int | None, highest_id: int | None) -> None:
         self.database.append(no_rows(self.spark, self.schema[1:]).withColumnsRenamed(dict(self.renamed)), self.name)
-        identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first_free_id(lowest_id, highest_id, _ROOM_FOR_IDS)})"
+        first_id = first_free_id(lowest_id, highest_id, _ROOM_FOR_IDS)
+        identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id})"
         with self.database.transaction(self.spark) as statement:
             statement.execute(f"ALTER TABLE {self.name} ADD COLUMN {_quoted(self.id_column)} BIGINT {identity}")
 

@@ -18,6 +18,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import NamedTuple, Self
@@ -137,6 +138,10 @@ class StoredTable:
         """Whether a write with this label has finished."""
         return any(folder.label == label for folder in self._folders(f"*-{label}"))
 
+    def newest_label(self) -> str:
+        """The label of the last write, if there is one."""
+        return "".join(folder.label for folder in self._folders()[-1:])
+
     def receipts(self, schema: StructType) -> DataFrame:
         """The receipts of all finished writes."""
         paths = [f"{self.path}/receipts/{folder.name}" for folder in self._folders() if folder.proof == "receipt"]
@@ -168,7 +173,9 @@ class StoredTable:
     def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table as one write, if it has come to consist of more than ``max_parts``."""
         if len(self._current_folders()) > self.max_parts:
-            self.pinned().replace(arrange(self.read()))
+            # Giving way to another writer loses nothing: the next call tries again.
+            with suppress(ConcurrentWrite):
+                self.pinned().replace(arrange(self.read()))
 
     def store_initial(self) -> None:
         """Store the initial rows, if the table still rests on them. Readers see no change, whenever this runs."""
@@ -227,7 +234,7 @@ class StoredTable:
         return folders[newest_full:]
 
     def _rests_on_initial(self, current: Sequence[_Folder]) -> bool:
-        return self.initial is not None and all(folder.kind == "part" for folder in current)
+        return self.initial is not None and all(folder.kind != "full" for folder in current)
 
     def _with_initial(self, current: Sequence[_Folder]) -> DataFrame:
         """The rows of the current folders and, until they are stored, the initial ones."""

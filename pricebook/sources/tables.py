@@ -21,14 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = StoredTable(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
     if not stored.is_written():
         return _plain_table(spark, data_dir, name)
-    return replace(stored, initial=_starting_rows(spark, data_dir, name)).read()
+    return replace(stored, initial=starting_rows(spark, data_dir, name)).read()
 
 
 def _plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def _starting_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def starting_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The rows of ``<data_dir>/<name>.parquet``, if it exists. The stored table beside it starts from them."""
     return _plain_table(spark, data_dir, name) if exists(spark, f"{data_dir}/{name}.parquet") else None
 
 
@@ -58,7 +59,7 @@ class JobTables:
     def initial_rows(self, name: str) -> DataFrame | None:
         """What the stored table that stands for an input table holds until it is written."""
         if qualify(self.spark, self.data_dir) == qualify(self.spark, self.output_dir):
-            return _starting_rows(self.spark, self.data_dir, name)
+            return starting_rows(self.spark, self.data_dir, name)
         return self.read(name)
 
     def stored_copy(self, name: str) -> StoredTable:

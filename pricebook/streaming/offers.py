@@ -84,22 +84,26 @@ def stream_restamp_catalog(
     """Keep the catalog's savings current while new and revised offers arrive on top of the stored ones.
 
     An offer's savings are the last that were streamed for it or else the largest stored. The whole catalog is
-    stamped once, when the stream begins. A batch writes only the rows of the items that it mentions.
+    stamped when the stream begins, or resumes after another job's write. A batch writes only the rows of the
+    items that it mentions.
     """
     tables = JobTables(spark, data_dir, output_dir)
     stored_offers = tables.read("offers").select(*OFFER_KEY, "price_diff")
-    unstamped = tables.stored_copy("price_catalog")
-    if not unstamped.has("restamp-start"):
-        unstamped.replace(stamp_savings(unstamped.read(), stored_offers), label="restamp-start")
-    catalog = tables.stored("price_catalog", StructType(list(unstamped.schema)).add("matched", "boolean"))
     revisions = current_offers(tables.stream("offer_updates", files_per_batch))
     revisions = revisions.select(*OFFER_KEY, F.col("price_diff").alias("streamed"))
     streamed_offers = tables.stored("streamed_offers", revisions.schema)
 
+    def all_offers() -> DataFrame:
+        return stored_offers.unionByName(streamed_offers.read(), allowMissingColumns=True)
+
+    found = tables.stored_copy("price_catalog")
+    if not found.newest_label().startswith("restamp-catalog"):
+        found.replace(stamp_savings(found.read(), _current_savings(all_offers())), label="restamp-catalog-start")
+    catalog = tables.stored("price_catalog", StructType(list(found.schema)).add("matched", "boolean"))
+
     def restamp(revised: DataFrame, label: str) -> None:
         revised, table = streamed_offers.upsert(revised, OFFER_KEY, label=label).rows, catalog.pinned()
-        offers = stored_offers.unionByName(streamed_offers.read(), allowMissingColumns=True)
-        touched = stamp_savings(_of_items(table.read(), revised), _current_savings(_of_items(offers, revised)))
+        touched = stamp_savings(_of_items(table.read(), revised), _current_savings(_of_items(all_offers(), revised)))
         table.upsert(touched, [table.id_column], label=label)
 
     drain(revisions, tables, "restamp-catalog", restamp, "update")

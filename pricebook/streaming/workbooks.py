@@ -9,7 +9,7 @@ from pricebook.operators.joins import lookup_join
 from pricebook.plans.history.upkeep import append_to_history
 from pricebook.schemas import HISTORY, ID, INTEGER, TEXT, schema_of
 from pricebook.sources.stored import StoredTable
-from pricebook.sources.tables import JobTables
+from pricebook.sources.tables import JobTables, starting_rows
 from pricebook.sources.workbooks import has_workbook_table, hidden_workbooks, stream_workbook_folder
 from pricebook.streaming.batches import drain
 from pricebook.workspace import materialize
@@ -28,7 +28,7 @@ def stream_workbook_history(
     with '_' or '.' may be an upload in progress: it is listed as 'hidden', and loaded once it is renamed.
     """
     tables = JobTables(spark, data_dir, output_dir)
-    history = tables.stored("price_history", TRACED_HISTORY)
+    history = tables.stored("price_history", TRACED_HISTORY, starting_rows(spark, tables.output_dir, "price_history"))
     rejects = tables.stored("rejected_files", REJECTED_FILES)
 
     def load(workbooks: DataFrame, label: str) -> None:
@@ -47,7 +47,7 @@ def stream_workbook_history(
         arrivals = stream_workbook_folder(spark, data_dir, files_per_batch)
         _report_hidden(rejects, hidden_workbooks(spark, data_dir))
     drain(arrivals, tables, "workbook-history", load)
-    return history.read().drop("history_id")
+    return history.read().where("file_path IS NOT NULL").drop("history_id")
 
 
 def _report_hidden(rejects: StoredTable, paths: list[str]) -> None:

@@ -14,7 +14,7 @@ from pricebook.plans.history.trends import price_changes
 from pricebook.plans.history.upkeep import compact_history
 from pricebook.sources.stored import ConcurrentWrite
 from tests.support.crashes import crash_on_writing
-from tests.support.tables import tuples_of
+from tests.support.tables import tuples_of, write_tables
 from tests.support.xlsx_files import offer_sheet, price_list
 
 RED = {"cspcid": "1042", "pid": "000000007307"}
@@ -132,6 +132,12 @@ def test_a_refresh_writes_the_catalog_once_and_a_load_only_what_it_touches(book,
     assert tuples_of(book.read("catalog").selectExpr("month(price_date)")) == {(6,): 2, (7,): 1}
 
 
+def test_a_load_goes_on_from_a_plain_table_in_its_folder(spark, root, deliver):
+    write_tables(root, price_history=[{"history_id": 7, "price_date": date(2026, 5, 1)}])
+    Pricebook(spark, root).load_history([deliver("20260601.xlsx", price_list(RED))])
+    assert tuples_of(Pricebook(spark, root).read("history").select("history_id")) == {(7,): 1, (8,): 1}
+
+
 def test_loads_that_run_at_once_lose_no_file(book, deliver):
     paths = [deliver(f"2026060{n}.xlsx", price_list(RED | {"pid": str(n)})) for n in (1, 2)]
     with ThreadPoolExecutor() as pool:

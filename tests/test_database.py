@@ -156,7 +156,7 @@ def test_stamping_writes_only_the_savings_that_change(spark, settings, capsys):
     with Database.of_session(spark).transaction(spark) as statement:
         statement.execute("CREATE TABLE touched (id INT)")
         statement.execute(
-            "CREATE TRIGGER watch AFTER UPDATE ON shop REFERENCING NEW AS n FOR EACH ROW INSERT INTO touched VALUES n.id"
+            "CREATE TRIGGER spy AFTER UPDATE ON shop REFERENCING NEW AS n FOR EACH ROW INSERT INTO touched VALUES n.id"
         )
     settings({URL_SETTING: Database.of_session(spark).url})
     assert main(["stamp-in-database", "shop", "shop_offers"]) == 0 and "3 catalog rows" in capsys.readouterr().out

@@ -91,6 +91,12 @@ def test_upserts_supersede_by_key_before_and_after_compaction(spark, tmp_path, r
     assert len(list(tmp_path.glob("*-full-*"))) == 2 and table.has("batch-1")
 
 
+def test_the_initial_rows_outlive_an_upsert_that_failed_to_store_them(table, rows):
+    with crash_on_writing("-initial"):
+        table.upsert(rows(("b", 2)), ["key"])
+    assert held(table) == [("a", 1), ("b", 2)]
+
+
 def test_a_withdrawn_key_is_gone_until_it_is_appended_again(spark, table, rows):
     table.upsert(rows(("a", None), ("b", 2)).withColumn(WITHDRAWN, F.isnull("value")), ["key"])
     assert held(StoredTable.open(spark, table.path)) == [("b", 2)]
@@ -119,7 +125,7 @@ def test_superseded_files_are_not_needed(table, rows):
 
 
 @pytest.mark.parametrize("smallest_split", [0, 2**62])
-def test_initial_rows_are_stored_whether_they_count_as_large_or_small(spark, tmp_path, rows, monkeypatch, smallest_split):
+def test_initial_rows_are_stored_whether_large_or_small(spark, tmp_path, rows, monkeypatch, smallest_split):
     monkeypatch.setattr(workspace, "_SMALLEST_SPLIT_BYTES", smallest_split)
     StoredTable(spark, str(tmp_path), SCHEMA, rows(("a", 1), ("b", 2)), ["value"]).store_initial()
     assert held(StoredTable(spark, str(tmp_path), SCHEMA)) == [("a", 1), ("b", 2)]

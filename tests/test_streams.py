@@ -14,7 +14,14 @@ from pricebook.streaming.offers import stream_offer_stamp, stream_offer_state, s
 from pricebook.streaming.workbooks import stream_workbook_history
 from tests.support import row_by_row
 from tests.support.crashes import crash_after_batch, crash_on_writing
-from tests.support.tables import add_file, assert_ids_continue, assert_matches_sql, assert_same_rows, read_rows, tuples_of
+from tests.support.tables import (
+    add_file,
+    assert_ids_continue,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    tuples_of,
+)
 from tests.support.xlsx_files import price_list
 
 
@@ -62,7 +69,8 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_di
 
 
 def test_the_streamed_catalog_is_the_books_own_and_keyless_rows_hold_no_state(spark, odd_dir, tmp_path):
-    streamed, catalog = stream_catalog_merge(spark, odd_dir, str(tmp_path)), Pricebook(spark, str(tmp_path)).read("catalog")
+    streamed = stream_catalog_merge(spark, odd_dir, str(tmp_path))
+    catalog = Pricebook(spark, str(tmp_path)).read("catalog")
     assert_same_rows(catalog.drop("catalog_id"), streamed.drop("catalog_id"))
     assert_ids_continue(catalog, read_rows(odd_dir, "price_catalog"))
     keys = {(row["cspcid"], row["pid"]) for row in read_rows(odd_dir, "price_updates")}

@@ -11,6 +11,7 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from pricebook.llm.batches import list_array, offsets_of, positions_in, run_starts
@@ -39,6 +40,11 @@ class Similarity:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("The threshold and the miss probability lie strictly between 0 and 1.")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that it stands for, so that a pair exactly on it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def bands(self) -> int:
         """As many bands as it takes for a pair at the threshold to share one."""
@@ -71,9 +77,7 @@ def sketch(texts: list[bytes], similarity: Similarity) -> dict[str, pa.Array]:
 
     The signature keeps one byte per hash. Bytes that agree by chance can only let a pair survive longer.
     """
-    words = split_bytes(texts, _FOLDING)
-    columns, offsets = _shingles(words.hashes(), words.offsets, similarity.shingle_words)
-    sets = sets_of(_combined(columns), offsets)
+    sets = hashed_shingles(texts, similarity)
     sizes = np.array([len(shingles) for shingles in sets])
     values, firsts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
 
@@ -91,6 +95,24 @@ def sketch(texts: list[bytes], similarity: Similarity) -> dict[str, pa.Array]:
     }
 
 
+def hashed_shingles(texts: list[bytes], similarity: Similarity) -> list[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct shingles."""
+    words = split_bytes(texts, _FOLDING)
+    columns, offsets = _shingles(words.hashes(), words.offsets, similarity.shingle_words)
+    return sets_of(_combined(columns).view(np.int64), offsets)
+
+
+def rare_prefix(shingles: np.ndarray, common: pd.Index, similarity: Similarity) -> tuple[np.ndarray, bool]:
+    """The part of a set's prefix that is not ``common``, and whether that is all of the prefix.
+
+    Shingles are ordered by hash, with the common ones last. A prefix is one shingle longer than the most that a
+    similar set can lack, so the first shingle that two similar sets share lies in both their prefixes.
+    """
+    length = len(shingles) - math.ceil(similarity.exact_threshold * len(shingles)) + 1
+    rare = shingles[common.get_indexer(shingles) < 0][:length]
+    return rare, len(rare) == length
+
+
 def _shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The first, second, ... word of every shingle, and the offsets of the texts. Zeros fill up a short text."""
     counts = np.diff(offsets)
@@ -141,7 +163,7 @@ class ExactTest:
         self.sizes = np.array([len(own) for own in self.sets])
         self.holder = np.full(len(shingles), -1, np.int32)
         self.survivors = SignatureTest(rows, least_matches)
-        self.threshold = Fraction(similarity.threshold).limit_denominator()
+        self.threshold = similarity.exact_threshold
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         alive = self.survivors(left, right)

@@ -3,24 +3,34 @@
 Documents with the same words count once. Those that share a band of their signatures are candidates. Signatures
 are compared batch by batch, and a pair is pruned as soon as its posterior rules out the threshold. The survivors
 form families; only their texts are fetched, once each, and every link is confirmed on the full sets of shingles.
+
+A passage that many documents quote crowds some buckets with documents that are not alike. Those that have enough
+text of their own leave such a bucket, and meet by their rare shingles instead. That loses no link.
 """
 
-from functools import partial
+from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.batches import Batches, slices
+from pricebook.llm.batches import Batches, count_items, share, slices
 from pricebook.llm.documents import KEY, key, may_be_among, utf8, without
 from pricebook.llm.linking import link_within_groups
-from pricebook.llm.minhash import SKETCH, ExactTest, SignatureTest, Similarity, sketch
+from pricebook.llm.minhash import SKETCH, ExactTest, SignatureTest, Similarity, hashed_shingles, rare_prefix, sketch
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
 # About this many documents meet in one tile; fewer, where they are verified and have more shingles than usual.
 TILE_SIZE = 2048
 _USUAL_SHINGLES = 256
+# A bucket is crowded, and a shingle common, with more documents than this share of a tile.
+_CROWDED_SHARE = 1 / 8
+# The bound on what is broadcast. Which shingles count as common decides the cost, and never the result.
+_MOST_COMMON_SHINGLES = 2_000_000
+_PREFIXES = "node long, buckets array<long>, all_rare boolean"
 
 
 def find_near_duplicates(
@@ -30,7 +40,7 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that a chain of near duplicates reaches, and that document is kept. Words
     lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one shingle.
-    ``tile_size`` bounds the work of a task and has no bearing on which documents are compared.
+    ``tile_size`` bounds the work of a task and cannot make it miss a pair.
 
     A null text or one without words is linked to nothing, and so is a row without an id, whose ``component_id`` is
     null; all of these are kept. Rows that share an id are each returned, and a link to one is a link to that id.
@@ -56,7 +66,9 @@ def _components(docs: DataFrame, similarity: Similarity, tile_size: int) -> Data
     first = F.min_by(F.struct(F.col("doc_id").alias("node"), *sketches.columns[1:]), "doc_id")
     distinct = materialize(sketches.where(linkable).groupBy("digest").agg(first.alias("it")).select("it.*"), "texts")
 
-    families = _candidate_families(distinct, similarity, tile_size)
+    candidates = _uncrowded(_shared_buckets(distinct), texts, similarity, tile_size * _CROWDED_SHARE)
+    test = partial(SignatureTest, least_matches=similarity.least_matches())
+    families = link_within_groups(candidates, distinct.select("node", "signature"), test, tile_size)
     roots = _verified(families, distinct, texts, similarity, tile_size)
     by_digest = lookup_join(distinct.select("digest", "node"), roots, ["node"])
     component = F.when(linkable, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
@@ -65,14 +77,38 @@ def _components(docs: DataFrame, similarity: Similarity, tile_size: int) -> Data
     )
 
 
-def _candidate_families(distinct: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """``(node, root)`` under the pairs that share a bucket and that their signatures do not rule out."""
-    entries = distinct.select(F.explode("buckets").alias("group"), "node")
-    shared = entries.groupBy("group").count().where("count > 1").select("group")
-    members = materialize(lookup_join(entries, shared, ["group"], "left_semi"), "buckets")
-    test = partial(SignatureTest, least_matches=similarity.least_matches())
-    signatures = distinct.select("node", "signature")
-    return link_within_groups(members.withColumn("weight", F.lit(1)), signatures, test, tile_size)
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``group, node, weight`` for each of a node's ``buckets`` that holds others too, with the ``count`` of all."""
+    entries = nodes.select(F.explode("buckets").alias("group"), "node")
+    shared = lookup_join(entries, entries.groupBy("group").count().where("count > 1"), ["group"], "inner")
+    return materialize(shared, "buckets").withColumn("weight", F.lit(1))
+
+
+def _uncrowded(members: DataFrame, texts: DataFrame, similarity: Similarity, crowd: float) -> DataFrame:
+    """Buckets in which every similar pair that shares one of ``members`` still meets.
+
+    If either of two similar documents has a prefix of rare shingles only, they share one of those. So only
+    documents that consist almost wholly of common shingles need to stay in a crowded bucket.
+    """
+    crowded = members.where(F.col("count") > crowd)
+    if crowded.isEmpty():
+        return members
+    ids = materialize(crowded.selectExpr("node AS doc_id").distinct(), "crowd")
+    texts = materialize(texts.where(may_be_among(ids)).join(ids, "doc_id", "left_semi"), "crowd")
+    counts = count_items(texts, lambda batch: np.concatenate(hashed_shingles(batch["text"].to_pylist(), similarity)))
+    most_used = counts.where(F.col("count") > crowd).orderBy(F.desc("count"), "item").limit(_MOST_COMMON_SHINGLES)
+    common = share(texts.sparkSession, pd.Index(most_used.select("item").toArrow()[0].to_numpy()))
+
+    def prefixes_of(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            sets = hashed_shingles(batch["text"].to_pylist(), similarity)
+            rare, all_rare = zip(*(rare_prefix(shingles, common.value, similarity) for shingles in sets))
+            yield pa.record_batch({"node": batch["doc_id"], "buckets": list(rare), "all_rare": list(all_rare)})
+
+    prefixes = materialize(texts.mapInArrow(prefixes_of, _PREFIXES), "prefixes")
+    staying = crowded.join(prefixes.where("NOT all_rare"), "node", "left_semi")
+    parts = members.where(F.col("count") <= crowd), staying, _shared_buckets(prefixes)
+    return materialize(reduce(DataFrame.unionByName, parts), "buckets")
 
 
 def _verified(

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricebook.llm import linking
+from pricebook.llm import linking, near_duplicates
 from pricebook.llm.minhash import SignatureTest, Similarity, sketch
 from pricebook.llm.near_duplicates import TILE_SIZE, drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, remaining, words
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, remaining, words
 from tests.support.tables import tuples_of
 
 
@@ -29,6 +29,7 @@ def hard_texts():
     family = [edited(base, rng.randint(1, 5), rng) for _ in range(120)]
     links = [chain[start : start + 100] for start in range(0, 300, 8)]
     quoting = [words(4, 60) + words(seed, 25) for seed in range(100, 160)]
+    quoting += [text[:-cut] for cut, text in enumerate(quoting[:24], 1)]
     borders = [pair, pair[:83], words(5, 103), words(5, 82), ["Few", "words"], ["few", "WORDS"], ["few"], ["a"] * 9]
     texts = [*map(" ".join, family + links + quoting + borders), "a a a a", *ODD_TEXTS, *ODD_TEXTS]
     rng.shuffle(texts)
@@ -49,6 +50,19 @@ def test_one_document_of_each_group_stays(spark):
     assert remaining(drop_near_duplicates(docs), docs) == staying
 
 
+def test_a_passage_that_all_documents_quote_does_not_make_them_all_meet(spark, monkeypatch):
+    largest_groups = []
+
+    def watched(members, *arguments):
+        largest_groups.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return linking.link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", watched)
+    texts = {doc_id: f"{prose('passage', 140)} {prose(doc_id % 3900, 60 - doc_id // 3900)}" for doc_id in range(4000)}
+    found = by_id(find_near_duplicates(documents(spark, texts), tile_size=400), "component_id")
+    assert found == {doc_id: doc_id % 3900 for doc_id in texts} and max(largest_groups) < 400
+
+
 def test_a_pair_at_the_threshold_is_missed_no_more_often_than_chosen():
     rule = Similarity(miss_probability=1e-4)
     pruned = sum(

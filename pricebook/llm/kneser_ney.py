@@ -132,18 +132,17 @@ def uniform_probability(vocabulary: Vocabulary) -> float:
 
 
 def _weights(discounted: DataFrame, code: GramCode) -> DataFrame:
-    parts = [discounted.groupBy("context").agg(F.log(F.min("left")), F.lit(0))]
+    def in_units(nats: Column) -> Column:
+        return F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight")
+
+    parts = [discounted.groupBy("context").agg(F.log(F.min("left"))).toDF("gram", "nats")]
     level = discounted.where("order = 1").withColumn("lower", F.lit(uniform_probability(code.vocabulary)))
     gain = F.log1p(F.col("own") / (F.col("left") * F.col("lower")))
     for order in range(2, code.order + 1):
-        parts.append(level.select("gram", gain, F.lit(0)))
+        parts.append(level.select("gram", gain))
         lower = level.selectExpr("gram AS suffix", "own + `left` * lower AS lower")
         level = discounted.where(F.col("order") == order)
         level = level.withColumn("suffix", F.col("gram").bitwiseAND(code.mask(order - 1))).join(lower, "suffix")
-    parts.append(level.select("gram", gain, "count"))
-    return (
-        reduce(DataFrame.union, parts)
-        .toDF("gram", "weight", "uses")
-        .groupBy("gram")
-        .agg(F.rint(F.sum("weight") * UNITS_PER_NAT).cast("int").alias("weight"), F.sum("uses").alias("uses"))
-    )
+    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(in_units(F.sum("nats")), F.lit(0).alias("uses"))
+    # Most n-grams are of the highest order. They are no contexts, so their gain is all their weight.
+    return shorter.union(level.select("gram", in_units(gain), "count"))

@@ -21,37 +21,46 @@ from pricebook.llm.batches import Batches, list_array, offsets_of, owners_of, ru
 from pricebook.llm.documents import KEY, key, utf8
 from pricebook.llm.kneser_ney import FOLDS, UNITS_PER_NAT, GramCode, KneserNey, uniform_probability
 from pricebook.llm.vocabulary import BEGIN
+from pricebook.workspace import materialize
 
-GRAMS_PER_SHARD = 200_000
+# Every shard returns a sum per document, so there are only as many as it takes for each to fit into a task.
+GRAMS_PER_SHARD = 4_000_000
+_FEWEST_SHARDS = 8
+# A further copy of a shard pays only if it answers for this much text per n-gram that it holds.
+_TEXT_BYTES_PER_GRAM = 80
 _BLOCK_BYTES = 4 << 20
 # A posting is an n-gram with this many more bits for the document's row in its block.
 _ROW_BITS = 12
 # Remainders by this prime spread the regular integers of n-grams over the shards.
 _SCATTER = 1_000_003
 
+_SHARDS = "shard long, grams binary, weights binary"
 _REQUESTS = "task int, doc_id array<long>, text_hash array<long>, postings binary"
 _ANSWERS = "doc_id long, text_hash long, weight long, predicted long"
 
 
-def perplexities(docs: DataFrame, model: KneserNey, *, grams_per_shard: int = GRAMS_PER_SHARD) -> DataFrame:
-    """``doc_id, text_hash, perplexity`` for each distinct document, over its tokens and its end mark."""
+def perplexities(
+    docs: DataFrame, model: KneserNey, *, grams_per_shard: int = GRAMS_PER_SHARD, text_bytes: int | None = None
+) -> DataFrame:
+    """``doc_id, text_hash, perplexity`` for each distinct document, over its tokens and its end mark.
+
+    ``text_bytes``, the rough size of all texts, saves the pass that measures it.
+    """
     spark, code = docs.sparkSession, model.code
     is_unigram = F.col("gram") <= code.mask(1)
     unigrams = np.zeros(code.mask(1) + 1, np.int64)
     for gram, weight, _ in model.weights.where(is_unigram).collect():
         unigrams[gram] = weight
-    shard_count = model.weights.count() // grams_per_shard + 1
+    gram_count = model.weights.count()
+    shard_count = max(gram_count // grams_per_shard + 1, _FEWEST_SHARDS)
     sharded = model.weights.where(~is_unigram).withColumn("shard", _shard_of(F.col("gram"), code, shard_count))
-    tasks = _tasks_by_shard(sharded, shard_count)
+    text_bytes = text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 1
+    tasks = _tasks_by_shard(sharded, shard_count, copies=text_bytes / _TEXT_BYTES_PER_GRAM / (gram_count + 1))
     join = share(spark, _ShardedJoin(code, unigrams, tasks))
 
     placement = pa.table({"shard": owners_of(tasks), "task": np.arange(tasks[-1], dtype=np.int32)})
-    shards = (
-        sharded.groupBy("shard")
-        .agg(F.sort_array(F.collect_list(F.struct("gram", "weight"))).alias("entries"))
-        .select("shard", "entries.gram", "entries.weight")
-        .join(spark.createDataFrame(placement), "shard")
-    )
+    shards = sharded.select("shard", "gram", "weight").groupBy("shard").applyInArrow(_packed_shard, _SHARDS)
+    shards = materialize(shards, "shards").join(spark.createDataFrame(placement), "shard")
     requests = docs.select(*key(), utf8()).mapInArrow(lambda batches: join.value.ask(batches), _REQUESTS)
     answers = (
         shards.unionByName(requests, allowMissingColumns=True)
@@ -67,13 +76,13 @@ def _shard_of(grams: Column | np.ndarray, code: GramCode, shard_count: int) -> C
     return grams % (code.mask(2) + 1) % _SCATTER % shard_count
 
 
-def _tasks_by_shard(sharded: DataFrame, shard_count: int) -> np.ndarray:
-    """The offsets of each shard's tasks. A shard gets its share of them by how much the training text used it."""
+def _tasks_by_shard(sharded: DataFrame, shard_count: int, copies: float) -> np.ndarray:
+    """The offsets of each shard's tasks: ``copies`` on average, and more where the training text used it more."""
     uses = np.ones(shard_count)
     for shard, count in sharded.groupBy("shard").sum("uses").collect():
         uses[shard] += count
-    partitions = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return offsets_of(np.ceil(uses / uses.sum() * partitions).astype(np.int64))
+    tasks = min(copies * shard_count, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return offsets_of(np.ceil(uses / uses.sum() * tasks).astype(np.int64))
 
 
 @dataclass(frozen=True)
@@ -104,7 +113,7 @@ class _ShardedJoin:
             yield pa.record_batch(
                 {"task": pa.array([first_task + salt % (end_task - first_task)], pa.int32())}
                 | {name: list_array([0, len(firsts)], block[name].take(rows[start + firsts])) for name in KEY}
-                | {"postings": [_compressed(postings)]}
+                | {"postings": [_compressed(np.diff(np.sort(postings), prepend=0))]}
             )
 
     def answer(self, batches: Batches) -> Batches:
@@ -113,9 +122,9 @@ class _ShardedJoin:
         for batch in batches:
             for row in range(len(batch)):
                 if batch["shard"][row].is_valid:
-                    known, weights = (batch[name][row].values.to_numpy().copy() for name in ("gram", "weight"))
+                    known, weights = _expanded(batch["grams"][row]).cumsum(), _expanded(batch["weights"][row])
                 else:
-                    sums = self._sums(_expanded(batch["postings"][row].as_py()), known, weights)
+                    sums = self._sums(_expanded(batch["postings"][row]).cumsum(), known, weights)
                     yield pa.record_batch({name: batch[name][row].values for name in KEY} | sums)
 
     def _sums(self, postings: np.ndarray, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -132,12 +141,20 @@ class _ShardedJoin:
         return {name: np.bincount(rows, np.repeat(it, repeats)).astype(np.int64) for name, it in per_gram.items()}
 
 
-def _compressed(postings: np.ndarray) -> bytes:
-    """The gaps between the sorted postings, byte plane by byte plane. Most planes are nearly all zero."""
-    gaps = np.diff(np.sort(postings), prepend=0).astype("<i8")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _packed_shard(entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by("gram")
+    gaps, weights = np.diff(entries["gram"].to_numpy(), prepend=0), entries["weight"].to_numpy()
+    return pa.table({"shard": entries["shard"][:1], "grams": [_compressed(gaps)], "weights": [_compressed(weights)]})
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """Small integers, such as the gaps between sorted ones, byte plane by byte plane. Most planes are all zero."""
+    lowest = values.min()
+    planes = np.append(values - lowest, lowest).astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def _expanded(compressed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8"))
+def _expanded(compressed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(compressed.as_py()), np.uint8).reshape(8, -1)
+    values = np.ascontiguousarray(planes.T).view("<i8").ravel()
+    return values[:-1] + values[-1]

@@ -62,8 +62,10 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     has_text = whole_text().rlike(r"(?U)\S")
     trusted_texts = rows.where(has_text & F.col("trusted"))
     model = train_kneser_ney(trusted_texts, order=rule.order, vocabulary_size=rule.vocabulary_size)
-    scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard)
-    scored = materialize(lookup_join(rows.drop("text"), scores, KEY, nulls_match=True), "perplexities")
+    described = materialize(rows.drop("text"), "documents")
+    text_bytes = described.agg(F.sum("bytes")).first()[0]
+    scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
+    scored = materialize(lookup_join(described, scores, KEY, nulls_match=True), "perplexities")
     slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
     return judged.withColumn("max_perplexity", F.col("usual") * slack).selectExpr(

@@ -9,12 +9,14 @@ the model of the other fold, so a trusted text, or a copy of one, is never score
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.llm.batches import count_items, owners_of, share
@@ -27,6 +29,7 @@ FOLDS = 2
 UNITS_PER_NAT = 1 << 20
 # For counts of 1, 2 and more, where the text is too short to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -72,11 +75,23 @@ def train_kneser_ney(trusted: DataFrame, *, order: int = 3, vocabulary_size: int
     if order < 2 or order * (vocabulary_size - 1).bit_length() > 50:
         raise ValueError("The order is at least 2, and the token ids of an n-gram must fit into 50 bits.")
     texts = trusted.select(F.xxhash64(whole_text()).alias("text_hash"), utf8())
-    code = GramCode(learn_vocabulary(texts, vocabulary_size), order)
-    shared = share(trusted.sparkSession, code)
-    seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
-    counts = _adjusted_counts(materialize(seen.where(~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams"), code)
-    return KneserNey(code, materialize(_weights(materialize(_discounted(counts, code), "n-grams"), code), "model"))
+    with _shuffles_removed_at_once(trusted.sparkSession):
+        code = GramCode(learn_vocabulary(texts, vocabulary_size), order)
+        shared = share(trusted.sparkSession, code)
+        seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
+        counts = _adjusted_counts(materialize(seen.where(~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams"), code)
+        return KneserNey(code, materialize(_weights(materialize(_discounted(counts, code), "n-grams"), code), "model"))
+
+
+@contextmanager
+def _shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Each step ends in a written table. Left alone, Spark would keep its shuffle files until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _token(code: GramCode, place_from_end: int) -> Column:

@@ -51,7 +51,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """The documents that ``find_near_duplicates`` keeps: one of each group."""
+    """The documents that ``find_near_duplicates`` keeps: one id of each group, with all of its rows."""
     return without(docs, _components(docs, similarity, tile_size).where("NOT kept"))
 
 

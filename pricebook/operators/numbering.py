@@ -1,4 +1,4 @@
-"""Giving rows consecutive numbers without passing them through one task."""
+"""Giving rows new ids without passing them through one task."""
 
 from itertools import accumulate
 
@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 from pricebook.workspace import materialize
 
 _ID_LIMIT = 2**63
+# Up to here ids are plentiful, and gaps between them are cheaper than the extra write that closing them takes.
+PLENTY_OF_IDS = _ID_LIMIT // 2
 # Spark's increasing ids hold the row's number within its partition in this many bits.
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+def with_new_ids(rows: DataFrame, column: str, lowest: int | None, highest: int | None) -> DataFrame:
+    """``rows`` with an id wherever ``column`` is null. New ids rise by row and avoid ``lowest`` to ``highest``.
+
+    They leave gaps until half of all ids are used up, and none from then on, so a table never runs out of them.
+    """
+    if (highest or 0) < PLENTY_OF_IDS:
+        return rows.withColumn(column, F.coalesce(column, F.monotonically_increasing_id() + ((highest or 0) + 1)))
+    new_rows, count = _counted_off(rows.where(F.isnull(column)), column)
+    new_id = F.col(column) + first_free_id(lowest, highest, count)
+    return rows.where(F.isnotnull(column)).union(new_rows.withColumn(column, new_id))
+
+
+def _counted_off(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
     """``rows`` with ``column`` counting them in their order from 0, and how many they are.
 
     The rows are written down first, so that a task that is run again cannot number them differently.

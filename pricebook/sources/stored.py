@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricebook.operators.joins import lookup_join
-from pricebook.operators.numbering import first_free_id, number_rows
+from pricebook.operators.numbering import PLENTY_OF_IDS, with_new_ids
 from pricebook.sources import files
 from pricebook.workspace import leaves_cores_idle, run_together
 
@@ -193,15 +193,10 @@ class StoredTable:
         return self.schema.names[0]
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with an id wherever they have none. New ids follow the stored ones in row order, without gaps."""
+        """``rows`` with an id wherever they have none. New ids follow the stored ones in row order."""
         if self.id_column not in rows.columns:
             rows = rows.withColumn(self.id_column, F.lit(None).cast("long"))
-        is_new = F.isnull(self.id_column)
-        (new_rows, count), bounds = run_together(
-            self.spark, partial(number_rows, rows.where(is_new), self.id_column), self._id_bounds
-        )
-        new_id = F.col(self.id_column) + first_free_id(*bounds, count)
-        return rows.where(~is_new).union(new_rows.withColumn(self.id_column, new_id))
+        return with_new_ids(rows, self.id_column, *self._id_bounds())
 
     def add_columns(self, columns: StructType, *, label: str = "") -> None:
         """Add nullable columns, for those who ``open`` the table from now on. No stored row is rewritten."""
@@ -224,7 +219,7 @@ class StoredTable:
         bounds, current = [F.min(self.id_column), F.max(self.id_column)], self._current_folders()
         if current and current[-1].kind == "part":
             _, highest = self._scan(current[-1:], self.schema).agg(*bounds).first()
-            if 0 < (highest or 0) < 2**62:
+            if 0 < (highest or 0) < PLENTY_OF_IDS:
                 return None, highest
         return tuple(self._with_initial(current).agg(*bounds).first())
 

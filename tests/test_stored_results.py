@@ -87,12 +87,12 @@ def test_a_merge_succeeds_even_if_the_ids_have_run_out(spark, tmp_path):
 
 
 def test_a_job_sees_what_the_previous_one_stored_beside_the_input(spark, tmp_path):
-    data_dir = write_tables(tmp_path, offers=[{"offer_id": 1}], offer_updates=[{"batch_id": 1, "row_no": 1}])
+    data_dir = write_tables(tmp_path, offers=[{"offer_id": 2**62}], offer_updates=[{"batch_id": 1, "row_no": 1}])
     with crash_on_writing("-initial"):
         insert_missing_offers(spark, data_dir, data_dir)
     assert read_table(spark, data_dir, "offers").count() == 2
     merge_offer_updates(spark, data_dir, data_dir)
-    assert tuples_of(read_table(spark, data_dir, "offers").select("offer_id")) == {(1,): 1, (2,): 1, (3,): 1}
+    assert tuples_of(read_table(spark, data_dir, "offers").select("offer_id")) == {(2**62 + n,): 1 for n in range(3)}
 
 
 @pytest.mark.parametrize("crashing_table", ["price_history", "price_catalog"])

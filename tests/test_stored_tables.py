@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook import workspace
+from pricebook.operators.numbering import PLENTY_OF_IDS
 from pricebook.schemas import ID, TEXT, schema_of
 from pricebook.sources.files import matching
 from pricebook.sources.stored import WITHDRAWN, ConcurrentWrite, StoredTable
@@ -131,11 +132,15 @@ def test_initial_rows_are_stored_whether_large_or_small(spark, tmp_path, rows, m
     assert held(StoredTable(spark, str(tmp_path), SCHEMA)) == [("a", 1), ("b", 2)]
 
 
-def test_new_ids_follow_the_stored_ones_without_gaps(spark, tmp_path):
+@pytest.mark.parametrize("first_id", [0, PLENTY_OF_IDS])
+def test_new_ids_rise_by_row_and_leave_no_gaps_once_they_grow_scarce(spark, tmp_path, first_id):
     table = StoredTable(spark, str(tmp_path), schema_of(row_id=ID, id=ID))
+    table.append(frame(spark, [(first_id, 0)], "row_id long, id long"))
     for start in (1, 101, 201):
         table.append(table.numbered(spark.range(start, start + 100, numPartitions=7)))
-    assert tuples_of(table.read()) == {(n, n): 1 for n in range(1, 301)}
+    by_id = dict(sorted(tuples_of(table.read())))
+    assert list(by_id.values()) == list(range(301))
+    assert not first_id or list(by_id) == list(range(first_id, first_id + 301))
 
 
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):

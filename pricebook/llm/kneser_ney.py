@@ -4,11 +4,15 @@ The model is stored as one *weight* per n-gram, such that the log probability of
 of all its n-grams, of every order. An n-gram's weight is what seeing it gains over backing off, plus the log of
 the back-off mass that it leaves as the context of the next token. N-grams that were never seen weigh nothing.
 
+N-grams are made of classes (Brown et al., 1992). A word that shares its class with others of its shape is predicted
+in two steps: the shape from the context, and the word from the shape. The second step counts every word of the
+training text, discounts it in the same way and gives it a weight of its own.
+
 Two models are trained side by side, each on the half of the texts that hashes to its *fold*. A text is scored by
 the model of the other fold, so a trusted text, or a copy of one, is never scored by a model that has read it.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,12 +25,14 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.batches import count_items, owners_of, share
 from pricebook.llm.documents import utf8, whole_text
-from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN, Vocabulary, learn_vocabulary
+from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN, Tokens, Vocabulary, learn_vocabulary
 from pricebook.workspace import materialize
 
 FOLDS = 2
 # Weights are integers, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 1 << 20
+# Codes from here on are words: the unigram of the word's shape, above this many bits of its hash.
+FIRST_WORD_CODE, HASH_BITS = 1 << 51, 46
 # For counts of 1, 2 and more, where the text is too short to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -49,38 +55,57 @@ class GramCode:
         return (FOLDS << self.bits * order) - 1
 
     def grams(self, batch: pa.RecordBatch, *, training: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token, ``BEGIN`` and ``END`` included, and the row that it belongs to."""
-        ids, offsets = self.vocabulary.encode(batch["text"].to_pylist())
+        """The codes of all n-grams and of all words that share a shape, and the row that each belongs to."""
+        tokens = self.vocabulary.encode(batch["text"].to_pylist())
+        folds = (batch["text_hash"].to_numpy() + (not training)) % FOLDS
+        codes, rows = zip(self._ngrams(tokens, folds), self._words(tokens, folds))
+        return np.concatenate(codes), np.concatenate(rows)
+
+    def _ngrams(self, tokens: Tokens, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-gram that ends at each token, ``BEGIN`` and ``END`` included."""
+        offsets = tokens.offsets
         places = np.column_stack([offsets[:-1]] * self.order + [offsets[1:]]).ravel()
-        ids = np.insert(ids, places, np.tile([BEGIN] * self.order + [END], len(batch)))
+        ids = np.insert(tokens.ids, places, np.tile([BEGIN] * self.order + [END], len(folds)))
         rows = owners_of(offsets + 2 * np.arange(len(offsets)))
         grams = reduce(lambda high, low: high[:-1] << self.bits | low, (ids[place:] for place in range(self.order)))
-        folds = (batch["text_hash"].to_numpy() + (not training)) % FOLDS
         return grams[np.arange(len(rows)) + rows * (self.order - 1)] * FOLDS + folds[rows], rows
 
+    @staticmethod
+    def _words(tokens: Tokens, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shaped = tokens.shaped()
+        rows, hashes = owners_of(tokens.offsets)[shaped], (tokens.hashes[shaped] >> 64 - HASH_BITS).view(np.int64)
+        return FIRST_WORD_CODE | (tokens.ids[shaped] * FOLDS + folds[rows]) << HASH_BITS | hashes, rows
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` is a written table of ``gram, weight, uses``; the last is the count of a highest-order n-gram."""
+    """``weights`` is a written table of ``gram, weight, uses``; the last counts words and the longest n-grams.
+
+    ``unseen_words`` has, by the unigram of a shape, the weight to which that of each of its words is added.
+    """
 
     code: GramCode
     weights: DataFrame
+    unseen_words: np.ndarray
 
 
-def train_kneser_ney(trusted: DataFrame, *, order: int = 3, vocabulary_size: int = 1024) -> KneserNey:
+def train_kneser_ney(trusted: DataFrame, *, order: int = 3, classes: int = 1024) -> KneserNey:
     """The model of all of ``trusted.text``, where null counts as empty. Without texts it is uniform.
 
     ``UNKNOWN`` is never counted, so it only gets its part of the uniform distribution that unigrams back off to.
     """
-    if order < 2 or order * (vocabulary_size - 1).bit_length() > 50:
+    if order < 2 or order * (classes - 1).bit_length() > 50:
         raise ValueError("The order is at least 2, and the token ids of an n-gram must fit into 50 bits.")
     texts = trusted.select(F.xxhash64(whole_text()).alias("text_hash"), utf8())
     with _shuffles_removed_at_once(trusted.sparkSession):
-        code = GramCode(learn_vocabulary(texts, vocabulary_size), order)
+        code = GramCode(learn_vocabulary(texts, classes), order)
         shared = share(trusted.sparkSession, code)
         seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
-        counts = _adjusted_counts(materialize(seen.where(~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams"), code)
-        return KneserNey(code, materialize(_weights(materialize(_discounted(counts, code), "n-grams"), code), "model"))
+        is_word = F.col("gram") >= FIRST_WORD_CODE
+        seen = materialize(seen.where(is_word | ~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams")
+        discounted = materialize(_discounted(_adjusted_counts(seen.where(~is_word), code), code), "n-grams")
+        words, unseen_words = _word_weights(seen.where(is_word))
+        return KneserNey(code, materialize(_weights(discounted, code).union(words), "model"), unseen_words)
 
 
 @contextmanager
@@ -146,10 +171,33 @@ def uniform_probability(vocabulary: Vocabulary) -> float:
     return 1 / (vocabulary.size - BEGIN - 1)
 
 
-def _weights(discounted: DataFrame, code: GramCode) -> DataFrame:
-    def in_units(nats: Column) -> Column:
-        return F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight")
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight")
+
 
+def _word_weights(words: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """What each of the counted words gains over an unseen one, and by shape the weight of an unseen one.
+
+    What the discounts take from a shape is shared evenly by its words and by one more that stands for the unseen.
+    """
+    shape = F.shiftright(F.col("gram") - FIRST_WORD_CODE, HASH_BITS).cast("int")
+    kinds, totals = defaultdict(Counter), Counter()
+    tallies = words.groupBy(shape, F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count"))
+    for unigram, count, distinct, occurrences in tallies.collect():
+        kinds[unigram][count] = distinct
+        totals[unigram] += occurrences
+    taken = [discounts(kinds[unigram]) for unigram in range(FIRST_WORD_CODE >> HASH_BITS)]
+    given = [
+        sum(own[min(count, 3) - 1] * n for count, n in sorted(kinds[unigram].items())) / (kinds[unigram].total() + 1)
+        for unigram, own in enumerate(taken)
+    ]
+    unseen = np.log([own / totals[unigram] if own else 1 for unigram, own in enumerate(given)])
+    discount = F.lit(taken)[shape][F.least("count", F.lit(3)).cast("int") - 1]
+    gain = F.log1p((F.col("count") - discount) / F.lit(given)[shape])
+    return words.select("gram", _in_units(gain), "count"), np.rint(unseen * UNITS_PER_NAT).astype(np.int64)
+
+
+def _weights(discounted: DataFrame, code: GramCode) -> DataFrame:
     parts = [discounted.groupBy("context").agg(F.log(F.min("left"))).toDF("gram", "nats")]
     level = discounted.where("order = 1").withColumn("lower", F.lit(uniform_probability(code.vocabulary)))
     gain = F.log1p(F.col("own") / (F.col("left") * F.col("lower")))
@@ -158,6 +206,6 @@ def _weights(discounted: DataFrame, code: GramCode) -> DataFrame:
         lower = level.selectExpr("gram AS suffix", "own + `left` * lower AS lower")
         level = discounted.where(F.col("order") == order)
         level = level.withColumn("suffix", F.col("gram").bitwiseAND(code.mask(order - 1))).join(lower, "suffix")
-    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(in_units(F.sum("nats")), F.lit(0).alias("uses"))
+    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(_in_units(F.sum("nats")), F.lit(0).alias("uses"))
     # Most n-grams are of the highest order. They are no contexts, so their gain is all their weight.
-    return shorter.union(level.select("gram", in_units(gain), "count"))
+    return shorter.union(level.select("gram", _in_units(gain), "count"))

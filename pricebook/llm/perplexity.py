@@ -1,9 +1,9 @@
 """Per-document perplexity by a sharded join of the documents' n-grams with a model that is never in one place.
 
 As in Brants et al., "Large Language Models in Machine Translation" (2007), n-grams are sharded by their last two
-tokens, so one shard answers for every order above the unigrams. Tasks send each shard the sorted and compressed
-n-grams of a block of documents, and the shards return partial sums per document. A shard that is asked often is
-copied to several tasks.
+tokens, so one shard answers for every order above the unigrams. Words are sharded by their hashes. Tasks send each
+shard the sorted and compressed codes of a block of documents, and the shards return partial sums per document. A
+shard that is asked often is copied to several tasks.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.batches import Batches, list_array, offsets_of, owners_of, run_starts, share, slices
 from pricebook.llm.documents import KEY, key, utf8
-from pricebook.llm.kneser_ney import FOLDS, UNITS_PER_NAT, GramCode, KneserNey, uniform_probability
+from pricebook.llm.kneser_ney import (
+    FIRST_WORD_CODE,
+    FOLDS,
+    HASH_BITS,
+    UNITS_PER_NAT,
+    GramCode,
+    KneserNey,
+    uniform_probability,
+)
 from pricebook.llm.vocabulary import BEGIN
 from pricebook.workspace import materialize
 
@@ -36,14 +44,15 @@ _SCATTER = 1_000_003
 
 _SHARDS = "shard long, grams binary, weights binary"
 _REQUESTS = "task int, doc_id array<long>, text_hash array<long>, postings binary"
-_ANSWERS = "doc_id long, text_hash long, weight long, predicted long"
+_ANSWERS = "doc_id long, text_hash long, class_weight long, word_weight long, predicted long"
 
 
 def perplexities(
     docs: DataFrame, model: KneserNey, *, grams_per_shard: int = GRAMS_PER_SHARD, text_bytes: int | None = None
 ) -> DataFrame:
-    """``doc_id, text_hash, perplexity`` for each distinct document, over its tokens and its end mark.
+    """``doc_id, text_hash, perplexity, class_perplexity`` for each distinct document, over its tokens and end mark.
 
+    ``class_perplexity`` is that of the sequence of classes alone, without the choice of words within their shapes.
     ``text_bytes``, the rough size of all texts, saves the pass that measures it.
     """
     spark, code = docs.sparkSession, model.code
@@ -56,7 +65,7 @@ def perplexities(
     sharded = model.weights.where(~is_unigram).withColumn("shard", _shard_of(F.col("gram"), code, shard_count))
     text_bytes = text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 1
     tasks = _tasks_by_shard(sharded, shard_count, copies=text_bytes / _TEXT_BYTES_PER_GRAM / (gram_count + 1))
-    join = share(spark, _ShardedJoin(code, unigrams, tasks))
+    join = share(spark, _ShardedJoin(code, unigrams, model.unseen_words, tasks))
 
     placement = pa.table({"shard": owners_of(tasks), "task": np.arange(tasks[-1], dtype=np.int32)})
     shards = sharded.select("shard", "gram", "weight").groupBy("shard").applyInArrow(_packed_shard, _SHARDS)
@@ -68,8 +77,14 @@ def perplexities(
         .sortWithinPartitions(F.isnull("shard"))
         .mapInArrow(lambda batches: join.value.answer(batches), _ANSWERS)
     )
-    mean_weight = F.sum("weight") / F.sum("predicted") / UNITS_PER_NAT
-    return answers.groupBy(*KEY).agg((F.exp(-mean_weight) / uniform_probability(code.vocabulary)).alias("perplexity"))
+
+    def perplexity(weight: Column) -> Column:
+        return F.exp(-weight / F.sum("predicted") / UNITS_PER_NAT) / uniform_probability(code.vocabulary)
+
+    return answers.groupBy(*KEY).agg(
+        perplexity(F.sum("class_weight") + F.sum("word_weight")).alias("perplexity"),
+        perplexity(F.sum("class_weight")).alias("class_perplexity"),
+    )
 
 
 def _shard_of(grams: Column | np.ndarray, code: GramCode, shard_count: int) -> Column | np.ndarray:
@@ -91,6 +106,7 @@ class _ShardedJoin:
 
     code: GramCode
     unigrams: np.ndarray
+    unseen_words: np.ndarray
     tasks: np.ndarray
 
     def ask(self, batches: Batches) -> Batches:
@@ -102,18 +118,18 @@ class _ShardedJoin:
     def _requests(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         grams, rows = self.code.grams(block, training=False)
         shards = _shard_of(grams, self.code, len(self.tasks) - 1).astype(np.min_scalar_type(len(self.tasks)))
-        order = np.argsort(shards, kind="stable")
+        order = np.lexsort((rows.astype(np.uint16), shards))
         grams, rows, shards = grams[order], rows[order], shards[order]
         # A task that is run again may cut other blocks, but it sends every n-gram to the same place.
         salt = TaskContext.get().partitionId()
         for start, end in pairwise([*run_starts(shards), len(shards)]):
             firsts = run_starts(rows[start:end])
-            postings = grams[start:end] << _ROW_BITS | owners_of(np.append(firsts, end - start))
+            postings = (grams[start:end] << _ROW_BITS | owners_of(np.append(firsts, end - start))).view(np.uint64)
             first_task, end_task = self.tasks[shards[start] :][:2].tolist()
             yield pa.record_batch(
                 {"task": pa.array([first_task + salt % (end_task - first_task)], pa.int32())}
                 | {name: list_array([0, len(firsts)], block[name].take(rows[start + firsts])) for name in KEY}
-                | {"postings": [_compressed(np.diff(np.sort(postings), prepend=0))]}
+                | {"postings": [_compressed(np.diff(np.sort(postings), prepend=np.uint64(0)))]}
             )
 
     def answer(self, batches: Batches) -> Batches:
@@ -128,16 +144,23 @@ class _ShardedJoin:
                     yield pa.record_batch({name: batch[name][row].values for name in KEY} | sums)
 
     def _sums(self, postings: np.ndarray, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-        firsts = run_starts(postings >> _ROW_BITS)
-        grams = postings[firsts] >> _ROW_BITS
+        def weights_of(codes: np.ndarray) -> np.ndarray:
+            slots = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+            return np.where(known[slots] == codes, weights[slots], 0)
+
+        codes = (postings.view(np.uint64) >> _ROW_BITS).view(np.int64)
+        firsts = run_starts(codes)
+        grams, words = np.split(codes[firsts], [np.searchsorted(codes[firsts], FIRST_WORD_CODE)])
         predicted = (grams & self.code.mask(1)) // FOLDS != BEGIN
         total = self.unigrams[grams & self.code.mask(1)] + predicted * self.unigrams[grams & self.code.mask(0)]
-        for order in range(2, self.code.order + 1):
-            suffixes = grams & self.code.mask(order)
-            slots = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
-            total += np.where(known[slots] == suffixes, weights[slots], 0)
+        total += sum(weights_of(grams & self.code.mask(order)) for order in range(2, self.code.order + 1))
+        choices = self.unseen_words[words - FIRST_WORD_CODE >> HASH_BITS] + weights_of(words)
         rows, repeats = postings & (1 << _ROW_BITS) - 1, np.diff(firsts, append=len(postings))
-        per_gram = {"weight": total, "predicted": predicted}
+        per_gram = {
+            "class_weight": np.pad(total, (0, len(words))),
+            "word_weight": np.pad(choices, (len(grams), 0)),
+            "predicted": np.pad(predicted, (0, len(words))),
+        }
         return {name: np.bincount(rows, np.repeat(it, repeats)).astype(np.int64) for name, it in per_gram.items()}
 
 

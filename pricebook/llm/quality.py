@@ -13,6 +13,8 @@ from pricebook.workspace import materialize
 
 # Quantiles count all documents, in steps of a thousandth of their perplexity. The steps bound the aggregate's size.
 _STEPS_PER_NAT = 1000
+# Words cost more to predict than symbols, so a text that is half symbols may stand out by its classes alone.
+_MEASURES = ["perplexity", "class_perplexity"]
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,8 @@ class QualityRule:
 
     A language's limit is ``slack`` times the ``quantile`` of the perplexities of its trusted documents. The
     perplexity of a short text is uncertain, so for ``n`` bytes the slack is at least ``uncertainty / sqrt(n)`` nats.
-    The model has ``order`` and ``vocabulary_size`` and is joined in shards of about ``grams_per_shard``.
+    The model knows every word of the trusted text. Its n-grams have ``order`` tokens, each of one of ``classes``
+    classes, and it is joined in shards of about ``grams_per_shard``.
     Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts; more are joined by a shuffle.
     """
 
@@ -29,17 +32,18 @@ class QualityRule:
     slack: float = 1.5
     uncertainty: float = 10.0
     order: int = 3
-    vocabulary_size: int = 1024
+    classes: int = 1024
     grams_per_shard: int = GRAMS_PER_SHARD
     broadcast_ids: int = 8_000_000
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """``doc_id, lang, perplexity, max_perplexity, tier, kept`` for every row of ``docs``, which needs a ``lang``.
+    """``doc_id, lang``, two perplexities with their limits, ``tier, kept`` for every row; ``docs`` needs a ``lang``.
 
-    The model learns from all documents whose ``doc_id`` is in ``trusted``. A document is kept unless its perplexity
-    exceeds the rule's limit. ``tier`` is the third of its language that it falls in: 'head' for the lowest
-    perplexities, 'middle' or 'tail'; a tie goes to the better one.
+    The model learns from all documents whose ``doc_id`` is in ``trusted``. A document is kept unless its
+    ``perplexity`` exceeds ``max_perplexity``, or its ``class_perplexity``, which leaves out the choice among rare
+    words, exceeds ``max_class_perplexity``. ``tier`` is the third of its language that it falls in: 'head' for the
+    lowest perplexities, 'middle' or 'tail'; a tie goes to the better one.
 
     A null language is a language of its own. One without trusted documents takes the quantile of all its
     documents, and without any trusted text nothing can be told apart and nothing is rejected for its perplexity.
@@ -61,33 +65,36 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     rows = docs.select(*key(), "lang", "text", F.octet_length(whole_text()).alias("bytes")).join(ids, "doc_id", "left")
     has_text = whole_text().rlike(r"(?U)\S")
     trusted_texts = rows.where(has_text & F.col("trusted"))
-    model = train_kneser_ney(trusted_texts, order=rule.order, vocabulary_size=rule.vocabulary_size)
+    model = train_kneser_ney(trusted_texts, order=rule.order, classes=rule.classes)
     described = materialize(rows.drop("text"), "documents")
     text_bytes = described.agg(F.sum("bytes")).first()[0]
     scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
     scored = materialize(lookup_join(described, scores, KEY, nulls_match=True), "perplexities")
     slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
-    return judged.withColumn("max_perplexity", F.col("usual") * slack).selectExpr(
+    return judged.withColumns({f"max_{name}": F.col(f"usual_{name}") * slack for name in _MEASURES}).selectExpr(
         *KEY,
         "lang",
         "perplexity",
         "max_perplexity",
+        "class_perplexity",
+        "max_class_perplexity",
         "elt(1 + int(perplexity > head) + int(perplexity > middle), 'head', 'middle', 'tail') AS tier",
-        "coalesce(perplexity <= max_perplexity, false) AS kept",
+        "coalesce(perplexity <= max_perplexity AND class_perplexity <= max_class_perplexity, false) AS kept",
     )
 
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
-    """Per language the largest ``usual`` perplexity, and the largest of its ``head`` and its ``middle``."""
-    step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
+    """Per language the largest usual value of each measure, and the largest perplexity of ``head`` and ``middle``."""
 
-    def quantile(steps: Column, share: float) -> Column:
-        return F.exp(F.percentile(steps, share) / _STEPS_PER_NAT)
+    def quantile(values: Column, share: float) -> Column:
+        return F.exp(F.percentile(F.floor(F.log(values) * _STEPS_PER_NAT) + 1, share) / _STEPS_PER_NAT)
+
+    def usual(values: Column) -> Column:
+        return F.coalesce(quantile(F.when(F.col("trusted"), values), rule.quantile), quantile(values, rule.quantile))
 
-    usual = F.coalesce(quantile(F.when(F.col("trusted"), step), rule.quantile), quantile(step, rule.quantile))
     return scored.groupBy("lang").agg(
-        usual.alias("usual"),
-        quantile(step, 1 / 3).alias("head"),
-        quantile(step, 2 / 3).alias("middle"),
+        *(usual(F.col(name)).alias(f"usual_{name}") for name in _MEASURES),
+        quantile(F.col("perplexity"), 1 / 3).alias("head"),
+        quantile(F.col("perplexity"), 2 / 3).alias("middle"),
     )

@@ -1,11 +1,13 @@
-"""The tokens of the n-gram model: widespread words as themselves, and all other words by their shape.
+"""The classes of the n-gram model: one for each widespread token, and one for all other words of each shape.
 
+Within a shape, words are told apart by their hashes, so there is no limit to how many the model can know.
 Tokens are ranked by the number of documents that use them, so that a few junk documents among the trusted ones
 cannot teach the model their symbols, however often they repeat them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,18 @@ _LEAST_DOCUMENTS = 3
 _REPEATS_IN_PROSE = 3
 
 
+class Tokens(NamedTuple):
+    """The class id and the hash of each token of some texts, and the offsets of the texts among them."""
+
+    ids: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    def shaped(self) -> np.ndarray:
+        """The positions of the words whose class is a shape."""
+        return np.flatnonzero((self.ids > UNKNOWN) & (self.ids < _FIRST_WORD))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Maps texts to token ids. Words are known by their 64-bit hashes."""
@@ -49,8 +63,8 @@ class Vocabulary:
         """One more than the largest id."""
         return _FIRST_WORD + len(self.words)
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens, and the offsets of the texts among them.
+    def encode(self, texts: Sequence[bytes]) -> Tokens:
+        """All tokens of the texts.
 
         A token is a run of letters and digits, a run of symbols, or one character of a script that is written
         without spaces. Symbols outside the vocabulary are ``UNKNOWN``. So is any token from its fourth time in a
@@ -68,7 +82,7 @@ class Vocabulary:
         for back in range(1, _REPEATS_IN_PROSE + 1):
             stuck = stuck[own[stuck] == own[stuck - back]]
         ids[stuck] = UNKNOWN
-        return ids, tokens.offsets
+        return Tokens(ids, hashes, tokens.offsets)
 
 
 def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:

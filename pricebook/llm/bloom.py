@@ -50,6 +50,16 @@ class BloomFilter:
         np.bitwise_or.at(self.bits, cells >> 3, (1 << (cells & 7)).astype(np.uint8))
 
 
+def capacity(filter_bytes: int) -> int:
+    """How many hashes a filter of this size holds before its false alarms grow."""
+    return filter_bytes // _BYTES_PER_HASH
+
+
+def filter_of(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Broadcast:
+    """The broadcast filter of the one column of a written table."""
+    return build_filter(hashes, lambda batches: (it[0].to_numpy() for it in batches), hashes.count(), "once", max_bytes)
+
+
 def build_filter(
     rows: DataFrame,
     hashes_of: Callable[[Batches], Iterable[np.ndarray]],

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.bloom import build_filter
+from pricebook.llm.bloom import filter_of
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
 
@@ -46,8 +46,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def may_be_among(marks: DataFrame) -> Column:
     """A condition that holds for every ``doc_id`` in the written table ``marks``, and for few others."""
-    hashes = marks.select(F.xxhash64(doc_id()))
-    known = build_filter(hashes, lambda batches: (batch[0].to_numpy() for batch in batches), marks.count(), "once")
+    known = filter_of(marks.select(F.xxhash64(doc_id())))
 
     @F.arrow_udf("boolean")
     def may_hold(hashes: pa.Array) -> pa.Array:

@@ -3,21 +3,24 @@
 A first pass puts the hash of every long line into two Bloom filters, of hashes seen once and seen twice. In the
 second pass only lines that the second filter suspects are shuffled. They are counted by their text, so a false
 alarm costs a shuffled row and changes no result.
+
+Where a corpus has too many lines for filters that can be broadcast, the hashes are counted by a shuffle instead, and
+only the repeated ones enter the second filter. Lines that occur once then take up no room in it.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.batches import Batches, slices
-from pricebook.llm.bloom import MAX_FILTER_BYTES, build_filter
+from pricebook.llm.batches import Batches, count_items, slices
+from pricebook.llm.bloom import MAX_FILTER_BYTES, build_filter, capacity, filter_of
 from pricebook.llm.documents import KEY, key, let, packed, utf8, whole_text, with_marks
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize
@@ -96,12 +99,7 @@ def _lines_to_drop(docs: DataFrame, rule: LineRule) -> DataFrame:
 
 def suspected_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """One row per document and ``line`` key that another document may hold too, with the ``numbers`` of its lines."""
-
-    def all_hashes(batches: Batches) -> Iterator[np.ndarray]:
-        return (_hashes(_long_lines(batch, rule.min_length)) for batch in slices(batches))
-
-    expected = rule.expected_lines or docs.agg(F.zeroifnull(F.sum(_line_count()))).first()[0]
-    seen_twice = build_filter(docs.select(utf8()), all_hashes, expected, "twice", rule.filter_bytes)
+    seen_twice = _seen_twice(docs, rule)
 
     def suspects(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -116,6 +114,20 @@ def suspected_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     return docs.select(*key(), utf8()).mapInArrow(suspects, schema)
 
 
+def _seen_twice(docs: DataFrame, rule: LineRule) -> Broadcast:
+    """A filter that holds the hash of every repeated line."""
+
+    def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
+        return _hashes(_long_lines(batch, rule.min_length)).view(np.int64)
+
+    texts = docs.select(utf8())
+    expected = rule.expected_lines or docs.agg(F.zeroifnull(F.sum(_line_count()))).first()[0]
+    if expected <= capacity(rule.filter_bytes):
+        return build_filter(texts, lambda it: map(hashes_of, slices(it)), expected, "twice", rule.filter_bytes)
+    repeated = count_items(texts, hashes_of).where(F.col("count") >= rule.min_documents)
+    return filter_of(materialize(repeated.select("item"), "repeated-hashes"), rule.filter_bytes)
+
+
 def _long_lines(batch: pa.RecordBatch, min_length: int) -> dict[tuple[int, bytes], list[int]]:
     """The line numbers for each row of the batch and key that is long enough."""
     lines = defaultdict(list)

@@ -38,10 +38,12 @@ def test_repeated_rows_count_once_and_rows_without_an_id_not_at_all(spark):
     assert left == [(1, FORTY), (2, other), (2, other), (3, None), (None, other)]
 
 
-def test_only_suspected_lines_are_shuffled(spark):
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(filter_bytes=64)], ids=["filters fit", "too many lines"])
+def test_only_suspected_lines_are_shuffled(spark, rule):
     texts = {doc: "\n".join([FORTY, *(prose(f"{doc} {line}", 20) for line in range(40))]) for doc in range(100)}
-    assert 100 <= suspected_lines(documents(spark, texts)).count() < 140
+    assert 100 <= suspected_lines(documents(spark, texts), rule).count() < 140
 
 
-def test_an_empty_table(spark):
-    assert find_repeated_lines(documents(spark, {})).isEmpty()
+@pytest.mark.parametrize("expected_lines", [None, 10**12])
+def test_an_empty_table(spark, expected_lines):
+    assert find_repeated_lines(documents(spark, {}), LineRule(expected_lines=expected_lines)).isEmpty()

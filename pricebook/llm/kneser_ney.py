@@ -97,7 +97,7 @@ def train_kneser_ney(trusted: DataFrame, *, order: int = 3, classes: int = 1024)
     if order < 2 or order * (classes - 1).bit_length() > 50:
         raise ValueError("The order is at least 2, and the token ids of an n-gram must fit into 50 bits.")
     texts = trusted.select(F.xxhash64(whole_text()).alias("text_hash"), utf8())
-    with _shuffles_removed_at_once(trusted.sparkSession):
+    with shuffles_removed_at_once(trusted.sparkSession):
         code = GramCode(learn_vocabulary(texts, classes), order)
         shared = share(trusted.sparkSession, code)
         seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
@@ -109,7 +109,7 @@ def train_kneser_ney(trusted: DataFrame, *, order: int = 3, classes: int = 1024)
 
 
 @contextmanager
-def _shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
+def shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
     """Each step ends in a written table. Left alone, Spark would keep its shuffle files until a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -26,6 +26,7 @@ from pricebook.llm.kneser_ney import (
     UNITS_PER_NAT,
     GramCode,
     KneserNey,
+    shuffles_removed_at_once,
     uniform_probability,
 )
 from pricebook.llm.vocabulary import BEGIN
@@ -43,7 +44,7 @@ _ROW_BITS = 12
 _SCATTER = 1_000_003
 
 _SHARDS = "shard long, grams binary, weights binary"
-_REQUESTS = "task int, doc_id array<long>, text_hash array<long>, postings binary"
+_REQUESTS = "task int, doc_id array<long>, text_hash array<long>, codes binary, repeats binary, rows binary"
 _ANSWERS = "doc_id long, text_hash long, class_weight long, word_weight long, predicted long"
 
 
@@ -69,7 +70,8 @@ def perplexities(
 
     placement = pa.table({"shard": owners_of(tasks), "task": np.arange(tasks[-1], dtype=np.int32)})
     shards = sharded.select("shard", "gram", "weight").groupBy("shard").applyInArrow(_packed_shard, _SHARDS)
-    shards = materialize(shards, "shards").join(spark.createDataFrame(placement), "shard")
+    with shuffles_removed_at_once(spark):
+        shards = materialize(shards, "shards").join(spark.createDataFrame(placement), "shard")
     requests = docs.select(*key(), utf8()).mapInArrow(lambda batches: join.value.ask(batches), _REQUESTS)
     answers = (
         shards.unionByName(requests, allowMissingColumns=True)
@@ -124,12 +126,11 @@ class _ShardedJoin:
         salt = TaskContext.get().partitionId()
         for start, end in pairwise([*run_starts(shards), len(shards)]):
             firsts = run_starts(rows[start:end])
-            postings = (grams[start:end] << _ROW_BITS | owners_of(np.append(firsts, end - start))).view(np.uint64)
             first_task, end_task = self.tasks[shards[start] :][:2].tolist()
             yield pa.record_batch(
                 {"task": pa.array([first_task + salt % (end_task - first_task)], pa.int32())}
                 | {name: list_array([0, len(firsts)], block[name].take(rows[start + firsts])) for name in KEY}
-                | {"postings": [_compressed(np.diff(np.sort(postings), prepend=np.uint64(0)))]}
+                | _packed_postings(grams[start:end], firsts)
             )
 
     def answer(self, batches: Batches) -> Batches:
@@ -140,22 +141,20 @@ class _ShardedJoin:
                 if batch["shard"][row].is_valid:
                     known, weights = _expanded(batch["grams"][row]).cumsum(), _expanded(batch["weights"][row])
                 else:
-                    sums = self._sums(_expanded(batch["postings"][row]).cumsum(), known, weights)
+                    sums = self._sums(batch.slice(row, 1), known, weights)
                     yield pa.record_batch({name: batch[name][row].values for name in KEY} | sums)
 
-    def _sums(self, postings: np.ndarray, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    def _sums(self, request: pa.RecordBatch, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
         def weights_of(codes: np.ndarray) -> np.ndarray:
             slots = np.minimum(np.searchsorted(known, codes), len(known) - 1)
             return np.where(known[slots] == codes, weights[slots], 0)
 
-        codes = (postings.view(np.uint64) >> _ROW_BITS).view(np.int64)
-        firsts = run_starts(codes)
-        grams, words = np.split(codes[firsts], [np.searchsorted(codes[firsts], FIRST_WORD_CODE)])
+        asked, repeats, rows = _unpacked_postings(request)
+        grams, words = np.split(asked, [np.searchsorted(asked, FIRST_WORD_CODE)])
         predicted = (grams & self.code.mask(1)) // FOLDS != BEGIN
         total = self.unigrams[grams & self.code.mask(1)] + predicted * self.unigrams[grams & self.code.mask(0)]
         total += sum(weights_of(grams & self.code.mask(order)) for order in range(2, self.code.order + 1))
         choices = self.unseen_words[words - FIRST_WORD_CODE >> HASH_BITS] + weights_of(words)
-        rows, repeats = postings & (1 << _ROW_BITS) - 1, np.diff(firsts, append=len(postings))
         per_gram = {
             "class_weight": np.pad(total, (0, len(words))),
             "word_weight": np.pad(choices, (len(grams), 0)),
@@ -164,6 +163,23 @@ class _ShardedJoin:
         return {name: np.bincount(rows, np.repeat(it, repeats)).astype(np.int64) for name, it in per_gram.items()}
 
 
+def _packed_postings(codes: np.ndarray, row_starts: np.ndarray) -> dict[str, list[bytes]]:
+    """The distinct codes of some rows, how often each occurs, and the rows of one after the other."""
+    postings = np.sort((codes << _ROW_BITS | owners_of(np.append(row_starts, len(codes)))).view(np.uint64))
+    codes, rows = (postings >> _ROW_BITS).view(np.int64), (postings % (1 << _ROW_BITS)).view(np.int64)
+    firsts = run_starts(codes)
+    return {
+        "codes": [_compressed(np.diff(codes[firsts], prepend=0))],
+        "repeats": [_compressed(np.diff(firsts, append=len(codes)))],
+        "rows": [_compressed(np.diff(rows, prepend=0) % len(row_starts))],
+    }
+
+
+def _unpacked_postings(request: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes, repeats, rows = (_expanded(request[name][0]) for name in ("codes", "repeats", "rows"))
+    return codes.cumsum(), repeats, rows.cumsum() % len(request["doc_id"][0])
+
+
 def _packed_shard(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("gram")
     gaps, weights = np.diff(entries["gram"].to_numpy(), prepend=0), entries["weight"].to_numpy()
@@ -174,7 +190,9 @@ def _compressed(values: np.ndarray) -> bytes:
     """Small integers, such as the gaps between sorted ones, byte plane by byte plane. Most planes are all zero."""
     lowest = values.min()
     planes = np.append(values - lowest, lowest).astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    compressor = zstandard.ZstdCompressor(1).compressobj(planes.size)
+    blocks = [compressor.compress(it.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for it in planes]
+    return b"".join([*blocks, compressor.flush()])
 
 
 def _expanded(compressed: pa.BinaryScalar) -> np.ndarray:

@@ -72,6 +72,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def delete_now(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that this application has created."""
+    file_system, hadoop_path = _resolve(spark, scratch_folder)
+    file_system.delete(hadoop_path, True)
+
+
 def delete_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when the application ends."""
     file_system, hadoop_path = _resolve(spark, scratch_folder)

@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ from pricebook.sources import files
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _MOST_WAVES = 32
 
+# Writes rows for a purpose and reads them back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process, with no separate executors."""
@@ -47,8 +51,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the
     columns they need, and the planner sees the true size when it chooses a join strategy.
     """
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize``, whose tables are removed as soon as the block ends."""
+    folder = new_folder(spark, "short-lived")
+    try:
+        yield lambda rows, purpose: _written(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    finally:
+        files.delete_now(spark, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     files.delete_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))

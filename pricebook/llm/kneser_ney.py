@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pricebook.llm.batches import count_items, owners_of, share
 from pricebook.llm.documents import utf8, whole_text
 from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN, Tokens, Vocabulary, learn_vocabulary
-from pricebook.workspace import materialize
+from pricebook.workspace import Store, materialize
 
 FOLDS = 2
 # Weights are integers, so that their sums do not depend on the order of adding.
@@ -89,10 +89,13 @@ class KneserNey:
     unseen_words: np.ndarray
 
 
-def train_kneser_ney(trusted: DataFrame, *, order: int = 3, classes: int = 1024) -> KneserNey:
+def train_kneser_ney(
+    trusted: DataFrame, *, order: int = 3, classes: int = 1024, store: Store = materialize
+) -> KneserNey:
     """The model of all of ``trusted.text``, where null counts as empty. Without texts it is uniform.
 
     ``UNKNOWN`` is never counted, so it only gets its part of the uniform distribution that unigrams back off to.
+    ``store`` writes the counts and the model, which lasts as long as its tables.
     """
     if order < 2 or order * (classes - 1).bit_length() > 50:
         raise ValueError("The order is at least 2, and the token ids of an n-gram must fit into 50 bits.")
@@ -102,10 +105,10 @@ def train_kneser_ney(trusted: DataFrame, *, order: int = 3, classes: int = 1024)
         shared = share(trusted.sparkSession, code)
         seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
         is_word = F.col("gram") >= FIRST_WORD_CODE
-        seen = materialize(seen.where(is_word | ~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams")
-        discounted = materialize(_discounted(_adjusted_counts(seen.where(~is_word), code), code), "n-grams")
+        seen = store(seen.where(is_word | ~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams")
+        discounted = store(_discounted(_adjusted_counts(seen.where(~is_word), code), code), "n-grams")
         words, unseen_words = _word_weights(seen.where(is_word))
-        return KneserNey(code, materialize(_weights(discounted, code).union(words), "model"), unseen_words)
+        return KneserNey(code, store(_weights(discounted, code).union(words), "model"), unseen_words)
 
 
 @contextmanager

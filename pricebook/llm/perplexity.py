@@ -54,7 +54,8 @@ def perplexities(
     """``doc_id, text_hash, perplexity, class_perplexity`` for each distinct document, over its tokens and end mark.
 
     ``class_perplexity`` is that of the sequence of classes alone, without the choice of words within their shapes.
-    ``text_bytes``, the rough size of all texts, saves the pass that measures it.
+    ``text_bytes``, the rough size of all texts, saves the pass that measures it. The shards are written at once,
+    so the result no longer reads the model's table.
     """
     spark, code = docs.sparkSession, model.code
     is_unigram = F.col("gram") <= code.mask(1)

@@ -9,7 +9,7 @@ from pricebook.llm.documents import KEY, doc_id, key, whole_text, without
 from pricebook.llm.kneser_ney import train_kneser_ney
 from pricebook.llm.perplexity import GRAMS_PER_SHARD, perplexities
 from pricebook.operators.joins import lookup_join
-from pricebook.workspace import materialize
+from pricebook.workspace import materialize, short_lived_tables
 
 # Quantiles count all documents, in steps of a thousandth of their perplexity. The steps bound the aggregate's size.
 _STEPS_PER_NAT = 1000
@@ -65,10 +65,12 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     rows = docs.select(*key(), "lang", "text", F.octet_length(whole_text()).alias("bytes")).join(ids, "doc_id", "left")
     has_text = whole_text().rlike(r"(?U)\S")
     trusted_texts = rows.where(has_text & F.col("trusted"))
-    model = train_kneser_ney(trusted_texts, order=rule.order, classes=rule.classes)
     described = materialize(rows.drop("text"), "documents")
     text_bytes = described.agg(F.sum("bytes")).first()[0]
-    scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
+    # Scoring reads only the packed shards, so the counts and the model can go before its large shuffle begins.
+    with short_lived_tables(docs.sparkSession) as store:
+        model = train_kneser_ney(trusted_texts, order=rule.order, classes=rule.classes, store=store)
+        scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
     scored = materialize(lookup_join(described, scores, KEY, nulls_match=True), "perplexities")
     slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)

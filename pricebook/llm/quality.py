@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.documents import KEY, doc_id, key, whole_text, without
+from pricebook.llm.documents import KEY, doc_id, key, may_be_among, whole_text, without
 from pricebook.llm.kneser_ney import train_kneser_ney
 from pricebook.llm.perplexity import GRAMS_PER_SHARD, perplexities
 from pricebook.operators.joins import lookup_join
@@ -25,7 +25,8 @@ class QualityRule:
     perplexity of a short text is uncertain, so for ``n`` bytes the slack is at least ``uncertainty / sqrt(n)`` nats.
     The model knows every word of the trusted text. Its n-grams have ``order`` tokens, each of one of ``classes``
     classes, and it is joined in shards of about ``grams_per_shard``.
-    Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts; more are joined by a shuffle.
+    Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts. More are joined by a shuffle, of only
+    those texts that pass a Bloom filter of the ids.
     """
 
     quantile: float = 0.99
@@ -61,11 +62,13 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
 def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
     ids = materialize(trusted.select(doc_id(), F.lit(True).alias("trusted")).distinct(), "trusted-ids")
     if ids.count() <= rule.broadcast_ids:
-        ids = F.broadcast(ids)
-    rows = docs.select(*key(), "lang", "text", F.octet_length(whole_text()).alias("bytes")).join(ids, "doc_id", "left")
+        ids, may_be_trusted = F.broadcast(ids), F.lit(True)
+    else:
+        may_be_trusted = may_be_among(ids)
+    rows = docs.select(*key(), "lang", "text", F.octet_length(whole_text()).alias("bytes"))
     has_text = whole_text().rlike(r"(?U)\S")
-    trusted_texts = rows.where(has_text & F.col("trusted"))
-    described = materialize(rows.drop("text"), "documents")
+    trusted_texts = rows.where(has_text & may_be_trusted).join(ids, "doc_id", "left_semi")
+    described = materialize(rows.drop("text").join(ids, "doc_id", "left"), "documents")
     text_bytes = described.agg(F.sum("bytes")).first()[0]
     # Scoring reads only the packed shards, so the counts and the model can go before its large shuffle begins.
     with short_lived_tables(docs.sparkSession) as store:

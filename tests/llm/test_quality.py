@@ -12,7 +12,7 @@ from pricebook.llm.quality import QualityRule, classify_quality
 from pricebook.llm.vocabulary import BEGIN, END
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentences, words
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, tuples_of
 
 
 @pytest.mark.parametrize(("order", "classes"), [(3, 1024), (4, 32)])
@@ -63,6 +63,14 @@ def test_unknown_words_in_a_fluent_frame_are_rejected(spark):
     assert judged[60]["class_perplexity"] < judged[60]["max_class_perplexity"]
 
 
+def test_too_many_trusted_ids_to_broadcast_give_the_same_verdicts(spark):
+    rows = [(doc_id, sentences("aa", doc_id, 9), "aa") for doc_id in [*range(40), 3, None]]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
+    trusted = spark.range(-4, 30, 2).toDF("doc_id")
+    shuffled = classify_quality(docs, trusted, QualityRule(broadcast_ids=0))
+    assert tuples_of(shuffled) == tuples_of(classify_quality(docs, trusted))
+
+
 def test_junk_goes_and_prose_stays_in_every_language(spark):
     clean = [(sentences(lang or "cc", seed, 30), lang) for lang in ("aa", "aa", "bb", None) for seed in range(30)]
     tokens = sentences("aa", "junk", 30).split()

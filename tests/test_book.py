@@ -132,6 +132,19 @@ def test_a_refresh_writes_the_catalog_once_and_a_load_only_what_it_touches(book,
     assert tuples_of(book.read("catalog").selectExpr("month(price_date)")) == {(6,): 2, (7,): 1}
 
 
+def test_a_later_offer_load_merges_only_the_offers_that_it_names(book, deliver):
+    other, keyless = JUNE_OFFER | {"cspcid": "7", "price_diff": "7"}, {"price_diff": "9"}
+    book.load_offers([deliver("first.xlsx", offer_sheet(JUNE_OFFER, JUNE_OFFER, other, keyless))])
+    ids = tuples_of(book.read("offers").select("offer_id", "cspcid"))
+    revised = offer_sheet(JUNE_OFFER | {"price_diff": "1"}, other | {"cspcid": "8"}, keyless)
+    written = book.load_offers([deliver("second.xlsx", revised)]).written["offers"]
+
+    assert (written.rows.count(), written.counts) == (4, {"inserted": 2, "updated": 2})
+    expected = {("1042", 1): 2, ("7", 7): 1, ("8", 7): 1, (None, 9): 2}
+    assert tuples_of(book.read("offers").select("cspcid", "price_diff")) == expected
+    assert ids < tuples_of(book.read("offers").select("offer_id", "cspcid"))
+
+
 def test_a_load_goes_on_from_a_plain_table_in_its_folder(spark, root, deliver):
     write_tables(root, price_history=[{"history_id": 7, "price_date": date(2026, 5, 1)}])
     Pricebook(spark, root).load_history([deliver("20260601.xlsx", price_list(RED))])

@@ -5,26 +5,26 @@ from collections import Counter
 from collections.abc import Set
 from html.parser import HTMLParser
 from itertools import count
+from operator import attrgetter
 from string import punctuation
 from typing import NamedTuple
 
 import pyarrow as pa
 
+from pricebook.llm.html_story import ARTICLE, MAIN, PAGE, Block, Box, mark_story
+
 BLOCK = pa.struct(
     {
         "text": pa.string(),
         "length": pa.int32(),
         "link_density": pa.float64(),
         "stop_density": pa.float64(),
-        "heading": pa.bool_(),
-        "furniture": pa.bool_(),
+        "heading": pa.int32(),
+        "furniture": pa.int32(),
         "region": pa.int32(),
-        # The same for blocks of one kind directly within one element, other than the body.
         "family": pa.string(),
     }
 )
-# How closely the markup says that an element is the content.
-PAGE, MAIN, ARTICLE = 0, 1, 2
 
 # Elements by their part in HTML.
 _WHOLE_PAGE = {"html", "body"}
@@ -39,13 +39,16 @@ _UNSEEN_TAGS = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_SELF_ENDING_TAGS = {"dd", "dt", "li", "td", "th", "tr"}
+# By start tag, the open elements that it ends.
+_CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
+_ENDED_BY = {"dd": _TERMS, "dt": _TERMS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo recommended related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A name with one of these words describes the content or its layout, as in 'tag-social' and 'has-sidebar'.
 _LAYOUT_NAMES = {"category", "has", "layout", "no", "tag", "with"}
@@ -60,10 +63,12 @@ class _Element(NamedTuple):
     family: str | None = None
     unseen: bool = False
     link: bool = False
-    heading: bool = False
-    furniture: bool = False
-    header: bool = False
+    heading: int = 0
+    furniture: int = 0
+    header: int = 0
     region: int = PAGE
+    classes: str = ""
+    first_block: int = 0
 
 
 def blocks_of(html: str, stop_words: Set[str]) -> list[tuple]:
@@ -72,28 +77,34 @@ def blocks_of(html: str, stop_words: Set[str]) -> list[tuple]:
     # The parser rejects marked sections that it does not know, which browsers take for comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    reader.end_page()
+    mark_story(reader.blocks, reader.boxes, reader.title)
+    return list(map(attrgetter(*BLOCK.names), reader.blocks))
 
 
 class _BlockReader(HTMLParser):
     def __init__(self, stop_words: Set[str]):
         super().__init__()
         self.stop_words = stop_words
-        self.blocks: list[tuple] = []
+        self.blocks: list[Block] = []
+        self.boxes: list[Box] = []
+        self.title = ""
         self.open, self.open_tags, self.numbers = [_Element()], Counter(), count(1)
         self.texts: list[tuple[str, _Element]] = []
+        self.line_is_empty = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self._close("p")
             self.end_block()
-        if tag == "a" or (tag in _SELF_ENDING_TAGS and self.open[-1].tag == tag):
+        if tag == "a":
             self._close(tag)
+        while self.open[-1].tag in _ENDED_BY.get(tag, ()):
+            self._close(self.open[-1].tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in _VOID_TAGS:
-            self.open.append(_child(self.open[-1], tag, next(self.numbers), dict(attrs)))
+            self.open.append(_child(self.open[-1], tag, next(self.numbers), dict(attrs), len(self.blocks)))
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -104,13 +115,33 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].unseen:
             self.texts.append((data, self.open[-1]))
+            self.line_is_empty &= data.isspace()
+        elif self.open[-1].tag == "title" and not self.title:
+            self.title = " ".join(data.split())
+
+    def _break_line(self) -> None:
+        """One line break is white space; two in a row end the block."""
+        if self.line_is_empty:
+            self.end_block()
+        self.handle_data(" ")
+        self.line_is_empty = True
 
     def _close(self, tag: str) -> None:
         """End the nearest open element of this kind, and all that were left open within it."""
         closed = None
         while self.open_tags[tag] and closed != tag:
-            closed = self.open.pop().tag
+            element = self.open.pop()
+            closed = element.tag
             self.open_tags[closed] -= 1
+            if closed in _BLOCK_TAGS and element.first_block < len(self.blocks):
+                kind = self.open[-1].number, closed, element.classes
+                self.boxes.append(Box(closed, kind, element.first_block, len(self.blocks)))
+
+    def end_page(self) -> None:
+        """End the last block, and all elements that were left open."""
+        self.end_block()
+        while len(self.open) > 1:
+            self._close(self.open[-1].tag)
 
     def end_block(self) -> None:
         """Measure the text since the last border. Furniture within a sentence of other text is left out."""
@@ -124,12 +155,12 @@ class _BlockReader(HTMLParser):
         if words := whole.lower().split():
             link_density = sum(len(" ".join(text.split())) for text, link in texts if link) / len(whole)
             stop_density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
-            furniture = first.furniture or (first.header and not first.heading)
+            furniture = first.furniture or (0 if first.heading else first.header)
             place = first.heading, furniture, first.region, first.family
-            self.blocks.append((whole, len(whole), link_density, stop_density, *place))
+            self.blocks.append(Block(whole, len(whole), link_density, stop_density, *place))
 
 
-def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str | None], first_block: int) -> _Element:
     region = PAGE
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         region = ARTICLE
@@ -138,8 +169,8 @@ def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str |
     kinds = {tag} & _FURNITURE_TAGS
     if attributes and tag not in (*_WHOLE_PAGE, "main"):
         kinds |= _furniture_names(attributes)
-    # The header of the content itself holds its headline.
-    own_header = kinds == {"header"} and parent.region != PAGE
+    # A header below the top level of the page may be that of the content, and hold its headline.
+    own_header = kinds == {"header"} and parent.tag not in _WHOLE_PAGE
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
     return _Element(
         tag,
@@ -147,10 +178,12 @@ def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str |
         family=f"{parent.number} {tag}" if tag in _BLOCK_TAGS and parent.tag not in _WHOLE_PAGE else parent.family,
         unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
         link=parent.link or (tag == "a" and "href" in attributes),
-        heading=tag in _HEADINGS or (parent.heading and tag not in _BLOCK_TAGS),
-        furniture=(parent.furniture and tag != "main") or (bool(kinds) and not own_header),
-        header=parent.header or own_header,
+        heading=int(tag[1]) if tag in _HEADINGS else parent.heading * (tag not in _BLOCK_TAGS),
+        furniture=number if kinds and not own_header else parent.furniture * (tag != "main"),
+        header=number if own_header else parent.header,
         region=max(parent.region, region),
+        classes=attributes.get("class") or "",
+        first_block=first_block,
     )
 
 

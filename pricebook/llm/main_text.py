@@ -17,14 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricebook.llm.batches import Batches, slices
 from pricebook.llm.documents import let, utf8
-from pricebook.llm.html_blocks import ARTICLE, BLOCK, MAIN, PAGE, blocks_of
+from pricebook.llm.html_blocks import BLOCK, blocks_of
+from pricebook.llm.html_story import ARTICLE, MAIN, PAGE, STORY
 
 # The languages for which Spark ships a list of stop words.
 STOP_WORD_LANGUAGES = (
     "danish dutch english finnish french german hungarian italian norwegian portuguese russian spanish swedish turkish"
 ).split()
 
-_GOOD, _BAD, _NEARLY_GOOD, _SHORT = "GBNS"
+_GOOD, _BAD, _NEARLY_GOOD, _SHORT, _NO_PROSE = "GBNSX"
 _PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "blocks": pa.list_(BLOCK)})
 
 
@@ -47,9 +48,10 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block is one space. Scripts, styles and hidden
     elements have no text. Blocks that the markup calls a menu, header, footer, sidebar, notice, advert, form or
-    comment are bad. Where a page marks its content with ``article`` or ``main``, only the other blocks within it
-    are in play: they are bad only for their links, and its borders count as good neighbours. On a page without any
-    good block, the nearly good ones count as good.
+    comment are bad, and so are unnamed threads of comments. Where the content can be located, by the element that
+    holds the headline and its text or else by ``article`` or ``main``, only the other blocks within it are in play:
+    they are bad only for their links, and its borders count as good neighbours. On a page without any good block,
+    the nearly good ones count as good.
 
     A null or empty page, or one without an article, has no paragraphs. Every row is handled alone, and its id and
     URL are returned as they are. ``stop_words`` are in lower case; the default is all that Spark ships.
@@ -69,23 +71,32 @@ def extract_main_text(
     return typed.mapInArrow(cut, from_arrow_schema(_PAGES)).select("page_id", "url", paragraphs.alias("paragraphs"))
 
 
+def _is_furniture(block: Column) -> Column:
+    return block["furniture"] != 0
+
+
+def _is_heading(block: Column) -> Column:
+    return block["heading"] != 0
+
+
 def _content_region(blocks: Column, rules: BlockRules) -> Column:
-    """The narrowest region that is no mere teaser: it has an unlinked headline or a fifth of the running text."""
-    running = F.filter(blocks, lambda block: ~block["furniture"] & (block["link_density"] <= rules.max_link_density))
+    """The story, or else the narrowest region that has an unlinked heading or a fifth of the running text."""
+    running = F.filter(blocks, lambda block: ~_is_furniture(block) & (block["link_density"] <= rules.max_link_density))
 
     def length_of(some: Column) -> Column:
         return F.aggregate(some["length"], F.lit(0).cast("long"), lambda total, length: total + length)
 
     def holds_content(region: int) -> Column:
         inside = F.filter(running, lambda block: block["region"] >= region)
-        return F.array_contains(inside["heading"], True) | (5 * length_of(inside) > length_of(running))
+        return F.exists(inside, _is_heading) | (5 * length_of(inside) > length_of(running))
 
-    return F.when(holds_content(ARTICLE), ARTICLE).when(holds_content(MAIN), MAIN).otherwise(PAGE)
+    by_markup = F.when(holds_content(ARTICLE), ARTICLE).when(holds_content(MAIN), MAIN).otherwise(PAGE)
+    return F.when(F.array_contains(blocks["region"], STORY), STORY).otherwise(by_markup)
 
 
 def _good_texts(blocks: Column, content: Column, rules: BlockRules) -> Column:
     marked = content != PAGE
-    in_play = F.filter(blocks, lambda block: ~marked | (~block["furniture"] & (block["region"] >= content)))
+    in_play = F.filter(blocks, lambda block: ~marked | (~_is_furniture(block) & (block["region"] >= content)))
     labelled = F.transform(in_play, lambda block: block.withField("label", _first_pass(block, marked, rules)))
 
     def texts(blocks: Column) -> Column:
@@ -100,26 +111,27 @@ def _first_pass(block: Column, marked: Column, rules: BlockRules) -> Column:
     is_prose = block["stop_density"] >= rules.low_stop_density
     is_long_prose = (block["length"] > rules.long_length) & (block["stop_density"] >= rules.high_stop_density)
     return (
-        F.when(block["furniture"] | (block["link_density"] > most_links), _BAD)
-        .when(block["heading"], _NEARLY_GOOD)
+        F.when(_is_furniture(block) | (block["link_density"] > most_links), _BAD)
+        .when(_is_heading(block), _NEARLY_GOOD)
         .when(block["length"] < rules.short_length, _SHORT)
         .when(is_long_prose | (marked & is_prose), _GOOD)
         .when(marked | is_prose, _NEARLY_GOOD)
-        .otherwise(_BAD)
+        .otherwise(_NO_PROSE)
     )
 
 
 def _second_pass(blocks: Column, border: Column) -> Column:
     """Good or bad, for each of the labelled blocks.
 
-    Nearest to an undecided block are its siblings of the same kind: if one is good, so is it. Otherwise the decided
-    blocks before and after it count. Where they disagree, the good side reaches to the farthest nearly good block.
+    Nearest to an undecided block are its siblings of the same kind: if one is good, so is it. Only they can save a
+    long block without stop words. Otherwise the decided blocks before and after it count. Where they disagree, the
+    good side reaches to the farthest nearly good block.
     """
 
     def among_siblings(good_families: Column) -> Column:
         def label(block: Column) -> Column:
             inherits = (block["label"] != _BAD) & F.array_contains(good_families, block["family"])
-            return F.when(inherits, _GOOD).otherwise(block["label"])
+            return F.when(inherits, _GOOD).when(block["label"] == _NO_PROSE, _BAD).otherwise(block["label"])
 
         return F.concat(border, F.array_join(F.transform(blocks, label), ""), border)
 

@@ -4,7 +4,8 @@ import pytest
 
 from pricebook.llm.main_text import extract_main_text
 from tests.llm.corpus import LONG_TEXT, documents
-from tests.support.tables import rows_of
+from tests.llm.layouts import LAYOUTS, page
+from tests.support.tables import read_rows, rows_of
 
 PROSE = " ".join(["The harvest was early this year, and most of the growers in the valley were glad of it."] * 3)
 MEDIUM = "It is one of the few places in which the old presses are still at work today."
@@ -36,6 +37,32 @@ CASES = {
         [PROSE],
     ),
     "a form around it all": ('<form><p>Search<main><article class="tag-social"><p>Short.', ["Short."]),
+    "a head in its own box": (
+        f"{MENU}<div><h1>Harvest</h1><p>{MEDIUM}</div><div><p>{PROSE}<p>Yes.</div><div><p>{PROSE}</div>",
+        ["Harvest", MEDIUM, PROSE, "Yes."],
+    ),
+    "a headline above the article": (
+        f"<main><h1>Harvest</h1><article><p>{PROSE}<p>Yes.</article></main><p>{PROSE}",
+        ["Harvest", PROSE, "Yes."],
+    ),
+    "split by an advert": (
+        f'<div class="part"><h1>Harvest</h1><p>{PROSE}</div><p>Buy</p><div class="part"><p>Last.</div><p>{MEDIUM}',
+        ["Harvest", PROSE, "Last."],
+    ),
+    "only the site has a heading": (
+        f"<div><h1>Site</h1><p>Our motto</div><div>Sign in</div>{MENU}<div><p>{PROSE}<p>{KEYWORDS}</div>",
+        [PROSE, KEYWORDS],
+    ),
+    "only a header": (f"<header><h1>Site</h1><p>{MEDIUM}</header>", []),
+    "steps are no thread": (
+        f"<div><h1>Harvest</h1><p>First.<ol>{f'<li><p>Step<p>{MEDIUM}' * 2}</ol><p>Last.</div>",
+        ["Harvest", "First.", "Step", MEDIUM, "Step", MEDIUM, "Last."],
+    ),
+    "a section on comments is no thread": (
+        f'<div><h1>Style</h1><p>First.<h4><a href="#c">2 comments</a></h4><h2>Comments</h2><p>{MEDIUM}<h2>Names</h2>'
+        "<p>Last.</div>",
+        ["Style", "First.", "Comments", MEDIUM, "Names", "Last."],
+    ),
     "nothing long": (f"{MENU}<p>{MEDIUM}</p>{MENU}", [MEDIUM]),
     "inline markup": (
         '<main><p>\n Ros&eacute;&nbsp;&amp;amp; <b>wh</b>ite&#33;<br>&#x1F377; <!-- note --><i hidden>no</i>'
@@ -59,6 +86,17 @@ def test_the_article_is_all_that_is_left(extracted, name):
     assert extracted[name] == CASES[name][1]
 
 
+def test_articles_are_found_in_layouts_that_do_not_name_them(spark, sample_dir):
+    texts = (row["text"] for row in read_rows(sample_dir, "documents") if row["text"] and row["text"].strip())
+    articles = [[" ".join(line.split()) for line in text.split("\n") if line.strip()] for text in texts]
+    articles = [[article[0][:60].strip(), *article] for article in articles]
+    rows = [(at, name, page(name, article[0], article[1:])) for at, article in enumerate(articles) for name in LAYOUTS]
+    extracted = rows_of(extract_main_text(documents(spark, rows, PAGE)))
+
+    assert len(extracted) == len(rows)
+    assert [(row["url"], row["page_id"]) for row in extracted if row["paragraphs"] != articles[row["page_id"]]] == []
+
+
 def test_stop_words_are_a_parameter(spark):
     pages = documents(spark, [(1, None, f"<p>{KEYWORDS}</p><p>{PROSE}</p>")] * 2, PAGE)
     expected = {"page_id": 1, "url": None, "paragraphs": [KEYWORDS]}

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-from pricebook.llm.html_story import ARTICLE, MAIN, PAGE, Block, Box, mark_story
+from pricebook.llm.html_story import ARTICLE, IN_HEADER, MAIN, PAGE, Block, Box, mark_story
 
 BLOCK = pa.struct(
     {
@@ -155,11 +155,17 @@ class _BlockReader(HTMLParser):
         if words := whole.lower().split():
             link_density = sum(len(" ".join(text.split())) for text, link in texts if link) / len(whole)
             stop_density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
-            furniture = first.furniture or (0 if first.heading else first.header)
-            place = first.heading, furniture, first.region, first.family
+            place = first.heading, first.furniture or _header_furniture(first), first.region, first.family
             self.blocks.append(Block(whole, len(whole), link_density, stop_density, *place))
 
 
+def _header_furniture(element: _Element) -> int:
+    """Of a header, only the heading can belong to the article. Within marked content it is sure to."""
+    if element.header and element.heading:
+        return IN_HEADER if element.region == PAGE else 0
+    return element.header
+
+
 def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str | None], first_block: int) -> _Element:
     region = PAGE
     if tag == "article" or attributes.get("itemprop") == "articleBody":
@@ -180,7 +186,7 @@ def _child(parent: _Element, tag: str, number: int, attributes: dict[str, str |
         link=parent.link or (tag == "a" and "href" in attributes),
         heading=int(tag[1]) if tag in _HEADINGS else parent.heading * (tag not in _BLOCK_TAGS),
         furniture=number if kinds and not own_header else parent.furniture * (tag != "main"),
-        header=number if own_header else parent.header,
+        header=number if own_header else parent.header * (tag != "main"),
         region=max(parent.region, region),
         classes=attributes.get("class") or "",
         first_block=first_block,

@@ -8,18 +8,18 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain, takewhile
 from typing import NamedTuple
 
 # How closely a block is known to be the content: not at all, by the markup around it, or by its headline.
 PAGE, MAIN, ARTICLE, STORY = range(4)
+# In place of an element's number: the heading of a header that may be the site's, and unnamed comments.
+IN_HEADER, _IN_THREAD = -1, -2
 
 # In code points: the longest line that names a writer, and the least text that is more than a byline or a motto.
 _BYLINE, _SUBSTANTIAL = 60, 200
 # A headline may come with this many blocks, such as a byline and a lead, in a box of their own.
 _HEAD_BLOCKS = 3
-# In place of an element's number, for furniture that no element names.
-_UNNAMED = -1
 # What the heading of reader comments says in English, German, French and Spanish, with or without their number.
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*((reader )?comments?|replies|(leser)?kommentare?|commentaires?|comentarios?)[\W\d]*", re.IGNORECASE
@@ -73,30 +73,49 @@ class Box(NamedTuple):
 def mark_story(blocks: list[Block], boxes: list[Box], title: str) -> None:
     """Put the blocks that belong to the headline into the region ``STORY``, and make comments furniture.
 
-    ``boxes`` are in the order of their ends, so the inner come first. A page without a headline is left as it is.
+    ``boxes`` are in the order of their ends, so the inner come first. A page without a headline has no story, and
+    its comments are looked for behind its first long run of paragraphs.
     """
     _unwrap(blocks, title)
     headline = _headline(blocks, title, furniture=0)
     if headline is None:
-        return
-    for thread in _comments(blocks, boxes, headline):
-        for place in thread:
-            blocks[place].furniture = blocks[place].furniture or _UNNAMED
-    for place in _story(blocks, boxes, headline):
-        blocks[place].region = STORY
+        headline = _adopt_from_header(blocks, title)
+    start = min(_first_long_family(blocks, 0, _SUBSTANTIAL), default=len(blocks)) if headline is None else headline
+    for place in chain.from_iterable(_comments(blocks, boxes, start)):
+        blocks[place].furniture = _IN_THREAD
+    if headline is not None:
+        for place in _story(blocks, boxes, headline):
+            blocks[place].region = STORY
 
 
 def _headline(blocks: list[Block], title: str, furniture: int) -> int | None:
-    """In the narrowest region: the heading that begins the title, else the longest in it, else the first ``h1``."""
+    """Of the headings of top rank or from the title, that which title and markup speak for, and then its text."""
+
+    def in_title(block: Block) -> bool:
+        is_telling = block.heading == 1 or 3 * block.length > len(title)
+        return title.startswith(block.text) or (is_telling and block.text in title)
 
-    def claim(place: int) -> tuple:
-        block = blocks[place]
-        in_title = block.text in title and (block.heading == 1 or 3 * block.length > len(title))
-        return title.startswith(block.text), in_title * block.length, block.heading == 1
+    def claim(place: int) -> tuple[int, int]:
+        following = (blocks[at] for at in range(place + 1, len(blocks)))
+        own_text = takewhile(lambda block: not block.heading and (block.unlinked or block.furniture), following)
+        return in_title(blocks[place]) + (blocks[place].region != PAGE), sum(block.running for block in own_text)
 
     headings = (at for at, block in enumerate(blocks) if block.heading and block.furniture == furniture)
-    claims = {at: claim(at) for at in headings if blocks[at].unlinked or title.startswith(blocks[at].text)}
-    return max((at for at in claims if any(claims[at])), key=lambda at: (blocks[at].region, claims[at]), default=None)
+    candidates = [at for at in headings if blocks[at].unlinked and (blocks[at].heading == 1 or in_title(blocks[at]))]
+    if not candidates:
+        return None
+    best = max(candidates, key=claim)
+    # Where headings of one rank divide a text, it begins with the first of them.
+    return next((at for at in candidates if blocks[at].family and blocks[at].family == blocks[best].family), best)
+
+
+def _adopt_from_header(blocks: list[Block], title: str) -> int | None:
+    """A heading in a header outside the marked content names the site, unless the page's title begins with it."""
+    for place, block in enumerate(blocks):
+        if block.furniture == IN_HEADER and block.unlinked and title.startswith(block.text):
+            block.furniture = 0
+            return place
+    return None
 
 
 def _unwrap(blocks: list[Block], title: str) -> None:
@@ -112,9 +131,9 @@ def _unwrap(blocks: list[Block], title: str) -> None:
             block.furniture = 0
 
 
-def _comments(blocks: list[Block], boxes: list[Box], headline: int) -> Iterator[range]:
-    """The threads that follow some text of the article, unless that text goes on behind them."""
-    running = [at for at in range(headline, len(blocks)) if blocks[at].running]
+def _comments(blocks: list[Block], boxes: list[Box], start: int) -> Iterator[range]:
+    """The threads that follow some of the text from ``start`` on, unless that text goes on behind them."""
+    running = [at for at in range(start, len(blocks)) if blocks[at].running]
     if not running:
         return
     family = blocks[running[0]].family

@@ -1,7 +1,9 @@
 """Extracting articles from pages that are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings, strategies
 
+from pricebook.llm.html_blocks import blocks_of
 from pricebook.llm.main_text import extract_main_text
 from tests.llm.corpus import LONG_TEXT, documents
 from tests.llm.layouts import LAYOUTS, page
@@ -53,6 +55,22 @@ CASES = {
         f"<div><h1>Site</h1><p>Our motto</div><div>Sign in</div>{MENU}<div><p>{PROSE}<p>{KEYWORDS}</div>",
         [PROSE, KEYWORDS],
     ),
+    "the site's header inside a wrapper": (
+        f'<title>Harvest - Site</title><div><div class="header"><h1>Site</h1></div><div><p>{PROSE}<p>Yes.</div></div>',
+        [PROSE, "Yes."],
+    ),
+    "the site comes first in the title": (
+        f"<title>Site: Harvest</title><div><div><h1>Site</h1>Our motto</div><div><h2>Harvest</h2><p>{MEDIUM}</div>End",
+        ["Harvest", MEDIUM],
+    ),
+    "several headings of top rank": (
+        f"<div><h1>Spring</h1><p>First.<h1>Autumn</h1><p>{PROSE}</div><div>{PROSE}</div>",
+        ["Spring", "First.", "Autumn", PROSE],
+    ),
+    "a thread without a headline": (
+        f"{MENU}<div><p>{PROSE}<p>Yes.</div><ul>{f'<li><div>A reader</div><p>{PROSE}' * 2}</ul>",
+        [PROSE, "Yes."],
+    ),
     "only a header": (f"<header><h1>Site</h1><p>{MEDIUM}</header>", []),
     "steps are no thread": (
         f"<div><h1>Harvest</h1><p>First.<ol>{f'<li><p>Step<p>{MEDIUM}' * 2}</ol><p>Last.</div>",
@@ -97,6 +115,16 @@ def test_articles_are_found_in_layouts_that_do_not_name_them(spark, sample_dir):
     assert [(row["url"], row["page_id"]) for row in extracted if row["paragraphs"] != articles[row["page_id"]]] == []
 
 
+TAGS = "a article br div form h1 h2 header li main nav p section td title tr".split()
+SOUP = ["Comments", "Name", " ", PROSE, '<div class="x">', *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(strategies.lists(strategies.sampled_from(SOUP), min_size=10, max_size=80))
+def test_any_order_of_tags_gives_blocks_of_trimmed_text(pieces):
+    assert all(text == " ".join(text.split()) != "" for text, *_ in blocks_of("".join(pieces), set()))
+
+
 def test_stop_words_are_a_parameter(spark):
     pages = documents(spark, [(1, None, f"<p>{KEYWORDS}</p><p>{PROSE}</p>")] * 2, PAGE)
     expected = {"page_id": 1, "url": None, "paragraphs": [KEYWORDS]}

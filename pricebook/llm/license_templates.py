@@ -24,14 +24,32 @@ _NAMES = {
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "CC0-1.0": ["Creative Commons Zero"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
-    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "Zlib": ["zlib License"],
 }
 
+# Creative Commons licences: their sets of conditions, the names of the conditions, and their versions.
+_CC_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+_CC_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+
+
+def _creative_commons(kind: str, version: str) -> list[Template]:
+    """A licence by its identifier, its name and the address of its terms."""
+    conditions = _CC_CONDITIONS if version == "4.0" else _CC_CONDITIONS | {"ND": "NoDerivs"}
+    spdx, name = f"CC-{kind}-{version}", "-".join(conditions[code] for code in kind.split("-"))
+    wordings = [
+        f"Licensed under {spdx}",
+        f"Licensed under Creative Commons {name} {version}",
+        f"SPDX-License-Identifier: {spdx}",
+        f"creativecommons.org/licenses/{kind}/{version}",
+    ]
+    return [Template(spdx, wording) for wording in wordings]
+
+
 # The published terms of the licences that are short enough to be pasted into a file, and standard file headers.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -59,6 +77,7 @@ TEMPLATES = (
     *(Template(spdx, f"Licensed under {name}") for spdx, names in _NAMES.items() for name in (spdx, *names)),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(Template(spdx, _GNU_HEADER.format(*names[0].split(", "))) for spdx, names in _NAMES.items() if "GPL" in spdx),
+    *(template for kind in _CC_KINDS for version in _CC_VERSIONS for template in _creative_commons(kind, version)),
     Template("MIT", _MIT_GRANT),
     Template("ISC", _ISC_GRANT),
     Template("BSD-2-Clause", _BSD_TWO_CLAUSES),

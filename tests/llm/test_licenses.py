@@ -22,6 +22,10 @@ def test_notices_and_terms_are_found_wherever_they_stand(spark):
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         "Distributed under the terms of the GNU General Public License v2": ["GPL-2.0"],
         "Licensed under CC BY-NC 4.0\nAll rights reserved ALL RIGHTS RESERVED": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License.": ["CC-BY-NC-ND-2.5"],
+        "Terms: https://creativecommons.org/licenses/by-nc-sa/4.0/": ["CC-BY-NC-SA-4.0"],
+        "// Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
         "# SPDX-License-Identifier: Apache-2.0\nimport this": ["Apache-2.0"],
         f"/* (c) Example Cellars\n{commented.replace('the copyright holder', 'Example')} */ {prose(2, 99)}": [
             "BSD-3-Clause"
@@ -37,6 +41,13 @@ def test_notices_and_terms_are_found_wherever_they_stand(spark):
         assert found[doc_id]["license"] == next(iter(expected), None)
 
 
+def test_every_template_is_taken_for_its_own_licence_and_no_other(spark):
+    texts = {number: f"{prose(1, 9)} {template.text} {prose(2, 9)}" for number, template in enumerate(TEMPLATES)}
+    found = by_id(scan_licenses(documents(spark, texts)), "matches")
+    expected = {number: [{"license": template.license, "dice": 1.0}] for number, template in enumerate(TEMPLATES)}
+    assert found == expected
+
+
 def best_dice(text, templates, threshold):
     def best(rivals):
         sets = [(set(pairwise(passage)), set(pairwise(wording))) for passage, wording in rivals]

@@ -5,6 +5,11 @@ Each stage is a function of ``(spark, docs, sf_dir)``. ``sf_dir`` holds the Parq
 columns, and an empty table stays empty.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.llm.byte_bpe import encode_texts, read_ranks, serialise_model
@@ -13,6 +18,8 @@ from pricebook.llm.exact_duplicates import drop_exact_duplicates
 from pricebook.llm.near_duplicates import drop_near_duplicates
 from pricebook.llm.quality import drop_low_quality
 from pricebook.llm.queries import RANKS_FILE, corpus_table, trusted_ids, vocabulary_path
+from pricebook.session import build_session
+from pricebook.sources import files
 from pricebook.workspace import materialize
 
 
@@ -56,9 +63,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back.
+
+    By default the results lie in the shared folder until the application ends. Under ``output_dir`` they stay, and
+    a run that is started again with that folder goes on after its last finished stage. New input needs a new folder.
+    """
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if output_dir is None:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        else:
+            docs = _written_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished result in ``folder``. Each attempt has a folder of its own, so a crashed one is never in the way."""
+    if finished := files.matching(spark, f"{files.escape_glob(folder)}/attempt-*/_SUCCESS"):
+        attempt = min(finished).removesuffix("/_SUCCESS")
+    else:
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+        compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+    return spark.read.parquet(files.escape_glob(attempt))
+
+
+def main() -> None:
+    """The entry point for ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage's result is kept; name it again to resume")
+    args = parser.parse_args()
+    print(f"{run(build_session(), args.data_dir, args.output_dir).count()} documents are encoded")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from pricebook.workspace import materialize
 from tests.llm.corpus import by_id, documents, remaining, sentences
+from tests.support.crashes import crash_on_writing
 from tests.support.tables import frame
 
 DOCUMENT = "doc_id long, text string, lang string"
@@ -37,6 +38,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
     assert by_id(corpus_pipeline.tokenize(spark, docs, corpus_dir).where("n_tokens > 0")).keys() == clean.keys()
 
 
+def test_a_crashed_run_goes_on_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    started, output = [], tmp_path / "stages [1]"
+
+    def keep_first_copy(*arguments):
+        started.append(True)
+        return corpus_pipeline.keep_first_copy(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unique", keep_first_copy), ("ids", corpus_pipeline.tokenize)])
+    documents(spark, {1: "one", 2: "one", 3: "two"}).write.parquet(f"{corpus_dir}/documents.parquet")
+    (output / "ids/attempt-0").mkdir(parents=True)
+    (output / "ids/attempt-0/part-0.parquet").write_text("made up for the test: half a file")
+    with crash_on_writing("/ids/"):
+        corpus_pipeline.run(spark, corpus_dir, str(output))
+
+    assert by_id(corpus_pipeline.run(spark, corpus_dir, str(output))).keys() == {1, 3}
+    assert len(started) == 1
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     documents(spark, [], DOCUMENT).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).isEmpty()

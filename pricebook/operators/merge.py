@@ -144,6 +144,14 @@ def update_matched(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Da
     return _overwrite(stored, _last_rows(updates, rule, update_position()), rule, keep_on_null)
 
 
+def touched_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have the key of an update, found in one scan and written to a scratch table.
+
+    They are all that a merge needs, so each of its further steps grows with the updates and not with the table.
+    """
+    return materialize(lookup_join(stored, updates.select(*keys).distinct(), keys, "left_semi"), "touched-rows")
+
+
 def missing_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not stored, copies and incomplete keys included."""
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")

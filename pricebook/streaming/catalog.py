@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.columns import all_present
 from pricebook.functions.values import has_value, keep_on_empty
-from pricebook.operators.joins import lookup_join
-from pricebook.operators.merge import CATALOG_RULE, fold_updates, upsert_folded
+from pricebook.operators.merge import CATALOG_RULE, fold_updates, touched_rows, upsert_folded
 from pricebook.schemas import ID, PRODUCT_KEY, schema_of
 from pricebook.sources.tables import JobTables
 from pricebook.streaming.batches import drain
@@ -33,8 +32,7 @@ def stream_catalog_merge(
     def merge(touched: DataFrame, label: str) -> None:
         touched, catalog = materialize(touched, "folded-updates"), tables.stored_copy("price_catalog")
         if not catalog.has(label):
-            stored = lookup_join(catalog.read(), touched.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-            merged = upsert_folded(materialize(stored, "touched-rows"), touched, CATALOG_RULE, choose)
+            merged = upsert_folded(touched_rows(catalog.read(), touched, PRODUCT_KEY), touched, CATALOG_RULE, choose)
             catalog.upsert(catalog.numbered(merged), [catalog.id_column], label=label)
 
     updates, has_key = tables.stream("price_updates", files_per_batch), all_present(PRODUCT_KEY)

@@ -4,11 +4,10 @@ The model is stored as one *weight* per n-gram, such that the log probability of
 of all its n-grams, of every order. An n-gram's weight is what seeing it gains over backing off, plus the log of
 the back-off mass that it leaves as the context of the next token. N-grams that were never seen weigh nothing.
 
-N-grams are made of classes (Brown et al., 1992). A word that shares its class with others of its shape is predicted
-in two steps: the shape from the context, and the word from the shape. The second step counts every word of the
-training text, discounts it in the same way and gives it a weight of its own.
+Every n-gram of the training text is counted, however rare its words, and is known by a 64-bit hash. There are two
+*measures*: one reads a text as its words, the other as the classes of its words.
 
-Two models are trained side by side, each on the half of the texts that hashes to its *fold*. A text is scored by
+Each has two models, trained side by side on the half of the texts that hashes to their *fold*. A text is scored by
 the model of the other fold, so a trusted text, or a copy of one, is never scored by a model that has read it.
 """
 
@@ -20,95 +19,103 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.batches import count_items, owners_of, share
+from pricebook.llm.batches import Batches, owners_of, share, slices
 from pricebook.llm.documents import utf8, whole_text
-from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN, Tokens, Vocabulary, learn_vocabulary
+from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN, Vocabulary
 from pricebook.workspace import Store, materialize
 
+MEASURES = ["perplexity", "class_perplexity"]
 FOLDS = 2
+# A model's number is that of its measure times the folds, plus its fold.
+MODELS = len(MEASURES) * FOLDS
 # Weights are integers, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 1 << 20
-# Codes from here on are words: the unigram of the word's shape, above this many bits of its hash.
-FIRST_WORD_CODE, HASH_BITS = 1 << 51, 46
 # For counts of 1, 2 and more, where the text is too short to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The seed and the primes of Spark's ``xxhash64``.
+_SEED = np.array([42])
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
+
+def chained_hashes(*columns: np.ndarray) -> list[np.ndarray]:
+    """Spark's ``xxhash64`` of the first of some columns of longs, of the first two, and so on."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 64 - bits
+
+    hashes = [_SEED]
+    for column in columns:
+        lane = rotated(column.view(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
+        state = rotated((hashes[-1].view(np.uint64) + _PRIMES[4] + 8) ^ lane, 27) * _PRIMES[0] + _PRIMES[3]
+        state = (state ^ state >> 33) * _PRIMES[1]
+        state = (state ^ state >> 29) * _PRIMES[2]
+        hashes.append((state ^ state >> 32).view(np.int64))
+    return hashes[1:]
 
 
 @dataclass(frozen=True)
 class GramCode:
-    """Packs a fold and up to ``order`` token ids into one integer: the fold lowest, then the last token, and so on."""
+    """Finds n-grams. The code of one is the hash of its columns: its model, its last token, the one before, etc."""
 
     vocabulary: Vocabulary
     order: int
 
-    @property
-    def bits(self) -> int:
-        """The width of one token."""
-        return (self.vocabulary.size - 1).bit_length()
-
-    def mask(self, order: int) -> int:
-        """Keeps the fold and the last ``order`` tokens."""
-        return (FOLDS << self.bits * order) - 1
-
-    def grams(self, batch: pa.RecordBatch, *, training: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of all n-grams and of all words that share a shape, and the row that each belongs to."""
-        tokens = self.vocabulary.encode(batch["text"].to_pylist())
+    def grams(self, batch: pa.RecordBatch, *, training: bool) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """By measure, the columns and rows of the n-grams that end at each token, ``BEGIN`` and ``END`` included."""
+        *readings, offsets = self.vocabulary.encode(batch["text"].to_pylist())
         folds = (batch["text_hash"].to_numpy() + (not training)) % FOLDS
-        codes, rows = zip(self._ngrams(tokens, folds), self._words(tokens, folds))
-        return np.concatenate(codes), np.concatenate(rows)
-
-    def _ngrams(self, tokens: Tokens, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token, ``BEGIN`` and ``END`` included."""
-        offsets = tokens.offsets
         places = np.column_stack([offsets[:-1]] * self.order + [offsets[1:]]).ravel()
-        ids = np.insert(tokens.ids, places, np.tile([BEGIN] * self.order + [END], len(folds)))
         rows = owners_of(offsets + 2 * np.arange(len(offsets)))
-        grams = reduce(lambda high, low: high[:-1] << self.bits | low, (ids[place:] for place in range(self.order)))
-        return grams[np.arange(len(rows)) + rows * (self.order - 1)] * FOLDS + folds[rows], rows
+        ends = np.arange(len(rows)) + (rows + 1) * (self.order - 1)
+        for measure, ids in enumerate(readings):
+            padded = np.insert(ids, places, np.tile([BEGIN] * self.order + [END], len(folds)))
+            yield [measure * FOLDS + folds[rows], *(padded[ends - back] for back in range(self.order))], rows
 
-    @staticmethod
-    def _words(tokens: Tokens, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shaped = tokens.shaped()
-        rows, hashes = owners_of(tokens.offsets)[shaped], (tokens.hashes[shaped] >> 64 - HASH_BITS).view(np.int64)
-        return FIRST_WORD_CODE | (tokens.ids[shaped] * FOLDS + folds[rows]) << HASH_BITS | hashes, rows
+    def count(self, batches: Batches) -> Batches:
+        """The distinct n-grams of each slice of training text, and how often they occur in it."""
+        for batch in slices(batches):
+            for columns, _ in self.grams(batch, training=True):
+                _, firsts, counts = np.unique(chained_hashes(*columns)[-1], return_index=True, return_counts=True)
+                yield pa.record_batch([*(it[firsts] for it in columns), counts], [*_columns(self.order), "count"])
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` is a written table of ``gram, weight, uses``; the last counts words and the longest n-grams.
+    """``weights`` has written rows of ``gram, weight``: one for what an n-gram gains, and one if it is a context.
 
-    ``unseen_words`` has, by the unigram of a shape, the weight to which that of each of its words is added.
+    ``uniform`` has, by model, the weight that every predicted token starts from.
     """
 
     code: GramCode
     weights: DataFrame
-    unseen_words: np.ndarray
+    uniform: np.ndarray
 
 
-def train_kneser_ney(
-    trusted: DataFrame, *, order: int = 3, classes: int = 1024, store: Store = materialize
-) -> KneserNey:
+def train_kneser_ney(trusted: DataFrame, *, order: int = 3, store: Store = materialize) -> KneserNey:
     """The model of all of ``trusted.text``, where null counts as empty. Without texts it is uniform.
 
-    ``UNKNOWN`` is never counted, so it only gets its part of the uniform distribution that unigrams back off to.
-    ``store`` writes the counts and the model, which lasts as long as its tables.
+    Unigrams back off to a uniform distribution over the tokens of both folds and one more, which stands for the
+    unseen ones and for ``UNKNOWN``. ``store`` writes the counts and the model, which lasts as long as its tables.
     """
-    if order < 2 or order * (classes - 1).bit_length() > 50:
-        raise ValueError("The order is at least 2, and the token ids of an n-gram must fit into 50 bits.")
+    if order < 2:
+        raise ValueError("The order is at least 2.")
     texts = trusted.select(F.xxhash64(whole_text()).alias("text_hash"), utf8())
+    code = GramCode(Vocabulary(), order)
+    shared = share(trusted.sparkSession, code)
+    schema = ", ".join(f"{name} long" for name in [*_columns(order), "count"])
+    seen = texts.mapInArrow(lambda batches: shared.value.count(batches), schema)
     with shuffles_removed_at_once(trusted.sparkSession):
-        code = GramCode(learn_vocabulary(texts, classes), order)
-        shared = share(trusted.sparkSession, code)
-        seen = count_items(texts, lambda batch: shared.value.grams(batch, training=True)[0]).toDF("gram", "count")
-        is_word = F.col("gram") >= FIRST_WORD_CODE
-        seen = store(seen.where(is_word | ~_token(code, 1).isin(BEGIN, UNKNOWN)), "n-grams")
-        discounted = store(_discounted(_adjusted_counts(seen.where(~is_word), code), code), "n-grams")
-        words, unseen_words = _word_weights(seen.where(is_word))
-        return KneserNey(code, store(_weights(discounted, code).union(words), "model"), unseen_words)
+        levels = _adjusted_counts(seen.where(~F.col("token1").isin(BEGIN, UNKNOWN)), order, store)
+        sizes = dict(levels[1].groupBy(F.floor(F.col("model") / FOLDS)).agg(F.count_distinct("token1")).collect())
+        uniform = [1 / (sizes.get(model // FOLDS, 0) + 1) for model in range(MODELS)]
+        weights = _weights(_discounted(levels), uniform, store)
+    return KneserNey(code, weights, np.rint(np.log(uniform) * UNITS_PER_NAT).astype(np.int64))
 
 
 @contextmanager
@@ -122,21 +129,21 @@ def shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _token(code: GramCode, place_from_end: int) -> Column:
-    return F.shiftright(F.col("gram").bitwiseAND(code.mask(place_from_end)), code.bits * (place_from_end - 1) + 1)
+def _columns(order: int) -> list[str]:
+    """The columns of an n-gram. Its tokens are numbered from the last."""
+    return ["model", *(f"token{place}" for place in range(1, order + 1))]
 
 
-def _adjusted_counts(highest: DataFrame, code: GramCode) -> DataFrame:
-    """``gram, count, order``. Below the highest order, a count is that of distinct tokens before the n-gram.
+def _adjusted_counts(seen: DataFrame, highest: int, store: Store) -> dict[int, DataFrame]:
+    """By order, the n-grams with their ``count``. Below the highest, that counts the distinct tokens before them.
 
     Nothing can come before ``BEGIN``, so n-grams that start with it keep their true counts.
     """
-    levels = [highest.withColumn("order", F.lit(code.order))]
-    for order in range(code.order - 1, 0, -1):
-        suffixes = levels[-1].withColumn("gram", F.col("gram").bitwiseAND(code.mask(order))).groupBy("gram")
-        count = F.when(_token(code, order) == BEGIN, F.sum("count")).otherwise(F.count("*"))
-        levels.append(suffixes.agg(count.alias("count"), F.lit(order).alias("order")))
-    return reduce(DataFrame.union, levels)
+    levels = {highest: store(seen.groupBy(*_columns(highest)).agg(F.sum("count").alias("count")), "n-grams")}
+    for order in range(highest - 1, 0, -1):
+        count = F.when(F.col(f"token{order}") == BEGIN, F.sum("count")).otherwise(F.count("*"))
+        levels[order] = store(levels[order + 1].groupBy(*_columns(order)).agg(count.alias("count")), "n-grams")
+    return levels
 
 
 def discounts(counts_of_counts: Counter) -> list[float]:
@@ -148,67 +155,45 @@ def discounts(counts_of_counts: Counter) -> list[float]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discounted(counts: DataFrame, code: GramCode) -> DataFrame:
-    """Each n-gram with its ``context``, its ``own`` share of the context's mass, and the share ``left`` over."""
-    fold = F.col("gram") % FOLDS
-    counts = counts.withColumn("level", ((F.col("order") - 1) * FOLDS + fold).cast("int"))
-    rare = [Counter() for _ in range(code.order * FOLDS)]
-    for level, count, grams in counts.where("count <= 4").groupBy("level", "count").count().collect():
-        rare[level][count] = grams
-    discount = F.lit([discounts(level) for level in rare])[F.col("level")][F.least("count", F.lit(3)).cast("int") - 1]
-    # A context has at most one row per token of the vocabulary.
-    context = Window.partitionBy("context")
-    total = F.sum("count").over(context)
-    return counts.withColumn("context", F.shiftright("gram", code.bits + 1) * FOLDS + fold).select(
-        "gram",
-        "order",
-        "count",
-        "context",
-        ((F.col("count") - discount) / total).alias("own"),
-        (F.sum(discount).over(context) / total).alias("left"),
-    )
-
-
-def uniform_probability(vocabulary: Vocabulary) -> float:
-    """The base of the interpolation, over all tokens that can be predicted."""
-    return 1 / (vocabulary.size - BEGIN - 1)
+def _discounted(levels: dict[int, DataFrame]) -> dict[int, DataFrame]:
+    """The same n-grams, each with the ``discount`` that is taken from its count."""
+    counts = reduce(DataFrame.union, (it.select(F.lit(order), "model", "count") for order, it in levels.items()))
+    tallies = counts.toDF("order", "model", "count").where("count <= 4").groupBy("order", "model", "count").count()
+    rare = defaultdict(Counter)
+    for order, model, count, grams in tallies.collect():
+        rare[order, model][count] = grams
+
+    def discount(order: int) -> Column:
+        by_model = F.lit([discounts(rare[order, model]) for model in range(MODELS)])
+        return by_model[F.col("model").cast("int")][F.least("count", F.lit(3)).cast("int") - 1]
+
+    return {order: level.withColumn("discount", discount(order)) for order, level in levels.items()}
 
 
 def _in_units(nats: Column) -> Column:
     return F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight")
 
 
-def _word_weights(words: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """What each of the counted words gains over an unseen one, and by shape the weight of an unseen one.
-
-    What the discounts take from a shape is shared evenly by its words and by one more that stands for the unseen.
-    """
-    shape = F.shiftright(F.col("gram") - FIRST_WORD_CODE, HASH_BITS).cast("int")
-    kinds, totals = defaultdict(Counter), Counter()
-    tallies = words.groupBy(shape, F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count"))
-    for unigram, count, distinct, occurrences in tallies.collect():
-        kinds[unigram][count] = distinct
-        totals[unigram] += occurrences
-    taken = [discounts(kinds[unigram]) for unigram in range(FIRST_WORD_CODE >> HASH_BITS)]
-    given = [
-        sum(own[min(count, 3) - 1] * n for count, n in sorted(kinds[unigram].items())) / (kinds[unigram].total() + 1)
-        for unigram, own in enumerate(taken)
-    ]
-    unseen = np.log([own / totals[unigram] if own else 1 for unigram, own in enumerate(given)])
-    discount = F.lit(taken)[shape][F.least("count", F.lit(3)).cast("int") - 1]
-    gain = F.log1p((F.col("count") - discount) / F.lit(given)[shape])
-    return words.select("gram", _in_units(gain), "count"), np.rint(unseen * UNITS_PER_NAT).astype(np.int64)
-
-
-def _weights(discounted: DataFrame, code: GramCode) -> DataFrame:
-    parts = [discounted.groupBy("context").agg(F.log(F.min("left"))).toDF("gram", "nats")]
-    level = discounted.where("order = 1").withColumn("lower", F.lit(uniform_probability(code.vocabulary)))
-    gain = F.log1p(F.col("own") / (F.col("left") * F.col("lower")))
-    for order in range(2, code.order + 1):
-        parts.append(level.select("gram", gain))
-        lower = level.selectExpr("gram AS suffix", "own + `left` * lower AS lower")
-        level = discounted.where(F.col("order") == order)
-        level = level.withColumn("suffix", F.col("gram").bitwiseAND(code.mask(order - 1))).join(lower, "suffix")
-    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(_in_units(F.sum("nats")), F.lit(0).alias("uses"))
-    # Most n-grams are of the highest order. They are no contexts, so their gain is all their weight.
-    return shorter.union(level.select("gram", _in_units(gain), "count"))
+def _weights(levels: dict[int, DataFrame], uniform: list[float], store: Store) -> DataFrame:
+    parts, shorter = [], None
+    for order, level in sorted(levels.items()):
+        model, *tokens = _columns(order)
+        context = F.xxhash64(model, *tokens[1:])
+        # Any number of words can follow a context. Unlike a window, a join with its sums can be split over tasks.
+        sums = level.groupBy(context.alias("context")).agg(F.sum("count"), F.sum("discount"))
+        contexts = store(sums.toDF("context", "total", "taken"), "contexts")
+        level = level.join(contexts, context == F.col("context"))
+        if shorter is None:
+            level = level.withColumn("lower", F.lit(uniform)[F.col(model).cast("int")])
+        else:
+            level = level.join(shorter, F.xxhash64(model, *tokens[:-1]) == F.col("suffix"))
+        own, backed_off = F.col("count") - F.col("discount"), F.col("taken") * F.col("lower")
+        columns = [F.xxhash64(model, *tokens).alias("gram"), _in_units(F.log1p(own / backed_off))]
+        if order < len(levels):
+            level = store(level.select(*columns, ((own + backed_off) / F.col("total")).alias("lower")), "model")
+            shorter = level.selectExpr("gram AS suffix", "lower")
+        else:
+            level = store(level.select(*columns), "model")
+        left = _in_units(F.log(F.col("taken") / F.col("total")))
+        parts += [level.select("gram", "weight"), contexts.select("context", left)]
+    return reduce(DataFrame.union, parts)

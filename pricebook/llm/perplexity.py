@@ -1,9 +1,8 @@
 """Per-document perplexity by a sharded join of the documents' n-grams with a model that is never in one place.
 
-As in Brants et al., "Large Language Models in Machine Translation" (2007), n-grams are sharded by their last two
-tokens, so one shard answers for every order above the unigrams. Words are sharded by their hashes. Tasks send each
-shard the sorted and compressed codes of a block of documents, and the shards return partial sums per document. A
-shard that is asked often is copied to several tasks.
+N-grams of every order are sharded by their hashes. Tasks send each shard the sorted and compressed codes of a block
+of documents, and the shards return partial sums per document. A document names each n-gram once, with how often it
+has it, so common words do not crowd a shard. Where the model is small for the text, shards are copied to more tasks.
 """
 
 from collections.abc import Iterator
@@ -17,17 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.batches import Batches, list_array, offsets_of, owners_of, run_starts, share, slices
+from pricebook.llm.batches import Batches, list_array, run_starts, share, slices
 from pricebook.llm.documents import KEY, key, utf8
 from pricebook.llm.kneser_ney import (
-    FIRST_WORD_CODE,
-    FOLDS,
-    HASH_BITS,
+    MEASURES,
+    MODELS,
     UNITS_PER_NAT,
     GramCode,
     KneserNey,
+    chained_hashes,
     shuffles_removed_at_once,
-    uniform_probability,
 )
 from pricebook.llm.vocabulary import BEGIN
 from pricebook.workspace import materialize
@@ -37,15 +35,16 @@ GRAMS_PER_SHARD = 4_000_000
 _FEWEST_SHARDS = 8
 # A further copy of a shard pays only if it answers for this much text per n-gram that it holds.
 _TEXT_BYTES_PER_GRAM = 80
-_BLOCK_BYTES = 4 << 20
-# A posting is an n-gram with this many more bits for the document's row in its block.
+_BLOCK_BYTES = 2 << 20
+# A posting is the number of an n-gram with this many more bits for the document's row in its block.
 _ROW_BITS = 12
-# Remainders by this prime spread the regular integers of n-grams over the shards.
-_SCATTER = 1_000_003
 
 _SHARDS = "shard long, grams binary, weights binary"
-_REQUESTS = "task int, doc_id array<long>, text_hash array<long>, codes binary, repeats binary, rows binary"
-_ANSWERS = "doc_id long, text_hash long, class_weight long, word_weight long, predicted long"
+_REQUESTS = (
+    "task int, measure long, doc_id array<long>, text_hash array<long>, "
+    "codes binary, repeats binary, rows binary, times binary"
+)
+_ANSWERS = "doc_id long, text_hash long, measure long, weight long, predicted long"
 
 
 def perplexities(
@@ -53,86 +52,68 @@ def perplexities(
 ) -> DataFrame:
     """``doc_id, text_hash, perplexity, class_perplexity`` for each distinct document, over its tokens and end mark.
 
-    ``class_perplexity`` is that of the sequence of classes alone, without the choice of words within their shapes.
+    ``class_perplexity`` is that of the text's symbols and the shapes of its words, under a model of those.
     ``text_bytes``, the rough size of all texts, saves the pass that measures it. The shards are written at once,
     so the result no longer reads the model's table.
     """
-    spark, code = docs.sparkSession, model.code
-    is_unigram = F.col("gram") <= code.mask(1)
-    unigrams = np.zeros(code.mask(1) + 1, np.int64)
-    for gram, weight, _ in model.weights.where(is_unigram).collect():
-        unigrams[gram] = weight
-    gram_count = model.weights.count()
+    spark, gram_count = docs.sparkSession, model.weights.count()
     shard_count = max(gram_count // grams_per_shard + 1, _FEWEST_SHARDS)
-    sharded = model.weights.where(~is_unigram).withColumn("shard", _shard_of(F.col("gram"), code, shard_count))
     text_bytes = text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 1
-    tasks = _tasks_by_shard(sharded, shard_count, copies=text_bytes / _TEXT_BYTES_PER_GRAM / (gram_count + 1))
-    join = share(spark, _ShardedJoin(code, unigrams, model.unseen_words, tasks))
+    most_copies = int(spark.conf.get("spark.sql.shuffle.partitions")) // shard_count
+    copies = max(min(text_bytes // _TEXT_BYTES_PER_GRAM // (gram_count + 1), most_copies), 1)
+    join = share(spark, _ShardedJoin(model.code, model.uniform, shard_count, copies))
 
-    placement = pa.table({"shard": owners_of(tasks), "task": np.arange(tasks[-1], dtype=np.int32)})
-    shards = sharded.select("shard", "gram", "weight").groupBy("shard").applyInArrow(_packed_shard, _SHARDS)
+    sharded = model.weights.withColumn("shard", F.pmod("gram", F.lit(shard_count)))
     with shuffles_removed_at_once(spark):
-        shards = materialize(shards, "shards").join(spark.createDataFrame(placement), "shard")
+        shards = materialize(sharded.groupBy("shard").applyInArrow(_packed_shard, _SHARDS), "shards")
+    first_task = (F.col("shard") * copies).cast("int")
     requests = docs.select(*key(), utf8()).mapInArrow(lambda batches: join.value.ask(batches), _REQUESTS)
     answers = (
-        shards.unionByName(requests, allowMissingColumns=True)
-        .repartitionById(int(tasks[-1]), "task")
+        shards.withColumn("task", F.explode(F.sequence(first_task, first_task + copies - 1)))
+        .unionByName(requests, allowMissingColumns=True)
+        .repartitionById(shard_count * copies, "task")
         .sortWithinPartitions(F.isnull("shard"))
         .mapInArrow(lambda batches: join.value.answer(batches), _ANSWERS)
     )
 
-    def perplexity(weight: Column) -> Column:
-        return F.exp(-weight / F.sum("predicted") / UNITS_PER_NAT) / uniform_probability(code.vocabulary)
-
-    return answers.groupBy(*KEY).agg(
-        perplexity(F.sum("class_weight") + F.sum("word_weight")).alias("perplexity"),
-        perplexity(F.sum("class_weight")).alias("class_perplexity"),
-    )
-
+    def perplexity(measure: int) -> Column:
+        weight, predicted = (F.sum(F.when(F.col("measure") == measure, F.col(it))) for it in ("weight", "predicted"))
+        return F.exp(-weight / predicted / UNITS_PER_NAT)
 
-def _shard_of(grams: Column | np.ndarray, code: GramCode, shard_count: int) -> Column | np.ndarray:
-    return grams % (code.mask(2) + 1) % _SCATTER % shard_count
-
-
-def _tasks_by_shard(sharded: DataFrame, shard_count: int, copies: float) -> np.ndarray:
-    """The offsets of each shard's tasks: ``copies`` on average, and more where the training text used it more."""
-    uses = np.ones(shard_count)
-    for shard, count in sharded.groupBy("shard").sum("uses").collect():
-        uses[shard] += count
-    tasks = min(copies * shard_count, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return offsets_of(np.ceil(uses / uses.sum() * tasks).astype(np.int64))
+    return answers.groupBy(*KEY).agg(*(perplexity(measure).alias(name) for measure, name in enumerate(MEASURES)))
 
 
 @dataclass(frozen=True)
 class _ShardedJoin:
-    """Both sides of the join, as they run in the tasks. ``unigrams`` also has the weight of the empty context."""
+    """Both sides of the join, as they run in the tasks. Each shard lies in ``copies`` neighbouring tasks."""
 
     code: GramCode
-    unigrams: np.ndarray
-    unseen_words: np.ndarray
-    tasks: np.ndarray
+    uniform: np.ndarray
+    shard_count: int
+    copies: int
 
     def ask(self, batches: Batches) -> Batches:
-        """One request for each block of documents and each shard that it needs."""
+        """One request for each block of documents, each measure and each shard that it needs."""
         for batch in slices(batches, limit=_BLOCK_BYTES):
             for start in range(0, len(batch), 1 << _ROW_BITS):
                 yield pa.concat_batches(list(self._requests(batch.slice(start, 1 << _ROW_BITS))))
 
     def _requests(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, rows = self.code.grams(block, training=False)
-        shards = _shard_of(grams, self.code, len(self.tasks) - 1).astype(np.min_scalar_type(len(self.tasks)))
-        order = np.lexsort((rows.astype(np.uint16), shards))
-        grams, rows, shards = grams[order], rows[order], shards[order]
         # A task that is run again may cut other blocks, but it sends every n-gram to the same place.
-        salt = TaskContext.get().partitionId()
-        for start, end in pairwise([*run_starts(shards), len(shards)]):
-            firsts = run_starts(rows[start:end])
-            first_task, end_task = self.tasks[shards[start] :][:2].tolist()
-            yield pa.record_batch(
-                {"task": pa.array([first_task + salt % (end_task - first_task)], pa.int32())}
-                | {name: list_array([0, len(firsts)], block[name].take(rows[start + firsts])) for name in KEY}
-                | _packed_postings(grams[start:end], firsts)
-            )
+        copy = TaskContext.get().partitionId() % self.copies
+        for measure, (columns, owners) in enumerate(self.code.grams(block, training=False)):
+            codes, rows, times = _postings(columns, owners)
+            shards = (codes % self.shard_count).astype(np.min_scalar_type(self.shard_count))
+            order = np.argsort(shards, kind="stable")
+            for start, end in pairwise([*run_starts(shards[order]), len(order)]):
+                own = order[start:end]
+                asks = np.bincount(rows[own]) > 0
+                askers = np.flatnonzero(asks)
+                yield pa.record_batch(
+                    {"task": pa.array([int(shards[own[0]]) * self.copies + copy], pa.int32()), "measure": [measure]}
+                    | {name: list_array([0, len(askers)], block[name].take(askers)) for name in KEY}
+                    | _packed_postings(codes[own], asks.cumsum()[rows[own]] - 1, times[own])
+                )
 
     def answer(self, batches: Batches) -> Batches:
         """Per request and document, the summed weights and the number of tokens predicted. The shard comes first."""
@@ -146,44 +127,47 @@ class _ShardedJoin:
                     yield pa.record_batch({name: batch[name][row].values for name in KEY} | sums)
 
     def _sums(self, request: pa.RecordBatch, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-        def weights_of(codes: np.ndarray) -> np.ndarray:
-            slots = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            return np.where(known[slots] == codes, weights[slots], 0)
-
-        asked, repeats, rows = _unpacked_postings(request)
-        grams, words = np.split(asked, [np.searchsorted(asked, FIRST_WORD_CODE)])
-        predicted = (grams & self.code.mask(1)) // FOLDS != BEGIN
-        total = self.unigrams[grams & self.code.mask(1)] + predicted * self.unigrams[grams & self.code.mask(0)]
-        total += sum(weights_of(grams & self.code.mask(order)) for order in range(2, self.code.order + 1))
-        choices = self.unseen_words[words - FIRST_WORD_CODE >> HASH_BITS] + weights_of(words)
-        per_gram = {
-            "class_weight": np.pad(total, (0, len(words))),
-            "word_weight": np.pad(choices, (len(grams), 0)),
-            "predicted": np.pad(predicted, (0, len(words))),
+        asked, repeats, rows, times = _unpacked_postings(request)
+        slots = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+        weight = np.where(known[slots] == asked, weights[slots], 0)
+        (empty_contexts,) = chained_hashes(np.arange(MODELS))
+        for context, uniform in zip(empty_contexts, self.uniform):
+            weight[asked == context] += uniform
+        per_gram = {"weight": weight, "predicted": np.isin(asked, empty_contexts)}
+        return {"measure": np.full(len(request["doc_id"][0]), request["measure"][0].as_py())} | {
+            name: np.bincount(rows, np.repeat(it, repeats) * times).astype(np.int64) for name, it in per_gram.items()
         }
-        return {name: np.bincount(rows, np.repeat(it, repeats)).astype(np.int64) for name, it in per_gram.items()}
 
 
-def _packed_postings(codes: np.ndarray, row_starts: np.ndarray) -> dict[str, list[bytes]]:
-    """The distinct codes of some rows, how often each occurs, and the rows of one after the other."""
-    postings = np.sort((codes << _ROW_BITS | owners_of(np.append(row_starts, len(codes)))).view(np.uint64))
-    codes, rows = (postings >> _ROW_BITS).view(np.int64), (postings % (1 << _ROW_BITS)).view(np.int64)
+def _postings(columns: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted pairs of code and row, and how often each occurs. A predicted token also has the empty context."""
+    empty_contexts, *grams = chained_hashes(*columns)
+    predicted = columns[1] != BEGIN
+    codes, numbers = np.unique(np.concatenate([empty_contexts[predicted], *grams]), return_inverse=True)
+    rows = np.concatenate([rows[predicted], *[rows] * len(grams)])
+    postings, times = np.unique(numbers << _ROW_BITS | rows, return_counts=True)
+    return codes[postings >> _ROW_BITS], postings % (1 << _ROW_BITS), times
+
+
+def _packed_postings(codes: np.ndarray, rows: np.ndarray, times: np.ndarray) -> dict[str, list[bytes]]:
+    """The distinct codes, how many rows have each, and those rows and their counts for one after the other."""
     firsts = run_starts(codes)
     return {
         "codes": [_compressed(np.diff(codes[firsts], prepend=0))],
         "repeats": [_compressed(np.diff(firsts, append=len(codes)))],
-        "rows": [_compressed(np.diff(rows, prepend=0) % len(row_starts))],
+        "rows": [_compressed(np.diff(rows, prepend=0) % (rows.max() + 1))],
+        "times": [_compressed(times)],
     }
 
 
-def _unpacked_postings(request: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes, repeats, rows = (_expanded(request[name][0]) for name in ("codes", "repeats", "rows"))
-    return codes.cumsum(), repeats, rows.cumsum() % len(request["doc_id"][0])
+def _unpacked_postings(request: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    codes, repeats, rows, times = (_expanded(request[name][0]) for name in ("codes", "repeats", "rows", "times"))
+    return codes.cumsum(), repeats, rows.cumsum() % len(request["doc_id"][0]), times
 
 
 def _packed_shard(entries: pa.Table) -> pa.Table:
-    entries = entries.sort_by("gram")
-    gaps, weights = np.diff(entries["gram"].to_numpy(), prepend=0), entries["weight"].to_numpy()
+    grams, numbers = np.unique(entries["gram"].to_numpy(), return_inverse=True)
+    gaps, weights = np.diff(grams, prepend=0), np.bincount(numbers, entries["weight"].to_numpy()).astype(np.int64)
     return pa.table({"shard": entries["shard"][:1], "grams": [_compressed(gaps)], "weights": [_compressed(weights)]})
 
 

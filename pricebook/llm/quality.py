@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.documents import KEY, doc_id, key, may_be_among, whole_text, without
-from pricebook.llm.kneser_ney import train_kneser_ney
+from pricebook.llm.kneser_ney import MEASURES, train_kneser_ney
 from pricebook.llm.perplexity import GRAMS_PER_SHARD, perplexities
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize, short_lived_tables
 
 # Quantiles count all documents, in steps of a thousandth of their perplexity. The steps bound the aggregate's size.
 _STEPS_PER_NAT = 1000
-# Words cost more to predict than symbols, so a text that is half symbols may stand out by its classes alone.
-_MEASURES = ["perplexity", "class_perplexity"]
 
 
 @dataclass(frozen=True)
@@ -23,8 +21,8 @@ class QualityRule:
 
     A language's limit is ``slack`` times the ``quantile`` of the perplexities of its trusted documents. The
     perplexity of a short text is uncertain, so for ``n`` bytes the slack is at least ``uncertainty / sqrt(n)`` nats.
-    The model knows every word of the trusted text. Its n-grams have ``order`` tokens, each of one of ``classes``
-    classes, and it is joined in shards of about ``grams_per_shard``.
+    The model knows every n-gram of up to ``order`` tokens in the trusted text, and it is joined in shards of about
+    ``grams_per_shard``.
     Up to ``broadcast_ids`` trusted ids are broadcast to pick out their texts. More are joined by a shuffle, of only
     those texts that pass a Bloom filter of the ids.
     """
@@ -33,7 +31,6 @@ class QualityRule:
     slack: float = 1.5
     uncertainty: float = 10.0
     order: int = 3
-    classes: int = 1024
     grams_per_shard: int = GRAMS_PER_SHARD
     broadcast_ids: int = 8_000_000
 
@@ -42,8 +39,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     """``doc_id, lang``, two perplexities with their limits, ``tier, kept`` for every row; ``docs`` needs a ``lang``.
 
     The model learns from all documents whose ``doc_id`` is in ``trusted``. A document is kept unless its
-    ``perplexity`` exceeds ``max_perplexity``, or its ``class_perplexity``, which leaves out the choice among rare
-    words, exceeds ``max_class_perplexity``. ``tier`` is the third of its language that it falls in: 'head' for the
+    ``perplexity`` exceeds ``max_perplexity``, or its ``class_perplexity``, which sees only symbols and the shapes of
+    words, exceeds ``max_class_perplexity``: words cost more to predict than symbols, so a text that is half symbols
+    may stand out by its classes alone. ``tier`` is the third of its language that it falls in: 'head' for the
     lowest perplexities, 'middle' or 'tail'; a tie goes to the better one.
 
     A null language is a language of its own. One without trusted documents takes the quantile of all its
@@ -72,12 +70,12 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     text_bytes = described.agg(F.sum("bytes")).first()[0]
     # Scoring reads only the packed shards, so the counts and the model can go before its large shuffle begins.
     with short_lived_tables(docs.sparkSession) as store:
-        model = train_kneser_ney(trusted_texts, order=rule.order, classes=rule.classes, store=store)
+        model = train_kneser_ney(trusted_texts, order=rule.order, store=store)
         scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
     scored = materialize(lookup_join(described, scores, KEY, nulls_match=True), "perplexities")
     slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
-    return judged.withColumns({f"max_{name}": F.col(f"usual_{name}") * slack for name in _MEASURES}).selectExpr(
+    return judged.withColumns({f"max_{name}": F.col(f"usual_{name}") * slack for name in MEASURES}).selectExpr(
         *KEY,
         "lang",
         "perplexity",
@@ -99,7 +97,7 @@ def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
         return F.coalesce(quantile(F.when(F.col("trusted"), values), rule.quantile), quantile(values, rule.quantile))
 
     return scored.groupBy("lang").agg(
-        *(usual(F.col(name)).alias(f"usual_{name}") for name in _MEASURES),
+        *(usual(F.col(name)).alias(f"usual_{name}") for name in MEASURES),
         quantile(F.col("perplexity"), 1 / 3).alias("head"),
         quantile(F.col("perplexity"), 2 / 3).alias("middle"),
     )

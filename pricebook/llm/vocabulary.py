@@ -1,22 +1,13 @@
-"""The classes of the n-gram model: one for each widespread token, and one for all other words of each shape.
-
-Within a shape, words are told apart by their hashes, so there is no limit to how many the model can know.
-Tokens are ranked by the number of documents that use them, so that a few junk documents among the trusted ones
-cannot teach the model their symbols, however often they repeat them.
-"""
+"""The tokens of the n-gram models. They are known by their 64-bit hashes, so no list of them is kept or limited."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricebook.llm.batches import count_items, owners_of, share
-from pricebook.llm.words import Words, character_table, code_points, sets_of, split_runs
+from pricebook.llm.batches import owners_of
+from pricebook.llm.words import Words, character_table, code_points, split_runs
 
 _CHARACTER_CLASSES = (
     r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]",
@@ -30,73 +21,45 @@ _UNSPACED, _UPPER, _SYMBOL = 1, 2, 6
 # By character class: white space, scripts without spaces, four classes that make up words, and symbols.
 _RUN_KINDS = np.array([0, 3, 1, 1, 1, 1, 2], np.uint8)
 
-# Id 0 stands for no token. After these three come the shapes, by the class of the first character, and the words.
+# After these three ids come the shapes, by the class of the first character. All other ids are hashes.
 BEGIN, END, UNKNOWN = 1, 2, 3
 _ALL_CAPITALS = UNKNOWN + _SYMBOL
-_FIRST_WORD = _ALL_CAPITALS + 1
-# Rarer words are left to the shapes even where there is room, or else the shapes would never be seen in training.
-_LEAST_DOCUMENTS = 3
 _REPEATS_IN_PROSE = 3
 
 
 class Tokens(NamedTuple):
-    """The class id and the hash of each token of some texts, and the offsets of the texts among them."""
+    """The id of each token of some texts, the id of its class, and the offsets of the texts among them."""
 
-    ids: np.ndarray
-    hashes: np.ndarray
+    words: np.ndarray
+    classes: np.ndarray
     offsets: np.ndarray
 
-    def shaped(self) -> np.ndarray:
-        """The positions of the words whose class is a shape."""
-        return np.flatnonzero((self.ids > UNKNOWN) & (self.ids < _FIRST_WORD))
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Maps texts to token ids. Words are known by their 64-bit hashes."""
+    """Maps texts to token ids."""
 
-    words: np.ndarray
-    classes: np.ndarray
-
-    @property
-    def size(self) -> int:
-        """One more than the largest id."""
-        return _FIRST_WORD + len(self.words)
+    characters: np.ndarray = field(default_factory=lambda: character_table(*_CHARACTER_CLASSES))
 
     def encode(self, texts: Sequence[bytes]) -> Tokens:
         """All tokens of the texts.
 
         A token is a run of letters and digits, a run of symbols, or one character of a script that is written
-        without spaces. Symbols outside the vocabulary are ``UNKNOWN``. So is any token from its fourth time in a
-        row, since an n-gram model would take a text that is stuck on one word for easy prose.
+        without spaces. The class of a word is its shape, and each run of symbols is a class of its own. Any token
+        is ``UNKNOWN`` from its fourth time in a row, since an n-gram model would take a text that is stuck on one
+        word for easy prose.
         """
-        tokens = _split(texts, self.classes)
-        hashes = tokens.hashes()
-        first, last = self.classes[tokens.data[tokens.starts]], self.classes[tokens.data[tokens.ends - 1]]
+        tokens = _split(texts, self.characters)
+        words = tokens.hashes().view(np.int64)
+        first, last = self.characters[tokens.data[tokens.starts]], self.characters[tokens.data[tokens.ends - 1]]
         in_capitals = (first == _UPPER) & (last == _UPPER) & (tokens.ends - tokens.starts > 1)
-        shapes = np.where(first == _SYMBOL, UNKNOWN, np.where(in_capitals, _ALL_CAPITALS, UNKNOWN + first))
-        ranks = pd.Index(self.words).get_indexer(hashes)
-        ids = np.where(ranks >= 0, _FIRST_WORD + ranks, shapes)
-        own = hashes + owners_of(tokens.offsets).view(np.uint64)
+        classes = np.where(first == _SYMBOL, words, np.where(in_capitals, _ALL_CAPITALS, UNKNOWN + first))
+        own = words + owners_of(tokens.offsets)
         stuck = np.arange(_REPEATS_IN_PROSE, len(own))
         for back in range(1, _REPEATS_IN_PROSE + 1):
             stuck = stuck[own[stuck] == own[stuck - back]]
-        ids[stuck] = UNKNOWN
-        return Tokens(ids, hashes, tokens.offsets)
-
-
-def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """At most ``size`` ids, for the tokens that occur in the most rows of the binary column ``text``."""
-    classes = character_table(*_CHARACTER_CLASSES)
-    shared = share(texts.sparkSession, classes)
-
-    def tokens_once_each(batch: pa.RecordBatch) -> np.ndarray:
-        tokens = _split(batch["text"].to_pylist(), shared.value)
-        return np.concatenate(sets_of(tokens.hashes().view(np.int64), tokens.offsets))
-
-    widespread = count_items(texts, tokens_once_each).where(F.col("count") >= _LEAST_DOCUMENTS)
-    chosen = widespread.orderBy(F.desc("count"), "item").limit(max(size - _FIRST_WORD, 0)).collect()
-    return Vocabulary(np.array([row.item for row in chosen], np.int64).view(np.uint64), classes)
+        words[stuck] = classes[stuck] = UNKNOWN
+        return Tokens(words, classes, tokens.offsets)
 
 
 def _split(texts: Sequence[bytes], classes: np.ndarray) -> Words:

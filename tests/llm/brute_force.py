@@ -80,12 +80,3 @@ class KneserNey:
 
     def perplexity(self, ids):
         return math.exp(-sum(math.log(self.probability(gram)) for gram in self.grams(ids)) / (len(ids) + 1))
-
-
-def word_probability(counts, word):
-    """The probability of a word among those of its shape, which occur ``counts`` times."""
-    if not counts:
-        return 1
-    discounts = KneserNey.discounts_of(Counter(counts.values()))
-    left = sum(discounts[min(count, 3)] for count in counts.values())
-    return (counts[word] - discounts[min(counts[word], 3)] + left / (len(counts) + 1)) / counts.total()

@@ -1,53 +1,61 @@
 """The Kneser-Ney model, its sharded scoring and the thresholds."""
 
-import math
 import random
-from collections import Counter, defaultdict
 
 import pytest
 
-from pricebook.llm.kneser_ney import FIRST_WORD_CODE, train_kneser_ney, uniform_probability
+from pricebook.llm.kneser_ney import train_kneser_ney
 from pricebook.llm.perplexity import perplexities
 from pricebook.llm.quality import QualityRule, classify_quality
-from pricebook.llm.vocabulary import BEGIN, END
+from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentences, words
 from tests.support.tables import rows_of, tuples_of
 
 
-@pytest.mark.parametrize(("order", "classes"), [(3, 1024), (4, 32)])
-def test_sharded_scores_equal_the_recursive_definition(spark, order, classes):
+@pytest.mark.parametrize("order", [3, 4])
+def test_sharded_scores_equal_the_recursive_definition(spark, order):
     texts = dict(enumerate([*ODD_TEXTS, "a a a a a a # b", *(sentences("aa", seed, seed % 9) for seed in range(150))]))
     docs = documents(spark, texts)
-    model = train_kneser_ney(docs.where("doc_id % 3 > 0"), order=order, classes=classes)
+    model = train_kneser_ney(docs.where("doc_id % 3 > 0"), order=order)
     scored = by_id(perplexities(docs, model, grams_per_shard=500))
 
     vocabulary = model.code.vocabulary
     tokens = {doc_id: vocabulary.encode([(text or "").encode()]) for doc_id, text in texts.items()}
-    ids = {doc_id: it.ids.tolist() for doc_id, it in tokens.items()}
-    shaped = {doc_id: [(it.ids[place], it.hashes[place]) for place in it.shaped()] for doc_id, it in tokens.items()}
-    for fold in (0, 1):
-        own = {doc_id for doc_id in texts if scored[doc_id]["text_hash"] % 2 == fold}
-        training = [doc_id for doc_id in texts.keys() - own if doc_id % 3]
-        plain = brute_force.KneserNey(map(ids.get, training), order, 1 / uniform_probability(vocabulary))
-        counts = defaultdict(Counter)
-        for shape, word in (pair for doc_id in training for pair in shaped[doc_id]):
-            counts[shape][word] += 1
-        for seen in counts.values():
-            assert sum(brute_force.word_probability(seen, word) for word in [*seen, "unseen"]) == pytest.approx(1)
-        for context in [(BEGIN,) * (order - 1), tuple(ids[19][: order - 1])]:
-            assert sum(plain.probability((*context, it)) for it in range(END, vocabulary.size)) == pytest.approx(1)
-        for doc_id in own:
-            of_classes = plain.perplexity(ids[doc_id])
-            nats = -sum(math.log(brute_force.word_probability(counts[shape], word)) for shape, word in shaped[doc_id])
-            whole = of_classes * math.exp(nats / (len(ids[doc_id]) + 1))
-            assert scored[doc_id]["class_perplexity"] == pytest.approx(of_classes, rel=1e-5)
-            assert scored[doc_id]["perplexity"] == pytest.approx(whole, rel=1e-5)
-
-
-def test_the_model_counts_every_word_however_few_its_classes(spark):
+    for measure, reading in {"perplexity": "words", "class_perplexity": "classes"}.items():
+        ids = {doc_id: getattr(it, reading).tolist() for doc_id, it in tokens.items()}
+        predictable = {END, UNKNOWN}.union(*(ids[doc_id] for doc_id in texts if doc_id % 3))
+        for fold in (0, 1):
+            own = {doc_id for doc_id in texts if scored[doc_id]["text_hash"] % 2 == fold}
+            training = [doc_id for doc_id in texts.keys() - own if doc_id % 3]
+            plain = brute_force.KneserNey(map(ids.get, training), order, len(predictable))
+            for context in [(BEGIN,) * (order - 1), tuple(ids[19][: order - 1])]:
+                assert sum(plain.probability((*context, it)) for it in predictable) == pytest.approx(1)
+            for doc_id in own:
+                assert scored[doc_id][measure] == pytest.approx(plain.perplexity(ids[doc_id]), rel=1e-5)
+
+
+def test_the_model_counts_every_word_however_rare(spark):
     docs = documents(spark, {doc: " ".join(f"w{doc}x{place}" for place in range(100)) for doc in range(50)})
-    assert train_kneser_ney(docs, classes=16).weights.where(f"gram >= {FIRST_WORD_CODE}").count() == 5000
+    model = train_kneser_ney(docs)
+    tokens = model.code.vocabulary.encode([row["text"].encode() for row in rows_of(docs)]).words.tolist()
+    pairs = spark.createDataFrame([(fold, token) for fold in (0, 1) for token in tokens], "model long, token long")
+    assert pairs.selectExpr("xxhash64(model, token) AS gram").join(model.weights, "gram", "left_semi").count() == 5000
+
+
+def test_the_order_of_words_counts_however_many_there_are(spark):
+    phrases = [[f"w{phrase}x{place}" for place in range(6)] for phrase in range(600)]
+    common, rare = phrases[:300], phrases[300:]
+
+    def text(some):
+        return " ".join(word for phrase in some for word in phrase)
+
+    rng = random.Random(1)
+    texts = [text(rng.sample(common, 200) + rng.sample(rare, 60)) for _ in range(60)]
+    texts += [text(rare), text(map(reversed, rare))]
+    docs = documents(spark, [(at, it, "aa") for at, it in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = by_id(classify_quality(docs, spark.range(60).toDF("doc_id")), "kept")
+    assert {doc_id for doc_id in kept if not kept[doc_id]} == {61}
 
 
 def test_unknown_words_in_a_fluent_frame_are_rejected(spark):
@@ -57,7 +65,7 @@ def test_unknown_words_in_a_fluent_frame_are_rejected(spark):
     rows = [(doc_id, framed(doc_id, words("nouns", 300)), "aa") for doc_id in range(60)]
     rows.append((60, framed(60, words("noise", 300)), "aa"))
     docs = documents(spark, rows, "doc_id long, text string, lang string")
-    judged = by_id(classify_quality(docs, spark.range(40).toDF("doc_id"), QualityRule(classes=12)))
+    judged = by_id(classify_quality(docs, spark.range(40).toDF("doc_id")))
 
     assert {doc_id for doc_id, row in judged.items() if not row["kept"]} == {60}
     assert judged[60]["class_perplexity"] < judged[60]["max_class_perplexity"]

@@ -44,8 +44,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     may stand out by its classes alone. ``tier`` is the third of its language that it falls in: 'head' for the
     lowest perplexities, 'middle' or 'tail'; a tie goes to the better one.
 
-    A null language is a language of its own. One without trusted documents takes the quantile of all its
-    documents, and without any trusted text nothing can be told apart and nothing is rejected for its perplexity.
+    A null language is a language of its own. One without trusted documents takes the median of its documents, which
+    stays among the prose while under half are junk, times the usual ratio of quantile to median in trusted text.
+    Without any trusted text nothing can be told apart and nothing is rejected for its perplexity.
     A null or blank text has no perplexity or tier and is not kept. Every row is returned and judged by its own
     text, whether or not its id is null or repeated.
     """
@@ -93,11 +94,20 @@ def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
     def quantile(values: Column, share: float) -> Column:
         return F.exp(F.percentile(F.floor(F.log(values) * _STEPS_PER_NAT) + 1, share) / _STEPS_PER_NAT)
 
-    def usual(values: Column) -> Column:
-        return F.coalesce(quantile(F.when(F.col("trusted"), values), rule.quantile), quantile(values, rule.quantile))
+    def statistics(name: str) -> Column:
+        trusted = F.when(F.col("trusted"), F.col(name))
+        limit, median = quantile(trusted, rule.quantile), quantile(F.col(name), 0.5)
+        return F.struct(limit.alias("limit"), (limit / quantile(trusted, 0.5)).alias("ratio"), median.alias("median"))
 
-    return scored.groupBy("lang").agg(
-        *(usual(F.col(name)).alias(f"usual_{name}") for name in MEASURES),
+    def usual(name: str) -> Column:
+        return F.coalesce(F.col(name)["limit"], F.col(name)["median"] * F.coalesce(f"ratio_{name}", F.lit(1)))
+
+    languages = scored.groupBy("lang").agg(
+        *(statistics(name).alias(name) for name in MEASURES),
         quantile(F.col("perplexity"), 1 / 3).alias("head"),
         quantile(F.col("perplexity"), 2 / 3).alias("middle"),
     )
+    ratios = languages.agg(*(F.median(F.col(name)["ratio"]).alias(f"ratio_{name}") for name in MEASURES))
+    return languages.crossJoin(F.broadcast(ratios)).select(
+        "lang", *(usual(name).alias(f"usual_{name}") for name in MEASURES), "head", "middle"
+    )

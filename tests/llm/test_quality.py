@@ -94,3 +94,13 @@ def test_junk_goes_and_prose_stays_in_every_language(spark):
     ranked = sorted((row for row in judged if row["lang"] == "bb"), key=lambda row: row["perplexity"])
     tiers = [row["tier"] for row in ranked]
     assert tiers == sorted(tiers) and all(8 <= tiers.count(tier) <= 12 for tier in ("head", "middle", "tail"))
+
+
+def test_junk_does_not_set_the_limit_of_a_language_without_trusted_documents(spark):
+    clean = [(sentences("aa", f"{lang}{seed}", 30), lang) for lang in ("aa", "untrusted", None) for seed in range(30)]
+    # Prose that is corrupted on purpose, made up for the test.
+    junk = [(text.replace(" ", " | "), lang) for text, lang in clean[30::3]]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(clean + junk)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
+    kept = by_id(classify_quality(docs, spark.range(30).toDF("doc_id")), "kept")
+    assert {doc_id for doc_id in kept if kept[doc_id]} == set(range(len(clean)))

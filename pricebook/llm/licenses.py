@@ -4,7 +4,7 @@ The templates are a literal of the plan and every document is judged within its
 bounds on set sizes prune templates, and neither can lose a match. With threshold ``t``, a passage can match a
 template of ``n`` bigrams only if
 
-- its document holds at least ``n * t / (2 - t)`` of the template's bigrams, and
+- it, and so its document, holds at least ``n * t / (2 - t)`` of the template's bigrams, and
 - it has between that many and ``n * (2 - t) / t`` bigrams itself.
 """
 
@@ -24,6 +24,7 @@ _EQUIVALENTS = {
     " (?:licensed|released|distributed|published|available) under(?: the terms of)?(?: the| an?)? ": " licensed under ",
 }
 _TEMPLATE_TYPE = "array<struct<license: string, n_words: int, bigrams: array<string>>>"
+_CLOSENESS_TYPE = "array<struct<distance: double, license: string>>"
 # Keeps rounding from pruning a passage that lies exactly on a bound.
 _TOLERANCE = 1e-9
 
@@ -32,9 +33,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *,
     """``doc_id, license, dice, matches`` for every row.
 
     Text is compared as lower-case runs of letters and digits. The passages of a document are its whole text, its
-    paragraphs, and wherever a template's first two words occur, as many words as that template has. A passage
-    matches a template if the Dice coefficient of their bigrams reaches ``threshold``. Of several matches of one
-    passage or place, that with the most shared bigrams counts, so a licence wins over one that it merely extends.
+    paragraphs, and from every word on a window of as many words as a template has. A passage matches a template if
+    the Dice coefficient of their bigrams reaches ``threshold``. Of several matches of one passage, or of windows
+    that rest on the same words, that with the most shared bigrams counts, so a licence wins over one that it merely
+    extends.
     ``matches`` lists ``license, dice`` once per licence, the closest first and then by name. The first of them is
     also given in the columns of those names, which are null where nothing matches.
 
@@ -55,7 +57,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *,
 
     def matches_in(bigrams: Column) -> Column:
         known = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
-        return let(let(known, candidates), lambda left: F.when(F.size(left) > 0, _matches(bigrams, left, threshold)))
+        places = F.array_compact(F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place)))
+        return let(
+            let(known, candidates), lambda left: F.when(F.size(left) > 0, _matches(bigrams, places, left, threshold))
+        )
 
     matches = F.coalesce(let(_bigrams(whole_text()), matches_in), F.array())
     best = F.get("matches", 0)
@@ -107,16 +112,50 @@ def _match(passage: Column, template: Column, threshold: float) -> Column:
     return F.when(comparable, let(F.size(F.array_intersect(passage, template["bigrams"])), judged))
 
 
-def _matches(bigrams: Column, templates: Column, threshold: float) -> Column:
+def _window_matches(bigrams: Column, places: Column, template: Column, threshold: float) -> Column:
+    """Every window's ``match``, with the ``places`` of its shared bigrams. Those are among the given ``places``."""
+    width = template["n_words"] - 1
+    needed = F.greatest(F.ceil(F.size(template["bigrams"]) * _least_share(threshold)), F.lit(1)).cast("int")
+
+    def among(hits: Column) -> Column:
+        def with_first_hit(hit: Column, number: Column) -> Column:
+            def window(start: Column) -> Column:
+                passage = F.array_distinct(F.slice(bigrams, start + 1, width))
+                own = F.filter(F.slice(hits, number + 1, width), lambda place: place < start + width)
+                match = let(passage, lambda it: _match(it, template, threshold))
+                return F.struct(match.alias("match"), own.alias("places"))
+
+            last_needed = F.get(hits, number + needed - 1)
+            earliest = F.greatest(F.lit(0), F.get(hits, number - 1) + 1, last_needed - width + 1)
+            return F.when(last_needed < hit + width, F.transform(F.sequence(earliest, hit), window))
+
+        windows = F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
+        return F.filter(windows, lambda window: window["match"].isNotNull())
+
+    return let(F.filter(places, lambda place: F.array_contains(template["bigrams"], bigrams[place])), among)
+
+
+def _unrivalled(windows: Column) -> Column:
+    """The closeness of the windows that remain when, from the best on, each takes its places for itself."""
+
+    def state(taken: Column, found: Column) -> Column:
+        return F.struct(taken.alias("taken"), found.alias("found"))
+
+    def take(so_far: Column, window: Column) -> Column:
+        taken, places = so_far["taken"], window["places"]
+        found = F.concat(so_far["found"], F.array(window["match"]["closeness"]))
+        return F.when(F.arrays_overlap(taken, places), so_far).otherwise(state(F.concat(taken, places), found))
+
+    nothing = state(F.array().cast("array<int>"), F.array().cast(_CLOSENESS_TYPE))
+    return F.aggregate(F.sort_array(windows), nothing, take)["found"]
+
+
+def _matches(bigrams: Column, places: Column, templates: Column, threshold: float) -> Column:
     def best_for(passage: Column) -> Column:
         return F.array_min(F.transform(templates, lambda template: _match(passage, template, threshold)))
 
-    def best_from(opening: Column, place: Column) -> Column:
-        def in_window(template: Column) -> Column:
-            window = F.array_distinct(F.slice(bigrams, place + 1, template["n_words"] - 1))
-            return F.when(opening == template["bigrams"][0], let(window, lambda it: _match(it, template, threshold)))
-
-        return F.array_min(F.transform(templates, in_window))
+    def windows_at(known: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda template: _window_matches(bigrams, known, template, threshold)))
 
     def once_each(ranked: Column) -> Column:
         def first_of(name: Column) -> Column:
@@ -127,5 +166,5 @@ def _matches(bigrams: Column, templates: Column, threshold: float) -> Column:
 
     paragraphs = let(F.split(whole_text(), r"\n\s*\n"), lambda parts: F.filter(parts, lambda _: F.size(parts) > 1))
     sections = F.transform(F.concat(F.array(bigrams), F.transform(paragraphs, _bigrams)), F.array_distinct)
-    found = F.array_compact(F.concat(F.transform(sections, best_for), F.transform(bigrams, best_from)))
-    return let(F.sort_array(found["closeness"]), once_each)
+    in_sections = F.array_compact(F.transform(sections, best_for))["closeness"]
+    return let(F.sort_array(F.concat(in_sections, _unrivalled(let(places, windows_at)))), once_each)

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -48,6 +48,19 @@ def test_every_template_is_taken_for_its_own_licence_and_no_other(spark):
     assert found == expected
 
 
+def test_embedded_terms_are_found_however_they_open(spark):
+    shortened = terms_of("BSD-3-Clause").replace("the copyright holder", "Example")
+    cases = {
+        terms_of("GPL-3.0").replace("you can", "you may"): {"GPL-3.0"},
+        terms_of("MIT").replace("Permission is", "Leave has now been"): {"MIT"},
+        f"All rights reserved. {shortened}": {"All-Rights-Reserved", "BSD-3-Clause"},
+        f"{terms_of('BSD-3-Clause')} {terms_of('BSD-2-Clause')}": {"BSD-2-Clause", "BSD-3-Clause"},
+    }
+    texts = {doc_id: f"{prose(1, 200)} {terms} {prose(2, 200)}" for doc_id, terms in enumerate(cases)}
+    found = by_id(scan_licenses(documents(spark, texts)), "matches")
+    assert [{match["license"] for match in found[doc_id]} for doc_id in texts] == list(cases.values())
+
+
 def best_dice(text, templates, threshold):
     def best(rivals):
         sets = [(set(pairwise(passage)), set(pairwise(wording))) for passage, wording in rivals]
@@ -56,9 +69,19 @@ def best_dice(text, templates, threshold):
 
     words, wordings = text.split(), [template.text.split() for template in templates]
     sections = [[(section.split(), own) for own in wordings] for section in [text, *text.split("\n\n")]]
-    tails = (words[start:] for start in range(len(words)))
-    windows = [[(tail[: len(own)], own) for own in wordings if tail[:2] == own[:2]] for tail in tails]
-    return max(map(best, sections + windows)) or None
+    windows = []
+    for start, (template, own) in product(range(len(words)), zip(templates, wordings)):
+        window, wanted = list(pairwise(words[start : start + len(own)])), set(pairwise(own))
+        shared = len(wanted.intersection(window))
+        if (dice := 2 * shared / (len(set(window)) + len(wanted))) >= threshold:
+            places = [place for place, bigram in enumerate(window, start) if bigram in wanted]
+            windows.append((-shared, -dice, template.license, places))
+    found, taken = list(map(best, sections)), set()
+    for _, distance, _, places in sorted(windows):
+        if taken.isdisjoint(places):
+            taken.update(places)
+            found.append(-distance)
+    return max(found) or None
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

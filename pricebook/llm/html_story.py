@@ -8,7 +8,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, takewhile
+from itertools import accumulate, chain, islice, takewhile
 from typing import NamedTuple
 
 # How closely a block is known to be the content: not at all, by the markup around it, or by its headline.
@@ -18,8 +18,6 @@ IN_HEADER, _IN_THREAD = -1, -2
 
 # In code points: the longest line that names a writer, and the least text that is more than a byline or a motto.
 _BYLINE, _SUBSTANTIAL = 60, 200
-# A headline may come with this many blocks, such as a byline and a lead, in a box of their own.
-_HEAD_BLOCKS = 3
 # What the heading of reader comments says in English, German, French and Spanish, with or without their number.
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*((reader )?comments?|replies|(leser)?kommentare?|commentaires?|comentarios?)[\W\d]*", re.IGNORECASE
@@ -169,7 +167,8 @@ def _story(blocks: list[Block], boxes: list[Box], headline: int) -> Sequence[int
     """The ``article`` around the headline, or else from the headline to the end of the nearest box with text.
 
     That box goes on in its siblings of the same class. If it is only the head of a much longer text, it goes on in
-    that text where this follows directly; where it does not, the page has no clear story.
+    that text where this follows directly; where it does not, the page has no clear story. A body that is a single
+    paragraph, or has a wrapper around each, must only outweigh the box if that has a long paragraph itself.
     """
     before = list(accumulate((block.running for block in blocks), initial=0))
     around = [box for box in boxes if box.first <= headline < box.end and before[box.end] > before[headline]]
@@ -180,14 +179,41 @@ def _story(blocks: list[Block], boxes: list[Box], headline: int) -> Sequence[int
     nearest = around[0]
     parts = [box for box in boxes if box.kind == nearest.kind] if nearest.may_go_on else [nearest]
     story = [place for box in parts for place in range(max(box.first, headline), box.end)]
-    lengths, end = [blocks[place].running for place in story if blocks[place].running], story[-1] + 1
-    body = _first_long_family(blocks, end, max(2 * sum(lengths), _SUBSTANTIAL))
-    if len(lengths) > _HEAD_BLOCKS or not body:
-        return story
-    if any(block.running or block.heading for block in blocks[end : body[0]]):
-        return []
-    ends = (box.end for box in boxes if box.first <= body[0] and body[-1] < box.end)
-    return [*story, *range(body[0], next(ends, body[-1] + 1))]
+    lengths, end = [blocks[place].running for place in story], story[-1] + 1
+    much_longer = max(2 * sum(lengths), _SUBSTANTIAL)
+    if body := _first_long_family(blocks, end, much_longer):
+        if any(block.running or block.heading for block in blocks[end : body[0]]):
+            return []
+        ends = (box.end for box in boxes if box.first <= body[0] and body[-1] < box.end)
+        return [*story, *range(body[0], next(ends, body[-1] + 1))]
+    least_length = sum(lengths) if max(lengths) > _SUBSTANTIAL else _SUBSTANTIAL
+    headings = (at for at in range(end, len(blocks)) if blocks[at].heading and not blocks[at].furniture)
+    next_heading = next(headings, len(blocks))
+    for text in _texts(blocks, boxes, end):
+        length = before[text.stop] - before[text.start]
+        if length > least_length:
+            first, *others = islice((at for at in text if blocks[at].running), 2)
+            # Under a heading of its own, unmarked text may as well be a note about the site.
+            if first < next_heading or blocks[first].region == ARTICLE:
+                return [*story, *text]
+            if others and length > much_longer:
+                return []
+    return story
+
+
+def _texts(blocks: list[Block], boxes: list[Box], start: int) -> Iterator[range]:
+    """Each outermost box from ``start`` on that has running text, up to the last sibling in which it may go on.
+
+    Those are the siblings of its kind, if that is telling or if the box wraps a single paragraph.
+    """
+    widest, outermost = {box.first: box for box in boxes}, []
+    while start < len(blocks):
+        outermost.append(widest.get(start) or Box("", (0, blocks[start].family or "", ""), start, start + 1))
+        start = outermost[-1].end
+    ends = {box.kind: box.end for box in outermost}
+    for box in outermost:
+        if paragraphs := sum(block.running > 0 for block in blocks[box.first : box.end]):
+            yield range(box.first, ends[box.kind] if box.may_go_on or paragraphs == 1 else box.end)
 
 
 def _first_long_family(blocks: list[Block], start: int, least_length: int) -> list[int]:

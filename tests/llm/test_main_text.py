@@ -13,6 +13,8 @@ PROSE = " ".join(["The harvest was early this year, and most of the growers in t
 MEDIUM = "It is one of the few places in which the old presses are still at work today."
 KEYWORDS = " ".join(["merlot shiraz riesling discount"] * 5)
 MENU = '<ul><li><a href="/">Home</a><li><a href="/shop">Shop</a></ul>'
+HEAD = ["Harvest", "By a writer", "3 May", MEDIUM, "The old press"]
+HEAD_BOX = f"<div><h1>{HEAD[0]}</h1><p>{'<p>'.join(HEAD[1:])}</div>"
 
 CASES = {
     "null": (None, []),
@@ -43,6 +45,19 @@ CASES = {
         f"{MENU}<div><h1>Harvest</h1><p>{MEDIUM}</div><div><p>{PROSE}<p>Yes.</div><div><p>{PROSE}</div>",
         ["Harvest", MEDIUM, PROSE, "Yes."],
     ),
+    "a head of four blocks": (f"{HEAD_BOX}<div><p>{PROSE}<p>{PROSE}</div>", [*HEAD, PROSE, PROSE]),
+    "a body of one paragraph": (
+        f"<div><h1>Harvest</h1><p>By a writer</div><div><p>{PROSE}</div>{MENU}",
+        ["Harvest", "By a writer", PROSE],
+    ),
+    "a wrapper around each paragraph": (
+        f"{HEAD_BOX}<div><p>{MEDIUM}</div><div><p>{PROSE}</div><h2>Later</h2><div><p>{PROSE}</div>",
+        [*HEAD, MEDIUM, PROSE, "Later", PROSE],
+    ),
+    "an article some way behind its head": (
+        f"{HEAD_BOX}<p>Print</p><article><h2>Early</h2><p>{PROSE}</article>",
+        [*HEAD, "Early", PROSE],
+    ),
     "a headline above the article": (
         f"<main><h1>Harvest</h1><article><p>{PROSE}<p>Yes.</article></main><p>{PROSE}",
         ["Harvest", PROSE, "Yes."],

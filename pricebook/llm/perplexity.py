@@ -1,186 +1,215 @@
 """Per-document perplexity by a sharded join of the documents' n-grams with a model that is never in one place.
 
 N-grams of every order are sharded by their hashes. Tasks send each shard the sorted and compressed codes of a block
-of documents, and the shards return partial sums per document. A document names each n-gram once, with how often it
+of documents, and the shards return the block's partial sums. A document names each n-gram once, with how often it
 has it, so common words do not crowd a shard. Where the model is small for the text, shards are copied to more tasks.
+
+The hashes of all n-grams are several times as large as the stored text. So the shards are joined in a few *passes*,
+each of which reads the text again and removes its shuffle files before the next begins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricebook.llm.batches import Batches, list_array, run_starts, share, slices
+from pricebook.llm.batches import Batches, offsets_of, run_starts, share, slices
 from pricebook.llm.documents import KEY, key, utf8
 from pricebook.llm.kneser_ney import (
-    MEASURES,
-    MODELS,
     UNITS_PER_NAT,
-    GramCode,
     KneserNey,
-    chained_hashes,
+    Smoothing,
+    fold_of_text,
+    part_weights,
     shuffles_removed_at_once,
 )
-from pricebook.llm.vocabulary import BEGIN
+from pricebook.llm.ngrams import FOLDS, MEASURES, GramCode
+from pricebook.llm.packing import gaps, pack, range_of, runs, sorted_hashes, unpack
 from pricebook.workspace import materialize
 
-# Every shard returns a sum per document, so there are only as many as it takes for each to fit into a task.
 GRAMS_PER_SHARD = 4_000_000
 _FEWEST_SHARDS = 8
+# The session's shuffle partitions are filled with smaller shards, down to this size.
+_SMALL_SHARD_GRAMS = 300_000
 # A further copy of a shard pays only if it answers for this much text per n-gram that it holds.
 _TEXT_BYTES_PER_GRAM = 80
-_BLOCK_BYTES = 2 << 20
-# A posting is the number of an n-gram with this many more bits for the document's row in its block.
-_ROW_BITS = 12
-
-_SHARDS = "shard long, grams binary, weights binary"
-_REQUESTS = (
-    "task int, measure long, doc_id array<long>, text_hash array<long>, "
-    "codes binary, repeats binary, rows binary, times binary"
+# Less text than this is not worth a pass of its own.
+_TEXT_BYTES_PER_PASS = 16 << 20
+_MOST_PASSES = 3
+_SLICE_BYTES = 256 << 10
+_BLOCK_OCCURRENCES = 1_500_000
+_BLOCK_DOCUMENTS = 8192
+
+# Weights of a shard have no block. Of a block's messages one lists its documents; the others are postings or sums.
+_MESSAGE = pa.schema(
+    {"task": pa.int32(), "block": pa.int64(), "data": pa.binary()} | dict.fromkeys(KEY, pa.list_(pa.int64()))
 )
-_ANSWERS = "doc_id long, text_hash long, measure long, weight long, predicted long"
+_SUMS = ", ".join(f"{name} long" for name in [*KEY, "predicted", *MEASURES])
+
+# The codes of n-grams and the rows in which they occur. A block has a row for each document and measure.
+_Occurrences = tuple[np.ndarray, np.ndarray]
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNey, *, grams_per_shard: int = GRAMS_PER_SHARD, text_bytes: int | None = None
+    docs: DataFrame,
+    model: KneserNey,
+    *,
+    grams_per_shard: int = GRAMS_PER_SHARD,
+    text_bytes: int | None = None,
+    passes: int | None = None,
 ) -> DataFrame:
     """``doc_id, text_hash, perplexity, class_perplexity`` for each distinct document, over its tokens and end mark.
 
-    ``class_perplexity`` is that of the text's symbols and the shapes of its words, under a model of those.
-    ``text_bytes``, the rough size of all texts, saves the pass that measures it. The shards are written at once,
-    so the result no longer reads the model's table.
+    ``class_perplexity`` is that of the text's symbols and the shapes of its words, under a model of those. A model
+    of only one fold scores only the texts of the other.
+    ``text_bytes``, the rough size of all texts, saves the scan that measures it. More ``passes`` take less disk and
+    more time for the same result; by default there are up to three. The sums are written at once, so the result no
+    longer reads the model's tables.
     """
-    spark, gram_count = docs.sparkSession, model.weights.count()
-    shard_count = max(gram_count // grams_per_shard + 1, _FEWEST_SHARDS)
-    text_bytes = text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 1
-    most_copies = int(spark.conf.get("spark.sql.shuffle.partitions")) // shard_count
-    copies = max(min(text_bytes // _TEXT_BYTES_PER_GRAM // (gram_count + 1), most_copies), 1)
-    join = share(spark, _ShardedJoin(model.code, model.uniform, shard_count, copies))
-
-    sharded = model.weights.withColumn("shard", F.pmod("gram", F.lit(shard_count)))
-    with shuffles_removed_at_once(spark):
-        shards = materialize(sharded.groupBy("shard").applyInArrow(_packed_shard, _SHARDS), "shards")
-    first_task = (F.col("shard") * copies).cast("int")
-    requests = docs.select(*key(), utf8()).mapInArrow(lambda batches: join.value.ask(batches), _REQUESTS)
-    answers = (
-        shards.withColumn("task", F.explode(F.sequence(first_task, first_task + copies - 1)))
-        .unionByName(requests, allowMissingColumns=True)
-        .repartitionById(shard_count * copies, "task")
-        .sortWithinPartitions(F.isnull("shard"))
-        .mapInArrow(lambda batches: join.value.answer(batches), _ANSWERS)
-    )
-
-    def perplexity(measure: int) -> Column:
-        weight, predicted = (F.sum(F.when(F.col("measure") == measure, F.col(it))) for it in ("weight", "predicted"))
-        return F.exp(-weight / predicted / UNITS_PER_NAT)
-
-    return answers.groupBy(*KEY).agg(*(perplexity(measure).alias(name) for measure, name in enumerate(MEASURES)))
+    spark = docs.sparkSession
+    fold_bytes = (text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 0) // FOLDS
+    passes = passes or min(fold_bytes // _TEXT_BYTES_PER_PASS + 1, _MOST_PASSES)
+    partitions, sums = int(spark.conf.get("spark.sql.shuffle.partitions")), []
+    for fold, parts in model.parts.items():
+        smoothing = {number: it for number, it in sorted(model.smoothing.items()) if number % FOLDS == fold}
+        gram_count = sum(it.gram_count for it in smoothing.values())
+        small_shards = min(gram_count // passes // _SMALL_SHARD_GRAMS, partitions)
+        shard_count = max(gram_count // passes // grams_per_shard + 1, small_shards, _FEWEST_SHARDS)
+        copies = max(min(fold_bytes // _TEXT_BYTES_PER_GRAM // (gram_count + 1), partitions // shard_count), 1)
+        # The order makes a task that is run again cut the same blocks.
+        texts = docs.where((fold_of_text() + 1) % FOLDS == fold).select(*key(), utf8()).sortWithinPartitions(*KEY)
+        for number in range(passes):
+            join = _ShardedJoin(model.code, fold, smoothing, passes, number, shard_count, copies)
+            with shuffles_removed_at_once(spark):
+                sums.append(materialize(_partial_sums(texts, parts, join), "sums"))
+    scores = (F.exp(-F.sum(name) / F.sum("predicted") / UNITS_PER_NAT).alias(name) for name in MEASURES)
+    return reduce(DataFrame.union, sums).groupBy(*KEY).agg(*scores)
 
 
 @dataclass(frozen=True)
 class _ShardedJoin:
-    """Both sides of the join, as they run in the tasks. Each shard lies in ``copies`` neighbouring tasks."""
+    """Pass ``number`` of the join, as it runs in the tasks. Each of its shards lies in ``copies`` neighbouring ones."""
 
     code: GramCode
-    uniform: np.ndarray
+    fold: int
+    smoothing: dict[int, Smoothing]
+    passes: int
+    number: int
     shard_count: int
     copies: int
 
-    def ask(self, batches: Batches) -> Batches:
-        """One request for each block of documents, each measure and each shard that it needs."""
-        for batch in slices(batches, limit=_BLOCK_BYTES):
-            for start in range(0, len(batch), 1 << _ROW_BITS):
-                yield pa.concat_batches(list(self._requests(batch.slice(start, 1 << _ROW_BITS))))
-
-    def _requests(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        # A task that is run again may cut other blocks, but it sends every n-gram to the same place.
-        copy = TaskContext.get().partitionId() % self.copies
-        for measure, (columns, owners) in enumerate(self.code.grams(block, training=False)):
-            codes, rows, times = _postings(columns, owners)
-            shards = (codes % self.shard_count).astype(np.min_scalar_type(self.shard_count))
-            order = np.argsort(shards, kind="stable")
-            for start, end in pairwise([*run_starts(shards[order]), len(order)]):
-                own = order[start:end]
-                asks = np.bincount(rows[own]) > 0
-                askers = np.flatnonzero(asks)
-                yield pa.record_batch(
-                    {"task": pa.array([int(shards[own[0]]) * self.copies + copy], pa.int32()), "measure": [measure]}
-                    | {name: list_array([0, len(askers)], block[name].take(askers)) for name in KEY}
-                    | _packed_postings(codes[own], asks.cumsum()[rows[own]] - 1, times[own])
-                )
-
-    def answer(self, batches: Batches) -> Batches:
-        """Per request and document, the summed weights and the number of tokens predicted. The shard comes first."""
-        known, weights = np.array([-1]), np.array([0])
-        for batch in batches:
-            for row in range(len(batch)):
-                if batch["shard"][row].is_valid:
-                    known, weights = _expanded(batch["grams"][row]).cumsum(), _expanded(batch["weights"][row])
-                else:
-                    sums = self._sums(batch.slice(row, 1), known, weights)
-                    yield pa.record_batch({name: batch[name][row].values for name in KEY} | sums)
-
-    def _sums(self, request: pa.RecordBatch, known: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-        asked, repeats, rows, times = _unpacked_postings(request)
-        slots = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-        weight = np.where(known[slots] == asked, weights[slots], 0)
-        (empty_contexts,) = chained_hashes(np.arange(MODELS))
-        for context, uniform in zip(empty_contexts, self.uniform):
-            weight[asked == context] += uniform
-        per_gram = {"weight": weight, "predicted": np.isin(asked, empty_contexts)}
-        return {"measure": np.full(len(request["doc_id"][0]), request["measure"][0].as_py())} | {
-            name: np.bincount(rows, np.repeat(it, repeats) * times).astype(np.int64) for name, it in per_gram.items()
-        }
-
-
-def _postings(columns: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted pairs of code and row, and how often each occurs. A predicted token also has the empty context."""
-    empty_contexts, *grams = chained_hashes(*columns)
-    predicted = columns[1] != BEGIN
-    codes, numbers = np.unique(np.concatenate([empty_contexts[predicted], *grams]), return_inverse=True)
-    rows = np.concatenate([rows[predicted], *[rows] * len(grams)])
-    postings, times = np.unique(numbers << _ROW_BITS | rows, return_counts=True)
-    return codes[postings >> _ROW_BITS], postings % (1 << _ROW_BITS), times
-
-
-def _packed_postings(codes: np.ndarray, rows: np.ndarray, times: np.ndarray) -> dict[str, list[bytes]]:
-    """The distinct codes, how many rows have each, and those rows and their counts for one after the other."""
-    firsts = run_starts(codes)
-    return {
-        "codes": [_compressed(np.diff(codes[firsts], prepend=0))],
-        "repeats": [_compressed(np.diff(firsts, append=len(codes)))],
-        "rows": [_compressed(np.diff(rows, prepend=0) % (rows.max() + 1))],
-        "times": [_compressed(times)],
-    }
-
-
-def _unpacked_postings(request: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    codes, repeats, rows, times = (_expanded(request[name][0]) for name in ("codes", "repeats", "rows", "times"))
-    return codes.cumsum(), repeats, rows.cumsum() % len(request["doc_id"][0]), times
-
-
-def _packed_shard(entries: pa.Table) -> pa.Table:
-    grams, numbers = np.unique(entries["gram"].to_numpy(), return_inverse=True)
-    gaps, weights = np.diff(grams, prepend=0), np.bincount(numbers, entries["weight"].to_numpy()).astype(np.int64)
-    return pa.table({"shard": entries["shard"][:1], "grams": [_compressed(gaps)], "weights": [_compressed(weights)]})
-
-
-def _compressed(values: np.ndarray) -> bytes:
-    """Small integers, such as the gaps between sorted ones, byte plane by byte plane. Most planes are all zero."""
-    lowest = values.min()
-    planes = np.append(values - lowest, lowest).astype("<i8").view(np.uint8).reshape(-1, 8).T
-    compressor = zstandard.ZstdCompressor(1).compressobj(planes.size)
-    blocks = [compressor.compress(it.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for it in planes]
-    return b"".join([*blocks, compressor.flush()])
-
-
-def _expanded(compressed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(compressed.as_py()), np.uint8).reshape(8, -1)
-    values = np.ascontiguousarray(planes.T).view("<i8").ravel()
-    return values[:-1] + values[-1]
+    def offer(self, parts: Batches) -> Batches:
+        """The weights that each part of the model has for each shard, addressed to the shard's first task."""
+        for codes, weights in part_weights(parts, self.smoothing):
+            own = self._in_pass(codes)
+            codes, positions = sorted_hashes(codes[own])
+            weights = weights[own[positions]]
+            offers = [{"task": task, "data": pack(gaps(codes[run]), weights[run])} for task, run in self._dealt(codes)]
+            yield pa.RecordBatch.from_pylist(offers, _MESSAGE)
+
+    def ask(self, texts: Batches) -> Batches:
+        """For each block its documents, and a request to each shard that it needs."""
+        partition = TaskContext.get().partitionId()
+        for index, (documents, found) in enumerate(self._blocks(texts)):
+            block = partition << 32 | index
+            predicted = documents["predicted"].to_numpy() * (self.number == 0)
+            start = np.outer(predicted, [it.token_weight for it in self.smoothing.values()]).ravel()
+            listing = {"task": (partition + index) % self.shard_count, "block": block, "data": pack(start, predicted)}
+            messages = [listing | documents.select(KEY).to_pydict()]
+            codes, repeats, rows, times = _postings(found)
+            starts = offsets_of(repeats)
+            for task, run in self._dealt(codes):
+                own = slice(starts[run.start], starts[run.stop])
+                data = pack(gaps(codes[run]), repeats[run], gaps(rows[own]) % len(start), times[own], [len(start)])
+                messages.append({"task": task + partition % self.copies, "block": block, "data": data})
+            yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
+
+    def _blocks(self, texts: Batches) -> Iterator[tuple[pa.RecordBatch, list[_Occurrences]]]:
+        documents, found, count = [], [], 0
+        for batch in slices(texts, limit=_SLICE_BYTES):
+            for measure, grams in enumerate(self.code.grams(batch["text"], self.fold)):
+                rows = (count + grams.rows.astype(np.int32)) * len(MEASURES) + measure
+                for codes in grams.codes:
+                    own = self._in_pass(codes)
+                    found.append((codes[own], rows[own]))
+            documents.append(batch.select(KEY).append_column("predicted", pa.array(np.bincount(grams.rows) - 1)))
+            count += len(batch)
+            if count >= _BLOCK_DOCUMENTS or sum(len(codes) for codes, _ in found) >= _BLOCK_OCCURRENCES:
+                yield pa.concat_batches(documents), found
+                documents, found, count = [], [], 0
+        if documents:
+            yield pa.concat_batches(documents), found
+
+    def _in_pass(self, codes: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(range_of(codes, self.passes) == self.number)
+
+    def _dealt(self, codes: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """The first task of each shard, and which of the sorted codes of this pass are its own."""
+        for shard, run in runs(range_of(codes, self.passes * self.shard_count)):
+            yield shard % self.shard_count * self.copies, run
+
+
+def _partial_sums(texts: DataFrame, parts: DataFrame, join: _ShardedJoin) -> DataFrame:
+    """For every text the weights of its n-grams in one pass. The first pass also gives the tokens predicted."""
+    shared, schema = share(texts.sparkSession, join), from_arrow_schema(_MESSAGE)
+    return (
+        parts.mapInArrow(lambda batches: shared.value.offer(batches), schema)
+        .withColumn("task", F.explode(F.sequence("task", F.col("task") + join.copies - 1)))
+        .unionByName(texts.mapInArrow(lambda batches: shared.value.ask(batches), schema))
+        .repartitionById(join.shard_count * join.copies, "task")
+        .sortWithinPartitions(F.isnotnull("block"))
+        .mapInArrow(_answers, schema)
+        .groupBy("block")
+        .applyInArrow(_block_sums, _SUMS)
+    )
+
+
+def _answers(batches: Batches) -> Batches:
+    """Each request with the summed weights of its rows in place of their postings. The shard's weights come first."""
+    known, weights = np.array([0]), np.array([0])
+    messages = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for of_blocks, group in groupby(messages, lambda it: it["block"][0].is_valid):
+        if not of_blocks:
+            known, weights = _shard([unpack(it["data"][0]) for it in group])
+            continue
+        for message in group:
+            if not message["doc_id"][0].is_valid:
+                asked, repeats, rows, times, (row_count,) = unpack(message["data"][0])
+                asked = asked.cumsum()
+                slots = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+                weight = np.where(known[slots] == asked, weights[slots], 0)
+                sums = np.bincount(rows.cumsum() % row_count, np.repeat(weight, repeats) * times, row_count)
+                message = message.set_column(_MESSAGE.get_field_index("data"), "data", pa.array([pack(sums)]))
+            yield message
+
+
+def _shard(offers: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted codes of a shard, and for each the sum of its weights as an n-gram and as a context."""
+    codes, positions = sorted_hashes(np.concatenate([steps.cumsum() for steps, _ in offers]))
+    starts = run_starts(codes)
+    return codes[starts], np.add.reduceat(np.concatenate([weights for _, weights in offers])[positions], starts)
+
+
+def _block_sums(answers: pa.Table) -> pa.Table:
+    listing = answers.filter(answers["doc_id"].is_valid())
+    sums = sum(unpack(it)[0] for it in answers["data"]).reshape(-1, len(MEASURES))
+    documents = {name: listing[name][0].values for name in KEY} | {"predicted": unpack(listing["data"][0])[1]}
+    return pa.table(documents | dict(zip(MEASURES, sums.T)))
+
+
+def _postings(found: list[_Occurrences]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct codes, how many rows have each, and those rows and their counts for one after the other."""
+    codes, positions = sorted_hashes(np.concatenate([codes for codes, _ in found]))
+    rows = np.concatenate([rows for _, rows in found])[positions]
+    is_first = np.ones(len(codes), bool)
+    is_first[1:] = (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])
+    firsts = np.flatnonzero(is_first)
+    starts = run_starts(codes[firsts])
+    return codes[firsts[starts]], np.diff(starts, append=len(firsts)), rows[firsts], np.diff(firsts, append=len(rows))

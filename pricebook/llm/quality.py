@@ -1,12 +1,14 @@
 """Judging documents by their perplexity under a model of trusted text, against the quantiles of their language."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.documents import KEY, doc_id, key, may_be_among, whole_text, without
-from pricebook.llm.kneser_ney import MEASURES, train_kneser_ney
+from pricebook.llm.kneser_ney import take_census, train_kneser_ney
+from pricebook.llm.ngrams import FOLDS, MEASURES
 from pricebook.llm.perplexity import GRAMS_PER_SHARD, perplexities
 from pricebook.operators.joins import lookup_join
 from pricebook.workspace import materialize, short_lived_tables
@@ -69,11 +71,13 @@ def _classified(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataF
     trusted_texts = rows.where(has_text & may_be_trusted).join(ids, "doc_id", "left_semi")
     described = materialize(rows.drop("text").join(ids, "doc_id", "left"), "documents")
     text_bytes = described.agg(F.sum("bytes")).first()[0]
-    # Scoring reads only the packed shards, so the counts and the model can go before its large shuffle begins.
-    with short_lived_tables(docs.sparkSession) as store:
-        model = train_kneser_ney(trusted_texts, order=rule.order, store=store)
-        scores = perplexities(docs.where(has_text), model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes)
-    scored = materialize(lookup_join(described, scores, KEY, nulls_match=True), "perplexities")
+    texts, census, scores = docs.where(has_text), take_census(trusted_texts, rule.order), []
+    # Each fold's model scores its half of the texts and is removed before the other is trained.
+    for fold in range(FOLDS):
+        with short_lived_tables(docs.sparkSession) as store:
+            model = train_kneser_ney(trusted_texts, order=rule.order, store=store, folds=[fold], census=census)
+            scores.append(perplexities(texts, model, grams_per_shard=rule.grams_per_shard, text_bytes=text_bytes))
+    scored = materialize(lookup_join(described, reduce(DataFrame.union, scores), KEY, nulls_match=True), "perplexities")
     slack = F.greatest(F.lit(rule.slack), F.exp(F.try_divide(F.lit(rule.uncertainty), F.sqrt("bytes"))))
     judged = lookup_join(scored, _limits(scored, rule), ["lang"], nulls_match=True)
     return judged.withColumns({f"max_{name}": F.col(f"usual_{name}") * slack for name in MEASURES}).selectExpr(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -49,9 +50,9 @@ class Vocabulary:
         is ``UNKNOWN`` from its fourth time in a row, since an n-gram model would take a text that is stuck on one
         word for easy prose.
         """
-        tokens = _split(texts, self.characters)
+        tokens = _split(texts, self._run_kinds)
         words = tokens.hashes().view(np.int64)
-        first, last = self.characters[tokens.data[tokens.starts]], self.characters[tokens.data[tokens.ends - 1]]
+        first, last = (self.characters.take(tokens.data[places]) for places in (tokens.starts, tokens.ends - 1))
         in_capitals = (first == _UPPER) & (last == _UPPER) & (tokens.ends - tokens.starts > 1)
         classes = np.where(first == _SYMBOL, words, np.where(in_capitals, _ALL_CAPITALS, UNKNOWN + first))
         own = words + owners_of(tokens.offsets)
@@ -61,10 +62,14 @@ class Vocabulary:
         words[stuck] = classes[stuck] = UNKNOWN
         return Tokens(words, classes, tokens.offsets)
 
+    @cached_property
+    def _run_kinds(self) -> np.ndarray:
+        return _RUN_KINDS[self.characters]
 
-def _split(texts: Sequence[bytes], classes: np.ndarray) -> Words:
+
+def _split(texts: Sequence[bytes], run_kinds: np.ndarray) -> Words:
     points, origins = code_points(texts)
-    kinds = _RUN_KINDS[classes][points]
+    kinds = run_kinds.take(points)
     unspaced = np.flatnonzero(kinds == _RUN_KINDS[_UNSPACED])
     kinds[unspaced[unspaced % 2 == 1]] += 1
     return split_runs(points, kinds, origins)

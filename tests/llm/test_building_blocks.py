@@ -8,9 +8,11 @@ from hypothesis import given, settings, strategies
 from pricebook.llm.batches import slices, whole_groups
 from pricebook.llm.bloom import build_filter
 from pricebook.llm.documents import may_be_among
+from pricebook.llm.packing import gaps, pack, sorted_hashes, unpack
 from pricebook.llm.words import folding, split_bytes
 
 WORDS = strategies.lists(strategies.sampled_from([b"a", b"A", b"\0", b" ", b"\n", b"b" * 7, b"c" * 60])).map(b"".join)
+LONGS = strategies.lists(strategies.integers(-3, 3) | strategies.integers(-(2**63), 2**63 - 1))
 
 
 @settings(database=None, derandomize=True, deadline=None)
@@ -49,3 +51,17 @@ def test_few_unmarked_documents_reach_a_join(spark):
     docs = spark.range(20_000).toDF("doc_id")
     passed = {row.doc_id for row in docs.where(may_be_among(docs.where("doc_id < 1000"))).collect()}
     assert passed >= set(range(1000)) and len(passed) < 1200
+
+
+@settings(deadline=None)
+@given(strategies.lists(LONGS))
+def test_packed_columns_come_back_unchanged(columns):
+    packed = pa.scalar(pack(*(gaps(np.array(it, np.int64)) for it in columns)))
+    assert [it.cumsum().tolist() for it in unpack(packed)] == columns
+
+
+@settings(deadline=None)
+@given(LONGS)
+def test_hashes_are_sorted_by_all_their_bits_and_ties_keep_their_order(values):
+    hashes, positions = sorted_hashes(np.array(values, np.int64))
+    assert list(zip(hashes.tolist(), positions.tolist())) == sorted((it, place) for place, it in enumerate(values))

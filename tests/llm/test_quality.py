@@ -10,6 +10,7 @@ from pricebook.llm.quality import QualityRule, classify_quality
 from pricebook.llm.vocabulary import BEGIN, END, UNKNOWN
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentences, words
+from tests.support.scratch import scratch_sizes
 from tests.support.tables import rows_of, tuples_of
 
 
@@ -35,6 +36,24 @@ def test_sharded_scores_equal_the_recursive_definition(spark, order):
                 assert scored[doc_id][measure] == pytest.approx(plain.perplexity(ids[doc_id]), rel=1e-5)
 
 
+def test_parts_folds_and_passes_change_no_score(spark):
+    texts = [*ODD_TEXTS, *(sentences("aa", seed, seed % 9) for seed in range(150))]
+    docs = documents(spark, [*enumerate(texts), (20, texts[20]), (None, texts[21])], "doc_id long, text string")
+    trusted = docs.where("doc_id % 3 > 0")
+    halves = [train_kneser_ney(trusted, folds=[fold], grams_per_part=300) for fold in (0, 1)]
+    one, other = (perplexities(docs, half, passes=3) for half in halves)
+    assert tuples_of(one.union(other)) == tuples_of(perplexities(docs, train_kneser_ney(trusted), passes=1))
+
+
+def test_training_writes_under_sixteen_bytes_per_word(spark, monkeypatch):
+    nouns = words("nouns", 3000)
+    docs = documents(spark, {doc: " ".join(random.Random(doc).choices(nouns, k=1000)) for doc in range(100)})
+    sizes = scratch_sizes(spark, monkeypatch)
+    model = train_kneser_ney(docs)
+    assert model.weights.count() > 200_000
+    assert 0 < max(sizes) < 100_000 * 16
+
+
 def test_the_model_counts_every_word_however_rare(spark):
     docs = documents(spark, {doc: " ".join(f"w{doc}x{place}" for place in range(100)) for doc in range(50)})
     model = train_kneser_ney(docs)

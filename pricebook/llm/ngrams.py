@@ -100,8 +100,8 @@ class GramCounts(NamedTuple):
     def of(cls, tokens: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> "GramCounts":
         """Add up the ``counts`` of equal n-grams. Here ``tokens`` may repeat and be in any order."""
         tokens, places = np.unique(tokens, return_inverse=True)
-        columns = places[columns]
-        ranks = columns[0]
+        columns = places.astype(np.int32)[columns]
+        ranks = columns[0].astype(np.int64)
         for column in columns[1:]:
             ranks = np.unique(ranks * len(tokens) + column, return_inverse=True)[1]
         one_of_each = np.empty(ranks.max() + 1, np.int64)
@@ -119,7 +119,7 @@ class GramCounts(NamedTuple):
     def unpacked(cls, packed: pa.BinaryScalar) -> "GramCounts":
         """The reverse of ``packed``."""
         tokens, counts, last, *earlier = unpack(packed)
-        return cls(tokens.cumsum(), np.array([last.cumsum(), *earlier]), counts)
+        return cls(tokens.cumsum(), np.array([last.cumsum(), *earlier], np.int32), counts)
 
     def packed(self) -> bytes:
         """A few bytes per n-gram, since the hash of each token stands only once."""

@@ -1,11 +1,14 @@
 """The corpus pipeline from end to end."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from pricebook.workspace import materialize
-from tests.llm.corpus import by_id, documents, remaining, sentences
+from tests.llm.corpus import by_id, documents, remaining, sentences, words
 from tests.support.crashes import crash_on_writing
+from tests.support.scratch import scratch_sizes
 from tests.support.tables import frame
 
 DOCUMENT = "doc_id long, text string, lang string"
@@ -59,3 +62,11 @@ def test_a_crashed_run_goes_on_after_its_last_finished_stage(spark, corpus_dir,
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     documents(spark, [], DOCUMENT).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).isEmpty()
+
+
+def test_the_quality_stage_keeps_less_in_scratch_tables_than_its_text(spark, corpus_dir, monkeypatch):
+    nouns = words("nouns", 3000)
+    rows = [(doc_id, " ".join(random.Random(doc_id).choices(nouns, k=3000)), "aa") for doc_id in range(120)]
+    sizes = scratch_sizes(spark, monkeypatch)
+    assert corpus_pipeline.keep_fluent(spark, documents(spark, rows, DOCUMENT), corpus_dir).count() == len(rows)
+    assert 0 < max(sizes) < sum(len(text) for _, text, _ in rows)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricebook.llm.batches import Batches, list_array, offsets_of, share, slices
+from pricebook.llm.batches import Batches, bound_buffers, list_array, offsets_of, share, slices
 from pricebook.llm.chunks import ID, SPLIT_PATTERN, ChunkEncoder
 from pricebook.llm.documents import doc_id, utf8
 
@@ -64,6 +64,7 @@ def encode_texts(docs: DataFrame, model: bytes, *, round_trip: bool = False) ->
     Each match of ``SPLIT_PATTERN`` is encoded alone, and no token is special. A null text counts as empty and has
     no ids. Every row is encoded alone, whether or not its id is null or repeated.
     """
+    bound_buffers(docs.sparkSession)
     codec = share(docs.sparkSession, _Codec(model))
 
     def encode(batches: Batches) -> Batches:

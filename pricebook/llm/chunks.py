@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pricebook.llm.batches import offsets_of
 from pricebook.llm.words import pieces
@@ -16,8 +17,9 @@ from pricebook.llm.words import pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID = np.dtype("<u4")
-# This much text in distinct chunks takes about 100 MB with its ids.
+# This much text in distinct chunks takes about 30 MB with its ids.
 _REMEMBERED_BYTES = 6 << 20
+_KNOWN = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 
 _BLANK, _LETTER, _STOP, _SOLID = 1, 2, 4, 8
 # Besides ASCII, white space can begin with these bytes in UTF-8.
@@ -42,7 +44,7 @@ class ChunkEncoder:
     ):
         self.encode_chunks = encode_chunks
         self.stays_whole = stays_whole
-        self.known: dict[bytes, bytes] = {}
+        self.known = _KNOWN.empty_table()
         self.known_bytes = 0
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,18 +57,20 @@ class ChunkEncoder:
         is_border[origins] = True
         borders = np.flatnonzero(is_border)
         chunks = pieces(data, borders).dictionary_encode()
-        encoded = pa.array(self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        _, ends, ids = encoded.take(chunks.indices).buffers()
+        _, ends, ids = self._look_up(chunks.dictionary).take(chunks.indices).buffers()
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(borders, origins)] // ID.itemsize
         return np.frombuffer(ids, ID, offsets[-1]), offsets
 
-    def _look_up(self, chunks: Sequence[bytes]) -> list[bytes]:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. They are remembered in Arrow columns, with no Python object per chunk."""
         if self.known_bytes > _REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        if new := [chunk for chunk in chunks if chunk not in self.known]:
+            self.known, self.known_bytes = _KNOWN.empty_table(), 0
+        found = self.known.filter(pc.is_in(self.known["chunk"], chunks))
+        if new := chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"]))).to_numpy(zero_copy_only=False).tolist():
             self.known_bytes += sum(map(len, new))
-            self.known.update(zip(new, self.encode_chunks([chunk.decode(errors="replace") for chunk in new])))
-        return [self.known[chunk] for chunk in chunks]
+            added = pa.table([new, self.encode_chunks([it.decode(errors="replace") for it in new])], schema=_KNOWN)
+            self.known, found = pa.concat_tables([self.known, added]), pa.concat_tables([found, added])
+        return found["ids"].take(pc.index_in(chunks, found["chunk"])).combine_chunks()
 
 
 def _match_starts(data: bytes) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.batches import Batches, count_items, share, slices
+from pricebook.llm.batches import Batches, bound_buffers, count_items, share, slices
 from pricebook.llm.documents import KEY, key, may_be_among, utf8, without
 from pricebook.llm.linking import link_within_groups
 from pricebook.llm.minhash import SKETCH, ExactTest, SignatureTest, Similarity, hashed_shingles, rare_prefix, sketch
@@ -60,6 +60,7 @@ def _components(docs: DataFrame, similarity: Similarity, tile_size: int) -> Data
         for batch in slices(batches):
             yield pa.record_batch({name: batch[name] for name in KEY} | sketch(batch["text"].to_pylist(), similarity))
 
+    bound_buffers(docs.sparkSession)
     texts = docs.select(*key(), utf8())
     sketches = materialize(texts.mapInArrow(sketched, f"doc_id long, text_hash long, {SKETCH}"), "sketches")
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)

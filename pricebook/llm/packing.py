@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from pricebook.llm.batches import owners_of, run_starts
+from pricebook.llm.batches import run_starts
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -50,18 +50,26 @@ def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting values is far faster than ``argsort``. So positions replace the lowest bits, which leaves it little to do.
     """
     bits = len(hashes).bit_length()
-    positions = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (1 << bits) - 1
+    positions = np.arange(len(hashes))
+    positions |= hashes & -1 << bits
+    positions.sort()
+    positions &= (1 << bits) - 1
     hashes = hashes[positions]
-    exact = np.argsort(hashes, kind="stable") if (hashes[1:] < hashes[:-1]).any() else slice(None)
-    return hashes[exact], positions[exact]
+    if (hashes[1:] < hashes[:-1]).any():
+        positions = positions[np.argsort(hashes, kind="stable")]
+        hashes.sort(kind="stable")
+    return hashes, positions
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and the place of each given one among them."""
     hashes, positions = sorted_hashes(hashes)
-    starts, places = run_starts(hashes), np.empty_like(positions)
-    places[positions] = owners_of(np.append(starts, len(hashes)))
-    return hashes[starts], places
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = hashes[1:] != hashes[:-1]
+    hashes, ranks = hashes[is_first], is_first.cumsum(dtype=np.min_scalar_type(len(hashes)))
+    places = np.empty_like(positions)
+    places[positions] = ranks - 1
+    return hashes, places
 
 
 def range_of(hashes: np.ndarray, count: int) -> np.ndarray:

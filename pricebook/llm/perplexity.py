@@ -11,7 +11,7 @@ each of which reads the text again and removes its shuffle files before the next
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricebook.llm.batches import Batches, offsets_of, run_starts, share, slices
+from pricebook.llm.batches import Batches, bound_buffers, run_starts, share, slices
 from pricebook.llm.documents import KEY, key, utf8
 from pricebook.llm.kneser_ney import (
     UNITS_PER_NAT,
@@ -74,6 +74,7 @@ def perplexities(
     longer reads the model's tables.
     """
     spark = docs.sparkSession
+    bound_buffers(spark)
     fold_bytes = (text_bytes or docs.agg(F.sum(F.length(utf8()))).first()[0] or 0) // FOLDS
     passes = passes or min(fold_bytes // _TEXT_BYTES_PER_PASS + 1, _MOST_PASSES)
     partitions, sums = int(spark.conf.get("spark.sql.shuffle.partitions")), []
@@ -107,12 +108,7 @@ class _ShardedJoin:
 
     def offer(self, parts: Batches) -> Batches:
         """The weights that each part of the model has for each shard, addressed to the shard's first task."""
-        for codes, weights in part_weights(parts, self.smoothing):
-            own = self._in_pass(codes)
-            codes, positions = sorted_hashes(codes[own])
-            weights = weights[own[positions]]
-            offers = [{"task": task, "data": pack(gaps(codes[run]), weights[run])} for task, run in self._dealt(codes)]
-            yield pa.RecordBatch.from_pylist(offers, _MESSAGE)
+        return starmap(self._offers, part_weights(parts, self.smoothing, self._in_pass))
 
     def ask(self, texts: Batches) -> Batches:
         """For each block its documents, and a request to each shard that it needs."""
@@ -123,14 +119,24 @@ class _ShardedJoin:
             start = np.outer(predicted, [it.token_weight for it in self.smoothing.values()]).ravel()
             listing = {"task": (partition + index) % self.shard_count, "block": block, "data": pack(start, predicted)}
             messages = [listing | documents.select(KEY).to_pydict()]
-            codes, repeats, rows, times = _postings(found)
-            starts = offsets_of(repeats)
-            for task, run in self._dealt(codes):
-                own = slice(starts[run.start], starts[run.stop])
-                data = pack(gaps(codes[run]), repeats[run], gaps(rows[own]) % len(start), times[own], [len(start)])
+            for task, data in self._requests(found, len(start)):
                 messages.append({"task": task + partition % self.copies, "block": block, "data": data})
             yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
+    def _offers(self, codes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+        codes, positions = sorted_hashes(codes)
+        weights = weights[positions]
+        offers = [{"task": task, "data": pack(gaps(codes[run]), weights[run])} for task, run in self._dealt(codes)]
+        return pa.RecordBatch.from_pylist(offers, _MESSAGE)
+
+    def _requests(self, found: list[_Occurrences], row_count: int) -> Iterator[tuple[int, bytes]]:
+        """The first task of each shard that a block needs, and its postings. ``found`` is emptied to make room."""
+        codes, rows = map(np.concatenate, zip(*found))
+        found.clear()
+        codes, positions = sorted_hashes(codes)
+        for task, run in self._dealt(codes):
+            yield task, _postings(codes[run], rows[positions[run]], row_count)
+
     def _blocks(self, texts: Batches) -> Iterator[tuple[pa.RecordBatch, list[_Occurrences]]]:
         documents, found, count = [], [], 0
         for batch in slices(texts, limit=_SLICE_BYTES):
@@ -204,12 +210,11 @@ def _block_sums(answers: pa.Table) -> pa.Table:
     return pa.table(documents | dict(zip(MEASURES, sums.T)))
 
 
-def _postings(found: list[_Occurrences]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct codes, how many rows have each, and those rows and their counts for one after the other."""
-    codes, positions = sorted_hashes(np.concatenate([codes for codes, _ in found]))
-    rows = np.concatenate([rows for _, rows in found])[positions]
+def _postings(codes: np.ndarray, rows: np.ndarray, row_count: int) -> bytes:
+    """Of sorted codes the distinct ones, how many rows have each, and those rows and their counts, all packed."""
     is_first = np.ones(len(codes), bool)
     is_first[1:] = (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])
     firsts = np.flatnonzero(is_first)
     starts = run_starts(codes[firsts])
-    return codes[firsts[starts]], np.diff(starts, append=len(firsts)), rows[firsts], np.diff(firsts, append=len(rows))
+    repeats, times = np.diff(starts, append=len(firsts)), np.diff(firsts, append=len(rows))
+    return pack(gaps(codes[firsts[starts]]), repeats, gaps(rows[firsts]) % row_count, times, [row_count])

@@ -1,12 +1,15 @@
 """Words, batches and Bloom filters."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from pricebook.llm.batches import slices, whole_groups
+from pricebook.llm.batches import BUFFER_SETTINGS, bound_buffers, slices, whole_groups
 from pricebook.llm.bloom import build_filter
+from pricebook.llm.chunks import ChunkEncoder
 from pricebook.llm.documents import may_be_among
 from pricebook.llm.packing import gaps, pack, sorted_hashes, unpack
 from pricebook.llm.words import folding, split_bytes
@@ -31,6 +34,34 @@ def test_slices_are_bounded_and_lose_no_row():
     assert pa.concat_batches(parts) == batch and len(parts) > 2
 
 
+def test_buffers_are_bounded_only_where_the_session_has_no_value_of_its_own(spark, settings):
+    batch_size, vectored_reads = BUFFER_SETTINGS
+    settings({batch_size: "1000000"})
+    spark.conf.unset(vectored_reads)
+    bound_buffers(spark)
+    assert (spark.conf.get(batch_size), spark.conf.get(vectored_reads)) == ("1000000", "false")
+
+
+def test_chunks_are_encoded_once_and_remembered_in_little_room():
+    asked = []
+
+    def encode_chunks(chunks):
+        asked.append(len(chunks))
+        return [int(chunk).to_bytes(4, "little") for chunk in chunks]
+
+    encoder = ChunkEncoder(encode_chunks)
+    encoder.encode([b" 0"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for numbers in (range(60_000), range(99_999, 30_000, -1), range(0, 100_000, 7)):
+            assert encoder.encode([b"".join(b" %d" % it for it in numbers)])[0].tolist() == list(numbers)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert sum(asked) == 100_000 and held < 50 * sum(asked)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10])
 def test_groups_are_never_split(size):
     rows = pa.record_batch({"key": [1, 1, 2, 3, 3, 3, 3, 4]})

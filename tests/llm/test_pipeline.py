@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -64,6 +65,17 @@ def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).isEmpty()
 
 
+def test_a_large_partition_reaches_python_a_few_megabytes_at_a_time(spark, corpus_dir):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 2000, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 2000) AS text")
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, corpus_dir)
+    sizes = kept.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [len(it)], "bytes": [it.nbytes]}) for it in batches),
+        "rows long, bytes long",
+    ).collect()
+    assert sum(it.rows for it in sizes) == 2000 and max(it.bytes for it in sizes) < 5 << 20
+
+
 def test_the_quality_stage_keeps_less_in_scratch_tables_than_its_text(spark, corpus_dir, monkeypatch):
     nouns = words("nouns", 3000)
     rows = [(doc_id, " ".join(random.Random(doc_id).choices(nouns, k=3000)), "aa") for doc_id in range(120)]
